@@ -1,0 +1,89 @@
+"""Folder operations on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def rename(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new name that nothing has yet."""
+    file_system, location = _locate(spark, source)
+    _, target = _locate(spark, destination)
+    if file_system.exists(target):
+        raise FileExistsError(destination)
+    if not file_system.rename(location, target):
+        raise OSError(f"could not rename {source} to {destination}")
+
+
+class OwnFolder:
+    """A path with a fresh random name. It is the only kind of path that this package removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self._spark = spark
+        self.path = posixpath.join(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, destination: str) -> Iterator[str]:
+    """A path that readers do not see, to be written and then renamed to ``destination``.
+
+    The rename publishes everything at once. A draft that was not renamed is discarded.
+    """
+    draft = OwnFolder(spark, posixpath.join(posixpath.dirname(destination.rstrip("/")), "_drafts"), "draft")
+    try:
+        yield draft.path
+    finally:
+        draft.discard()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It appears whole or not at all, and never replaces another."""
+    with draft_beside(spark, path) as draft:
+        file_system, location = _locate(spark, draft)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(text.encode("utf-8"))
+        finally:
+            stream.close()
+        rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

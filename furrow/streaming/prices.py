@@ -1,0 +1,111 @@
+"""Following each yard's price on the quote stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from furrow.operators.picking import latest_per_key
+from furrow.operators.running import max_before
+from furrow.plans.ingest.weather import QUOTE_ORDER
+from furrow.plans.observations import PRICE, priced
+from furrow.schemas import DOUBLE, LONG, MARKET_QUOTES, MEASURES, SERIES_KEY, fields_of, struct
+from furrow.session import concurrently
+from furrow.sources.append_table import AppendTable
+from furrow.sources.tables import Tables
+from furrow.sources.versioned_table import VersionedTable
+from furrow.sources.workspace import new_folder
+from furrow.streaming.jobs import IncrementalJob
+from furrow.streaming.replay import recorded_quotes, replay
+
+# An increment rewrites the buckets that it has quotes for. Stored tables depend on this number.
+_SERIES_BUCKETS = 8
+
+_BOARD = struct(**fields_of(MARKET_QUOTES, *SERIES_KEY, "quote_date", *QUOTE_ORDER, *MEASURES))
+_QUOTE_FIELDS = fields_of(MARKET_QUOTES, "quote_id", "received_at", *SERIES_KEY, PRICE)
+_ALERT = struct(**_QUOTE_FIELDS, previous_quote_id=LONG, previous_price=LONG, price_ratio=DOUBLE)
+
+
+class _LatestQuotes:
+    """A stored table with each series' greatest quote in some order."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, order: tuple[str, ...]):
+        self.table = VersionedTable(spark, path, schema, F.pmod(F.xxhash64(*SERIES_KEY), F.lit(_SERIES_BUCKETS)))
+        self._order = order
+
+    def update(self, quotes: DataFrame, number: int) -> None:
+        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return latest_per_key(stored.unionByName(new), SERIES_KEY, self._order)
+
+        self.table.merge(quotes, latest, number)
+
+
+def _priced_series(quotes: DataFrame) -> DataFrame:
+    return priced(quotes).dropna(subset=list(SERIES_KEY))
+
+
+class PriceBoard(IncrementalJob):
+    """Keeps each series' latest quote for its latest trading day. Increments may come in any order."""
+
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(spark, output_dir)
+        self._board = _LatestQuotes(spark, f"{output_dir}/board", _BOARD, ("quote_date", *QUOTE_ORDER))
+
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        is_not_future = F.col("quote_date") <= F.col("received_at").cast("date")
+        return _priced_series(arrivals).where(is_not_future).select(*_BOARD.names)
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        self._board.update(increment, number)
+
+    def result(self) -> DataFrame:
+        return self._board.table.read()
+
+
+class JumpAlerts(IncrementalJob):
+    """Appends an alert for each quote that is ``least_change`` or more away from its series' previous one.
+
+    Each increment must be later in ``received_at`` than the one before.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, least_change: float = 0.25):
+        super().__init__(spark, output_dir)
+        self.least_change = least_change
+        self._alerts = AppendTable(spark, f"{output_dir}/alerts", _ALERT)
+        self._last_quotes = _LatestQuotes(spark, f"{output_dir}/last_quotes", struct(**_QUOTE_FIELDS), QUOTE_ORDER)
+
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        return _priced_series(arrivals).select(*_QUOTE_FIELDS)
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        remembered = self._last_quotes.table.read(version=number - 1)
+        concurrently(
+            self.spark,
+            lambda: self._alerts.append(self._jumps(remembered.unionByName(increment).distinct()), number),
+            lambda: self._last_quotes.update(increment, number),
+        )
+
+    def _jumps(self, quotes: DataFrame) -> DataFrame:
+        """A remembered quote comes first in its series, so it precedes the new ones and cannot alert again."""
+        followed = max_before(quotes, SERIES_KEY, QUOTE_ORDER, F.struct(*QUOTE_ORDER, PRICE), "previous")
+        previous_price = F.col("previous")[PRICE]
+        return followed.where(F.abs(F.col(PRICE) - previous_price) >= self.least_change * previous_price).select(
+            *_QUOTE_FIELDS,
+            F.col("previous.quote_id").alias("previous_quote_id"),
+            previous_price.alias("previous_price"),
+            (F.col(PRICE) / previous_price).alias("price_ratio"),
+        )
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+
+def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current price of every commodity at every yard, kept from the quote stream."""
+    return replay(PriceBoard(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))
+
+
+def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes of the stream whose price jumped by a quarter or more."""
+    return replay(JumpAlerts(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))

@@ -1,0 +1,152 @@
+"""Jobs on the live weather stream: enriching quotes with it, and tracking its outages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from furrow.functions.dates import epoch_seconds, hours, zoneless
+from furrow.operators.picking import latest_per_key
+from furrow.plans.ingest.weather import RESPONSE_ORDER, readings, with_weather_as_of
+from furrow.plans.observations import PRICE
+from furrow.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    LONG,
+    MARKET_QUOTES,
+    PAIR_KEY,
+    TEXT,
+    TIMESTAMP,
+    WEATHER,
+    WEATHER_RESPONSES,
+    fields_of,
+    struct,
+)
+from furrow.session import concurrently
+from furrow.sources.tables import Tables
+from furrow.sources.versioned_table import VersionedTable
+from furrow.sources.workspace import new_folder
+from furrow.streaming.jobs import IncrementalJob
+from furrow.streaming.replay import recorded_quotes, recorded_responses, replay
+from furrow.streaming.seen_rows import SeenRows
+
+_QUOTE_FIELDS = fields_of(MARKET_QUOTES, "quote_id", "received_at", *PAIR_KEY, PRICE)
+_WEATHER_FIELDS = dict.fromkeys(WEATHER, DOUBLE)
+_READING = struct(district=TEXT, response_id=LONG, fetched_at=TIMESTAMP, **_WEATHER_FIELDS)
+_ENRICHED = struct(**_QUOTE_FIELDS, response_id=LONG, **_WEATHER_FIELDS, is_fallback=BOOLEAN, stage=TEXT)
+_WAITING = "waiting"
+
+_SERVICE_AND_PLACE = ("feed", "district")
+_EPISODE = struct(
+    feed=TEXT, district=TEXT, first_failure_at=TIMESTAMP, last_failure_at=TIMESTAMP, failures=LONG, rate_limited=LONG
+)
+
+
+class QuoteWeatherJoin(IncrementalJob):
+    """Gives each quote its district's latest reading of the last ``fresh_hours``.
+
+    Each stream must come in time order, but either may run ahead. A quote is written at once with
+    the best reading so far, and is revised while it waits for both streams to pass its time. After
+    that it is settled and never read again. Spark's own stream join would hold back the last quotes
+    and pair every quote with every fresh reading.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, fresh_hours: int = 24):
+        super().__init__(spark, output_dir)
+        self.fresh_hours = fresh_hours
+        self._quotes = VersionedTable(spark, f"{output_dir}/quotes", _ENRICHED, F.col("stage"))
+        self._readings = VersionedTable(spark, f"{output_dir}/readings", _READING, F.lit("needed"))
+
+    def select(self, quotes: DataFrame, responses: DataFrame) -> DataFrame:
+        return quotes.select(*_QUOTE_FIELDS).unionByName(responses, allowMissingColumns=True)
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        waiting = self._quotes.read([_WAITING], number - 1).select(*_QUOTE_FIELDS)
+        quotes = waiting.unionByName(increment.where(F.isnotnull("quote_id")).select(*_QUOTE_FIELDS))
+        span = quotes.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+        earliest, latest = map(zoneless, span)
+
+        responses = increment.where(F.isnotnull("response_id")).select(*WEATHER_RESPONSES.names)
+        known = self._readings.read(version=number - 1).unionByName(readings(responses))
+        # Of the readings before the earliest unsettled quote, only each district's last can still be chosen.
+        moment = F.greatest("fetched_at", earliest).alias("moment")
+        needed = latest_per_key(known.select("*", moment), ["district", "moment"], RESPONSE_ORDER)
+        self._readings.replace(needed, emptied=["needed"], version=number)
+
+        needed = self._readings.read(version=number)
+        weather_reached = needed.agg(F.max("fetched_at")).scalar()
+        is_settled = (F.col("received_at") < latest) & (F.col("received_at") < weather_reached)
+        stage = F.when(is_settled, f"settled-{number}").otherwise(_WAITING)
+        enriched = with_weather_as_of(quotes.distinct(), needed, max_age=hours(self.fresh_hours))
+        self._quotes.replace(enriched.withColumn("stage", stage), emptied=[_WAITING], version=number)
+
+    def result(self) -> DataFrame:
+        return self._quotes.read().drop("received_at", "stage")
+
+
+class FeedOutages(IncrementalJob):
+    """Keeps the episodes of failed calls: a failure within ``quiet_hours`` of another shares its episode.
+
+    Open episodes are in the table from their first failure on, and increments may come in any order.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str, quiet_hours: int = 6):
+        super().__init__(spark, output_dir)
+        self.quiet_hours = quiet_hours
+        self._seen = SeenRows(spark, f"{output_dir}/counted", "response_id", "fetched_at")
+        self._episodes = VersionedTable(spark, f"{output_dir}/episodes", _EPISODE, F.col("last_failure_at").cast("date"))
+
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(~F.col("status_code").eqNullSafe(200)).drop("payload")
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        failures = self._seen.admit(increment, number)
+        (reach,) = failures.agg((F.min("fetched_at") - hours(self.quiet_hours)).cast("date").cast("string")).first()
+        touched = [day for day in self._episodes.folders(number - 1) if reach and day >= reach]
+        pieces = self._episodes.read(touched, number - 1).unionByName(self._bursts(failures))
+        self._episodes.replace(self._join_up(pieces), emptied=touched, version=number)
+
+    def _bursts(self, failures: DataFrame) -> DataFrame:
+        """Failures in one slot of the quiet time's length belong together, so a busy district shrinks to a few rows a day."""
+        slot = F.floor(epoch_seconds(F.col("fetched_at")) / (self.quiet_hours * 3600))
+        return (
+            failures.groupBy(*_SERVICE_AND_PLACE, slot)
+            .agg(
+                F.min("fetched_at").alias("first_failure_at"),
+                F.max("fetched_at").alias("last_failure_at"),
+                F.count("*").alias("failures"),
+                F.count_if(F.col("status_code") == 429).alias("rate_limited"),
+            )
+            .select(*_EPISODE.names)
+        )
+
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*_SERVICE_AND_PLACE).orderBy("first_failure_at")
+        previous_end = F.max("last_failure_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        starts_episode = F.col("first_failure_at") - previous_end > hours(self.quiet_hours)
+        return (
+            pieces.withColumn("starts_episode", starts_episode)
+            .withColumn("episode", F.count_if("starts_episode").over(in_order))
+            .groupBy(*_SERVICE_AND_PLACE, "episode")
+            .agg(
+                F.min("first_failure_at").alias("first_failure_at"),
+                F.max("last_failure_at").alias("last_failure_at"),
+                F.sum("failures").alias("failures"),
+                F.sum("rate_limited").alias("rate_limited"),
+            )
+        )
+
+    def result(self) -> DataFrame:
+        return self._episodes.read()
+
+
+def stream_quote_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote of the quote stream with a fresh reading of the weather stream, or the fallback."""
+    tables = Tables(spark, data_dir)
+    recordings = concurrently(spark, lambda: recorded_quotes(tables), lambda: recorded_responses(tables))
+    return replay(QuoteWeatherJoin(spark, new_folder(spark, "stream")), *recordings)
+
+
+def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outage episodes of each weather service and district."""
+    return replay(FeedOutages(spark, new_folder(spark, "stream")), recorded_responses(Tables(spark, data_dir)))
