@@ -15,6 +15,8 @@ _INVISIBLE = r"<!--.*?(?:-->|\z)|<script[\s>].*?(?:</script\s*>|\z)|<style[\s>].
 _CLUTTER = rf"(?is)(?=<)(?:{_INVISIBLE}|(</?[a-z][^\s/<>]*+)[\s/]{_ATTRIBUTES}(>))"
 _BARE_TAG = r"</?[A-Za-z][^\s<>]*+>"
 _ENTITY = r"\A(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+);?"
+# The oldest names are also read without their semicolon, even if more letters or digits follow.
+_UNTERMINATED_ENTITY = rf"\A(?:{'|'.join(name for name in html5 if not name.endswith(';'))})"
 
 # Spark searches a map from its start, so the everyday characters are put first.
 _NAMED_CHARACTERS = dict(sorted(html5.items(), key=lambda entity: entity[1]))
@@ -27,9 +29,19 @@ def bare_markup(page: Column) -> Column:
     return F.regexp_replace(page, _CLUTTER, "$1$2")
 
 
+def _element_pattern(tag: str) -> Column:
+    """An omitted end tag is implied by the next start tag."""
+    return F.lit(rf"(?i)<{tag}>((?:[^<]++|<(?!/?{tag}>))*+)")
+
+
 def elements(markup: Column, tag: str) -> Column:
-    """The contents of each ``tag`` element in bare markup. An omitted end tag is implied by the next start tag."""
-    return F.regexp_extract_all(markup, F.lit(rf"(?i)<{tag}>((?:[^<]++|<(?!/?{tag}>))*+)"), 1)
+    """The contents of each ``tag`` element in bare markup."""
+    return F.regexp_extract_all(markup, _element_pattern(tag), 1)
+
+
+def first_element(markup: Column, tag: str) -> Column:
+    """The first ``tag`` element in bare markup, or null. What follows it is not searched."""
+    return F.regexp_substr(markup, _element_pattern(tag))
 
 
 def text_of(markup: Column) -> Column:
@@ -43,10 +55,15 @@ def _decode_entities(text: Column) -> Column:
     named = F.from_json(F.lit(json.dumps(_NAMED_CHARACTERS)), "map<string,string>")
 
     def decode(piece: Column, index: Column) -> Column:
-        entity = F.regexp_extract(piece, _ENTITY, 0)
+        """Every piece but the first followed an ampersand, which is put back if it starts no entity."""
+        entity, unterminated = (F.regexp_extract(piece, pattern, 0) for pattern in (_ENTITY, _UNTERMINATED_ENTITY))
         character = F.when(piece.startswith("#"), _numbered_character(piece)).otherwise(named[entity])
-        replaced = F.concat(character, F.substr(piece, F.length(entity) + 1))
-        return F.when(index == 0, piece).otherwise(F.coalesce(replaced, F.concat(F.lit("&"), piece)))
+        decoded = F.coalesce(
+            F.concat(character, F.substr(piece, F.length(entity) + 1)),
+            F.concat(named[unterminated], F.substr(piece, F.length(unterminated) + 1)),
+            F.concat(F.lit("&"), piece),
+        )
+        return F.when(index == 0, piece).otherwise(decoded)
 
     return F.array_join(F.transform(F.split(text, "&"), decode), "")
 

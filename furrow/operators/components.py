@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 
 def smallest_connected(adjacent: np.ndarray) -> np.ndarray:
@@ -58,7 +58,8 @@ def _large_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 def _small_star(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return _with_smallest_nearby(edges, by).select(*by, moved.alias("node"), F.col("smallest").alias("other")).distinct()
+    nearby = _with_smallest_nearby(edges, by)
+    return nearby.select(*by, moved.alias("node"), F.col("smallest").alias("other")).distinct()
 
 
 def _only_stars(edges: DataFrame, by: Sequence[str]) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.running import max_before, with_position
 from furrow.operators.sizing import fits_broadcast, is_stored, source_bytes
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 _HOT_KEY_SAMPLE_BYTES = 256 * 1024**2
 

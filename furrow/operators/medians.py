@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.operators.joins import attach
 from furrow.operators.running import sum_before
 from furrow.operators.sizing import fits_one_task
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: Column, name: str, weight: str | None = None) -> DataFrame:

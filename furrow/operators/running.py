@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.operators.sizing import fits_one_task
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 Order = Sequence[Column | str]
 

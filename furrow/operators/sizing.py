@@ -20,8 +20,11 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_stored(rows: DataFrame) -> bool:
-    """Whether ``rows`` is a plain scan, whose size is therefore measured rather than bounded."""
-    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+    """Whether ``rows`` has all the rows of one table, so that its size is measured rather than bounded."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.children().isEmpty()
 
 
 def _size_setting(spark: SparkSession, value: str) -> int:

@@ -77,7 +77,7 @@ def count_categories(observations: DataFrame, lookups: Lookups, scope: Sequence[
     """
 
     def count(key: str, lookup: DataFrame, categories: Sequence[str]) -> DataFrame:
-        per_key = attach(observations.groupBy(*scope, key).count(), lookup, [key])
+        per_key = observations.groupBy(*scope, key).count().join(lookup, key, "left")
         return count_labels(per_key, [key, *categories], scope, weight="count")
 
     by_district, by_commodity = (count(*dimension) for dimension in _dimensions(lookups))
@@ -95,12 +95,14 @@ def with_lookups_and_codes(observations: DataFrame, lookups: Lookups, codes: Lab
     """
     for key, lookup, categories in _dimensions(lookups):
         # Without a scope the codes also serve later rows, whose keys may be only in the lookup.
-        keys = attach(codes.of(key), lookup, [key]) if codes.scope else codes.of(key).join(lookup, key, "full")
+        keys = codes.of(key).join(lookup, key, "left" if codes.scope else "full")
         observations = attach(observations, codes.look_up(keys, categories), [*codes.scope, key])
     return observations
 
 
-def dataset_rows(observations: DataFrame, lookups: Lookups, codes: LabelCodes, schema: StructType = DATASET) -> DataFrame:
+def dataset_rows(
+    observations: DataFrame, lookups: Lookups, codes: LabelCodes, schema: StructType = DATASET
+) -> DataFrame:
     """One dataset row for each observation, with exactly the columns of ``schema``."""
     rows = codes.fill_unknown(with_lookups_and_codes(observations, lookups, codes), CATEGORIES)
     return conform(with_profitability(with_growing_conditions(rows)), schema, aliases={"Date": "obs_date"})

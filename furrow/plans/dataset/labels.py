@@ -17,7 +17,7 @@ from furrow.plans.observations import newest_batch_id
 from furrow.sources.append_table import AppendTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 # The queries that reuse saved codes fit them on the batches whose ids sort before this text.
 DEFAULT_FIT_BEFORE = "20240101"

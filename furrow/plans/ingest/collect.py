@@ -9,49 +9,48 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furrow.functions.dates import falls_on
 from furrow.functions.names import main_yard
-from furrow.operators.columns import no_rows
 from furrow.operators.joins import repeat_for_each
 from furrow.operators.picking import latest_per_key
 from furrow.plans.ingest import pages, weather
-from furrow.schemas import MEASURES, OBSERVATION_KEY, PAIR_KEY, WEATHER
+from furrow.plans.ingest.ledger_upkeep import landed_keys
+from furrow.schemas import COLLECTION_KEY, MEASURES, OBSERVATION_KEY, PAIR_KEY, QUOTED_BATCH, SCRAPED_BATCH, WEATHER
 from furrow.sources.ledger import Ledger, without_logged
 from furrow.sources.raw_folder import LandedBatch, RawFolder
 from furrow.sources.raw_shapes import LEGACY_WEATHER
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 # The date that the queries collect unless they are given another.
 DEFAULT_RUN_DATE = date(2024, 12, 29)
 
-Collector = Callable[[DataFrame, Tables, date], DataFrame]
-
 
 def target_grid(tables: Tables) -> DataFrame:
     """Every target district with every target commodity."""
     return repeat_for_each(tables.target_districts.select("district"), tables.target_commodities)
 
 
-def pending_keys(grid: DataFrame, logged: DataFrame, run_date: date) -> DataFrame:
-    """The pairs of ``grid`` not yet collected for ``run_date``, as keys of the district's main yard."""
-    keys = grid.withColumns({"obs_date": F.lit(run_date.isoformat()), "apmc_name": main_yard(F.col("district"))})
-    return without_logged(keys.select(*OBSERVATION_KEY), logged)
+def main_yard_keys(pairs: DataFrame, run_date: date) -> DataFrame:
+    """Districts and commodities as the keys that they are collected under on ``run_date``."""
+    keys = pairs.withColumns({"obs_date": F.lit(run_date.isoformat()), "apmc_name": main_yard(F.col("district"))})
+    return keys.select(*OBSERVATION_KEY)
 
 
 def _with_days_weather(rows: DataFrame, responses: DataFrame, feed: str, run_date: date) -> DataFrame:
     """Attach the result of the district's last call to ``feed`` on the day, even if that call failed."""
     calls = responses.where((F.col("feed") == feed) & falls_on(F.col("fetched_at"), run_date))
-    last_calls = latest_per_key(weather.parse_responses(calls), ["district"], weather.RESPONSE_ORDER)
+    last_calls = weather.parse_responses(latest_per_key(calls, ["district"], weather.RESPONSE_ORDER))
     joined = rows.join(last_calls.select("district", *WEATHER, "is_fallback"), "district", "left")
     filled = weather.with_fallback_weather(joined, F.coalesce("is_fallback", F.lit(True)))
     return filled.select(*rows.columns, *WEATHER, "is_fallback")
 
 
-def from_quotes(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame:
+def _fill_from_quotes(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame:
     """Fill the keys from the main yard's last quote for the day and from the primary weather feed."""
     quotes = tables.market_quotes.where(
         (F.col("quote_date") == run_date) & (F.col("apmc_name") == main_yard(F.col("district")))
@@ -61,7 +60,7 @@ def from_quotes(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame
     return _with_days_weather(rows, tables.weather_responses, weather.PRIMARY_FEED, run_date)
 
 
-def from_pages(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame:
+def _fill_from_pages(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame:
     """Fill the keys from the pair's last page of the day and from the legacy feed, in the legacy shape."""
     quotes = pages.latest_quotes(tables.portal_pages.where(falls_on(F.col("captured_at"), run_date)))
     rows = pending.join(latest_per_key(quotes, PAIR_KEY, pages.CAPTURE_ORDER), list(PAIR_KEY), "left").select(
@@ -73,6 +72,18 @@ def from_pages(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame:
     return rows.withColumnsRenamed(LEGACY_WEATHER)
 
 
+@dataclass(frozen=True)
+class Collector:
+    """A way to ``fill`` pending keys with measures and weather, and the ``schema`` of the rows that it gives."""
+
+    fill: Callable[[DataFrame, Tables, date], DataFrame]
+    schema: StructType
+
+
+FROM_QUOTES = Collector(_fill_from_quotes, QUOTED_BATCH)
+FROM_PAGES = Collector(_fill_from_pages, SCRAPED_BATCH)
+
+
 @dataclass(frozen=True)
 class Ingest:
     """One run date's ingest. It keeps no state of its own, so it can be run again after any stop."""
@@ -81,13 +92,13 @@ class Ingest:
     raw: RawFolder
     ledger: Ledger
     run_date: date
-    collector: Collector = from_quotes
+    collector: Collector = FROM_QUOTES
 
     @classmethod
-    def under(cls, base_dir: str, tables: Tables, run_date: date, collector: Collector = from_quotes) -> Ingest:
+    def under(cls, base_dir: str, tables: Tables, run_date: date, collector: Collector = FROM_QUOTES) -> Ingest:
         """An ingest with the folders ``raw`` and ``ledger`` in ``base_dir``."""
-        spark = tables.spark
-        return cls(tables, RawFolder(spark, f"{base_dir}/raw"), Ledger(spark, f"{base_dir}/ledger"), run_date, collector)
+        raw, ledger = RawFolder(tables.spark, f"{base_dir}/raw"), Ledger(tables.spark, f"{base_dir}/ledger")
+        return cls(tables, raw, ledger, run_date, collector)
 
     def run(self) -> LandedBatch | None:
         """Land the new keys as one batch and log them. Returns None if there were none."""
@@ -96,28 +107,44 @@ class Ingest:
         return batch
 
     def land(self) -> LandedBatch | None:
-        """The first half of a run: finish the logging that earlier runs left undone, and land what is new."""
-        if self.tables.has("extraction_log"):
-            self.ledger.create_if_absent(self.tables.extraction_log)
+        """The first half of a run: land the target pairs that the ledger lacks for the run date."""
+        self._open_ledger()
+        return self._collect(without_logged(main_yard_keys(target_grid(self.tables), self.run_date), self.logged()))
+
+    def recollect(self, landed_elsewhere: DataFrame) -> LandedBatch | None:
+        """Land the run date's pairs that were logged without data, which :meth:`run` would skip for ever.
+
+        A pair counts as landed if the raw folder or ``landed_elsewhere`` has it under any yard.
+        """
+        self._open_ledger()
+        landed = self.raw.read_all().select(*COLLECTION_KEY).unionByName(landed_elsewhere.select(*COLLECTION_KEY))
+        of_the_day = landed.where(F.col("obs_date") == self.run_date.isoformat()).distinct()
+        lost = self.logged().select(*PAIR_KEY).distinct().join(of_the_day, list(PAIR_KEY), "left_anti")
+        batch = self._collect(main_yard_keys(lost, self.run_date))
         self.ledger.catch_up(self.raw)
-
-        pending = self.pending()
-        batch = None if pending.isEmpty() else self.raw.land(self.collector(pending, self.tables, self.run_date))
-        if batch:
-            log.info("landed %d rows as batch %s", batch.row_count, batch.batch_id)
-        else:
-            log.info("no new keys for %s, so no batch was written", self.run_date)
         return batch
 
-    def pending(self) -> DataFrame:
-        return pending_keys(target_grid(self.tables), self.logged(), self.run_date)
-
     def logged(self) -> DataFrame:
+        """The ledger's rows for the run date."""
         return self.ledger.read([self.run_date.isoformat()])
 
     def landed(self) -> DataFrame:
         """All rows of a raw folder that only this ingest's collector has written to."""
-        return self.raw.read_uniform(self.collector(self.pending(), self.tables, self.run_date).schema)
+        return self.raw.read_uniform(self.collector.schema)
+
+    def _open_ledger(self) -> None:
+        """Start the ledger from ``extraction_log`` if need be, and finish the logging that earlier runs left undone."""
+        if self.tables.has("extraction_log"):
+            self.ledger.create_if_absent(self.tables.extraction_log)
+        self.ledger.catch_up(self.raw)
+
+    def _collect(self, keys: DataFrame) -> LandedBatch | None:
+        if keys.isEmpty():
+            log.info("no new keys for %s, so no batch was written", self.run_date)
+            return None
+        batch = self.raw.land(self.collector.fill(keys, self.tables, self.run_date))
+        log.info("landed %d rows as batch %s", batch.row_count, batch.batch_id)
+        return batch
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -129,11 +156,19 @@ def ingest_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RU
 
 def ingest_scraped_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The batch that the page-scraping ingest lands from the day's saved pages."""
-    ingest = Ingest.under(new_folder(spark, "ingest"), Tables(spark, data_dir), run_date, from_pages)
+    ingest = Ingest.under(new_folder(spark, "ingest"), Tables(spark, data_dir), run_date, FROM_PAGES)
     ingest.run()
     return ingest.landed()
 
 
+def ingest_lost_keys(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The batch that makes up for a run which logged its keys and then stopped before landing them."""
+    tables = Tables(spark, data_dir)
+    ingest = Ingest.under(new_folder(spark, "ingest"), tables, run_date)
+    ingest.recollect(landed_keys(tables))
+    return ingest.landed()
+
+
 def ingest_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A recovery drill: stop after landing and before logging, run twice more, and count each pair's copies."""
     ingest = Ingest.under(new_folder(spark, "ingest"), Tables(spark, data_dir), run_date)

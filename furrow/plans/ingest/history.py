@@ -12,7 +12,7 @@ from furrow.schemas import MARKET_OBS, MEASURES, OBSERVATION_KEY, WEATHER
 from furrow.sources.batch_table import BatchTable
 from furrow.sources.raw_shapes import to_current_shape
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 
 def migrate_legacy(legacy: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def load_delivery(table: BatchTable, delivery: DataFrame) -> None:
     """Append the delivered batches that the table lacks. Those it has are skipped whole."""
     new_rows = table.absent_batches(delivery)
     if not new_rows.isEmpty():
-        table.write_batches(spread(new_rows, "batch_id"))
+        table.write_batches(new_rows)
 
 
 def describe_batches(table: BatchTable) -> DataFrame:

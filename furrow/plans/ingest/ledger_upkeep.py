@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.sizing import spread
-from furrow.schemas import COLLECTION_KEY, OBSERVATION_KEY
+from furrow.schemas import COLLECTION_KEY, OBSERVATION_KEY, PAIR_KEY
 from furrow.sources.ledger import KEY, Ledger
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 REPAIR = "repair"
 
@@ -25,9 +25,10 @@ def repair(ledger: Ledger, landed: DataFrame) -> DataFrame:
 
 def reconcile(logged: DataFrame, landed: DataFrame) -> DataFrame:
     """The keys that only one side has. Counting both sides in one aggregate takes the place of an outer join."""
-    in_ledger = logged.withColumnRenamed("date_scraped", "obs_date").select(*COLLECTION_KEY, F.lit(True).alias("logged"))
+    in_ledger = logged.select(F.col("date_scraped").alias("obs_date"), *PAIR_KEY, F.lit(True).alias("logged"))
     both = in_ledger.unionByName(landed.select(*COLLECTION_KEY, F.lit(False).alias("logged")))
-    problem = F.when(F.col("landed_rows") == 0, "logged_not_landed").when(F.col("ledger_rows") == 0, "landed_not_logged")
+    never_landed, never_logged = F.col("landed_rows") == 0, F.col("ledger_rows") == 0
+    problem = F.when(never_landed, "logged_not_landed").when(never_logged, "landed_not_logged")
     return (
         spread(both, *COLLECTION_KEY)
         .groupBy(*COLLECTION_KEY)

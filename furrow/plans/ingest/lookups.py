@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 
 def refresh_lookups(tables: Tables, output_dir: str) -> Lookups:

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.markup import bare_markup, elements, text_of
+from furrow.functions.markup import bare_markup, elements, first_element, text_of
 from furrow.functions.numbers import printed_number
 from furrow.operators.columns import computed_once
 from furrow.operators.sizing import spread
+from furrow.schemas import PAIR_KEY
 from furrow.sources.tables import Tables
 
 CAPTURE_ORDER = ("captured_at", "capture_id")
@@ -47,18 +48,37 @@ def _first_table(pages: DataFrame, layout: PageLayout) -> DataFrame:
     return computed_once(
         spread(pages, "capture_id").withColumn("markup", bare_markup(F.col("html"))),
         no_data=F.exists(elements(markup, "h3"), lambda heading: text_of(heading).contains(layout.no_data_heading)),
-        table=F.get(elements(markup, "table"), 0),
+        table=first_element(markup, "table"),
     )
 
 
-def _body_rows(table: Column) -> Column:
-    return F.flatten(F.transform(elements(table, "tbody"), lambda body: elements(body, "tr")))
+def _body(table: Column) -> Column:
+    """The table without its header and footer."""
+    return F.array_join(elements(table, "tbody"), "")
+
+
+def _headers(table: Column) -> Column:
+    return F.transform(elements(table, "th"), lambda header: F.lower(text_of(header)))
+
+
+def _position_of(header: str, headers: Column) -> Column:
+    """A header that is absent gets position -1, at which there is no cell."""
+    return F.array_position(headers, header).cast("int") - 1
+
+
+def _top_cells(table: Column) -> Column:
+    return elements(first_element(_body(table), "tr"), "td")
+
+
+def _cell_texts(cells: Column, positions: Column) -> Column:
+    """The texts of the cells at an array of positions; null where the row has no such cell."""
+    return F.transform(positions, lambda position: text_of(F.get(cells, position)))
 
 
 def latest_quotes(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFrame:
     """Give each page a ``status`` and, if that is ``ok``, the price and arrival texts of its top row.
 
-    Repeated rows stay.
+    The cells are taken by position, whatever the header calls them. Repeated rows stay.
     """
     cells = F.col("cells")
     status = (
@@ -69,41 +89,63 @@ def latest_quotes(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataF
         .when(F.size(cells) < layout.cells_per_quote, "short_row")
         .otherwise("ok")
     )
-    top_row = F.get(_body_rows(F.col("table")), 0)
-    return computed_once(_first_table(pages, layout), cells=elements(top_row, "td")).select(
-        "capture_id",
-        "captured_at",
-        "district",
-        "commodity",
-        status.alias("status"),
-        F.when(status == "ok", text_of(F.get(cells, layout.modal_price_cell))).alias("modal_price_text"),
-        F.when(status == "ok", text_of(F.get(cells, layout.arrival_cell))).alias("arrival_text"),
+    texts = F.when(status == "ok", _cell_texts(cells, F.lit([layout.modal_price_cell, layout.arrival_cell])))
+    return (
+        computed_once(_first_table(pages, layout), cells=_top_cells(F.col("table")))
+        .transform(computed_once, status=status, texts=texts)
+        .select(
+            "capture_id",
+            "captured_at",
+            *PAIR_KEY,
+            "status",
+            F.col("texts")[0].alias("modal_price_text"),
+            F.col("texts")[1].alias("arrival_text"),
+        )
     )
 
 
 def all_quotes(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFrame:
     """Every full row of each page's first table, with the numbers found by header rather than position."""
-    headers = F.transform(elements(F.col("table"), "th"), lambda header: F.lower(text_of(header)))
-    tables = _first_table(pages, layout).where(~F.col("no_data")).withColumn("headers", headers)
-    # A header that is absent gets position -1, at which there is no cell.
-    positions = {name: F.array_position("headers", header).cast("int") - 1 for name, header in _NUMBER_HEADERS.items()}
-    rows = computed_once(tables, **positions).select(
-        "capture_id", "district", "commodity", *positions, F.posexplode(_body_rows(F.col("table"))).alias("index", "row")
+    table, texts = F.col("table"), F.col("texts")
+    under_headers = (_position_of(header, F.col("headers")) for header in _NUMBER_HEADERS.values())
+    return (
+        _first_table(pages, layout)
+        .where(~F.col("no_data"))
+        .withColumn("headers", _headers(table))
+        .transform(computed_once, positions=F.array(*map(F.lit, range(len(_TEXT_CELLS))), *under_headers))
+        .select("capture_id", *PAIR_KEY, "positions", F.posexplode(elements(_body(table), "tr")).alias("index", "row"))
+        .transform(computed_once, cells=elements(F.col("row"), "td"))
+        .where(F.size("cells") >= layout.cells_per_quote)
+        .transform(computed_once, texts=_cell_texts(F.col("cells"), F.col("positions")))
+        .select(
+            "capture_id",
+            (F.col("index") + 1).alias("row_no"),
+            *PAIR_KEY,
+            *(texts[index].alias(name) for index, name in enumerate(_TEXT_CELLS)),
+            *(printed_number(texts[index]).alias(name) for index, name in enumerate(_NUMBER_HEADERS, len(_TEXT_CELLS))),
+        )
+        .distinct()
     )
-    full_rows = computed_once(rows, cells=elements(F.col("row"), "td")).where(F.size("cells") >= layout.cells_per_quote)
-    texts = computed_once(
-        full_rows,
-        **{name: text_of(F.get("cells", position)) for position, name in enumerate(_TEXT_CELLS)},
-        **{f"{name}_text": text_of(F.get("cells", F.col(name))) for name in positions},
+
+
+def top_prices(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFrame:
+    """The modal price in the top row of each page that has a quote, both ``by_position`` and ``by_header``."""
+    table, header_cell = F.col("table"), F.col("header_cell")
+    texts = _cell_texts(F.col("cells"), F.array(F.lit(layout.modal_price_cell), header_cell))
+    return (
+        computed_once(_first_table(pages, layout).where(~F.col("no_data")), cells=_top_cells(table))
+        .where(F.size("cells") >= layout.cells_per_quote)
+        .transform(computed_once, header_cell=_position_of(_NUMBER_HEADERS["modal_price"], _headers(table)))
+        .transform(computed_once, prices=F.transform(texts, printed_number))
+        .select(
+            *CAPTURE_ORDER,
+            *PAIR_KEY,
+            (header_cell != layout.modal_price_cell).alias("is_reordered"),
+            F.col("prices")[0].alias("by_position"),
+            F.col("prices")[1].alias("by_header"),
+        )
+        .distinct()
     )
-    return texts.select(
-        "capture_id",
-        (F.col("index") + 1).alias("row_no"),
-        "district",
-        "commodity",
-        *_TEXT_CELLS,
-        *(printed_number(F.col(f"{name}_text")).alias(name) for name in positions),
-    ).distinct()
 
 
 def page_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:

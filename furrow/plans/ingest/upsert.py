@@ -13,7 +13,7 @@ from furrow.plans.observations import priced
 from furrow.schemas import MEASURES, OBSERVATION_KEY, WEATHER
 from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 _SCHEMA = schemas.struct(
     **dict.fromkeys(OBSERVATION_KEY, schemas.TEXT),

@@ -61,8 +61,9 @@ def parse_responses(responses: DataFrame, decimals: int | None = None) -> DataFr
     bodies = spread(responses, "response_id").withColumn(
         "body", F.when(status == 200, payloads.parse_body(F.col("payload")))
     )
-    members = computed_once(bodies, is_object=payloads.is_whole_object(body), **{name: member(name) for name in WEATHER})
-    return members.withColumn("outcome", outcome).select(
+    members = {measure: member(measure) for measure in WEATHER}
+    opened = computed_once(bodies, is_object=payloads.is_whole_object(body), **members)
+    return opened.withColumn("outcome", outcome).select(
         "response_id",
         "fetched_at",
         "district",

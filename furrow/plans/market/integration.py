@@ -22,7 +22,7 @@ from furrow.operators.sizing import spread
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.schemas import PAIR_KEY
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 _MARKET = ["commodity", "state_name"]
 _MEMBER = [*_MARKET, "district"]
@@ -43,7 +43,8 @@ class LinkRule:
         squares_x, squares_y = n * ((x * x) @ has_y), n * (has_x @ (y * y))
         scatter_x, scatter_y = squares_x - sum_x**2, squares_y - sum_y**2
         comparable = (n >= self.least_common_dates) & (scatter_x > _FLAT * squares_x) & (scatter_y > _FLAT * squares_y)
-        return comparable & (n * (x @ y) - sum_x * sum_y >= self.least_correlation * np.sqrt(abs(scatter_x * scatter_y)))
+        joint_scatter = n * (x @ y) - sum_x * sum_y
+        return comparable & (joint_scatter >= self.least_correlation * np.sqrt(abs(scatter_x * scatter_y)))
 
 
 def group_markets(
@@ -74,7 +75,7 @@ def _weekly_changes(observations: DataFrame, districts: DataFrame) -> DataFrame:
         .groupBy(*PAIR_KEY)
         .agg(F.collect_list(F.when(F.isnotnull("change"), F.struct("day", "change"))).alias("changes"))
     )
-    return attach(series, districts.where(F.isnotnull("state_name")), ["district"], "inner")
+    return series.join(districts.where(F.isnotnull("state_name")), "district")
 
 
 def _link_within_tiles(series: DataFrame, rule: LinkRule) -> DataFrame:
@@ -83,7 +84,8 @@ def _link_within_tiles(series: DataFrame, rule: LinkRule) -> DataFrame:
     tiles = (
         series.withColumn("block", F.pmod(F.hash("district"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy(*_MARKET, (F.col("blocks") == 1).alias("is_whole_market"), F.least(block, partner), F.greatest(block, partner))
+        .withColumn("is_whole_market", F.col("blocks") == 1)
+        .groupBy(*_MARKET, "is_whole_market", F.least(block, partner), F.greatest(block, partner))
         .agg(F.sort_array(F.collect_list(F.struct("district", "block", "changes"))).alias("members"))
     )
 
@@ -94,8 +96,8 @@ def _link_within_tiles(series: DataFrame, rule: LinkRule) -> DataFrame:
 
     names = F.col("names")
     return (
-        tiles.select(*_MARKET, "is_whole_market", F.col("members.district").alias("names"), root_positions("members").alias("roots"))
-        .select("*", F.posexplode("roots").alias("position", "root_position"))
+        tiles.withColumns({"names": F.col("members.district"), "roots": root_positions("members")})
+        .select(*_MARKET, "is_whole_market", names, F.posexplode("roots").alias("position", "root_position"))
         .select(
             *_MARKET,
             "is_whole_market",

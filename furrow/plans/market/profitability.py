@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.agronomy import price_to_cost_ratio, revenue_per_ha
+from furrow.functions.agronomy import npk_ratio, price_to_cost_ratio, revenue_per_ha
 from furrow.functions.numbers import finite
 from furrow.operators.joins import attach
 from furrow.operators.picking import top_per_key
-from furrow.plans.dataset.features import COST, YIELD, with_features
+from furrow.plans.dataset.features import COST, YIELD, with_profitability
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import PAIR_KEY
 from furrow.sources.lookups import Lookups
@@ -19,7 +19,9 @@ _CONDITIONS = ("soil_type", "season", "water_requirement")
 def rank_crops(observations: DataFrame, crops: DataFrame, count: int = 3) -> DataFrame:
     """The crops of each district and season whose mean price gives the best ratio of revenue to cost."""
     rateable = crops.where(F.isnotnull("season") & (F.col(COST) > 0) & (finite(F.col(YIELD)) > 0))
-    pairs = priced(observations).groupBy(*PAIR_KEY).agg(F.count("*").alias("row_count"), F.avg(PRICE).alias("mean_price"))
+    pairs = (
+        priced(observations).groupBy(*PAIR_KEY).agg(F.count("*").alias("row_count"), F.avg(PRICE).alias("mean_price"))
+    )
     revenue = revenue_per_ha(F.col(YIELD), F.col("mean_price"))
     economics = {
         "revenue_per_ha": revenue,
@@ -34,28 +36,29 @@ def rank_crops(observations: DataFrame, crops: DataFrame, count: int = 3) -> Dat
 def compare_conditions(observations: DataFrame, lookups: Lookups) -> DataFrame:
     """Profitability for every subset of soil type, season and water need.
 
-    The cube copies its input eight times, so it is fed sums per district rather than rows.
+    Soil is the same throughout a district, and the cube copies its input eight times. The rows are
+    therefore summed per district first, and only the sums are joined with the soil and cubed.
     """
     ratio = F.when(finite(F.col("price_to_cost_ratio")) > 0, F.col("price_to_cost_ratio"))
     per_district = (
-        with_features(observations, lookups)
-        .groupBy(*_CONDITIONS, "district")
+        with_profitability(attach(observations, lookups.crops, ["commodity"]))
+        .groupBy("district", "season", "water_requirement")
         .agg(
             F.count("*").alias("rows"),
             F.count(ratio).alias("rated"),
             F.sum(ratio).alias("ratio_sum"),
             F.count_if(ratio >= 1).alias("paying"),
-            F.count("npk_ratio").alias("npk_rows"),
-            F.sum("npk_ratio").alias("npk_sum"),
         )
+        .join(lookups.soil, "district", "left")
     )
+    npk, rows = npk_ratio(F.col("n"), F.col("p"), F.col("k")), F.col("rows")
     figures = {
-        "row_count": F.sum("rows"),
+        "row_count": F.sum(rows),
         "district_count": F.count_distinct("district"),
         "rated_rows": F.sum("rated"),
         "mean_ratio": F.try_divide(F.sum("ratio_sum"), F.sum("rated")),
         "break_even_share": F.try_divide(F.sum("paying"), F.sum("rated")),
-        "mean_npk_ratio": F.try_divide(F.sum("npk_sum"), F.sum("npk_rows")),
+        "mean_npk_ratio": F.sum(npk * rows) / F.sum(F.when(npk.isNotNull(), rows)),
     }
     return (
         per_district.cube(*_CONDITIONS)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import month_of
-from furrow.operators.joins import attach
 from furrow.operators.medians import exact_median
 from furrow.operators.sizing import spread
 from furrow.plans.observations import ARRIVAL, PRICE, dated, priced
@@ -25,7 +24,7 @@ def roll_up_prices(observations: DataFrame, districts: DataFrame) -> DataFrame:
         F.sum(F.col(PRICE).cast("double") * F.col(ARRIVAL)).alias("turnover"),
     )
     keys = ["commodity", "obs_month", "state_name", "district"]
-    level = F.when(F.grouping("state_name") == 1, "all").when(F.grouping("district") == 1, "state").otherwise("district")
+    level = F.lit(["district", "state", "all"])[F.grouping("district") + F.grouping("state_name")]
     figures = {
         "row_count": F.sum("rows"),
         "total_arrival": F.sum("arrival"),
@@ -34,7 +33,7 @@ def roll_up_prices(observations: DataFrame, districts: DataFrame) -> DataFrame:
         "weighted_price": F.sum("turnover") / F.sum("arrival"),
     }
     return (
-        attach(per_district, districts, ["district"])
+        per_district.join(districts, "district", "left")
         .groupingSets([keys, keys[:3], keys[:2]], *keys)
         .agg(level.alias("rollup_level"), *(figure.alias(name) for name, figure in figures.items()))
         .select("rollup_level", *keys, *figures)
@@ -48,7 +47,7 @@ def index_seasons(observations: DataFrame, crops: DataFrame) -> DataFrame:
     arrivals = rows.groupBy(*keys).agg(F.sum(F.greatest(ARRIVAL, F.lit(0)).cast("double")).alias("arrival"))
     months = exact_median(spread(rows, *keys), keys, F.col(PRICE), "median_price").join(arrivals, keys)
     whole_year = Window.partitionBy("commodity")
-    return attach(months, crops, ["commodity"]).select(
+    return months.join(crops, "commodity", "left").select(
         *keys,
         "season",
         "row_count",

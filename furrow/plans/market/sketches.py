@@ -12,11 +12,15 @@ from furrow import schemas
 from furrow.functions.dates import month_of, parse_day
 from furrow.operators.sizing import spread
 from furrow.plans.observations import PRICE, dated, priced
-from furrow.schemas import PAIR_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+# A KLL sketch of this size misses the true rank by less than 0.3% in 99 cases of 100.
+_KLL_SIZE = 1000
+
+# The input tasks' frequent-items sketches are merged by this many tasks, so that no task gets them all.
+_MERGING_TASKS = 512
 
 # What the coverage summaries count, and the ledger columns that identify one of each.
 _COVERED = {
@@ -29,15 +33,24 @@ _HLL_PRECISION = 14
 _SUMMARY = schemas.struct(month=schemas.TEXT, row_count=schemas.LONG, **dict.fromkeys(_COVERED, BinaryType()))
 
 
-def estimate_quantiles(observations: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Five price quantiles per commodity, for each month and for ``all`` months together."""
-    periods = F.array(month_of(F.col("obs_date")), F.lit("all"))
-    quantiles = F.percentile_approx(PRICE, list(_QUANTILES.values()), math.ceil(1 / rank_error))
+def estimate_quantiles(observations: DataFrame) -> DataFrame:
+    """Five price quantiles per commodity, for each month and for ``all`` months together.
+
+    Every price goes into its month's sketch only. The overall figures merge the monthly sketches.
+    """
+    months = (
+        dated(priced(observations))
+        .select("commodity", month_of(F.col("obs_date")).alias("month"), PRICE)
+        .transform(spread, "commodity", "month")
+        .groupBy("commodity", "month")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(PRICE, _KLL_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(_QUANTILES.values())))
     return (
-        spread(dated(priced(observations)), *SERIES_KEY)
-        .select("commodity", F.explode(periods).alias("period_key"), PRICE)
+        months.withColumn("period_key", F.explode(F.array("month", F.lit("all"))))
         .groupBy("commodity", "period_key")
-        .agg(F.count("*").alias("row_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
+        .agg(F.sum("rows").alias("row_count"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )
 
 
@@ -75,14 +88,28 @@ def find_busiest_pairs(observations: DataFrame, share: float = 0.002) -> DataFra
     counters, cut = math.ceil(16 / share), 0.75 * share
     # No more pairs than this can each hold half of the share.
     most_pairs = math.ceil(2 / share)
-    summary = observations.select(F.to_json(F.struct(*PAIR_KEY)).alias("pair")).agg(
-        F.expr(f"approx_top_k(pair, {most_pairs}, {counters})").alias("busiest"), F.count("*").alias("total_rows")
+    # The district's length is written in front, so that any two names can be taken apart again.
+    pair = F.concat(F.length("district"), F.lit(":"), "district", "commodity")
+    partial = (
+        observations.select(pair.alias("pair"), (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("sketch"), F.count("*").alias("rows"))
+    )
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_pairs})").alias("busiest"),
+        F.sum("rows").alias("total_rows"),
     )
+    parts = F.split("item", ":", 2)
+    length, names = parts[0].cast("int"), parts[1]
     return (
-        summary.select(F.inline("busiest"), "total_rows")
+        merged.select(F.inline("busiest"), "total_rows")
         .where(F.col("count") >= cut * F.col("total_rows"))
-        .withColumn("pair", F.from_json("item", "district string, commodity string"))
-        .select("pair.*", F.col("count").alias("estimated_rows"), "total_rows")
+        .select(
+            F.left(names, length).alias("district"),
+            F.substr(names, length + 1).alias("commodity"),
+            F.col("count").alias("estimated_rows"),
+            "total_rows",
+        )
     )
 
 

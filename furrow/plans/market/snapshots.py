@@ -29,7 +29,9 @@ def changes_since_last_run(observations: DataFrame) -> DataFrame:
 
     before, after = F.col("previous.price"), F.col("current.price")
     change_type = (
-        F.when(F.isnull("previous"), "added").when(F.isnull("current"), "dropped").when(~before.eqNullSafe(after), "repriced")
+        F.when(F.isnull("previous"), "added")
+        .when(F.isnull("current"), "dropped")
+        .when(~before.eqNullSafe(after), "repriced")
     )
     return (
         observations.where(F.col("obs_date").isin(current_date, previous_date))
@@ -49,7 +51,8 @@ def changes_since_last_run(observations: DataFrame) -> DataFrame:
 def rank_yards(observations: DataFrame, districts: DataFrame, count: int = 3) -> DataFrame:
     """The best-paying yards of each state, commodity and day, against the mean of all its yards."""
     market = ["state_name", "commodity", "obs_date"]
-    yards = attach(last_prices(observations), districts.where(F.isnotnull("state_name")), ["district"], "inner")
+    in_states = attach(priced(observations), districts.where(F.isnotnull("state_name")), ["district"], "inner")
+    yards = last_prices(in_states, "state_name")
     markets = yards.groupBy(*market).agg(F.count("*").alias("yard_count"), F.avg(PRICE).alias("mean_price"))
     best = top_per_key(yards, market, [F.desc(PRICE), "district", "apmc_name"], count)
     premium = F.col(PRICE) / F.col("mean_price")

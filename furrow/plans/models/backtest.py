@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.sources import storage
+from furrow import storage
 
 log = logging.getLogger(__name__)
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from furrow.operators.joins import attach
 from furrow.operators.picking import top_per_key
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
-from furrow.plans.models.tabular import Scaling, scaled, without_faulty_weather
-from furrow.plans.observations import first_landings
+from furrow.plans.models.tabular import Scaling, scaled
+from furrow.plans.observations import first_landings, without_faulty_weather
 from furrow.schemas import SOIL_VALUES, WEATHER
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder
 
 CHOICES = ("first_choice", "second_choice", "third_choice")
 
@@ -88,15 +88,16 @@ def suggest_crops(conditions: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
-def train_recommender(observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Backtest:
+def train_recommender(
+    observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> Backtest:
     """Learn from the rows before ``cutoff``, and suggest crops for every later district and date."""
-    rows = materialize(without_faulty_weather(first_landings(observations)).select(*_DISTRICT_DAY, "commodity", *WEATHER))
-    training, held_out = split_by_date(rows, cutoff)
-    _fit(attach(training, soil, ["district"]), model_dir)
+    rows = attach(without_faulty_weather(first_landings(observations)), soil, ["district"])
+    training, held_out = split_by_date(materialize(rows.select(*_DISTRICT_DAY, "commodity", *_CONDITIONS)), cutoff)
+    _fit(training, model_dir)
 
-    days = held_out.groupBy(*_DISTRICT_DAY).agg(*(F.avg(measure).alias(measure) for measure in WEATHER))
-    suggestions = suggest_crops(attach(days, soil, ["district"]), model_dir)
-    return record(suggestions, model_dir, lambda stored: _hit_rates(stored, held_out, model_dir))
+    days = held_out.groupBy(*_DISTRICT_DAY, *SOIL_VALUES).agg(*(F.avg(measure).alias(measure) for measure in WEATHER))
+    return record(suggest_crops(days, model_dir), model_dir, lambda stored: _hit_rates(stored, held_out, model_dir))
 
 
 def _hit_rates(suggestions: DataFrame, held_out: DataFrame, model_dir: str) -> Metrics:

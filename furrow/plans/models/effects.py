@@ -10,12 +10,11 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow import schemas
+from furrow import schemas, storage
 from furrow.operators.joins import attach
-from furrow.sources import storage
 
 # An effect is shrunk as if its group had this many more rows without any effect.
 _PRIOR_ROWS = 2
@@ -38,17 +37,15 @@ class GroupEffects:
     groupings: Sequence[Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, targets: Sequence[str], groupings: Sequence[Sequence[str]], path: str) -> GroupEffects:
+    def fit(
+        cls, rows: DataFrame, targets: Sequence[str], groupings: Sequence[Sequence[str]], path: str
+    ) -> GroupEffects:
         """Fit the effects into the folder ``path``, and return them as loaded from it."""
         spark = rows.sparkSession
         means = rows.agg(*(F.zeroifnull(F.avg(target)).alias(target) for target in targets)).first().asDict()
         for level, keys in enumerate(groupings):
             explained = cls(spark, path, means, groupings[:level]).transform(rows)
-            effects = (
-                (F.sum(F.col(target) - F.col(expected(target))) / (F.count(target) + _PRIOR_ROWS)).alias(_effect(target))
-                for target in targets
-            )
-            explained.groupBy(*keys).agg(*effects).write.parquet(f"{path}/{'-'.join(keys)}")
+            explained.groupBy(*keys).agg(*map(_shrunk_residual, targets)).write.parquet(f"{path}/{'-'.join(keys)}")
         storage.write_text(spark, f"{path}/effects.json", json.dumps({"means": means, "groupings": groupings}))
         return cls.load(spark, path)
 
@@ -70,3 +67,8 @@ class GroupEffects:
 
 def _effect(target: str) -> str:
     return f"{target}_effect"
+
+
+def _shrunk_residual(target: str) -> Column:
+    residual = F.col(target) - F.col(expected(target))
+    return (F.sum(residual) / (F.count(residual) + _PRIOR_ROWS)).alias(_effect(target))

@@ -12,7 +12,7 @@ from furrow.plans.models.tabular import fit_scaled, saved_and_reloaded
 from furrow.plans.observations import PRICE, first_landings, priced
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder
 
 _LAGS = ("lag_1", "lag_2", "lag_3", "lag_4")
 _FEATURES = (*_LAGS, "long_run")

@@ -18,6 +18,7 @@ from furrow.plans.dataset.features import CONDITION_FEATURES, DERIVED_CONDITIONS
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, split_by_date
 from furrow.plans.models.prices import priced_examples
 from furrow.plans.models.tabular import Scaling, scaled
+from furrow.plans.observations import PRICE
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
 
@@ -40,7 +41,7 @@ def explain_prices(observations: DataFrame, lookups: Lookups, cutoff: str = DEFA
     without the feature, and decides ``earns_place``. All are null for a commodity with too few rows.
     The price-to-cost ratio is left out, because it is computed from the price.
     """
-    examples = priced_examples(observations, lookups)
+    examples = priced_examples(observations, lookups).withColumn("log_price", F.log(PRICE))
     features = [feature.lower() for feature in CONDITION_FEATURES]
     training, _ = split_by_date(examples, cutoff)
     standardized = Scaling.fit(training, features).transformer().transform(examples)

@@ -1,8 +1,12 @@
-"""Predicting a yard's price, and whether it covers the crop's cost, without seeing any price of the row."""
+"""Predicting a yard's price, and whether it covers the crop's cost, without any price as input.
+
+Both models have two parts. Group effects learn what is usual for the row's commodity, month and
+yard. An MLlib model then corrects that for arrivals, soil, weather and the crop's economics.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +14,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.agronomy import revenue_per_ha
 from furrow.functions.dates import parse_day
 from furrow.functions.numbers import clamp, finite
 from furrow.operators.joins import attach
@@ -18,17 +21,18 @@ from furrow.operators.medians import exact_median
 from furrow.plans.dataset.features import CONDITION_FEATURES, COST, YIELD, with_features
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
 from furrow.plans.models.effects import GroupEffects, expected
-from furrow.plans.models.tabular import fit_scaled, without_faulty_weather
-from furrow.plans.observations import ARRIVAL, PRICE, first_landings, priced
-from furrow.schemas import OBSERVATION_KEY, SERIES_KEY, WEATHER
+from furrow.plans.models.tabular import fit_scaled
+from furrow.plans.observations import ARRIVAL, PRICE, first_landings, priced, without_faulty_weather
+from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
+from furrow.session import concurrently
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder
 
-_GROUPINGS = (("commodity",), ("commodity", "month"), ("district",), SERIES_KEY)
-_CONDITIONS = tuple(feature.lower() for feature in CONDITION_FEATURES)
-_FEATURES = ("arrival_surprise", "day_no", *_CONDITIONS)
-# Keying errors put some prices tenfold off. A training target counts as at most this far off, in log terms.
+_GROUPINGS = (("commodity",), ("commodity", "month"), SERIES_KEY)
+_PLAIN_FEATURES = ("day_no", "log_yield_per_cost", *(feature.lower() for feature in CONDITION_FEATURES))
+_FEATURES = (expected("target"), "arrival_surprise", *_PLAIN_FEATURES)
+# Keying errors put some prices tenfold off. A training price counts as at most this far off, in log terms.
 _LARGEST_SURPRISE = 0.7
 
 
@@ -39,94 +43,96 @@ def model_inputs(observations: DataFrame, lookups: Lookups) -> DataFrame:
             "month": F.col("obs_date").substr(6, 2),
             "day_no": F.unix_date(parse_day(F.col("obs_date"))),
             "log_arrival": F.log(ARRIVAL),
+            "log_yield_per_cost": F.log(finite(F.col(YIELD))) - F.log(COST),
         }
     )
 
 
 def priced_examples(observations: DataFrame, lookups: Lookups) -> DataFrame:
-    """Each observation as it first landed, if that had a price. Stored, because training reads it many times."""
-    columns = (*OBSERVATION_KEY, PRICE, ARRIVAL, *WEATHER)
-    stored = materialize(priced(first_landings(observations)).select(*columns))
-    return model_inputs(stored, lookups).withColumn("log_price", F.log(PRICE))
+    """The inputs and outcomes of each observation as it first landed, if that had a price.
 
+    ``breaks_even`` is null unless the crop has a positive cost and yield. The rows are stored,
+    because training reads them several times.
+    """
+    breaks_even = F.when(F.isnotnull("log_yield_per_cost"), F.col("price_to_cost_ratio") >= 1)
+    inputs = model_inputs(priced(first_landings(observations)), lookups).withColumn("breaks_even", breaks_even)
+    return materialize(inputs.select(*OBSERVATION_KEY, "month", "log_arrival", *_PLAIN_FEATURES, PRICE, "breaks_even"))
 
-def _fit_effects(training: DataFrame, model_dir: str) -> None:
-    GroupEffects.fit(training, ["log_price", "log_arrival"], _GROUPINGS, f"{model_dir}/effects")
 
+def _with_expectations(inputs: DataFrame, effects: GroupEffects) -> DataFrame:
+    """Add the target that the row's names and month suggest, and how unusual its arrival is."""
+    surprise = F.col("log_arrival") - F.col(expected("log_arrival"))
+    return effects.transform(inputs).withColumn("arrival_surprise", surprise)
 
-def _with_expectations(inputs: DataFrame, model_dir: str) -> DataFrame:
-    """Add the price that the row's names and month suggest, and how unusual its arrival is."""
-    encoded = GroupEffects.load(inputs.sparkSession, f"{model_dir}/effects").transform(inputs)
-    return encoded.withColumns(
-        {
-            "usual_price": F.exp(expected("log_price")),
-            "arrival_surprise": F.col("log_arrival") - F.col(expected("log_arrival")),
-        }
-    )
+
+def _fit(training: DataFrame, label: Column, estimator: Estimator, model_dir: str) -> None:
+    """Fit the effects to the column ``target`` and then ``estimator`` to ``label``, and save both."""
+    effects = GroupEffects.fit(training, ["target", "log_arrival"], _GROUPINGS, f"{model_dir}/effects")
+    labelled = _with_expectations(training, effects).select(*_FEATURES, label.alias("label"))
+    fit_scaled(labelled, _FEATURES, estimator).save(f"{model_dir}/model")
 
 
-def _with_expected_margin(inputs: DataFrame, model_dir: str) -> DataFrame:
-    margin = F.log(F.try_divide(revenue_per_ha(F.col(YIELD), F.col("usual_price")), COST))
-    return _with_expectations(inputs, model_dir).withColumn("expected_margin", margin)
+def _score(inputs: DataFrame, model_dir: str) -> DataFrame:
+    effects = GroupEffects.load(inputs.sparkSession, f"{model_dir}/effects")
+    return PipelineModel.load(f"{model_dir}/model").transform(_with_expectations(inputs, effects))
 
 
 def predict_prices(inputs: DataFrame, model_dir: str) -> DataFrame:
     """Add a saved price model's ``predicted_price`` to rows made by :func:`model_inputs`."""
-    scored = PipelineModel.load(f"{model_dir}/regression").transform(_with_expectations(inputs, model_dir))
-    return scored.select(*inputs.columns, (F.col("usual_price") * F.exp("prediction")).alias("predicted_price"))
+    return _score(inputs, model_dir).select(*inputs.columns, F.exp("prediction").alias("predicted_price"))
 
 
 def predict_break_even(inputs: DataFrame, model_dir: str) -> DataFrame:
     """Add a saved classifier's ``probability`` of breaking even to rows made by :func:`model_inputs`."""
-    scored = PipelineModel.load(f"{model_dir}/classifier").transform(_with_expected_margin(inputs, model_dir))
-    return scored.select(*inputs.columns, vector_to_array("probability")[1].alias("probability"))
+    return _score(inputs, model_dir).select(*inputs.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def train_price_model(observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Backtest:
-    """Learn the usual price of each commodity, month and yard, and how arrivals, soil and weather move it."""
-    training, held_out = split_by_date(priced_examples(observations, lookups), cutoff)
-    _fit_effects(training, model_dir)
-    surprise = clamp(F.col("log_price") - F.col(expected("log_price")), -_LARGEST_SURPRISE, _LARGEST_SURPRISE)
-    labelled = _with_expectations(training, model_dir).withColumn("label", surprise)
-    fit_scaled(labelled, _FEATURES, LinearRegression(solver="normal", regParam=1e-3)).save(f"{model_dir}/regression")
-
-    predictions = predict_prices(held_out, model_dir).withColumnRenamed(PRICE, "actual_price")
-    predictions = predictions.select(*OBSERVATION_KEY, "actual_price", "predicted_price")
-    return record(predictions, model_dir, lambda stored: _price_errors(stored, training))
+def train_price_model(
+    observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF
+) -> Backtest:
+    """Learn the log price from the rows before ``cutoff``, and predict the price of each later row."""
+    examples = priced_examples(observations, lookups)
+    training, held_out = split_by_date(examples.withColumn("target", F.log(PRICE)), cutoff)
+    usual = F.col(expected("target"))
+    label = usual + clamp(F.col("target") - usual, -_LARGEST_SURPRISE, _LARGEST_SURPRISE)
+    _, price_counts = concurrently(
+        observations.sparkSession,
+        lambda: _fit(training, label, LinearRegression(solver="normal", regParam=1e-4), model_dir),
+        lambda: materialize(training.groupBy("commodity", PRICE).count()),
+    )
+    scored = predict_prices(held_out, model_dir)
+    predictions = scored.select(*OBSERVATION_KEY, F.col(PRICE).alias("actual_price"), "predicted_price")
+    return record(predictions, model_dir, lambda stored: _price_errors(stored, price_counts))
 
 
-def _price_errors(predictions: DataFrame, training: DataFrame) -> Metrics:
+def _price_errors(predictions: DataFrame, price_counts: DataFrame) -> Metrics:
     """Mean absolute log errors of the model and of guessing the commodity's median training price."""
-    counts = materialize(training.groupBy("commodity", PRICE).count().withColumn("overall", F.lit(True)))
+    counts = price_counts.withColumn("overall", F.lit(True))
     medians = exact_median(counts, ["commodity"], F.col(PRICE), "median", weight="count")
     overall = exact_median(counts, ["overall"], F.col(PRICE), "median", weight="count").select("median")
 
-    def error(guess: Column) -> Column:
-        return F.avg(F.abs(F.log(guess / F.col("actual_price"))))
+    def error(guess: str) -> Column:
+        return F.avg(F.abs(F.log(F.col(guess) / F.col("actual_price"))))
 
-    errors = attach(predictions, medians, ["commodity"]).withColumn("baseline", F.coalesce("median", overall.scalar()))
-    return (
-        errors.agg(
+    errors = (
+        attach(predictions, medians, ["commodity"])
+        .withColumn("baseline", F.coalesce("median", overall.scalar()))
+        .agg(
             F.count("*").alias("rows"),
-            error(F.col("predicted_price")).alias("model_error"),
-            error(F.col("baseline")).alias("baseline_error"),
+            error("predicted_price").alias("model_error"),
+            error("baseline").alias("baseline_error"),
         )
-        .first()
-        .asDict()
     )
+    return errors.first().asDict()
 
 
 def train_break_even_classifier(
     observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> Backtest:
-    """Learn the chance that revenue covers cost, mainly from the margin that the usual price would give."""
-    rateable = priced_examples(observations, lookups).where((F.col(COST) > 0) & (finite(F.col(YIELD)) > 0))
-    training, held_out = split_by_date(rateable.withColumn("breaks_even", F.col("price_to_cost_ratio") >= 1), cutoff)
-    _fit_effects(training, model_dir)
-    labelled = _with_expected_margin(training, model_dir).withColumn("label", F.col("breaks_even").cast("double"))
-    classifier = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4)
-    fit_scaled(labelled, ("expected_margin", *_FEATURES), classifier).save(f"{model_dir}/classifier")
-
+    """Learn from the rows before ``cutoff`` whether revenue covers cost, and give each later row its chance."""
+    rateable = priced_examples(observations, lookups).where(F.isnotnull("breaks_even"))
+    training, held_out = split_by_date(rateable.withColumn("target", F.col("breaks_even").cast("double")), cutoff)
+    _fit(training, F.col("target"), LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3), model_dir)
     predictions = predict_break_even(held_out, model_dir).select(*OBSERVATION_KEY, "breaks_even", "probability")
     return record(predictions, model_dir, _ranking_quality)
 

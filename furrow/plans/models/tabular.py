@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,14 +11,9 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.agronomy import is_plausible
 from furrow.functions.numbers import finite
-from furrow.schemas import WEATHER
 
-
-def without_faulty_weather(rows: DataFrame) -> DataFrame:
-    """Make implausible readings null, so that they are imputed like missing ones."""
-    return rows.withColumns({measure: F.when(is_plausible(measure), finite(F.col(measure))) for measure in WEATHER})
+log = logging.getLogger(__name__)
 
 
 def scaled(feature: str) -> str:
@@ -54,16 +50,22 @@ class Scaling:
 
     def stages(self, limit: float = 5.0) -> list[Transformer]:
         """The stages that turn the raw columns into the vector ``features``."""
-        return [self.transformer(limit), VectorAssembler(inputCols=list(map(scaled, self.moments)), outputCol="features")]
+        assembler = VectorAssembler(inputCols=list(map(scaled, self.moments)), outputCol="features")
+        return [self.transformer(limit), assembler]
 
 
 def fit_scaled(training: DataFrame, features: Sequence[str], estimator: Estimator) -> PipelineModel:
-    """Fit ``estimator`` to the column ``label``, as one model with its imputation and scaling."""
+    """Fit ``estimator`` to the column ``label``, as one model with its imputation and scaling.
+
+    Without training rows the model predicts 0 for everything, and a warning says so.
+    """
     scaling = Scaling.fit(training, features)
     if scaling.row_count == 0:
-        raise ValueError("there are no rows to train on before the cutoff date")
+        log.warning("there are no rows to train on, so the model predicts a constant")
+        training = training.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in (*features, "label")))
     stages = scaling.stages()
-    return PipelineModel([*stages, estimator.fit(PipelineModel(stages).transform(training).select("features", "label"))])
+    examples = PipelineModel(stages).transform(training).select("features", "label")
+    return PipelineModel([*stages, estimator.fit(examples)])
 
 
 def saved_and_reloaded(model: PipelineModel, path: str) -> PipelineModel:

@@ -16,7 +16,7 @@ from furrow.plans.models.tabular import Scaling, saved_and_reloaded
 from furrow.schemas import SOIL_VALUES
 from furrow.session import concurrently
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder
 
 _CLIMATE = {"median_temperature": "temperature", "median_humidity": "humidity"}
 _FEATURES = (*SOIL_VALUES, *_CLIMATE)
@@ -42,8 +42,9 @@ def cluster_districts(
 
     stages = scaling.stages(limit=math.inf)
     points = PipelineModel(stages).transform(districts)
-    attempts = (partial(KMeans(k=zones, seed=seed, maxIter=100, predictionCol="zone_no").fit, points) for seed in range(starts))
-    best = min(concurrently(soil.sparkSession, *attempts), key=lambda model: model.summary.trainingCost)
+    estimators = [KMeans(k=zones, seed=seed, maxIter=100, predictionCol="zone_no") for seed in range(starts)]
+    fitted = concurrently(soil.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
     model = saved_and_reloaded(PipelineModel([*stages, best]), f"{model_dir}/zones")
     return model.transform(districts).select("district", *_CLIMATE, "zone_no")
 

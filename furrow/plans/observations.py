@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.agronomy import is_plausible
 from furrow.functions.dates import parse_day
+from furrow.functions.numbers import finite
 from furrow.operators.picking import first_per_key, latest_per_key
 from furrow.operators.sizing import spread
-from furrow.schemas import SERIES_KEY
+from furrow.schemas import SERIES_KEY, WEATHER
 
 PRICE = "modal_price_rs_qtl"
 ARRIVAL = "arrival_quantity_qtl"
@@ -19,6 +21,16 @@ def newest_batch_id(observations: DataFrame) -> str | None:
     return observations.agg(F.max("batch_id")).first()[0]
 
 
+def newest_batch(observations: DataFrame) -> DataFrame:
+    """The rows of the batch with the greatest id."""
+    return observations.where(F.col("batch_id") == newest_batch_id(observations))
+
+
+def without_faulty_weather(rows: DataFrame) -> DataFrame:
+    """Make implausible readings null, so that they are imputed like missing ones."""
+    return rows.withColumns({measure: F.when(is_plausible(measure), finite(F.col(measure))) for measure in WEATHER})
+
+
 def priced(rows: DataFrame) -> DataFrame:
     """The rows with a positive modal price."""
     return rows.where(F.col(PRICE) > 0)
@@ -34,7 +46,7 @@ def first_landings(observations: DataFrame, *tie_breakers: str) -> DataFrame:
     return first_per_key(spread(observations, *SERIES_KEY), _SERIES_AND_DATE, ["batch_id", *tie_breakers])
 
 
-def last_prices(observations: DataFrame) -> DataFrame:
-    """Each observation's positive modal price, as it landed last."""
-    prices = priced(observations).select(*_SERIES_AND_DATE, "batch_id", PRICE)
+def last_prices(observations: DataFrame, *carried: str) -> DataFrame:
+    """Each observation's positive modal price, and the columns ``carried``, as it landed last."""
+    prices = priced(observations).select(*_SERIES_AND_DATE, "batch_id", PRICE, *carried)
     return latest_per_key(spread(prices, *SERIES_KEY), _SERIES_AND_DATE, ["batch_id"]).drop("batch_id")

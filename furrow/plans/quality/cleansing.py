@@ -15,7 +15,7 @@ from furrow.operators.sizing import spread
 from furrow.plans.observations import ARRIVAL, PRICE
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY, WEATHER
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 _DISTRICT_DAY = ("district", "obs_date")
 
@@ -48,7 +48,8 @@ def _rules() -> dict[str, Column]:
 
 def with_reasons(observations: DataFrame) -> DataFrame:
     """Add the comma-separated names of the rules that each row breaks, empty for a sound row."""
-    return observations.withColumn("reasons", F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules().items())))
+    broken_rules = (F.when(is_broken, name) for name, is_broken in _rules().items())
+    return observations.withColumn("reasons", F.concat_ws(",", *broken_rules))
 
 
 def cleanse(observations: DataFrame, output_dir: str) -> Cleansed:
@@ -86,7 +87,7 @@ def impute_weather(observations: DataFrame) -> DataFrame:
 
     Only rows with a gap are joined. Complete rows, the great majority, pass straight through.
     """
-    rows = observations.select("batch_id", *OBSERVATION_KEY, *(finite(F.col(name)).alias(name) for name in WEATHER))
+    rows = observations.withColumns({name: finite(F.col(name)) for name in WEATHER})
     has_gap = F.isnull("temperature") | F.isnull("humidity") | F.isnull("rainfall")
     complete = rows.where(~has_gap).withColumns({f"{name}_source": F.lit("observed") for name in WEATHER})
     sources = {
@@ -105,4 +106,4 @@ def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with complete weather, and where each value came from."""
-    return impute_weather(Tables(spark, data_dir).market_obs)
+    return impute_weather(Tables(spark, data_dir).market_obs.select("batch_id", *OBSERVATION_KEY, *WEATHER))

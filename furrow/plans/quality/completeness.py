@@ -11,7 +11,7 @@ from furrow.plans.ingest.collect import target_grid
 from furrow.plans.observations import PRICE
 from furrow.schemas import OBSERVATION_KEY, PAIR_KEY
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 
 def check_weeks(observations: DataFrame) -> DataFrame:

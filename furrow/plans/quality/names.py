@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import nan_as_null
 from furrow.operators.fuzzy import match_names
+from furrow.operators.joins import attach
 from furrow.plans.dataset.features import COST, YIELD
 from furrow.schemas import PAIR_KEY
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
+from furrow.workspace import materialize
 
 
 def _observed_names(observations: DataFrame, *along: str) -> DataFrame:
@@ -27,7 +29,8 @@ def _lookup_names(lookups: Lookups) -> DataFrame:
 
     has_soil_values = F.isnotnull("n") & F.isnotnull("p") & F.isnotnull("k") & nan_as_null(F.col("ph")).isNotNull()
     has_economics = (F.col(COST) > 0) & (nan_as_null(F.col(YIELD)) > 0)
-    return names(lookups.soil, "district", has_soil_values).unionByName(names(lookups.crops, "commodity", has_economics))
+    districts = names(lookups.soil, "district", has_soil_values)
+    return districts.unionByName(names(lookups.crops, "commodity", has_economics))
 
 
 def find_lookup_misses(observations: DataFrame, lookups: Lookups) -> DataFrame:
@@ -66,6 +69,17 @@ def standardize_names(observations: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def with_standard_names(observations: DataFrame, lookups: Lookups) -> DataFrame:
+    """Respell districts and commodities as the lookups do. Unmatched and ambiguous names stay as they are."""
+    respellings = materialize(standardize_names(observations, lookups).where("standard_name <> raw_name"))
+    rows = observations
+    for field in PAIR_KEY:
+        of_field = respellings.where(F.col("field") == field).select(F.col("raw_name").alias(field), "standard_name")
+        rows = attach(rows, of_field, [field]).withColumn(field, F.coalesce("standard_name", field))
+        rows = rows.select(*observations.columns)
+    return rows
+
+
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The districts and commodities whose features suffer from gaps in the lookups."""
     tables = Tables(spark, data_dir)

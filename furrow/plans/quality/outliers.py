@@ -9,7 +9,7 @@ from furrow.operators.sizing import spread
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import OBSERVATION_KEY
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 _MARKET_DAY = ("commodity", "obs_date")
 

@@ -20,7 +20,7 @@ from furrow.operators.joins import attach
 from furrow.operators.sizing import fits_one_task, spread
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import materialize
+from furrow.workspace import materialize
 
 SIGMAS = 3
 _GROUP = ["commodity", "obs_month"]

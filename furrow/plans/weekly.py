@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.columns import no_rows
 from furrow.plans.dataset.builds import DatasetFolder, transform_batch
-from furrow.plans.ingest.collect import DEFAULT_RUN_DATE, Collector, Ingest, from_quotes
+from furrow.plans.ingest.collect import DEFAULT_RUN_DATE, FROM_QUOTES, Collector, Ingest
 from furrow.plans.ingest.lookups import refresh_lookups
 from furrow.schemas import DATASET
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import LandedBatch, RawFolder
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
+from furrow.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ class WeeklyReport:
 
 
 def run_week(
-    tables: Tables, base_dir: str, run_date: date, collector: Collector = from_quotes, retry_delay: float = 0
+    tables: Tables, base_dir: str, run_date: date, collector: Collector = FROM_QUOTES, retry_delay: float = 0
 ) -> WeeklyReport:
     """Run the three stages. One that fails is tried once more after ``retry_delay`` seconds, and then ends the run."""
 

@@ -70,6 +70,10 @@ LEGACY_OBS = struct(
     rainfall_mm=DOUBLE,
 )
 
+# What the two versions of the ingest land. The batch id is in the name of the batch's folder.
+QUOTED_BATCH = struct(**fields_of(MARKET_OBS, *MARKET_OBS.names[1:]), is_fallback=BOOLEAN)
+SCRAPED_BATCH = struct(**fields_of(LEGACY_OBS, *LEGACY_OBS.names[1:]), is_fallback=BOOLEAN)
+
 EXTRACTION_LOG = struct(date_scraped=TEXT, district=TEXT, apmc=TEXT, commodity=TEXT)
 
 MARKET_QUOTES = struct(

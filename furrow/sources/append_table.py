@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from furrow import storage
 from furrow.operators.columns import no_rows
-from furrow.sources import storage
 
 _PREFIX = "append="
 

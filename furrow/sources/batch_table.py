@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow import storage
 from furrow.operators.columns import no_rows
-from furrow.sources import storage
 
 FOLDER_PREFIX = "batch_id="
 
@@ -53,6 +53,9 @@ class BatchTable:
         return rows.where(~F.col("batch_id").isin([held for held in self.batch_ids() if held not in also]))
 
     def write_batches(self, rows: DataFrame) -> None:
-        """Store the batches in ``rows``, each replacing its own earlier copy. Other batches are not touched."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_id").parquet(self.path)
+        """Store the batches in ``rows``, each replacing its own earlier copy. Other batches are not touched.
+
+        Rebalancing keeps every task from writing a sliver of every batch, and splits a large batch over many tasks.
+        """
+        writer = rows.hint("rebalance", "batch_id").write.partitionBy("batch_id")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -7,19 +7,19 @@ logged key without data. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from furrow import schemas
+from furrow import schemas, storage
 from furrow.functions.dates import parse_day
 from furrow.operators.columns import no_rows
 from furrow.operators.sizing import spread
-from furrow.sources import storage
 from furrow.sources.raw_folder import RawFolder
 
 KEY = schemas.EXTRACTION_LOG.names
@@ -31,9 +31,10 @@ def _day_folder(date_text: Column) -> Column:
     return F.when(parse_day(date_text).isNotNull(), date_text).otherwise("undated")
 
 
-def _writer(keys: DataFrame, logged_by: str) -> DataFrameWriter:
+def _filed_by_day(keys: DataFrame, logged_by: str) -> DataFrame:
+    """Ledger rows with their ``day``, gathered so that a day gets few files and a busy day many tasks."""
     rows = keys.select(*KEY, F.lit(logged_by).alias("logged_by"), _day_folder(F.col("date_scraped")).alias("day"))
-    return rows.hint("rebalance", "day").write.partitionBy("day")
+    return rows.hint("rebalance", "day")
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Ledger:
         """Start the ledger as a copy of ``keys``, unless it exists already."""
         if not storage.exists(self.spark, self.path):
             with storage.draft_beside(self.spark, self.path) as draft:
-                _writer(keys, "import").parquet(draft)
+                _filed_by_day(keys, "import").write.partitionBy("day").parquet(draft)
                 storage.rename(self.spark, draft, self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
@@ -55,10 +56,11 @@ class Ledger:
             folders &= {f"day={day}" for day in days}
         if not folders:
             return no_rows(self.spark, SCHEMA)
-        return self.spark.read.schema(SCHEMA).parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
+        reader = self.spark.read.schema(SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
 
     def read_for(self, observations: DataFrame) -> DataFrame:
-        """The logged keys of the days that occur in ``observations``."""
+        """The logged keys of the days that occur in ``observations``. Only the list of days is collected."""
         days = observations.select(_day_folder(F.col("obs_date"))).distinct().collect()
         return self.read(day for (day,) in days)
 
@@ -66,7 +68,12 @@ class Ledger:
         """Append each key of ``observations`` that the ledger lacks. Running it again adds nothing."""
         keys = observations.select(*schemas.OBSERVATION_KEY).toDF(*KEY)
         missing = spread(keys, *KEY).distinct().join(self.read_for(observations), KEY, "left_anti")
-        _writer(missing, logged_by).mode("append").parquet(self.path)
+        # A plain append would also publish the task files that a killed job left behind. Writing new
+        # partitions goes through a staging folder of the job's own, and the fresh name replaces nothing.
+        writer = _filed_by_day(missing, logged_by).withColumn("entry", F.lit(uuid.uuid4().hex)).write
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, partitionBy=["day", "entry"]
+        )
 
     def catch_up(self, raw: RawFolder) -> None:
         """Log the keys of every batch in ``raw`` that is not marked as logged."""

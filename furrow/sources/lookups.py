@@ -14,6 +14,26 @@ from furrow.sources.tables import Tables
 SOIL_FILE = "soil_lookup.csv"
 CROP_FILE = "crop_metadata.csv"
 
+# Typical figures for six districts of Maharashtra and six crops, for a team that has no lookups yet.
+# Soil: district, soil type, N, P and K in kg per hectare, pH, nutrient balance.
+_STARTER_SOIL = [
+    ("Pune", "Black Cotton", 250, 40, 300, 7.2, "Balanced"),
+    ("Nashik", "Red Laterite", 180, 35, 280, 6.5, "Deficient"),
+    ("Nagpur", "Deep Black", 280, 45, 350, 7.5, "Surplus"),
+    ("Satara", "Medium Black", 220, 38, 310, 7.0, "Balanced"),
+    ("Aurangabad", "Clay Loam", 200, 42, 320, 7.8, "Surplus"),
+    ("Solapur", "Sandy Loam", 190, 30, 290, 7.1, "Deficient"),
+]
+# Crops: commodity, season, water need, cost in rupees and yield in tons per hectare, export potential.
+_STARTER_CROPS = [
+    ("Onion", "Rabi", "Medium", 45000, 15.0, "High"),
+    ("Wheat", "Rabi", "Medium", 30000, 3.5, "Medium"),
+    ("Rice", "Kharif", "High", 40000, 4.0, "High"),
+    ("Soybean", "Kharif", "Low", 25000, 2.5, "High"),
+    ("Cotton", "Kharif", "Low", 35000, 2.0, "High"),
+    ("Tomato", "Kharif", "High", 60000, 20.0, "Medium"),
+]
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -26,6 +46,14 @@ class Lookups:
     def from_tables(cls, tables: Tables) -> Lookups:
         return cls(tables.soil_lookup, tables.crop_metadata)
 
+    @classmethod
+    def starter(cls, spark: SparkSession) -> Lookups:
+        """The built-in lookups, to publish once and then edit."""
+        return cls(
+            spark.createDataFrame(_STARTER_SOIL, schemas.SOIL_LOOKUP).coalesce(1),
+            spark.createDataFrame(_STARTER_CROPS, schemas.CROP_METADATA).coalesce(1),
+        )
+
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Lookups:
         """Read published lookups, or two hand-kept CSV files of the same names."""

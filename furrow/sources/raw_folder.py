@@ -17,13 +17,12 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from furrow import schemas
+from furrow import schemas, storage
 from furrow.operators.columns import no_rows
-from furrow.sources import storage
 from furrow.sources.batch_table import FOLDER_PREFIX, batch_id_of_folder, partition_batch_id
 from furrow.sources.raw_shapes import shape_of, to_current_shape
 
@@ -32,6 +31,12 @@ _BATCH_ID = r"[0-9]{8}_[0-9]{6}"
 _SINGLE_FILE_BATCH = rf"({_BATCH_ID})\.parquet$"
 
 
+def batch_id_of_file() -> Column:
+    """The batch id in the path of the file that a row is read from, or null."""
+    last_id = rf"{_BATCH_ID}(?=\.parquet$|/[^/]*$)"
+    return F.regexp_substr("_metadata.file_path", F.lit(last_id))
+
+
 @dataclass(frozen=True)
 class LandedBatch:
     batch_id: str
@@ -125,7 +130,8 @@ class RawFolder:
         )
         footers = files.mapInArrow(_describe_columns, "path string, in_batch_folder boolean, columns string")
         for file in footers.collect():
-            groups[file.columns, file.in_batch_folder].append(file.path)
+            columns = file.columns or self.spark.read.parquet(file.path).schema.simpleString()
+            groups[columns, file.in_batch_folder].append(file.path)
         return groups
 
     def _scan(self, files: list[str], in_batch_folders: bool) -> DataFrame:
@@ -138,12 +144,15 @@ class RawFolder:
 
 
 def _describe_columns(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each listed file the names and types in its footer."""
-
-    def describe(uri: str) -> str:
-        arrow_uri = re.sub(r"^s3[an]:", "s3:", quote(uri, safe=":/@%"))
-        file_system, path = fs.FileSystem.from_uri(arrow_uri)
-        return ", ".join(f"{field.name} {field.type}" for field in parquet.read_schema(path, filesystem=file_system))
+    """Add to each listed file the names and types in its footer, or null if only Spark can reach the file."""
+
+    def describe(uri: str) -> str | None:
+        try:
+            file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=":/@%")))
+            stored = parquet.read_schema(path, filesystem=file_system)
+        except (OSError, pa.ArrowException):
+            return None
+        return ", ".join(f"{field.name} {field.type}" for field in stored)
 
     for listing in listings:
         columns = pa.array(map(describe, listing["uri"].to_pylist()), pa.string())

@@ -1,4 +1,7 @@
-"""The input tables, each read with its declared schema from ``<folder>/<name>.parquet``."""
+"""The input tables, each read with its declared schema from ``<folder>/<name>.parquet``.
+
+That path may be a single file, a folder of files, or a partitioned folder.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from furrow import schemas
-from furrow.sources import storage
+from furrow import schemas, storage
 
 
 def _table(name: str, schema: StructType) -> property:
     def read(tables: Tables) -> DataFrame:
-        return tables.spark.read.schema(schema).parquet(tables.path(name))
+        return tables.spark.read.schema(schema).parquet(tables.path(name)).select(*schema.names)
 
     return property(read)
 

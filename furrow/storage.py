@@ -25,12 +25,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def _entries(spark: SparkSession, folder: str) -> list:
+    file_system, location = _locate(spark, folder)
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The number of bytes in each file directly inside ``folder``."""
+    return {entry.getPath().getName(): entry.getLen() for entry in _entries(spark, folder) if entry.isFile()}
 
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:

@@ -15,10 +15,10 @@ from furrow.plans.observations import ARRIVAL, PRICE, priced
 from furrow.schemas import DATE, DOUBLE, LONG, TEXT, WEATHER, struct
 from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
-from furrow.sources.workspace import new_folder
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_quotes, recorded_responses, replay
 from furrow.streaming.seen_rows import SeenRows
+from furrow.workspace import new_folder
 
 # A stored figure: its type, and the aggregate that merges two partial values of it.
 Figure = tuple[DataType, Callable[[str], Column]]

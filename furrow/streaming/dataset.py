@@ -12,10 +12,11 @@ from furrow.schemas import BATCHED_DATASET
 from furrow.session import concurrently
 from furrow.sources.append_table import AppendTable
 from furrow.sources.lookups import Lookups
+from furrow.sources.raw_folder import batch_id_of_file
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_batches, replay
+from furrow.workspace import new_folder
 
 
 class DatasetStream(IncrementalJob):
@@ -27,6 +28,10 @@ class DatasetStream(IncrementalJob):
         self.codes = codes
         self._table = AppendTable(spark, f"{output_dir}/dataset", BATCHED_DATASET)
 
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        """Files that the ingest has landed carry their batch id only in their path."""
+        return arrivals.withColumn("batch_id", F.coalesce("batch_id", batch_id_of_file()))
+
     def apply(self, increment: DataFrame, number: int) -> None:
         self._table.append(dataset_rows(increment, self.lookups, self.codes, BATCHED_DATASET), number)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from furrow import storage
 from furrow.functions.dates import SECONDS_PER_DAY
 from furrow.functions.names import main_yard
 from furrow.operators.columns import no_rows
@@ -13,13 +14,12 @@ from furrow.operators.picking import first_per_key
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.schemas import COLLECTION_KEY, MARKET_QUOTES, MEASURES, PAIR_KEY, SERIES_KEY, TEXT, fields_of, struct
 from furrow.session import concurrently
-from furrow.sources import storage
 from furrow.sources.ledger import Ledger, without_logged
 from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
 from furrow.streaming.jobs import IncrementalJob, StreamJob
 from furrow.streaming.replay import recorded_quotes, replay
+from furrow.workspace import new_folder
 
 _LANDED = struct(obs_date=TEXT, **fields_of(MARKET_QUOTES, *SERIES_KEY, "quote_id", *MEASURES))
 _SURVIVOR = struct(**fields_of(MARKET_QUOTES, "quote_date", *PAIR_KEY, "quote_id", "apmc_name", "modal_price_rs_qtl"))
@@ -65,9 +65,10 @@ class BoundedDedup(StreamJob):
         lateness = F.datediff(F.col("received_at").cast("date"), "quote_date")
         # Future dates go before the watermark sees them; one of them would push it past all real quotes.
         acceptable = arrivals.dropna(subset=list(PAIR_KEY)).where(lateness.between(0, self.days_late))
+        trading_day = F.timestamp_seconds(F.unix_date("quote_date").cast("long") * SECONDS_PER_DAY)
         # Spark drops rows that are exactly on the watermark, hence the extra day.
         return (
-            acceptable.withColumn("trading_day", F.timestamp_seconds(F.unix_date("quote_date").cast("long") * SECONDS_PER_DAY))
+            acceptable.withColumn("trading_day", trading_day)
             .withWatermark("trading_day", f"{self.days_late + 1} days")
             .dropDuplicates(["trading_day", *PAIR_KEY])
             .select(*_SURVIVOR.names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from furrow.sources.workspace import scratch_scope
+from furrow.workspace import scratch_scope
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:

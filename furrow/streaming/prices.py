@@ -15,9 +15,9 @@ from furrow.session import concurrently
 from furrow.sources.append_table import AppendTable
 from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
-from furrow.sources.workspace import new_folder
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_quotes, replay
+from furrow.workspace import new_folder
 
 # An increment rewrites the buckets that it has quotes for. Stored tables depend on this number.
 _SERIES_BUCKETS = 8

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow import storage
 from furrow.functions.dates import epoch_seconds
 from furrow.operators.sizing import spread
-from furrow.sources import storage
 from furrow.sources.tables import Tables
-from furrow.sources.workspace import new_folder
 from furrow.streaming.jobs import StreamJob, read_arrivals
+from furrow.workspace import new_folder
 
 
 class Recording:
@@ -24,7 +24,8 @@ class Recording:
         shares = [number / increments for number in range(1, increments)]
         cuts = rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.01)
         number = sum((F.when(clock > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        spread(rows, clock).withColumn("increment", number).write.partitionBy("increment").parquet(f"{self._folder}/held")
+        numbered = spread(rows, clock).withColumn("increment", number)
+        numbered.write.partitionBy("increment").parquet(f"{self._folder}/held")
         storage.make_folder(self._spark, f"{self._folder}/inbox")
         self.arrivals = read_arrivals(self._spark, f"{self._folder}/inbox", rows.schema)
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from furrow import schemas
+from furrow import schemas, storage
 from furrow.functions.dates import zoneless
 from furrow.operators.columns import no_rows
-from furrow.sources import storage
 
 
 @dataclass(frozen=True)
@@ -31,7 +30,8 @@ class SeenRows:
         """Store and return the increment's rows that have not been seen, each once."""
         time = F.col(self.time)
         day = time.cast("date").cast("string")
-        days, first, last = increment.agg(F.collect_set(day), F.min(time).cast("string"), F.max(time).cast("string")).first()
+        span = increment.agg(F.collect_set(day), F.min(time).cast("string"), F.max(time).cast("string"))
+        days, first, last = span.first()
 
         is_candidate = (F.col("increment") < number) & time.between(zoneless(first), zoneless(last))
         earlier = self._read(days, increment.schema).where(is_candidate)

@@ -25,10 +25,10 @@ from furrow.schemas import (
 from furrow.session import concurrently
 from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
-from furrow.sources.workspace import new_folder
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_quotes, recorded_responses, replay
 from furrow.streaming.seen_rows import SeenRows
+from furrow.workspace import new_folder
 
 _QUOTE_FIELDS = fields_of(MARKET_QUOTES, "quote_id", "received_at", *PAIR_KEY, PRICE)
 _WEATHER_FIELDS = dict.fromkeys(WEATHER, DOUBLE)
@@ -94,7 +94,8 @@ class FeedOutages(IncrementalJob):
         super().__init__(spark, output_dir)
         self.quiet_hours = quiet_hours
         self._seen = SeenRows(spark, f"{output_dir}/counted", "response_id", "fetched_at")
-        self._episodes = VersionedTable(spark, f"{output_dir}/episodes", _EPISODE, F.col("last_failure_at").cast("date"))
+        last_day = F.col("last_failure_at").cast("date")
+        self._episodes = VersionedTable(spark, f"{output_dir}/episodes", _EPISODE, last_day)
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(~F.col("status_code").eqNullSafe(200)).drop("payload")
@@ -107,7 +108,7 @@ class FeedOutages(IncrementalJob):
         self._episodes.replace(self._join_up(pieces), emptied=touched, version=number)
 
     def _bursts(self, failures: DataFrame) -> DataFrame:
-        """Failures in one slot of the quiet time's length belong together, so a busy district shrinks to a few rows a day."""
+        """Failures within one slot as long as the quiet time share an episode, which leaves a few rows a day."""
         slot = F.floor(epoch_seconds(F.col("fetched_at")) / (self.quiet_hours * 3600))
         return (
             failures.groupBy(*_SERVICE_AND_PLACE, slot)
