@@ -134,8 +134,7 @@ class Ingest:
 
     def _open_ledger(self) -> None:
         """Start the ledger from ``extraction_log`` if need be, and finish the logging that earlier runs left undone."""
-        if self.tables.has("extraction_log"):
-            self.ledger.create_if_absent(self.tables.extraction_log)
+        self.ledger.start_from(self.tables)
         self.ledger.catch_up(self.raw)
 
     def _collect(self, keys: DataFrame) -> LandedBatch | None:

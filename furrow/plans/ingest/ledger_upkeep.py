@@ -42,7 +42,7 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the ledger after every landed key that it lacked has been inserted."""
     tables = Tables(spark, data_dir)
     ledger = Ledger(spark, f"{new_folder(spark, 'repair')}/ledger")
-    ledger.create_if_absent(tables.extraction_log)
+    ledger.start_from(tables)
     return repair(ledger, landed_keys(tables))
 
 

@@ -39,7 +39,12 @@ class WeeklyReport:
 
 
 def run_week(
-    tables: Tables, base_dir: str, run_date: date, collector: Collector = FROM_QUOTES, retry_delay: float = 0
+    tables: Tables,
+    base_dir: str,
+    run_date: date,
+    collector: Collector = FROM_QUOTES,
+    retry_delay: float = 0,
+    workbooks: bool = False,
 ) -> WeeklyReport:
     """Run the three stages. One that fails is tried once more after ``retry_delay`` seconds, and then ends the run."""
 
@@ -51,17 +56,17 @@ def run_week(
         time.sleep(retry_delay)
         return action()
 
-    ingest = Ingest.under(base_dir, tables, run_date, collector)
+    ingest, output_dir = Ingest.under(base_dir, tables, run_date, collector), f"{base_dir}/processed"
     lookups = stage("lookup", lambda: refresh_lookups(tables, f"{base_dir}/lookups"))
     landed = stage("ingest", ingest.run)
-    published = stage("transform", lambda: transform_outstanding(ingest.raw, lookups, f"{base_dir}/processed"))
+    published = stage("transform", lambda: transform_outstanding(ingest.raw, lookups, output_dir, workbooks))
     return WeeklyReport(landed, published)
 
 
-def transform_outstanding(raw: RawFolder, lookups: Lookups, output_dir: str) -> list[DatasetFolder]:
+def transform_outstanding(raw: RawFolder, lookups: Lookups, output_dir: str, workbooks: bool) -> list[DatasetFolder]:
     """Publish every batch without a complete output: the one just landed, and any that a stopped run left."""
     return [
-        transform_batch(raw, batch_id, lookups, output_dir)
+        transform_batch(raw, batch_id, lookups, output_dir, workbooks)
         for batch_id in raw.batch_ids()
         if not DatasetFolder.of_batch(raw.spark, output_dir, batch_id).is_complete() and raw.has_rows(batch_id)
     ]

@@ -21,6 +21,7 @@ from furrow.functions.dates import parse_day
 from furrow.operators.columns import no_rows
 from furrow.operators.sizing import spread
 from furrow.sources.raw_folder import RawFolder
+from furrow.sources.tables import Tables
 
 KEY = schemas.EXTRACTION_LOG.names
 SCHEMA = StructType([*schemas.EXTRACTION_LOG.fields, StructField("logged_by", schemas.TEXT)])
@@ -42,11 +43,11 @@ class Ledger:
     spark: SparkSession
     path: str
 
-    def create_if_absent(self, keys: DataFrame) -> None:
-        """Start the ledger as a copy of ``keys``, unless it exists already."""
-        if not storage.exists(self.spark, self.path):
+    def start_from(self, tables: Tables) -> None:
+        """Start as a copy of ``extraction_log``, if there is such a table and the ledger's folder is absent."""
+        if not storage.exists(self.spark, self.path) and tables.has("extraction_log"):
             with storage.draft_beside(self.spark, self.path) as draft:
-                _filed_by_day(keys, "import").write.partitionBy("day").parquet(draft)
+                _filed_by_day(tables.extraction_log, "import").write.partitionBy("day").parquet(draft)
                 storage.rename(self.spark, draft, self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:

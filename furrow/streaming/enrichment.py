@@ -1,11 +1,11 @@
-"""Jobs on the live weather stream: enriching quotes with it, and tracking its outages."""
+"""Enriching the live quote stream with readings from the live weather stream."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.dates import epoch_seconds, hours, zoneless
+from furrow.functions.dates import hours, zoneless
 from furrow.operators.picking import latest_per_key
 from furrow.plans.ingest.weather import RESPONSE_ORDER, readings, with_weather_as_of
 from furrow.plans.observations import PRICE
@@ -27,7 +27,6 @@ from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_quotes, recorded_responses, replay
-from furrow.streaming.seen_rows import SeenRows
 from furrow.workspace import new_folder
 
 _QUOTE_FIELDS = fields_of(MARKET_QUOTES, "quote_id", "received_at", *PAIR_KEY, PRICE)
@@ -36,11 +35,6 @@ _READING = struct(district=TEXT, response_id=LONG, fetched_at=TIMESTAMP, **_WEAT
 _ENRICHED = struct(**_QUOTE_FIELDS, response_id=LONG, **_WEATHER_FIELDS, is_fallback=BOOLEAN, stage=TEXT)
 _WAITING = "waiting"
 
-_SERVICE_AND_PLACE = ("feed", "district")
-_EPISODE = struct(
-    feed=TEXT, district=TEXT, first_failure_at=TIMESTAMP, last_failure_at=TIMESTAMP, failures=LONG, rate_limited=LONG
-)
-
 
 class QuoteWeatherJoin(IncrementalJob):
     """Gives each quote its district's latest reading of the last ``fresh_hours``.
@@ -84,70 +78,8 @@ class QuoteWeatherJoin(IncrementalJob):
         return self._quotes.read().drop("received_at", "stage")
 
 
-class FeedOutages(IncrementalJob):
-    """Keeps the episodes of failed calls: a failure within ``quiet_hours`` of another shares its episode.
-
-    Open episodes are in the table from their first failure on, and increments may come in any order.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str, quiet_hours: int = 6):
-        super().__init__(spark, output_dir)
-        self.quiet_hours = quiet_hours
-        self._seen = SeenRows(spark, f"{output_dir}/counted", "response_id", "fetched_at")
-        last_day = F.col("last_failure_at").cast("date")
-        self._episodes = VersionedTable(spark, f"{output_dir}/episodes", _EPISODE, last_day)
-
-    def select(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(~F.col("status_code").eqNullSafe(200)).drop("payload")
-
-    def apply(self, increment: DataFrame, number: int) -> None:
-        failures = self._seen.admit(increment, number)
-        (reach,) = failures.agg((F.min("fetched_at") - hours(self.quiet_hours)).cast("date").cast("string")).first()
-        touched = [day for day in self._episodes.folders(number - 1) if reach and day >= reach]
-        pieces = self._episodes.read(touched, number - 1).unionByName(self._bursts(failures))
-        self._episodes.replace(self._join_up(pieces), emptied=touched, version=number)
-
-    def _bursts(self, failures: DataFrame) -> DataFrame:
-        """Failures within one slot as long as the quiet time share an episode, which leaves a few rows a day."""
-        slot = F.floor(epoch_seconds(F.col("fetched_at")) / (self.quiet_hours * 3600))
-        return (
-            failures.groupBy(*_SERVICE_AND_PLACE, slot)
-            .agg(
-                F.min("fetched_at").alias("first_failure_at"),
-                F.max("fetched_at").alias("last_failure_at"),
-                F.count("*").alias("failures"),
-                F.count_if(F.col("status_code") == 429).alias("rate_limited"),
-            )
-            .select(*_EPISODE.names)
-        )
-
-    def _join_up(self, pieces: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*_SERVICE_AND_PLACE).orderBy("first_failure_at")
-        previous_end = F.max("last_failure_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        starts_episode = F.col("first_failure_at") - previous_end > hours(self.quiet_hours)
-        return (
-            pieces.withColumn("starts_episode", starts_episode)
-            .withColumn("episode", F.count_if("starts_episode").over(in_order))
-            .groupBy(*_SERVICE_AND_PLACE, "episode")
-            .agg(
-                F.min("first_failure_at").alias("first_failure_at"),
-                F.max("last_failure_at").alias("last_failure_at"),
-                F.sum("failures").alias("failures"),
-                F.sum("rate_limited").alias("rate_limited"),
-            )
-        )
-
-    def result(self) -> DataFrame:
-        return self._episodes.read()
-
-
 def stream_quote_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote of the quote stream with a fresh reading of the weather stream, or the fallback."""
     tables = Tables(spark, data_dir)
     recordings = concurrently(spark, lambda: recorded_quotes(tables), lambda: recorded_responses(tables))
     return replay(QuoteWeatherJoin(spark, new_folder(spark, "stream")), *recordings)
-
-
-def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outage episodes of each weather service and district."""
-    return replay(FeedOutages(spark, new_folder(spark, "stream")), recorded_responses(Tables(spark, data_dir)))

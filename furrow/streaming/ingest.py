@@ -86,9 +86,7 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the quote stream lands on top of the existing ledger."""
     tables = Tables(spark, data_dir)
     job = LedgerIngest(spark, new_folder(spark, "stream"))
-    _, quotes = concurrently(
-        spark, lambda: job.ledger.create_if_absent(tables.extraction_log), lambda: recorded_quotes(tables)
-    )
+    _, quotes = concurrently(spark, lambda: job.ledger.start_from(tables), lambda: recorded_quotes(tables))
     return replay(job, quotes)
 
 

@@ -1,7 +1,9 @@
-"""Comparing a Spark result with what DuckDB computes from the same tables."""
+"""Comparing a Spark result with expected rows, or with what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,19 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The values of ``columns``, by default of all, sorted with nulls first."""
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding differences cannot change which rows are paired."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
@@ -34,7 +49,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows in any order. Doubles may differ by rounding; null and NaN differ."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for field in expected.schema:

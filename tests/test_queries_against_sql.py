@@ -1,0 +1,37 @@
+"""Every query that SQL can state gives what DuckDB computes from the same tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from furrow.catalog import QUERIES
+from furrow.specs import has_spec, load_spec
+from tests.comparing import assert_same_rows, run_sql
+
+# Each setting names the fixtures of its session and of its tables.
+SETTINGS = {"sample": ("spark", "small_dir"), "odd_at_scale": ("spark_at_scale", "odd_dir")}
+
+
+@pytest.fixture(scope="module")
+def running(request):
+    """Starts the selected queries a few at a time, because a single one on small tables leaves most cores idle."""
+
+    def result(name, session, data_dir):
+        return QUERIES[name](session, data_dir).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["setting"]): pool.submit(
+            result, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_spec(name)])
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_query_equals_its_sql(request, running, name, setting):
+    data_dir = request.getfixturevalue(SETTINGS[setting][1])
+    assert_same_rows(running[name, setting].result(), run_sql(data_dir, load_spec(name)))
