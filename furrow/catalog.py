@@ -28,6 +28,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
     "Ingest": (
         weekly.weekly_run,
         lookups.lookup_refresh,
+        collect.pending_keys,
         collect.ingest_batch,
         collect.ingest_scraped_batch,
         collect.ingest_resume,

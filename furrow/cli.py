@@ -33,6 +33,8 @@ _OPTIONS = {
     "fail_if_idle": {"action": "store_true", "help": "exit with 1 if there was nothing to land or transform"},
     "redo": {"metavar": "BATCH_ID", "nargs": "+", "help": "batches to build again although the output has them"},
     "model": {"choices": commands.MODELS},
+    "target": {"choices": commands.PREDICTORS},
+    "trained": {"metavar": "DIR", "help": "output folder of the command train"},
     "cutoff": {"metavar": "DATE", "help": "first date that is held out from training (default: %(default)s)"},
     "job": {"choices": commands.STREAMS},
     "every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; without it, stop when caught up"},

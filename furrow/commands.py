@@ -25,7 +25,13 @@ from furrow.plans.ingest.upsert import ObservationTable
 from furrow.plans.models.backtest import DEFAULT_CUTOFF
 from furrow.plans.models.crops import train_recommender
 from furrow.plans.models.forecast import train_forecaster
-from furrow.plans.models.prices import train_break_even_classifier, train_price_model
+from furrow.plans.models.prices import (
+    model_inputs,
+    predict_break_even,
+    predict_prices,
+    train_break_even_classifier,
+    train_price_model,
+)
 from furrow.plans.models.zones import cluster_districts
 from furrow.plans.weekly import run_week
 from furrow.sources.batch_table import BatchTable
@@ -47,6 +53,9 @@ COLLECTORS = {"quotes": FROM_QUOTES, "pages": FROM_PAGES}
 
 MODELS = ("price", "break-even", "forecast", "crops", "zones")
 
+# The models that score a row without its series' past.
+PREDICTORS = {"price": predict_prices, "break-even": predict_break_even}
+
 # Each streaming job, and what arrives in each of its inboxes.
 STREAMS = {
     "ledger-ingest": (LedgerIngest, [schemas.MARKET_QUOTES]),
@@ -174,6 +183,16 @@ def train(spark: SparkSession, model: str, tables: str, output: str, cutoff: str
         cluster_districts(observations, inputs.soil_lookup, output).write.parquet(f"{output}/predictions")
 
 
+def predict(spark: SparkSession, target: str, trained: str, raw: str, lookups: str, output: str) -> None:
+    """Score the newest raw batch with a saved model, rows without a price included, into a new Parquet folder."""
+    folder = RawFolder(spark, raw)
+    batch_id = folder.newest_batch_id()
+    if batch_id is None:
+        raise FileNotFoundError(f"no raw batch in {raw}")
+    inputs = model_inputs(folder.read_batch(batch_id), Lookups.from_csv(spark, lookups))
+    PREDICTORS[target](inputs, trained).write.parquet(output)
+
+
 def stream(spark: SparkSession, job: str, inbox: Sequence[str], output: str, every: str | None = None) -> None:
     """Run a streaming job on the quote or weather files that arrive in its inbox."""
     kind, inputs = STREAMS[job]
@@ -216,6 +235,7 @@ COMMANDS = (
     export,
     extend_labels,
     train,
+    predict,
     stream,
     stream_dataset,
     query,

@@ -23,7 +23,7 @@ def printed_whole_number(text: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """``value``, or null where it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)
 
 
 def nan_as_null(value: Column) -> Column:

@@ -1,36 +1,49 @@
 """Strict reading of JSON response bodies. A bad body gives null and never fails the job."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end-of-body:7f3c9a1e"
-_NUMBER_OR_QUOTED_DECIMAL = r'\A(?:-?[0-9]|"-?[0-9]+(?:\.[0-9]+)?"\z)'
+_END_MARK = "end_of_body_7f3c9a1e"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def parse_body(text: Column) -> Column:
-    """Parse a body once, for :func:`is_whole_object` and :func:`member_json` to look into.
+def parse_body(text: Column, paths: Iterable[str]) -> Column:
+    """Parse a body once, keeping what :func:`member` needs to look up the dotted ``paths``.
 
     Spark's parser stops after the first value and overlooks what follows it. The body is therefore
-    parsed as the first element of an array whose second element must be a known mark.
+    parsed as the first element of an array whose second element must be a known mark. Members are
+    kept as variants, so that one of an unexpected kind does not make the whole body unreadable.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
+    parents = "".join(f"`{parent}` variant, " for parent in sorted({path.split(".")[0] for path in paths}))
+    schema = f"parts array<struct<{parents}{_END_MARK} boolean>>, broken string"
+    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    return F.when(text.rlike(r"\A\s*\{"), F.from_json(wrapped, schema, _STRICT_JSON))
 
 
 def is_whole_object(body: Column) -> Column:
     """Whether the body was one complete JSON object and nothing else."""
-    return F.try_variant_get(body, "$[1]", "string").eqNullSafe(_END_MARK)
+    return body["broken"].isNull() & F.get(body["parts"], 1)[_END_MARK].isNotNull()
+
+
+def member(body: Column, path: str) -> Column:
+    """The variant at a dotted, case-sensitive path; null where a step of the path is absent or no object."""
+    parent, below = path.split(".", 1)
+    return F.try_variant_get(F.get(body["parts"], 0)[parent], f"$.{below}", "variant")
 
 
-def member_json(body: Column, path: str) -> Column:
-    """The JSON text at a dotted, case-sensitive path; null where it is absent or JSON null."""
-    member = F.try_variant_get(body, f"$[0].{path}", "variant")
-    return F.when(~F.is_variant_null(member), F.to_json(member))
+def is_absent(value: Column) -> Column:
+    """Whether a :func:`member` is missing or JSON null."""
+    return value.isNull() | F.is_variant_null(value)
 
 
-def number_text(json_text: Column) -> Column:
-    """The digits of a JSON number, or of a string holding a plain decimal number; else null."""
-    return F.when(json_text.rlike(_NUMBER_OR_QUOTED_DECIMAL), F.btrim(json_text, F.lit('"')))
+def number_text(value: Column) -> Column:
+    """The digits of a :func:`member` that is a number, or a string holding a plain decimal number; else null."""
+    text = value.cast("string")
+    has_exponent = (F.schema_of_variant(value) != "STRING") & text.try_cast("double").isNotNull()
+    return F.when(text.rlike(_PLAIN_DECIMAL) | has_exponent, text)
 
 
 def round_as_written(number: Column, decimals: int) -> Column:

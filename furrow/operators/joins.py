@@ -21,10 +21,10 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     they are. One that is derived from larger inputs is computed first, to learn its real size.
     Beyond the threshold both sides are shuffled, with hot keys salted.
     """
-    if not fits_broadcast(lookup) and not is_stored(lookup):
-        lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, has_unique_column=len(on) == 1):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if not is_stored(lookup):
+        return attach(rows, materialize(lookup), on, how)
     return _salted_join(rows, lookup, list(on), how)
 
 
@@ -54,13 +54,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
 
 
 def repeat_for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Repeat every row once for each value of a one-column table, to lay out a grid of keys.
+    """Repeat every row once for each value of a one-column table without repeats, to lay out a grid of keys.
 
     A small table travels as one array and nothing is shuffled. A large one is numbered and joined
     by number.
     """
     (name,) = values.columns
-    if fits_broadcast(values):
+    if fits_broadcast(values, has_unique_column=True):
         listed = rows.withColumn(name, values.agg(F.collect_list(name)).scalar())
         return listed.withColumn(name, F.explode(name))
     count = values.count()

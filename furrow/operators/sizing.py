@@ -1,16 +1,18 @@
 """Size checks that choose between a cheap plan for small inputs and one that holds at any size.
 
-The checks read file sizes from the plan and start no job. They bound a result only if the plan
-does not multiply rows; materialize the output of an explode before asking about it.
+The checks go by the sizes of the files that a DataFrame is computed from. They bound a result only
+if its plan does not multiply rows; materialize the output of an explode before asking about it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.furrow.smallInputSize"
-_SMALL_INPUT_DEFAULT = "32m"
-_LEAST_BYTES_PER_TASK = 96 * 1024
+_SMALL_INPUT_DEFAULT = "16m"
+
+# Parquet can pack a row into less than a bit, but in a broadcast table its key alone takes this much.
+_LEAST_BYTES_PER_ROW = 8
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -27,30 +29,27 @@ def is_stored(rows: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
-def _size_setting(spark: SparkSession, value: str) -> int:
-    if value.startswith("-"):
-        return -1
-    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(value)
-
+def fits_broadcast(rows: DataFrame, has_unique_column: bool = False) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-def fits_broadcast(rows: DataFrame) -> bool:
+    A column without repeats takes room for every row, so the size of its files is proof enough. Any
+    other stored table may be far larger than its files, and also has its rows counted.
+    """
     spark = rows.sparkSession
-    return source_bytes(rows) <= _size_setting(spark, spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    limit = _as_bytes(spark, spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if source_bytes(rows) > limit:
+        return False
+    return has_unique_column or not is_stored(rows) or rows.count() * _LEAST_BYTES_PER_ROW <= limit
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether even a group that held all of ``rows`` would be no burden for a single task."""
     spark = rows.sparkSession
-    return source_bytes(rows) <= _size_setting(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
+    return source_bytes(rows) <= _as_bytes(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
 
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Share out a small input, which Spark reads with a task or two, before costly work on it.
-
-    Later grouping by ``keys`` reuses the shuffle. A large input is returned as it is: it has tasks
-    enough, and its hot keys must be reduced before anything is shuffled.
-    """
-    if not fits_one_task(rows):
-        return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows) // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+def _as_bytes(spark: SparkSession, setting: str) -> int:
+    """A size such as ``10m``. A negative one switches its check off."""
+    if setting.startswith("-"):
+        return -1
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(setting)

@@ -14,9 +14,10 @@ from furrow.plans.quality.names import with_standard_names
 from furrow.schemas import MEASURES, OBSERVATION_KEY, PAIR_KEY, WEATHER
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
-from furrow.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder, scratch_scope
 
 
+@scratch_scope()
 def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -> DatasetFolder:
     """Publish the cleansed dataset, and beside it the quarantine of the rows that it leaves out.
 
@@ -30,6 +31,10 @@ def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -
 
 
 def ml_ready_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 32-column dataset of all sound observations, with standard names and complete weather."""
+    """The 32-column dataset of all sound observations, with standard names and complete weather.
+
+    Rows are validated first, so a good later landing takes the place of a bad first one. Names are
+    respelt before repeats are dropped, and weather is imputed from the rows that remain.
+    """
     tables = Tables(spark, data_dir)
     return build_cleansed(tables.market_obs, Lookups.from_tables(tables), new_folder(spark, "cleansed")).read_dataset()

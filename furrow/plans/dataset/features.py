@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,8 +15,11 @@ from furrow.functions import agronomy
 from furrow.operators.columns import conform
 from furrow.operators.encoding import LabelCodes, count_labels
 from furrow.operators.joins import attach
+from furrow.operators.sizing import fits_broadcast
 from furrow.schemas import DATASET
+from furrow.session import concurrently
 from furrow.sources.lookups import Lookups
+from furrow.workspace import materialize
 
 COST = "typical_costs_rs_per_ha"
 YIELD = "average_yield_tons_per_ha"
@@ -88,21 +93,43 @@ def fit_codes(observations: DataFrame, lookups: Lookups, scope: Sequence[str] =
     return LabelCodes.fit(count_categories(observations, lookups, scope), scope)
 
 
-def with_lookups_and_codes(observations: DataFrame, lookups: Lookups, codes: LabelCodes) -> DataFrame:
-    """Attach both lookups and the six codes, which stay null for null and unseen labels.
+@dataclass(frozen=True)
+class CodedLookups:
+    """The lookups, by the key that they join on, with the six codes already on them.
 
-    The codes are put on the lookups first, so the observations pass through two joins, not eight.
+    Observations then pass through two joins rather than eight.
     """
-    for key, lookup, categories in _dimensions(lookups):
+
+    tables: Mapping[str, DataFrame]
+    codes: LabelCodes
+
+    @classmethod
+    def of(cls, lookups: Lookups, codes: LabelCodes) -> CodedLookups:
         # Without a scope the codes also serve later rows, whose keys may be only in the lookup.
-        keys = codes.of(key).join(lookup, key, "left" if codes.scope else "full")
-        observations = attach(observations, codes.look_up(keys, categories), [*codes.scope, key])
-    return observations
+        how = "left" if codes.scope else "full"
+        tables = {
+            key: codes.look_up(codes.of(key).join(lookup, key, how), categories)
+            for key, lookup, categories in _dimensions(lookups)
+        }
+        return cls(tables, codes)
+
+    def stored(self) -> CodedLookups:
+        """Compute the tables once, to use them many times or to learn their real size."""
+        writes = (partial(materialize, table) for table in self.tables.values())
+        return CodedLookups(dict(zip(self.tables, concurrently(self.codes.table.sparkSession, *writes))), self.codes)
+
+    def fit_broadcast(self) -> bool:
+        """Whether observations stay in their tasks when the tables are attached."""
+        return all(map(fits_broadcast, self.tables.values()))
+
+    def attach_to(self, observations: DataFrame) -> DataFrame:
+        """Add both lookups and the six codes, which stay null for null and unseen labels."""
+        for key, table in self.tables.items():
+            observations = attach(observations, table, [*self.codes.scope, key])
+        return observations
 
 
-def dataset_rows(
-    observations: DataFrame, lookups: Lookups, codes: LabelCodes, schema: StructType = DATASET
-) -> DataFrame:
+def dataset_rows(observations: DataFrame, coded: CodedLookups, schema: StructType = DATASET) -> DataFrame:
     """One dataset row for each observation, with exactly the columns of ``schema``."""
-    rows = codes.fill_unknown(with_lookups_and_codes(observations, lookups, codes), CATEGORIES)
+    rows = coded.codes.fill_unknown(coded.attach_to(observations), CATEGORIES)
     return conform(with_profitability(with_growing_conditions(rows)), schema, aliases={"Date": "obs_date"})

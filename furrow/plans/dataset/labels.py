@@ -12,12 +12,12 @@ from furrow.operators.encoding import LabelCodes, encoded
 from furrow.operators.joins import attach
 from furrow.operators.picking import first_per_key
 from furrow.operators.running import with_position
-from furrow.plans.dataset.features import CATEGORIES, count_categories, fit_codes, with_lookups_and_codes
+from furrow.plans.dataset.features import CATEGORIES, CodedLookups, count_categories, fit_codes
 from furrow.plans.observations import newest_batch_id
 from furrow.sources.append_table import AppendTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
-from furrow.workspace import new_folder
+from furrow.workspace import new_folder, scratch_scope
 
 # The queries that reuse saved codes fit them on the batches whose ids sort before this text.
 DEFAULT_FIT_BEFORE = "20240101"
@@ -35,7 +35,7 @@ _STABLE_SCHEMA = schemas.struct(
 def encode_observations(observations: DataFrame, lookups: Lookups, codes: LabelCodes) -> DataFrame:
     """Each observation's key and six codes, and how many of its labels the dictionary has never seen."""
     unseen = sum((F.isnotnull(name) & F.isnull(encoded(name))).cast("int") for name in CATEGORIES)
-    rows = with_lookups_and_codes(observations, lookups, codes).withColumn("unseen_count", unseen)
+    rows = CodedLookups.of(lookups, codes).attach_to(observations).withColumn("unseen_count", unseen)
     return codes.fill_unknown(rows, CATEGORIES).select(
         "batch_id", *schemas.OBSERVATION_KEY, *map(encoded, CATEGORIES), "unseen_count"
     )
@@ -55,6 +55,7 @@ class StableDictionary:
     def codes(self) -> LabelCodes:
         return LabelCodes(self._table.read())
 
+    @scratch_scope()
     def extend(self, observations: DataFrame, lookups: Lookups) -> None:
         """Give new labels the next free codes, as if the batches had been added one by one."""
         stored = self._table.read()
@@ -89,13 +90,21 @@ def measure_drift(observations: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes of the six category columns over the whole history, as saved and read back."""
+    """The codes of the six category columns over the whole history, as saved and read back.
+
+    One row for each ``column_name`` and ``label`` that an observation has. Codes count from 0 without
+    gaps, the most frequent label first. Join it to a dataset to turn codes back into names.
+    """
     tables = Tables(spark, data_dir)
     return fit_codes(tables.market_obs, Lookups.from_tables(tables)).save(new_folder(spark, "codes")).table
 
 
 def encode_with_saved_labels(spark: SparkSession, data_dir: str, fit_before: str = DEFAULT_FIT_BEFORE) -> DataFrame:
-    """The later batches, encoded with codes that were fitted and saved on the earlier ones."""
+    """The later batches, encoded with codes that were fitted and saved on the earlier ones.
+
+    This is how new rows are prepared for a model that is already trained. Null and unseen labels share
+    the code after the last fitted one, and a rising ``unseen_count`` says that it is time to refit.
+    """
     tables = Tables(spark, data_dir)
     lookups, is_earlier = Lookups.from_tables(tables), F.col("batch_id") < fit_before
     codes = fit_codes(tables.market_obs.where(is_earlier), lookups).save(new_folder(spark, "codes"))
@@ -103,7 +112,11 @@ def encode_with_saved_labels(spark: SparkSession, data_dir: str, fit_before: str
 
 
 def label_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stable dictionary of the earlier batches, after the newest batch has been added to it."""
+    """The stable dictionary of the earlier batches, after the newest batch has been added.
+
+    Labels are numbered by the batch that they first came in and, within it, by frequency. A code
+    therefore never changes once it is given, however many batches a run adds.
+    """
     tables = Tables(spark, data_dir)
     lookups, is_newest = Lookups.from_tables(tables), F.col("batch_id") == newest_batch_id(tables.market_obs)
     dictionary = StableDictionary(spark, new_folder(spark, "codes"))
@@ -113,6 +126,11 @@ def label_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far weekly refits move each label's code, which is why weekly datasets must not be combined."""
+    """How far weekly refits move each label's code.
+
+    One row per label, with the range of its codes, its latest one, and how often the code differed from
+    the one in the label's previous batch. Any change means that weekly datasets must not simply be
+    combined.
+    """
     tables = Tables(spark, data_dir)
     return measure_drift(tables.market_obs, Lookups.from_tables(tables))

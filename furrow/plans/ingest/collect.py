@@ -41,6 +41,12 @@ def main_yard_keys(pairs: DataFrame, run_date: date) -> DataFrame:
     return keys.select(*OBSERVATION_KEY)
 
 
+def keys_to_collect(tables: Tables, logged: DataFrame, run_date: date) -> DataFrame:
+    """The target pairs that the ledger rows ``logged`` do not hold for ``run_date`` under any yard."""
+    of_the_day = logged.where(F.col("date_scraped") == run_date.isoformat())
+    return without_logged(main_yard_keys(target_grid(tables), run_date), of_the_day)
+
+
 def _with_days_weather(rows: DataFrame, responses: DataFrame, feed: str, run_date: date) -> DataFrame:
     """Attach the result of the district's last call to ``feed`` on the day, even if that call failed."""
     calls = responses.where((F.col("feed") == feed) & falls_on(F.col("fetched_at"), run_date))
@@ -103,13 +109,14 @@ class Ingest:
     def run(self) -> LandedBatch | None:
         """Land the new keys as one batch and log them. Returns None if there were none."""
         batch = self.land()
-        self.ledger.catch_up(self.raw)
+        if batch:
+            self.ledger.log_new_batch(batch)
         return batch
 
     def land(self) -> LandedBatch | None:
         """The first half of a run: land the target pairs that the ledger lacks for the run date."""
         self._open_ledger()
-        return self._collect(without_logged(main_yard_keys(target_grid(self.tables), self.run_date), self.logged()))
+        return self._collect(keys_to_collect(self.tables, self.logged(), self.run_date))
 
     def recollect(self, landed_elsewhere: DataFrame) -> LandedBatch | None:
         """Land the run date's pairs that were logged without data, which :meth:`run` would skip for ever.
@@ -146,22 +153,47 @@ class Ingest:
         return batch
 
 
+def pending_keys(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The work list of a run: the keys whose prices and weather still have to be fetched.
+
+    One row for each target district and commodity, under the district's main yard, unless the ledger
+    has the pair for the run date under any yard. Collectors read it so that they do not call a service
+    twice.
+    """
+    tables = Tables(spark, data_dir)
+    return keys_to_collect(tables, tables.extraction_log, run_date)
+
+
 def ingest_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The batch that the weekly ingest lands from the day's quotes."""
+    """The raw batch that the weekly ingest lands from the day's quotes.
+
+    Every pending key gets a row. Its measures are those of the main yard's last quote for the day, or
+    null if none came. Its weather is the result of the district's last call to the primary service that
+    day; ``is_fallback`` marks rows for which that call failed or was never made.
+    """
     ingest = Ingest.under(new_folder(spark, "ingest"), Tables(spark, data_dir), run_date)
     ingest.run()
     return ingest.landed()
 
 
 def ingest_scraped_batch(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The batch that the page-scraping ingest lands from the day's saved pages."""
+    """The raw batch that the page-scraping ingest lands from the day's saved pages.
+
+    It has the legacy shape: price and arrival stay the texts printed on the pair's last page of the
+    day, and the weather comes from the legacy service. A pair without a readable page is landed and
+    logged all the same, with null measures.
+    """
     ingest = Ingest.under(new_folder(spark, "ingest"), Tables(spark, data_dir), run_date, FROM_PAGES)
     ingest.run()
     return ingest.landed()
 
 
 def ingest_lost_keys(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The batch that makes up for a run which logged its keys and then stopped before landing them."""
+    """The batch that makes up for a run which logged its keys and stopped before landing them.
+
+    The ordinary ingest trusts the ledger and would skip those pairs for ever. They are collected as in
+    :func:`ingest_batch`.
+    """
     tables = Tables(spark, data_dir)
     ingest = Ingest.under(new_folder(spark, "ingest"), tables, run_date)
     ingest.recollect(landed_keys(tables))
@@ -169,7 +201,12 @@ def ingest_lost_keys(spark: SparkSession, data_dir: str, run_date: date = DEFAUL
 
 
 def ingest_resume(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """A recovery drill: stop after landing and before logging, run twice more, and count each pair's copies."""
+    """A recovery drill: stop between landing and logging, then run the ingest twice more.
+
+    The second attempt finds the unlogged batch and logs it; the third has nothing to do. Each landed
+    pair is returned with ``times_landed`` and ``times_logged``, which are 1 unless recovery lost or
+    doubled a key.
+    """
     ingest = Ingest.under(new_folder(spark, "ingest"), Tables(spark, data_dir), run_date)
     ingest.land()
     ingest.run()

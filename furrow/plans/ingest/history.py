@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import printed_whole_number
-from furrow.operators.sizing import spread
+from furrow.operators.layout import gather_if_scattered, spread
 from furrow.plans.observations import ARRIVAL, PRICE, newest_batch_id
 from furrow.schemas import MARKET_OBS, MEASURES, OBSERVATION_KEY, WEATHER
 from furrow.sources.batch_table import BatchTable
@@ -29,7 +29,7 @@ def load_delivery(table: BatchTable, delivery: DataFrame) -> None:
     """Append the delivered batches that the table lacks. Those it has are skipped whole."""
     new_rows = table.absent_batches(delivery)
     if not new_rows.isEmpty():
-        table.write_batches(new_rows)
+        table.write_batches(gather_if_scattered(new_rows, "batch_id"))
 
 
 def describe_batches(table: BatchTable) -> DataFrame:
@@ -62,12 +62,22 @@ def deduplicate(observations: DataFrame) -> DataFrame:
 
 
 def legacy_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches of the retired ingest in the current raw schema."""
+    """The batches of the retired ingest in the current raw schema.
+
+    Weather columns are renamed, the missing minimum and maximum prices are null, and printed texts such
+    as ``1,02,500`` become whole numbers. No row is dropped: a text that is no number becomes null and
+    sets ``parse_failed``.
+    """
     return migrate_legacy(Tables(spark, data_dir).legacy_obs)
 
 
 def raw_batch_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw table as it stood a batch ago, deliver everything again, and describe what it then holds."""
+    """What each batch of the raw table holds after two overlapping deliveries.
+
+    The table is loaded as it stood a batch ago, and then everything is delivered again. Only the new
+    batch is appended. The counts are taken from the written table, and ``key_count`` below
+    ``row_count`` shows repeats within a batch.
+    """
     observations = Tables(spark, data_dir).market_obs
     table = BatchTable(spark, new_folder(spark, "raw"), MARKET_OBS)
     load_delivery(table, observations.where(F.col("batch_id") != newest_batch_id(observations)))
@@ -76,5 +86,10 @@ def raw_batch_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed history with one row per observation."""
+    """The landed history with one row for each date, yard and commodity.
+
+    The row of the earliest batch stays. ``row_count`` and ``batch_count`` say how often the key landed,
+    and ``price_conflict`` that its landings disagree on the modal price, which someone should look
+    into.
+    """
     return deduplicate(Tables(spark, data_dir).market_obs)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.schemas import COLLECTION_KEY, OBSERVATION_KEY, PAIR_KEY
 from furrow.sources.ledger import KEY, Ledger
 from furrow.sources.tables import Tables
@@ -39,7 +39,11 @@ def reconcile(logged: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the ledger after every landed key that it lacked has been inserted."""
+    """A copy of the ledger after every landed key that it lacked has been inserted.
+
+    Without the repair, ingest would collect those keys a second time. Here the yard is part of the key.
+    ``was_added`` marks the inserted rows, and no row is ever removed.
+    """
     tables = Tables(spark, data_dir)
     ledger = Ledger(spark, f"{new_folder(spark, 'repair')}/ledger")
     ledger.start_from(tables)
@@ -47,6 +51,10 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that were logged but never landed, and landed keys that were never logged."""
+    """Keys that were logged but never landed, and landed keys that were never logged.
+
+    Ingest skips the first kind for ever and collects the second kind twice. Keys are compared as ingest
+    compares them, by date, district and commodity, so a different yard is no mismatch.
+    """
     tables = Tables(spark, data_dir)
     return reconcile(tables.extraction_log, landed_keys(tables))

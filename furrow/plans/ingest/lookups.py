@@ -15,7 +15,12 @@ def refresh_lookups(tables: Tables, output_dir: str) -> Lookups:
 
 
 def lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both lookups after a trip through their CSV files, as one table."""
+    """Both lookups after a trip through their CSV files, as one table.
+
+    ``lookup`` says whether a row describes the ``soil`` of a district or a ``crop``, and the other
+    lookup's columns are null. The transform reads these files, so every value must come back as it was
+    written.
+    """
     published = refresh_lookups(Tables(spark, data_dir), new_folder(spark, "lookups"))
 
     def labelled(lookup: DataFrame, name: str, key: str) -> DataFrame:

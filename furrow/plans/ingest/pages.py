@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furrow.functions.markup import bare_markup, elements, first_element, text_of
 from furrow.functions.numbers import printed_number
 from furrow.operators.columns import computed_once
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.schemas import PAIR_KEY
 from furrow.sources.tables import Tables
 
@@ -149,10 +149,20 @@ def top_prices(pages: DataFrame, layout: PageLayout = PORTAL_LAYOUT) -> DataFram
 
 
 def page_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest price and arrival on every saved page, or the reason that it has none."""
+    """The latest price and arrival on every saved page, or the reason that it has none.
+
+    One row per capture. The ``status`` is ``error`` if the visit failed, ``no_data`` if a heading says
+    so, ``no_table``, ``no_rows`` or ``short_row`` if the first table is missing, empty or starts with a
+    notice, and otherwise ``ok``. Only then are the two texts given, as a reader would see them.
+    """
     return latest_quotes(Tables(spark, data_dir).portal_pages).drop("captured_at").distinct()
 
 
 def page_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All quotes on the saved pages, as numbers."""
+    """All quotes on the saved pages, as numbers.
+
+    The scraper keeps only a page's top row. This recovers the older rows too, numbered by ``row_no`` as
+    they stand in the table. Pages order their price columns differently, so the columns are found by
+    header. A cell that holds no plain number, such as ``NR``, gives null.
+    """
     return all_quotes(Tables(spark, data_dir).portal_pages)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from furrow import schemas
 from furrow.functions.dates import month_of, parse_day
 from furrow.operators.columns import conform
+from furrow.operators.layout import spread
 from furrow.operators.picking import latest_per_key
-from furrow.operators.sizing import spread
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.plans.observations import priced
 from furrow.schemas import MEASURES, OBSERVATION_KEY, WEATHER
@@ -61,7 +61,12 @@ def _apply_quotes(stored: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of observations after all quotes have been merged into it."""
+    """The table of current observations after all quotes have been merged into it.
+
+    It starts with each observation as it landed last. The latest priced quote for a key then replaces
+    the measures and leaves the weather alone. ``origin`` says whether a row was ``kept``, ``updated``
+    or ``inserted``, and ``quote_id`` which quote set it.
+    """
     tables = Tables(spark, data_dir)
     table = ObservationTable(spark, new_folder(spark, "observations"))
     table.create_if_absent(tables.market_obs)

@@ -10,8 +10,8 @@ from furrow.functions.agronomy import FALLBACK_WEATHER
 from furrow.functions.dates import seconds_between
 from furrow.operators.columns import computed_once
 from furrow.operators.joins import as_of_join
+from furrow.operators.layout import spread
 from furrow.operators.picking import latest_per_key
-from furrow.operators.sizing import spread
 from furrow.schemas import WEATHER
 from furrow.sources.tables import Tables
 
@@ -33,45 +33,47 @@ def parse_responses(responses: DataFrame, decimals: int | None = None) -> DataFr
     Optional measures that a good body leaves out, and all measures of a failed call, get the
     fallback values. Repeated rows stay, so that callers can drop them once they are narrow.
     """
-    status, body = F.col("status_code"), F.col("body")
-    is_primary = F.col("feed") == PRIMARY_FEED
-
-    def member(measure: str) -> Column:
-        in_primary = payloads.member_json(body, _PRIMARY_PATHS[measure])
-        return F.when(is_primary, in_primary).otherwise(payloads.member_json(body, _LEGACY_PATHS[measure]))
-
-    def is_usable(measure: str) -> Column:
-        may_be_absent = ~is_primary if measure in _REQUIRED_OF_PRIMARY else F.lit(True)
-        is_number = payloads.number_text(F.col(measure)).isNotNull()
-        return F.when(F.col(measure).isNull(), may_be_absent).otherwise(is_number)
 
     def value(measure: str) -> Column:
-        text = F.when(F.col("outcome") == "ok", payloads.number_text(F.col(measure)))
+        text = F.when(F.col("outcome") == "ok", F.col(measure))
         number = text.cast("double") if decimals is None else payloads.round_as_written(text, decimals)
         return F.coalesce(number, F.lit(FALLBACK_WEATHER[measure])).alias(measure)
 
-    is_sound = F.col("is_object") & is_usable("temperature") & is_usable("humidity") & is_usable("rainfall")
-    outcome = (
+    is_fallback = (F.col("outcome") != "ok").alias("is_fallback")
+    return (
+        _open_bodies(responses)
+        .withColumn("outcome", _outcome())
+        .select("response_id", "fetched_at", "district", "feed", "outcome", *map(value, WEATHER), is_fallback)
+    )
+
+
+def _open_bodies(responses: DataFrame) -> DataFrame:
+    """Add whether the body ``is_object``, each measure's digits, and whether the body ``lacks_`` the measure."""
+    body, paths = F.col("body"), [*_PRIMARY_PATHS.values(), *_LEGACY_PATHS.values()]
+    found = {"is_object": payloads.is_whole_object(body)}
+    for measure in WEATHER:
+        in_primary, in_legacy = (payloads.member(body, feed[measure]) for feed in (_PRIMARY_PATHS, _LEGACY_PATHS))
+        member = F.when(F.col("feed") == PRIMARY_FEED, in_primary).otherwise(in_legacy)
+        found |= {measure: payloads.number_text(member), f"lacks_{measure}": payloads.is_absent(member)}
+    parsed = F.when(F.col("status_code") == 200, payloads.parse_body(F.col("payload"), paths))
+    return computed_once(spread(responses, "response_id").withColumn("body", parsed), **found)
+
+
+def _outcome() -> Column:
+    """The status decides first. A body is sound if each measure is a number, or is absent and may be."""
+
+    def is_usable(measure: str) -> Column:
+        is_optional = F.col("feed") != PRIMARY_FEED if measure in _REQUIRED_OF_PRIMARY else F.lit(True)
+        return F.isnotnull(measure) | (F.col(f"lacks_{measure}") & is_optional)
+
+    status = F.col("status_code")
+    return (
         F.when(status.isNull(), "no_response")
         .when(status == 429, "rate_limited")
         .when(status != 200, "http_error")
-        .when(is_sound, "ok")
+        .when(F.col("is_object") & is_usable("temperature") & is_usable("humidity") & is_usable("rainfall"), "ok")
         .otherwise("malformed")
     )
-    bodies = spread(responses, "response_id").withColumn(
-        "body", F.when(status == 200, payloads.parse_body(F.col("payload")))
-    )
-    members = {measure: member(measure) for measure in WEATHER}
-    opened = computed_once(bodies, is_object=payloads.is_whole_object(body), **members)
-    return opened.withColumn("outcome", outcome).select(
-        "response_id",
-        "fetched_at",
-        "district",
-        "feed",
-        "outcome",
-        *map(value, WEATHER),
-        (F.col("outcome") != "ok").alias("is_fallback"),
-    )
 
 
 def readings(responses: DataFrame, decimals: int | None = None) -> DataFrame:
@@ -110,18 +112,33 @@ def with_weather_as_of(quotes: DataFrame, known: DataFrame, max_age: Column | No
 
 
 def weather_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every weather response once, with its outcome and measures."""
+    """Every weather response once, with its outcome and its three measures.
+
+    The ``outcome`` is ``no_response`` after a timeout, ``rate_limited`` for status 429, ``http_error``
+    for any other status but 200, ``malformed`` for a body that cannot be used, and otherwise ``ok``.
+    All but the last get the fallback weather and ``is_fallback``, so a failing service never stops a
+    run.
+    """
     return parse_responses(Tables(spark, data_dir).weather_responses).distinct()
 
 
 def weather_latest_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current weather of every target district."""
+    """The current weather of every target district, to one decimal.
+
+    It is the district's latest usable response from either service; failures after it do not hide it. A
+    district that never had one gets the fallback weather and no ``response_id``.
+    """
     tables = Tables(spark, data_dir)
     return current_weather(tables.target_districts, tables.weather_responses)
 
 
 def quotes_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote once, with the weather that was known when it came in."""
+    """Every quote once, with the weather that was known when it came in.
+
+    A quote gets its district's last usable reading up to the moment it was received, and
+    ``age_seconds`` says how old that was. No later reading is used, so the rows are safe to train on. A
+    quote with no earlier reading gets the fallback weather.
+    """
     tables = Tables(spark, data_dir)
     quotes = tables.market_quotes.select("quote_id", "received_at", "district", "commodity", "modal_price_rs_qtl")
     return with_weather_as_of(quotes.distinct(), readings(tables.weather_responses).distinct())

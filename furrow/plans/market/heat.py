@@ -30,5 +30,9 @@ def find_heat_spells(observations: DataFrame, stress_index: float = 80) -> DataF
 
 
 def heat_stress_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat-stress spells of every district."""
+    """The unbroken runs of heat-stressed weeks in every district.
+
+    A week, from Sunday, is stressed if one plausible reading has a temperature-humidity index of 80 or
+    more. A week without readings ends a spell.
+    """
     return find_heat_spells(Tables(spark, data_dir).market_obs)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.components import connected_components, smallest_connected
 from furrow.operators.joins import attach
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.schemas import PAIR_KEY
 from furrow.sources.tables import Tables
@@ -130,6 +130,11 @@ def _merge_partial_groups(partial: DataFrame) -> DataFrame:
 
 
 def integrated_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The districts that form one market for a commodity."""
+    """The districts that form one market for a commodity.
+
+    Two districts of a state are linked if their weekly log price changes correlate by 0.6 or more over
+    at least twelve dates, and chains of links form a group. It is named after its first district,
+    ``group_district``.
+    """
     tables = Tables(spark, data_dir)
     return group_markets(tables.market_obs, tables.target_districts)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.components import smallest_connected
 from furrow.operators.joins import attach
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import SERIES_KEY
 from furrow.sources.tables import Tables
@@ -97,5 +97,9 @@ def _solve_for_dates(terms: pd.DataFrame) -> pd.DataFrame:
 
 
 def price_index_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each commodity's price level on each date, adjusted for which yards reported."""
+    """Each commodity's price level on each date, adjusted for which yards reported.
+
+    A plain mean rises whenever a dear yard joins. This index compares each yard only with itself. It is
+    100 on the commodity's first date, and null on dates that no chain of shared yards ties to that one.
+    """
     return fit_price_index(Tables(spark, data_dir).market_obs)

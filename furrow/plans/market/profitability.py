@@ -68,12 +68,20 @@ def compare_conditions(observations: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def crop_profitability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most profitable crops of each district and season."""
+    """The three most profitable crops of each district and season.
+
+    A crop's revenue per hectare is its usual yield at the district's mean price, and crops are ranked
+    by revenue over cost, even at a loss. Those without a season, a cost or a yield cannot be rated.
+    """
     tables = Tables(spark, data_dir)
     return rank_crops(tables.market_obs, tables.crop_metadata)
 
 
 def soil_crop_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profitability and nutrients across soil types, seasons and water needs."""
+    """Profitability and nutrients for every combination of soil type, season and water need.
+
+    ``rolled_up`` is a bit mask of the columns that a row sums over: 4 for soil type, 2 for season and 1
+    for water need. It tells a total from a group whose value is unknown.
+    """
     tables = Tables(spark, data_dir)
     return compare_conditions(tables.market_obs, Lookups.from_tables(tables))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import clamp, finite
 from furrow.operators.joins import attach
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.plans.dataset.features import CONDITION_FEATURES, with_growing_conditions
 from furrow.plans.observations import ARRIVAL, PRICE, priced
 from furrow.schemas import SERIES_KEY
@@ -54,11 +54,19 @@ def correlate_features(observations: DataFrame, soil: DataFrame) -> DataFrame:
 
 
 def arrival_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many percent each commodity's price moves when one percent more of it arrives."""
+    """By how many percent each commodity's price moves when one percent more of it arrives.
+
+    Each yard is compared only with itself, so large yards being cheaper than small ones does not pass
+    for an effect of supply. Series whose arrival never varies say nothing and are left out.
+    """
     return estimate_elasticity(Tables(spark, data_dir).market_obs)
 
 
 def feature_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which soil, weather and derived features move with each commodity's price."""
+    """Which soil, weather and derived features move with each commodity's price.
+
+    One row per commodity and feature. The ``correlation`` is null if fewer than three rows have the
+    feature, or if it or the price never varies.
+    """
     tables = Tables(spark, data_dir)
     return correlate_features(tables.market_obs, tables.soil_lookup)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import month_of
+from furrow.operators.layout import spread
 from furrow.operators.medians import exact_median
-from furrow.operators.sizing import spread
 from furrow.plans.observations import ARRIVAL, PRICE, dated, priced
 from furrow.sources.tables import Tables
+from furrow.workspace import materialize
 
 
 def roll_up_prices(observations: DataFrame, districts: DataFrame) -> DataFrame:
@@ -44,8 +45,10 @@ def index_seasons(observations: DataFrame, crops: DataFrame) -> DataFrame:
     """Each calendar month's median price against the commodity's usual one, and its share of arrivals."""
     keys = ["commodity", "month_no"]
     rows = dated(priced(observations)).withColumn("month_no", F.month("day"))
-    arrivals = rows.groupBy(*keys).agg(F.sum(F.greatest(ARRIVAL, F.lit(0)).cast("double")).alias("arrival"))
-    months = exact_median(spread(rows, *keys), keys, F.col(PRICE), "median_price").join(arrivals, keys)
+    arrival = F.sum(F.greatest(ARRIVAL, F.lit(0)).cast("double")).alias("arrival")
+    per_price = materialize(spread(rows, *keys).groupBy(*keys, PRICE).agg(F.count("*").alias("rows"), arrival))
+    arrivals = per_price.groupBy(*keys).agg(F.sum("arrival").alias("arrival"))
+    months = exact_median(per_price, keys, F.col(PRICE), "median_price", weight="rows").join(arrivals, keys)
     whole_year = Window.partitionBy("commodity")
     return months.join(crops, "commodity", "left").select(
         *keys,
@@ -58,12 +61,21 @@ def index_seasons(observations: DataFrame, crops: DataFrame) -> DataFrame:
 
 
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly arrivals and arrival-weighted prices at three levels of geography."""
+    """Monthly arrivals and arrival-weighted prices by district, by state and overall.
+
+    ``rollup_level`` tells the levels apart, which a null state alone would not: districts without a
+    known state form a state of their own, so that the levels add up. Only rows with a price and an
+    arrival count.
+    """
     tables = Tables(spark, data_dir)
     return roll_up_prices(tables.market_obs, tables.target_districts)
 
 
 def seasonal_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which each commodity is dear or cheap, and in which most of it arrives."""
+    """The calendar months in which each commodity is dear or cheap, and in which it arrives.
+
+    All years are taken together. ``seasonal_index`` sets the month's exact median price against the
+    mean of the commodity's monthly medians, which is 100.
+    """
     tables = Tables(spark, data_dir)
     return index_seasons(tables.market_obs, tables.crop_metadata)

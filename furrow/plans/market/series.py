@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import week_start
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, dated, last_prices, priced
 from furrow.schemas import PAIR_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
@@ -88,15 +88,28 @@ def smooth_prices(observations: DataFrame, level_weight: float = 0.5, trend_weig
 
 
 def price_trend_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every yard's price against its previous report and its last four weeks."""
+    """Every yard's price against its previous report and its last four weeks.
+
+    One row per series and date, with the price that landed last. The window goes by the calendar, so
+    after a pause it holds fewer reports rather than older ones.
+    """
     return track_trends(Tables(spark, data_dir).market_obs)
 
 
 def price_series_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unbroken weekly price series for each district and commodity."""
+    """Unbroken weekly price series for each district and commodity.
+
+    A week's ``price`` is the mean over the district's yards. Weeks without one lie on the straight line
+    between their neighbours and are marked ``is_filled``. No series is extended beyond its first or
+    last price.
+    """
     return fill_weekly_gaps(Tables(spark, data_dir).market_obs)
 
 
 def price_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smoothed level and projected next price of every yard's series."""
+    """The smoothed level and the projected next price of every yard's series.
+
+    Each report moves the level half of the way from where it was expected, and the trend by a tenth of
+    that. It needs no training, so it also serves series that are too new for the forecast model.
+    """
     return smooth_prices(Tables(spark, data_dir).market_obs)

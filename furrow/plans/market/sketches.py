@@ -10,7 +10,7 @@ from pyspark.sql.types import BinaryType
 
 from furrow import schemas
 from furrow.functions.dates import month_of, parse_day
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.sources.tables import Tables
 from furrow.workspace import new_folder
@@ -114,17 +114,29 @@ def find_busiest_pairs(observations: DataFrame, share: float = 0.002) -> DataFra
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of each commodity's prices, per month and over the whole history."""
+    """The spread of each commodity's prices, per month and over the whole history.
+
+    Each of the five quantiles is a price that was really reported, within one percent of the true rank.
+    ``period_key`` is the month or ``all``, and ``row_count`` is exact.
+    """
     return estimate_quantiles(Tables(spark, data_dir).market_obs)
 
 
 def approx_market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many districts, yards and price series the ledger covers."""
+    """How many districts, yards and price series the ledger covers per month, per year and overall.
+
+    The counts are estimates with a standard error under one percent. They are merged from stored
+    monthly sketches, so a yard counts once in a year however many months have it.
+    """
     summary_dir = new_folder(spark, "summaries")
     save_coverage_summaries(Tables(spark, data_dir).extraction_log, summary_dir)
     return estimate_coverage(spark, summary_dir)
 
 
 def approx_busiest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The district and commodity pairs that dominate the history."""
+    """The district and commodity pairs that dominate the history.
+
+    These are the keys that skew joins. Every pair with 0.2% of the rows is found and none below 0.1% is
+    listed, from a sketch of fixed size rather than a count of every pair.
+    """
     return find_busiest_pairs(Tables(spark, data_dir).market_obs)

@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
+from furrow.operators.layout import spread
 from furrow.operators.picking import first_per_key, top_per_key
-from furrow.operators.sizing import spread
 from furrow.plans.observations import ARRIVAL, PRICE, dated, last_prices, priced
 from furrow.schemas import PAIR_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
+from furrow.workspace import materialize
 
 
 def latest_prices(observations: DataFrame) -> DataFrame:
     """Each pair's price of the latest date, however late older rows landed, and its age in days."""
-    usable = dated(priced(observations))
-    latest = first_per_key(spread(usable, *PAIR_KEY), PAIR_KEY, [F.desc("day"), F.desc("batch_id"), "apmc_name"])
-    age = F.datediff(usable.agg(F.max("day")).scalar(), "day")
-    return latest.select(*PAIR_KEY, "obs_date", "batch_id", "apmc_name", PRICE, ARRIVAL, age.alias("age_days"))
+    usable = dated(priced(observations)).select(*PAIR_KEY, "obs_date", "batch_id", "apmc_name", PRICE, ARRIVAL, "day")
+    newest_first = [F.desc("day"), F.desc("batch_id"), "apmc_name"]
+    # Stored, so that the latest date of all comes from these few rows and not from another scan.
+    latest = materialize(first_per_key(spread(usable, *PAIR_KEY), PAIR_KEY, newest_first))
+    return latest.withColumn("age_days", F.datediff(latest.agg(F.max("day")).scalar(), "day")).drop("day")
 
 
 def changes_since_last_run(observations: DataFrame) -> DataFrame:
@@ -62,16 +64,29 @@ def rank_yards(observations: DataFrame, districts: DataFrame, count: int = 3) ->
 
 
 def latest_price_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest known price of every commodity in every district, and how stale it is."""
+    """The latest known price of every commodity in every district, and how stale it is.
+
+    The latest observed date wins, then the latest batch, then the first yard by name. ``age_days`` is
+    counted from the latest date of any price, not from today, so the result does not change with the
+    clock.
+    """
     return latest_prices(Tables(spark, data_dir).market_obs)
 
 
 def weekly_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed between the last two collection dates."""
+    """What changed between the last two collection dates.
+
+    A yard's series of a commodity was ``added``, ``dropped`` or ``repriced``; unchanged ones are left
+    out. A price that turns null, or stops being null, counts as repriced.
+    """
     return changes_since_last_run(Tables(spark, data_dir).market_obs)
 
 
 def best_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-paying yards for each commodity, state and day."""
+    """The three best-paying yards for each commodity, state and day.
+
+    Each yard counts once, with the price that landed last. ``premium_ratio`` is its price over the mean
+    of all ``yard_count`` yards. Districts without a known state are left out.
+    """
     tables = Tables(spark, data_dir)
     return rank_yards(tables.market_obs, tables.target_districts)

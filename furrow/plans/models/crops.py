@@ -19,7 +19,7 @@ from furrow.plans.models.tabular import Scaling, scaled
 from furrow.plans.observations import first_landings, without_faulty_weather
 from furrow.schemas import SOIL_VALUES, WEATHER
 from furrow.sources.tables import Tables
-from furrow.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder, scratch_scope
 
 CHOICES = ("first_choice", "second_choice", "third_choice")
 
@@ -88,6 +88,7 @@ def suggest_crops(conditions: DataFrame, model_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def train_recommender(
     observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> Backtest:
@@ -120,6 +121,11 @@ def _hit_rates(suggestions: DataFrame, held_out: DataFrame, model_dir: str) -> M
 
 
 def crop_recommendation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three suggested crops for every held-out district and date."""
+    """Three suggested crops for every held-out district and date.
+
+    They follow from the district's soil and the day's mean weather, never from its name. How often a
+    traded crop was among them is saved in ``metrics.json``, beside the rate for the three most traded
+    crops.
+    """
     tables = Tables(spark, data_dir)
     return train_recommender(tables.market_obs, tables.soil_lookup, new_folder(spark, "model")).predictions

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import clamp
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
-from furrow.plans.models.tabular import fit_scaled, saved_and_reloaded
+from furrow.plans.models.tabular import fit_scaled, ridge_regression, saved_and_reloaded
 from furrow.plans.observations import PRICE, first_landings, priced
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
-from furrow.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder, scratch_scope
 
 _LAGS = ("lag_1", "lag_2", "lag_3", "lag_4")
 _FEATURES = (*_LAGS, "long_run")
@@ -53,10 +52,11 @@ def _with_past(prices: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def train_forecaster(observations: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Backtest:
     """Fit on the rows before ``cutoff``, and forecast each later row one step ahead."""
     training, held_out = split_by_date(materialize(_with_past(priced(first_landings(observations)))), cutoff)
-    fitted = fit_scaled(training, _FEATURES, LinearRegression(solver="normal", regParam=1e-4))
+    fitted = fit_scaled(training, _FEATURES, ridge_regression())
     scored = saved_and_reloaded(fitted, f"{model_dir}/regression").transform(held_out)
     forecast = F.exp(F.col("anchor") + F.col("prediction")).alias("forecast_price")
     return record(scored.select(*OBSERVATION_KEY, "actual_price", "previous_price", forecast), model_dir, _errors)
@@ -77,5 +77,9 @@ def _errors(forecasts: DataFrame) -> Metrics:
 
 
 def price_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actual, previous and forecast price of every held-out observation with enough history."""
+    """A backtest of one-step price forecasts for every yard's series.
+
+    Each held-out observation with four earlier reports gets a forecast from those and from the series'
+    earlier mean. The error is saved in ``metrics.json``, beside that of repeating ``previous_price``.
+    """
     return train_forecaster(Tables(spark, data_dir).market_obs, new_folder(spark, "model")).predictions

@@ -110,6 +110,11 @@ def _explain_commodity(sums: pd.DataFrame) -> pd.DataFrame:
 
 
 def price_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each soil, weather and derived feature adds to predicting each commodity's price."""
+    """How much each soil, weather and derived feature adds to predicting each commodity's price.
+
+    A derived feature can rank high merely by repeating its ingredients. ``earns_place`` therefore asks
+    whether a model without it does worse on held-out weeks. :func:`explain_prices` describes the
+    columns.
+    """
     tables = Tables(spark, data_dir)
     return explain_prices(tables.market_obs, Lookups.from_tables(tables))

@@ -10,7 +10,6 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +20,13 @@ from furrow.operators.medians import exact_median
 from furrow.plans.dataset.features import CONDITION_FEATURES, COST, YIELD, with_features
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
 from furrow.plans.models.effects import GroupEffects, expected
-from furrow.plans.models.tabular import fit_scaled
+from furrow.plans.models.tabular import fit_scaled, ridge_regression
 from furrow.plans.observations import ARRIVAL, PRICE, first_landings, priced, without_faulty_weather
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
 from furrow.session import concurrently
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
-from furrow.workspace import materialize, new_folder
+from furrow.workspace import materialize, new_folder, scratch_scope
 
 _GROUPINGS = (("commodity",), ("commodity", "month"), SERIES_KEY)
 _PLAIN_FEATURES = ("day_no", "log_yield_per_cost", *(feature.lower() for feature in CONDITION_FEATURES))
@@ -87,6 +86,7 @@ def predict_break_even(inputs: DataFrame, model_dir: str) -> DataFrame:
     return _score(inputs, model_dir).select(*inputs.columns, vector_to_array("probability")[1].alias("probability"))
 
 
+@scratch_scope()
 def train_price_model(
     observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> Backtest:
@@ -97,7 +97,7 @@ def train_price_model(
     label = usual + clamp(F.col("target") - usual, -_LARGEST_SURPRISE, _LARGEST_SURPRISE)
     _, price_counts = concurrently(
         observations.sparkSession,
-        lambda: _fit(training, label, LinearRegression(solver="normal", regParam=1e-4), model_dir),
+        lambda: _fit(training, label, ridge_regression(), model_dir),
         lambda: materialize(training.groupBy("commodity", PRICE).count()),
     )
     scored = predict_prices(held_out, model_dir)
@@ -126,6 +126,7 @@ def _price_errors(predictions: DataFrame, price_counts: DataFrame) -> Metrics:
     return errors.first().asDict()
 
 
+@scratch_scope()
 def train_break_even_classifier(
     observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> Backtest:
@@ -146,12 +147,20 @@ def _ranking_quality(predictions: DataFrame) -> Metrics:
 
 
 def modal_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actual and the predicted price of every held-out observation."""
+    """The actual and the predicted price of every held-out observation.
+
+    The model sees no price column, so it can also price rows whose quote is missing. Its error, and
+    that of guessing the commodity's median, are logged and saved in ``metrics.json`` beside it.
+    """
     tables = Tables(spark, data_dir)
     return train_price_model(tables.market_obs, Lookups.from_tables(tables), new_folder(spark, "model")).predictions
 
 
 def break_even_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each held-out observation broke even, and the chance that the classifier gave it."""
+    """Whether each held-out observation broke even, and the chance that the classifier gave it.
+
+    A crop breaks even if its usual yield at the day's price covers its cost. The classifier does not
+    see the price. Its area under the ROC curve is logged and saved in ``metrics.json`` beside it.
+    """
     tables, model_dir = Tables(spark, data_dir), new_folder(spark, "model")
     return train_break_even_classifier(tables.market_obs, Lookups.from_tables(tables), model_dir).predictions

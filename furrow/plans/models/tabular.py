@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,10 @@ class Scaling:
         row_count, *found = values.agg(F.count("*"), *moments).first()
         return cls({name: (mean or 0.0, stddev or 0.0) for name, (mean, stddev) in zip(features, found)}, row_count)
 
+    def varies(self) -> bool:
+        """False if there are no two rows that differ."""
+        return any(stddev > 0 for _, stddev in self.moments.values())
+
     def transformer(self, limit: float = 5.0) -> SQLTransformer:
         """Adds each feature's standard score, held within ``limit``. Missing and constant features score 0."""
 
@@ -54,6 +59,11 @@ class Scaling:
         return [self.transformer(limit), assembler]
 
 
+def ridge_regression() -> Estimator:
+    """Least squares in one pass. MLlib's ``LinearRegression`` would make a second one for a summary."""
+    return GeneralizedLinearRegression(family="gaussian", regParam=1e-4)
+
+
 def fit_scaled(training: DataFrame, features: Sequence[str], estimator: Estimator) -> PipelineModel:
     """Fit ``estimator`` to the column ``label``, as one model with its imputation and scaling.
 

@@ -34,10 +34,13 @@ def describe_districts(observations: DataFrame, soil: DataFrame) -> DataFrame:
 def cluster_districts(
     observations: DataFrame, soil: DataFrame, model_dir: str, zones: int = 6, starts: int = 3
 ) -> DataFrame:
-    """Give each district a ``zone_no`` by k-means, keeping the best of several starts, and save the model."""
+    """Give each district a ``zone_no`` by k-means, keeping the best of several starts, and save the model.
+
+    Districts that are all alike form zone 0, and no model is saved.
+    """
     districts = materialize(describe_districts(observations, soil))
     scaling = Scaling.fit(districts, _FEATURES)
-    if scaling.row_count == 0:
+    if not scaling.varies():
         return districts.select("district", *_CLIMATE, F.lit(0).alias("zone_no"))
 
     stages = scaling.stages(limit=math.inf)
@@ -50,6 +53,10 @@ def cluster_districts(
 
 
 def agro_climatic_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fully described district with its median weather and one of six zones."""
+    """Each fully described district with its median weather and one of six zones.
+
+    Nutrients, pH, temperature and humidity are standardized so that each weighs the same. The scaling
+    and the zone centres are saved, to place new districts later. The order of the zones means nothing.
+    """
     tables = Tables(spark, data_dir)
     return cluster_districts(tables.market_obs, tables.soil_lookup, new_folder(spark, "model"))

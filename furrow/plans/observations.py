@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from furrow.functions.agronomy import is_plausible
 from furrow.functions.dates import parse_day
 from furrow.functions.numbers import finite
+from furrow.operators.layout import spread
 from furrow.operators.picking import first_per_key, latest_per_key
-from furrow.operators.sizing import spread
 from furrow.schemas import SERIES_KEY, WEATHER
 
 PRICE = "modal_price_rs_qtl"
@@ -18,12 +18,13 @@ _SERIES_AND_DATE = (*SERIES_KEY, "obs_date")
 
 def newest_batch_id(observations: DataFrame) -> str | None:
     """As a plain value, so that a filter on it prunes partitions and row groups."""
-    return observations.agg(F.max("batch_id")).first()[0]
+    newest = observations.select("batch_id").orderBy(F.desc("batch_id")).first()
+    return newest.batch_id if newest else None
 
 
 def newest_batch(observations: DataFrame) -> DataFrame:
-    """The rows of the batch with the greatest id."""
-    return observations.where(F.col("batch_id") == newest_batch_id(observations))
+    """The rows of the batch with the greatest id, without that id."""
+    return observations.where(F.col("batch_id") == newest_batch_id(observations)).drop("batch_id")
 
 
 def without_faulty_weather(rows: DataFrame) -> DataFrame:

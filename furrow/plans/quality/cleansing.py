@@ -11,7 +11,7 @@ from furrow.functions.agronomy import FALLBACK_WEATHER, is_plausible
 from furrow.functions.dates import parse_day
 from furrow.functions.numbers import finite
 from furrow.operators.joins import attach
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
 from furrow.plans.observations import ARRIVAL, PRICE
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY, WEATHER
 from furrow.sources.tables import Tables
@@ -100,10 +100,20 @@ def impute_weather(observations: DataFrame) -> DataFrame:
 
 
 def observation_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined observations, each with every rule that it breaks."""
+    """The quarantined observations, each with every rule that it breaks.
+
+    The rules catch invalid dates, blank names, missing, non-positive or disordered prices, negative
+    arrivals and impossible weather. The sound rows are written beside the quarantine, and together they
+    are the input.
+    """
     return cleanse(Tables(spark, data_dir).market_obs, new_folder(spark, "cleansed")).quarantine
 
 
 def weather_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation with complete weather, and where each value came from."""
+    """Every observation with complete weather, and where each value came from.
+
+    A value is ``observed``, or else the district's mean of the ``same_day``, or else that mean
+    ``carried`` from its nearest earlier date, or else the ``default``. Later dates and filled values
+    are never used.
+    """
     return impute_weather(Tables(spark, data_dir).market_obs.select("batch_id", *OBSERVATION_KEY, *WEATHER))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import landing_day, parse_day, week_start
-from furrow.operators.joins import attach
+from furrow.operators.joins import attach, repeat_for_each
+from furrow.operators.layout import spread
 from furrow.operators.running import with_position
-from furrow.operators.sizing import spread
-from furrow.plans.ingest.collect import target_grid
 from furrow.plans.observations import PRICE
 from furrow.schemas import OBSERVATION_KEY, PAIR_KEY
 from furrow.sources.tables import Tables
@@ -44,13 +43,12 @@ def check_weeks(observations: DataFrame) -> DataFrame:
     )
 
 
-def measure_coverage(grid: DataFrame, observations: DataFrame) -> DataFrame:
-    """For each pair of ``grid``, on how many run dates it had a row and a price, and its longest gap."""
+def measure_coverage(observations: DataFrame, districts: DataFrame, commodities: DataFrame) -> DataFrame:
+    """For each district with each commodity, on how many run dates it had a row and a price, and its longest gap."""
     run_dates = materialize(with_position(observations.select("obs_date").distinct(), [], ["obs_date"], "run"))
     run_count = run_dates.count()
-    pair_dates = (
-        spread(observations, *PAIR_KEY).groupBy(*PAIR_KEY, "obs_date").agg(F.bool_or(F.col(PRICE) > 0).alias("priced"))
-    )
+    targeted = spread(attach(observations, commodities, ["commodity"], "inner"), *PAIR_KEY)
+    pair_dates = targeted.groupBy(*PAIR_KEY, "obs_date").agg(F.bool_or(F.col(PRICE) > 0).alias("priced"))
     # A pair now has one row per run date, however many yards it has.
     priced_run = F.when(F.col("priced"), F.col("run"))
     earlier = Window.partitionBy(*PAIR_KEY).orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
@@ -67,7 +65,8 @@ def measure_coverage(grid: DataFrame, observations: DataFrame) -> DataFrame:
         )
     )
     return (
-        grid.join(pairs, list(PAIR_KEY), "left")
+        repeat_for_each(districts.select("district"), commodities)
+        .join(pairs, list(PAIR_KEY), "left")
         .fillna({"dates_landed": 0, "dates_priced": 0, "longest_gap": run_count})
         .withColumn("dates_missing", run_count - F.col("dates_priced"))
         .select(*PAIR_KEY, "dates_landed", "dates_priced", "dates_missing", "last_priced_date", "longest_gap")
@@ -75,11 +74,21 @@ def measure_coverage(grid: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def weekly_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each scheduled week landed data, and how complete and how late that was."""
+    """Whether each scheduled week landed data, and how complete and how late that was.
+
+    Weeks start on Sunday, and a row belongs to the week in which its batch was written. A week that no
+    run served still has its row, with zero counts, and has not ``passed``. ``late_rows`` were observed
+    before the week in which they landed.
+    """
     return check_weeks(Tables(spark, data_dir).market_obs)
 
 
 def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many runs gave a price for each target district and commodity."""
+    """How many runs gave a price for each target district and commodity.
+
+    A run date is any date that some row was observed on. ``longest_gap`` is the most run dates in a row
+    without a price, before the first and after the last one too. Pairs that never reported are
+    included.
+    """
     tables = Tables(spark, data_dir)
-    return measure_coverage(target_grid(tables), tables.market_obs)
+    return measure_coverage(tables.market_obs, tables.target_districts, tables.target_commodities)

@@ -48,10 +48,19 @@ def summarize_searches(pages: DataFrame) -> DataFrame:
 
 
 def weather_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly health of each weather service."""
+    """The hourly health of each weather service.
+
+    Calls are counted by outcome. ``fallback_rate`` is the share that gave no reading, and
+    ``districts_unserved`` the number of districts for which no retry within the hour helped either.
+    """
     return summarize_calls(Tables(spark, data_dir).weather_responses)
 
 
 def scrape_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily outcome of the portal searches for each commodity."""
+    """The daily outcome of the portal searches for each commodity.
+
+    A search is all of a day's visits for one district and commodity. It ``succeeded`` if any page had a
+    quote, had ``no_data`` if the portal said so, and ``failed`` otherwise. ``recovered`` counts the
+    successes that needed a retry.
+    """
     return summarize_searches(Tables(spark, data_dir).portal_pages)

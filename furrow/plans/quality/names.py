@@ -81,12 +81,22 @@ def with_standard_names(observations: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The districts and commodities whose features suffer from gaps in the lookups."""
+    """The districts and commodities whose features suffer from gaps in the lookups.
+
+    A name is ``missing`` from its lookup, or its row is ``incomplete`` in a value that a feature needs.
+    ``row_share`` shows which entries are most worth adding, and the batch ids whether the name is still
+    in use.
+    """
     tables = Tables(spark, data_dir)
     return find_lookup_misses(tables.market_obs, Lookups.from_tables(tables))
 
 
 def name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observed district and commodity name, with the lookup name that it stands for."""
+    """Every observed district and commodity name, with the lookup name that it stands for.
+
+    A match is ``exact``, ``normalized`` if only case and spacing differ, or ``one_edit`` if one
+    character was lost, added or mistyped as well. Where several lookup names fit equally well, none is
+    guessed.
+    """
     tables = Tables(spark, data_dir)
     return standardize_names(tables.market_obs, Lookups.from_tables(tables))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
+from furrow.operators.layout import spread
 from furrow.operators.medians import exact_median
-from furrow.operators.sizing import spread
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import OBSERVATION_KEY
 from furrow.sources.tables import Tables
@@ -35,5 +35,10 @@ def find_outliers(observations: DataFrame, threshold: float = 5, least_rows: int
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely keying errors among the modal prices."""
+    """Likely keying errors among the modal prices.
+
+    A price is compared with all reports for its commodity and date. ``score`` is its signed distance
+    from their median, in units of their median absolute deviation ``mad``, which the errors themselves
+    hardly move. Days with fewer than five reports or no deviation are not judged.
+    """
     return find_outliers(Tables(spark, data_dir).market_obs)

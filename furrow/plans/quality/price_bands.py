@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from furrow.functions.dates import month_of
 from furrow.operators.joins import attach
-from furrow.operators.sizing import fits_one_task, spread
+from furrow.operators.layout import spread
+from furrow.operators.sizing import fits_one_task
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.sources.tables import Tables
 from furrow.workspace import materialize
@@ -97,5 +98,10 @@ def _trim_by_aggregates(counts: DataFrame) -> DataFrame:
 
 
 def robust_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plausible modal prices of each commodity in each month."""
+    """The plausible modal prices of each commodity in each month.
+
+    Prices more than three standard deviations from the mean are removed, again and again, because a
+    gross error hides the smaller ones. The band surrounds the mean of the ``kept_count`` prices that
+    are left.
+    """
     return find_price_bands(Tables(spark, data_dir).market_obs)

@@ -38,6 +38,11 @@ def profile_features(observations: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows in which batches nulls or bad raw values reached the derived features."""
+    """Statistics of the four derived features in every batch.
+
+    A jump in ``missing_count`` or ``zero_count`` points to names that the lookups miss, and a wild
+    extreme to a bad raw value. Nulls, NaN and infinities count as missing and stay out of the other
+    figures.
+    """
     tables = Tables(spark, data_dir)
     return profile_features(tables.market_obs, Lookups.from_tables(tables))

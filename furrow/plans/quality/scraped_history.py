@@ -57,11 +57,18 @@ def compare_ingests(current: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def scrape_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many scraped modal prices come from the wrong column of the page."""
+    """How many scraped modal prices come from the wrong column of the page.
+
+    One row per day and commodity, comparing the scraper's fixed cell with the cell under the page's own
+    header.
+    """
     return audit_positions(Tables(spark, data_dir).portal_pages)
 
 
 def ingest_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the retired and the current ingest agree where they overlap, and so may form one history."""
+    """Whether the retired and the current ingest agree where they overlap.
+
+    One row per commodity that both collected. Read it before joining the two into one history.
+    """
     tables = Tables(spark, data_dir)
     return compare_ingests(tables.market_obs, tables.legacy_obs)

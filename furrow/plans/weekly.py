@@ -73,6 +73,10 @@ def transform_outstanding(raw: RawFolder, lookups: Lookups, output_dir: str, wor
 
 
 def weekly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The dataset that the scheduled run publishes."""
+    """The dataset that one scheduled run publishes, from lookups through ingest to transform.
+
+    It has one row for each target district and commodity that the ledger lacked on the run date, with
+    category codes fitted on those rows alone. A run that finds nothing new gives no rows.
+    """
     report = run_week(Tables(spark, data_dir), new_folder(spark, "weekly"), run_date)
     return report.published[-1].read_dataset() if report.published else no_rows(spark, DATASET)

@@ -55,7 +55,7 @@ class BatchTable:
     def write_batches(self, rows: DataFrame) -> None:
         """Store the batches in ``rows``, each replacing its own earlier copy. Other batches are not touched.
 
-        Rebalancing keeps every task from writing a sliver of every batch, and splits a large batch over many tasks.
+        A task writes a file for every batch that it holds rows of, so ``rows`` should be gathered by batch.
         """
-        writer = rows.hint("rebalance", "batch_id").write.partitionBy("batch_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(self.path)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +18,13 @@ from pyspark.sql.types import StructField, StructType
 from furrow import schemas, storage
 from furrow.functions.dates import parse_day
 from furrow.operators.columns import no_rows
-from furrow.operators.sizing import spread
-from furrow.sources.raw_folder import RawFolder
+from furrow.operators.layout import gather, gather_if_scattered, spread
+from furrow.sources.raw_folder import LandedBatch, RawFolder, file_name_of
 from furrow.sources.tables import Tables
 
 KEY = schemas.EXTRACTION_LOG.names
 SCHEMA = StructType([*schemas.EXTRACTION_LOG.fields, StructField("logged_by", schemas.TEXT)])
+_MARKS = "_logged_batches"
 
 
 def _day_folder(date_text: Column) -> Column:
@@ -32,10 +32,13 @@ def _day_folder(date_text: Column) -> Column:
     return F.when(parse_day(date_text).isNotNull(), date_text).otherwise("undated")
 
 
-def _filed_by_day(keys: DataFrame, logged_by: str) -> DataFrame:
-    """Ledger rows with their ``day``, gathered so that a day gets few files and a busy day many tasks."""
-    rows = keys.select(*KEY, F.lit(logged_by).alias("logged_by"), _day_folder(F.col("date_scraped")).alias("day"))
-    return rows.hint("rebalance", "day")
+def _entries(keys: DataFrame, logged_by: str) -> DataFrame:
+    """Ledger rows with the ``day`` whose folder they go to."""
+    return keys.select(*KEY, F.lit(logged_by).alias("logged_by"), _day_folder(F.col("date_scraped")).alias("day"))
+
+
+def _keys_of(observations: DataFrame) -> DataFrame:
+    return observations.select(*schemas.OBSERVATION_KEY).toDF(*KEY)
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class Ledger:
         """Start as a copy of ``extraction_log``, if there is such a table and the ledger's folder is absent."""
         if not storage.exists(self.spark, self.path) and tables.has("extraction_log"):
             with storage.draft_beside(self.spark, self.path) as draft:
-                _filed_by_day(tables.extraction_log, "import").write.partitionBy("day").parquet(draft)
+                entries = gather_if_scattered(_entries(tables.extraction_log, "import"), "day")
+                entries.write.partitionBy("day").parquet(draft)
                 storage.rename(self.spark, draft, self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
@@ -65,26 +69,34 @@ class Ledger:
         days = observations.select(_day_folder(F.col("obs_date"))).distinct().collect()
         return self.read(day for (day,) in days)
 
-    def insert_missing(self, observations: DataFrame, logged_by: str) -> None:
-        """Append each key of ``observations`` that the ledger lacks. Running it again adds nothing."""
-        keys = observations.select(*schemas.OBSERVATION_KEY).toDF(*KEY)
-        missing = spread(keys, *KEY).distinct().join(self.read_for(observations), KEY, "left_anti")
+    def append(self, keys: DataFrame, logged_by: str) -> None:
+        """Add distinct ``keys`` that the ledger is known to lack. No existing file is rewritten."""
         # A plain append would also publish the task files that a killed job left behind. Writing new
         # partitions goes through a staging folder of the job's own, and the fresh name replaces nothing.
-        writer = _filed_by_day(missing, logged_by).withColumn("entry", F.lit(uuid.uuid4().hex)).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.path, partitionBy=["day", "entry"]
-        )
+        entries = gather(_entries(keys, logged_by), "day").withColumn("entry", F.lit(uuid.uuid4().hex))
+        writer = entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day", "entry").parquet(self.path)
+
+    def insert_missing(self, observations: DataFrame, logged_by: str) -> None:
+        """Append each key of ``observations`` that the ledger lacks. Running it again adds nothing."""
+        keys = spread(_keys_of(observations), *KEY).distinct()
+        self.append(keys.join(self.read_for(observations), KEY, "left_anti"), logged_by)
+
+    def log_new_batch(self, batch: LandedBatch) -> None:
+        """Log a batch that was checked against the ledger just before it landed, without checking it again."""
+        self.append(_keys_of(batch.rows), batch.batch_id)
+        self._mark_logged(batch.batch_id)
 
     def catch_up(self, raw: RawFolder) -> None:
-        """Log the keys of every batch in ``raw`` that is not marked as logged."""
-        marks = f"{self.path}/_logged_batches"
-        marked = set(storage.list_names(self.spark, marks))
+        """Log what is missing of every batch in ``raw`` that is not marked as logged."""
+        marks = set(storage.list_names(self.spark, f"{self.path}/{_MARKS}"))
         for batch_id in raw.batch_ids():
-            mark = f"batch-{quote(batch_id, safe='')}"
-            if mark not in marked and raw.has_rows(batch_id):
+            if file_name_of(batch_id) not in marks and raw.has_rows(batch_id):
                 self.insert_missing(raw.read_batch(batch_id), batch_id)
-                storage.write_text(self.spark, f"{marks}/{mark}", "")
+                self._mark_logged(batch_id)
+
+    def _mark_logged(self, batch_id: str) -> None:
+        storage.write_text(self.spark, f"{self.path}/{_MARKS}/{file_name_of(batch_id)}", "")
 
 
 def without_logged(rows: DataFrame, logged: DataFrame) -> DataFrame:

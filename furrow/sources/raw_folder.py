@@ -24,13 +24,18 @@ from pyspark.sql.types import StructType
 from furrow import schemas, storage
 from furrow.operators.columns import no_rows
 from furrow.sources.batch_table import FOLDER_PREFIX, batch_id_of_folder, partition_batch_id
-from furrow.sources.raw_shapes import shape_of, to_current_shape
+from furrow.sources.raw_shapes import declared_schema, shape_of, to_current_shape
 
 BATCH_ID_FORMAT = "%Y%m%d_%H%M%S"
 _BATCH_ID = r"[0-9]{8}_[0-9]{6}"
 _SINGLE_FILE_BATCH = rf"({_BATCH_ID})\.parquet$"
 
 
+def file_name_of(batch_id: str) -> str:
+    """A name that is safe on any file system, for something that belongs to one batch."""
+    return f"batch-{quote(batch_id, safe='')}"
+
+
 def batch_id_of_file() -> Column:
     """The batch id in the path of the file that a row is read from, or null."""
     last_id = rf"{_BATCH_ID}(?=\.parquet$|/[^/]*$)"
@@ -39,8 +44,11 @@ def batch_id_of_file() -> Column:
 
 @dataclass(frozen=True)
 class LandedBatch:
+    """A batch that has just been published. ``rows`` reads its files."""
+
     batch_id: str
     row_count: int
+    rows: DataFrame
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ class RawFolder:
             if row_count == 0:
                 return None
             storage.rename(self.spark, draft, destination)
-        return LandedBatch(batch_id, row_count)
+        return LandedBatch(batch_id, row_count, self.spark.read.schema(rows.schema).parquet(destination))
 
     def read_uniform(self, schema: StructType) -> DataFrame:
         """Every batch of a folder in which all were written with ``schema``."""
@@ -78,9 +86,10 @@ class RawFolder:
         return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def read_batch(self, batch_id: str) -> DataFrame:
-        """One batch in the declared schema of ``market_obs``, whichever shape it was written in."""
-        stored = self.spark.read.option("pathGlobFilter", "*.parquet").parquet(self._batch_paths()[batch_id])
-        return to_current_shape(stored.withColumn("batch_id", F.lit(batch_id)))
+        """One batch in the schema of ``market_obs``, whichever of the declared shapes it was written in."""
+        path, reader = self._batch_paths()[batch_id], self.spark.read.option("pathGlobFilter", "*.parquet")
+        schema = declared_schema(reader.parquet(path).schema)
+        return to_current_shape(reader.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch_id)))
 
     def read_all(self) -> DataFrame:
         """Every batch in the schema of ``market_obs``, with the ``source_shape`` that its file had.
@@ -135,7 +144,7 @@ class RawFolder:
         return groups
 
     def _scan(self, files: list[str], in_batch_folders: bool) -> DataFrame:
-        stored = self.spark.read.parquet(files[0]).drop("batch_id").schema
+        stored = declared_schema(self.spark.read.parquet(files[0]).schema)
         if in_batch_folders:
             reader = self.spark.read.schema(stored.add("batch_id", schemas.TEXT)).option("basePath", self.path)
             return reader.parquet(*files).withColumn("batch_id", partition_batch_id())

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructType
 
 from furrow import schemas
 from furrow.functions.numbers import printed_whole_number
@@ -17,6 +18,29 @@ PRINTED_MEASURES = ("modal_price_rs_qtl", "arrival_quantity_qtl")
 # Current column names, and what the retired ingest called the same fields.
 LEGACY_WEATHER = {"temperature": "temperature_c", "humidity": "humidity_pct", "rainfall": "rainfall_mm"}
 
+# The types that each raw column may be stored with. Writers that infer types from values store whole
+# readings as integers, and whole prices as doubles once one of them is missing.
+_NUMBER = (schemas.INT, schemas.LONG, schemas.DOUBLE)
+_STORED_TYPES = {
+    **dict.fromkeys(("obs_date", "date"), (schemas.TEXT, schemas.DATE)),
+    **dict.fromkeys(schemas.SERIES_KEY, (schemas.TEXT,)),
+    **dict.fromkeys((*schemas.MEASURES, *schemas.WEATHER, *LEGACY_WEATHER.values()), _NUMBER),
+    **dict.fromkeys(PRINTED_MEASURES, (*_NUMBER, schemas.TEXT)),
+}
+
+
+def declared_schema(footer: StructType) -> StructType:
+    """The schema to read a raw file with, given the one in its footer.
+
+    Columns that are no raw columns, and those stored without any type because all their values were
+    null, are not read. A raw column of a type that it is not declared with is an error.
+    """
+    fields = [field for field in footer if field.name.lower() in _STORED_TYPES and field.dataType != NullType()]
+    for field in fields:
+        if field.dataType not in _STORED_TYPES[field.name.lower()]:
+            raise TypeError(f"the raw column {field.name} cannot be of type {field.dataType.simpleString()}")
+    return StructType(fields)
+
 
 def shape_of(rows: DataFrame) -> str:
     """``legacy`` for batches of the retired page-scraping ingest, else ``current``."""

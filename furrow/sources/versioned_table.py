@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from furrow import storage
 from furrow.operators.columns import no_rows
+from furrow.operators.layout import gather
 
 _PARTITION = "part"
 
@@ -68,7 +69,7 @@ class VersionedTable:
             return
         folder = f"data/{version}-{uuid.uuid4().hex}"
         placed = rows.select(*self.schema.names, self.partition.cast("string").alias(_PARTITION))
-        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        gather(placed, _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
 
         folders = self.folders(version - 1)
         for name in emptied:

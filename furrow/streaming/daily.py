@@ -112,7 +112,8 @@ class DailyWeather(IncrementalJob):
             "max_rainfall": rainfall,
             "peak_index": temp_humidity_index(temperature, humidity),
         }
-        self._days.add(self._seen.admit(parse_responses(increment), number).withColumns(contributions), number)
+        calls = self._seen.admit(increment, number, parse_responses(increment))
+        self._days.add(calls.withColumns(contributions), number)
 
     def result(self) -> DataFrame:
         return self._days.table.read().select(
@@ -130,10 +131,18 @@ class DailyWeather(IncrementalJob):
 
 
 def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals and arrival-weighted prices per commodity from the quote stream, late quotes included."""
+    """Daily totals and arrival-weighted prices per commodity from the quote stream.
+
+    A quote counts for its trading day however late it comes, and once however often it is delivered.
+    ``late_count`` says how many came after that day.
+    """
     return replay(DailyPrices(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))
 
 
 def stream_weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily weather per district from the stream of raw responses."""
+    """Daily weather per district from the stream of raw responses of both services.
+
+    ``calls`` counts all responses and ``readings`` the usable ones. The other figures, among them the
+    day's peak temperature-humidity index, come from readings only and are null without any.
+    """
     return replay(DailyWeather(spark, new_folder(spark, "stream")), recorded_responses(Tables(spark, data_dir)))

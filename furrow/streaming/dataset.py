@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.encoding import LabelCodes
-from furrow.plans.dataset.features import dataset_rows, fit_codes
+from furrow.plans.dataset.features import CodedLookups, dataset_rows, fit_codes
 from furrow.plans.dataset.labels import DEFAULT_FIT_BEFORE
 from furrow.schemas import BATCHED_DATASET
 from furrow.session import concurrently
@@ -16,16 +16,19 @@ from furrow.sources.raw_folder import batch_id_of_file
 from furrow.sources.tables import Tables
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_batches, replay
-from furrow.workspace import new_folder
+from furrow.workspace import materialize, new_folder
 
 
 class DatasetStream(IncrementalJob):
-    """Appends a dataset row for every raw row. The codes are saved ones, so the order of arrival is of no account."""
+    """Appends a dataset row for every raw row.
+
+    The codes are saved ones, so the order of arrival does not matter. Codes and lookups are copied when
+    the job is created, which lets the weekly run replace the lookup files while the stream runs.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, lookups: Lookups, codes: LabelCodes):
         super().__init__(spark, output_dir)
-        self.lookups = lookups
-        self.codes = codes
+        self._coded = CodedLookups.of(lookups, LabelCodes(materialize(codes.table))).stored()
         self._table = AppendTable(spark, f"{output_dir}/dataset", BATCHED_DATASET)
 
     def select(self, arrivals: DataFrame) -> DataFrame:
@@ -33,14 +36,18 @@ class DatasetStream(IncrementalJob):
         return arrivals.withColumn("batch_id", F.coalesce("batch_id", batch_id_of_file()))
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        self._table.append(dataset_rows(increment, self.lookups, self.codes, BATCHED_DATASET), number)
+        self._table.append(dataset_rows(increment, self._coded, BATCHED_DATASET), number)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
 def stream_ml_ready(spark: SparkSession, data_dir: str, fit_before: str = DEFAULT_FIT_BEFORE) -> DataFrame:
-    """The dataset rows of all raw batches, streamed with codes that were fitted on the earlier ones."""
+    """The dataset rows of all raw batches, streamed with codes that were fitted on the earlier ones.
+
+    Transforming only the newest batch misses one if two land in a week. The stream takes every file
+    exactly once.
+    """
     tables, output_dir = Tables(spark, data_dir), new_folder(spark, "stream")
     lookups, earlier = Lookups.from_tables(tables), tables.market_obs.where(F.col("batch_id") < fit_before)
     codes, batches = concurrently(

@@ -79,7 +79,11 @@ class QuoteWeatherJoin(IncrementalJob):
 
 
 def stream_quote_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote of the quote stream with a fresh reading of the weather stream, or the fallback."""
+    """Every quote of the quote stream with a fresh reading of the weather stream.
+
+    It is the district's latest usable reading of the 24 hours up to the quote. Without one the quote
+    gets the fallback weather and ``is_fallback``.
+    """
     tables = Tables(spark, data_dir)
     recordings = concurrently(spark, lambda: recorded_quotes(tables), lambda: recorded_responses(tables))
     return replay(QuoteWeatherJoin(spark, new_folder(spark, "stream")), *recordings)

@@ -23,6 +23,8 @@ from furrow.workspace import new_folder
 
 _LANDED = struct(obs_date=TEXT, **fields_of(MARKET_QUOTES, *SERIES_KEY, "quote_id", *MEASURES))
 _SURVIVOR = struct(**fields_of(MARKET_QUOTES, "quote_date", *PAIR_KEY, "quote_id", "apmc_name", "modal_price_rs_qtl"))
+# How many tasks may share the quotes of one key. The input partition is the salt, because it also parts copies.
+_SALTS = 256
 
 
 class LedgerIngest(IncrementalJob):
@@ -46,15 +48,20 @@ class LedgerIngest(IncrementalJob):
     def apply(self, increment: DataFrame, number: int) -> None:
         self.ledger.catch_up(self.raw)
         first_quotes = first_per_key(increment, COLLECTION_KEY, QUOTE_ORDER).select(*_LANDED.names)
-        self.raw.land(without_logged(first_quotes, self.ledger.read_for(increment)))
-        self.ledger.catch_up(self.raw)
+        batch = self.raw.land(without_logged(first_quotes, self.ledger.read_for(increment)))
+        if batch:
+            self.ledger.log_new_batch(batch)
 
     def result(self) -> DataFrame:
         return self.raw.read_uniform(_LANDED)
 
 
 class BoundedDedup(StreamJob):
-    """Keeps one quote per day, district and commodity, and forgets a day once no quote for it can be accepted."""
+    """Keeps one quote per day, district and commodity, and forgets a day once no quote for it can be accepted.
+
+    Spark's streaming deduplication sends all rows of a key to one task. A first, salted pass
+    therefore thins every key out to a few rows, and the second picks the one that stays.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str, days_late: int = 3):
         super().__init__(spark, output_dir)
@@ -68,8 +75,9 @@ class BoundedDedup(StreamJob):
         trading_day = F.timestamp_seconds(F.unix_date("quote_date").cast("long") * SECONDS_PER_DAY)
         # Spark drops rows that are exactly on the watermark, hence the extra day.
         return (
-            acceptable.withColumn("trading_day", trading_day)
+            acceptable.withColumns({"trading_day": trading_day, "salt": F.spark_partition_id() % _SALTS})
             .withWatermark("trading_day", f"{self.days_late + 1} days")
+            .dropDuplicates(["trading_day", *PAIR_KEY, "salt"])
             .dropDuplicates(["trading_day", *PAIR_KEY])
             .select(*_SURVIVOR.names)
             .writeStream.format("parquet")
@@ -83,7 +91,12 @@ class BoundedDedup(StreamJob):
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the quote stream lands on top of the existing ledger."""
+    """The rows that the quote stream lands on top of the existing ledger.
+
+    Each date, district and commodity that the ledger lacks is landed once, from the first quote
+    received for it, however late that is. A quote that names no yard is put under the district's main
+    yard.
+    """
     tables = Tables(spark, data_dir)
     job = LedgerIngest(spark, new_folder(spark, "stream"))
     _, quotes = concurrently(spark, lambda: job.ledger.start_from(tables), lambda: recorded_quotes(tables))
@@ -91,5 +104,9 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quote for each key of the quote stream that was at most three days late."""
+    """One quote for each key of the quote stream that was at most three days late.
+
+    It needs no ledger, and its state holds only the last few days. The price is that later quotes are
+    dropped, as are those dated in the future. Which of a key's quotes stays is not defined.
+    """
     return replay(BoundedDedup(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))

@@ -78,5 +78,10 @@ class FeedOutages(IncrementalJob):
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outage episodes of each weather service and district."""
+    """The outage episodes of each weather service and district.
+
+    A call has failed if its status is not 200. An episode lasts until six hours pass without a failure,
+    so a service that answers now and then is still counted as out. Episodes that have not ended are
+    included.
+    """
     return replay(FeedOutages(spark, new_folder(spark, "stream")), recorded_responses(Tables(spark, data_dir)))

@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow import storage
 from furrow.functions.dates import epoch_seconds
-from furrow.operators.sizing import spread
+from furrow.operators.layout import spread
+from furrow.session import concurrently
 from furrow.sources.tables import Tables
 from furrow.streaming.jobs import StreamJob, read_arrivals
-from furrow.workspace import new_folder
+from furrow.workspace import new_folder, scratch_scope
 
 
+@dataclass(frozen=True)
 class Recording:
-    """A table cut by a numeric ``clock`` into increments of about equal size, each later than the one before."""
+    """A stored table, and the numeric ``clock`` that says when each of its rows arrived."""
+
+    rows: DataFrame
+    clock: Column
+
+
+def recorded_quotes(tables: Tables) -> Recording:
+    return Recording(tables.market_quotes, epoch_seconds(F.col("received_at")))
+
+
+def recorded_responses(tables: Tables) -> Recording:
+    return Recording(tables.weather_responses, epoch_seconds(F.col("fetched_at")))
+
+
+def recorded_batches(tables: Tables) -> Recording:
+    return Recording(tables.market_obs, F.replace("batch_id", F.lit("_")).try_cast("long"))
 
-    def __init__(self, rows: DataFrame, clock: Column, increments: int = 3):
-        self.increments = increments
+
+class _Playback:
+    """A recording cut into increments of about equal size, each later than the one before, and their inbox."""
+
+    def __init__(self, recording: Recording, increments: int):
+        rows, clock = recording.rows, recording.clock
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "replay")
 
@@ -36,22 +60,12 @@ class Recording:
             storage.rename(self._spark, held, f"{self._folder}/inbox/{number}")
 
 
-def recorded_quotes(tables: Tables) -> Recording:
-    return Recording(tables.market_quotes, epoch_seconds(F.col("received_at")))
-
-
-def recorded_responses(tables: Tables) -> Recording:
-    return Recording(tables.weather_responses, epoch_seconds(F.col("fetched_at")))
-
-
-def recorded_batches(tables: Tables) -> Recording:
-    return Recording(tables.market_obs, F.replace("batch_id", F.lit("_")).try_cast("long"))
-
-
-def replay(job: StreamJob, *recordings: Recording) -> DataFrame:
-    """Deliver the increments in order, restart the job from its checkpoint for each, and return its result."""
-    for number in range(max(recording.increments for recording in recordings)):
-        for recording in recordings:
-            recording.deliver(number)
-        job.start(*(recording.arrivals for recording in recordings)).awaitTermination()
+@scratch_scope()
+def replay(job: StreamJob, *recordings: Recording, increments: int = 3) -> DataFrame:
+    """Deliver the recordings in order, restart the job from its checkpoint for each increment, and read its result."""
+    playbacks = concurrently(job.spark, *(partial(_Playback, recording, increments) for recording in recordings))
+    for number in range(increments):
+        for playback in playbacks:
+            playback.deliver(number)
+        job.start(*(playback.arrivals for playback in playbacks)).awaitTermination()
     return job.result()

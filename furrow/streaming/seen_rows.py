@@ -26,20 +26,23 @@ class SeenRows:
     identity: str
     time: str
 
-    def admit(self, increment: DataFrame, number: int) -> DataFrame:
-        """Store and return the increment's rows that have not been seen, each once."""
-        time = F.col(self.time)
+    def admit(self, increment: DataFrame, number: int, parsed: DataFrame | None = None) -> DataFrame:
+        """Store and return the increment's rows that have not been seen, each once.
+
+        ``parsed`` is the same rows in the form to be stored, where that is too costly to compute twice.
+        """
+        rows, time = increment if parsed is None else parsed, F.col(self.time)
         day = time.cast("date").cast("string")
         span = increment.agg(F.collect_set(day), F.min(time).cast("string"), F.max(time).cast("string"))
         days, first, last = span.first()
 
         is_candidate = (F.col("increment") < number) & time.between(zoneless(first), zoneless(last))
-        earlier = self._read(days, increment.schema).where(is_candidate)
-        unseen = increment.distinct().join(earlier, self.identity, "left_anti")
+        earlier = self._read(days, rows.schema).where(is_candidate)
+        unseen = rows.distinct().join(earlier, self.identity, "left_anti")
         # A repeated call replaces the folders that its first attempt left, and no others.
         writer = unseen.withColumns({"day": day, "increment": F.lit(number)}).write.partitionBy("day", "increment")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return self._read(days, increment.schema).where(F.col("increment") == number).select(*increment.columns)
+        return self._read(days, rows.schema).where(F.col("increment") == number).select(*rows.columns)
 
     def _read(self, days: list[str], schema: StructType) -> DataFrame:
         numbered = StructType([*schema.fields, StructField("increment", schemas.LONG)])

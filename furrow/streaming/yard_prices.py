@@ -102,10 +102,19 @@ class JumpAlerts(IncrementalJob):
 
 
 def stream_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current price of every commodity at every yard, kept from the quote stream."""
+    """The current price of every commodity at every yard, kept from the quote stream.
+
+    A revision replaces the quote of the same trading day, but a late quote for an older day does not
+    replace a newer one. Quotes dated in the future are ignored, or they would stay on the board for
+    good.
+    """
     return replay(PriceBoard(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))
 
 
 def stream_price_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quotes of the stream whose price jumped by a quarter or more."""
+    """The quotes of the stream whose price jumped by a quarter or more, up or down.
+
+    A quote is compared with the one received before it for the same yard and commodity, also across
+    increments and restarts. The return from a keying error is a jump too.
+    """
     return replay(JumpAlerts(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))

@@ -49,7 +49,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard, on leaving the block, the scratch folders that were made inside it."""
+    """Discard, on leaving the block, the scratch folders that were made inside it.
+
+    It also decorates jobs that write their whole result, so that nothing reads their scratch tables later.
+    """
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:

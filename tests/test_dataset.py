@@ -8,10 +8,12 @@ from furrow.plans.dataset.builds import DatasetFolder, backfill, publish_dataset
 from furrow.plans.dataset.cleansed import build_cleansed
 from furrow.plans.dataset.labels import StableDictionary
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_OBS, SOIL_LOOKUP
+from furrow.sources.batch_table import BatchTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import RawFolder
 from tests.building import observation
 from tests.comparing import tuples
+from tests.failing import Stop, fail_calls
 
 
 def lookups_in(session, frame):
@@ -68,6 +70,19 @@ def test_backfill_builds_only_missing_batches_and_those_to_redo(spark, frame, lo
     assert run(3, "abc") == [("a", 2), ("b", 1), ("c", 2)]
 
 
+def test_a_stopped_backfill_keeps_its_finished_batches(spark, frame, lookups, tmp_path, monkeypatch):
+    rows = frame(spark, MARKET_OBS, [observation(batch_id=batch_id) for batch_id in "abbc"])
+    fail_calls(monkeypatch, BatchTable, "write_batches", after_the_work=True)
+    with pytest.raises(Stop):
+        backfill(rows, lookups, str(tmp_path), rows_per_commit=2)
+    finished = set(tmp_path.rglob("*.parquet"))
+    assert {file.parent.name for file in finished} == {"batch_id=a", "batch_id=b"}
+
+    table = backfill(rows, lookups, str(tmp_path), rows_per_commit=2)
+    assert tuples(table.read(), "batch_id") == [("a",), ("b",), ("b",), ("c",)]
+    assert finished < set(tmp_path.rglob("*.parquet"))
+
+
 def test_stable_codes_never_move(spark, frame, lookups, tmp_path):
     first = [observation(name, batch_id="1") for name in ("Birch", "Birch", "Alder")]
     second = [observation(name, batch_id="2") for name in ("Alder", "Alder", "Alder", "Elm", "Elm", "Cedar")]

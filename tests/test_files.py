@@ -48,7 +48,8 @@ def test_csv_files_keep_to_the_row_limit_and_replace_earlier_ones(spark, frame,
 
 
 def test_hand_kept_lookups_may_spell_their_headers_in_any_case(spark, tmp_path):
-    (tmp_path / "soil_lookup.csv").write_bytes(b"District,Soil_Type,N,P,K,ph,Nutrient_Balance\r\nAlder,Clay,1,2,,7,\r\n")
+    soil = b"District,Soil_Type,N,P,K,ph,Nutrient_Balance\r\nAlder,Clay,1,2,,7,\r\n"
+    (tmp_path / "soil_lookup.csv").write_bytes(soil)
     (tmp_path / "crop_metadata.csv").write_text("Season,Commodity,a,b,c,d\nRabi,Onion,Low,1,1,High\n")
     lookups = Lookups.from_csv(spark, str(tmp_path))
     assert tuples(lookups.soil) == [("Alder", "Clay", 1, 2, None, 7.0, None)]

@@ -41,6 +41,7 @@ def test_other_texts_are_not_numbers(apply):
 def test_finite_keeps_only_real_numbers(apply):
     values = [-1.5, math.nan, math.inf, -math.inf, None]
     assert list(apply(numbers.finite, values, "double").values()) == [-1.5, None, None, None, None]
+    assert apply(numbers.finite, [-(2**63)], "long") == {-(2**63): -(2**63)}
 
 
 def test_only_exact_dates_are_parsed(apply):

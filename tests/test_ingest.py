@@ -79,7 +79,7 @@ def test_a_key_that_was_logged_without_data_is_collected_again_once(tables, tmp_
 
 @pytest.mark.parametrize("after_the_work", [False, True])
 def test_a_stop_around_the_ledger_write_is_retried_without_doubling(tables, tmp_path, monkeypatch, after_the_work):
-    fail_calls(monkeypatch, Ledger, "insert_missing", after_the_work=after_the_work)
+    fail_calls(monkeypatch, Ledger, "append", after_the_work=after_the_work)
     (output,) = weekly.run_week(tables, str(tmp_path), RUN_DATE).published
 
     ingest = Ingest.under(str(tmp_path), tables, RUN_DATE)

@@ -35,7 +35,11 @@ def test_primary_bodies(spark, frame):
         ' {"main":{"temp":"-1.5","humidity":5E1},"rain":[{"1h":3}]}\n': ("ok", -1.5, 50.0, 0.0),
         '{"main":{"temp":1,"humidity":2},"rain":{"1h":null}}': ("ok", 1.0, 2.0, 0.0),
         '{"m\\u0061in":{"temp":1,"humidity":2},"note":"' + "x" * 50_000 + '"}': ("ok", 1.0, 2.0, 0.0),
+        '{"id":1,"id":2,"main":{"temp":1e-9,"humidity":0.00000001}}': ("ok", 1e-9, 1e-8, 0.0),
         '{"main":{"temp":null,"humidity":58}}': MALFORMED,
+        '{"main":{"temp":"NaN","humidity":58}}': MALFORMED,
+        '{"main":{"temp":1,"humidity":2},"unused":[1,}': MALFORMED,
+        '{"main":{"temp":1,"humidity":2}}]}': MALFORMED,
         '{"MAIN":{"temp":1,"humidity":2}}': MALFORMED,
         '{"list":{"main":{"temp":1,"humidity":2}}}': MALFORMED,
         '{"main":{"temp":"1e1","humidity":2}}': MALFORMED,

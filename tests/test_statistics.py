@@ -55,8 +55,8 @@ def test_price_index_is_the_least_squares_solution(spark, frame, rows_per_shard)
     *onions, teff = tuples(index, "commodity", "obs_date", "yard_count", "price_index")
     assert teff == ("Teff", "2024-06-02", 1, 100.0)
     assert [yards for _, _, yards, _ in onions] == [1, 2, *[3] * 28, 2, 1, 1, 1]
-    expected = {**least_squares_index(linked), **dict.fromkeys(WEEKS[-2:])}
-    assert {day: value for _, day, _, value in onions} == pytest.approx(expected, rel=1e-9)
+    solved = {day: pytest.approx(value, rel=1e-9) for day, value in least_squares_index(linked).items()}
+    assert {day: value for _, day, _, value in onions} == {**solved, **dict.fromkeys(WEEKS[-2:])}
 
 
 @pytest.mark.parametrize("block_size", [3, 1024])

@@ -3,7 +3,9 @@
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from furrow.schemas import LEGACY_OBS, LONG, MARKET_OBS, TEXT, fields_of, struct
@@ -50,6 +52,18 @@ def test_raw_folder_reads_files_of_every_shape_as_one_table(spark, tmp_path):
     assert raw.read_batch("20240103_000000").dtypes == raw.read_all().drop("source_shape").dtypes
 
 
+def test_a_batch_is_read_with_declared_types_only(spark, tmp_path):
+    inferred = {"Date": ["2024-01-01"], "Modal_Price_Rs_Qtl": [None], "Min_Price_Rs_Qtl": [1900.0], "extra": [[1]]}
+    parquet.write_table(pa.table(inferred), tmp_path / "raw_20240101_000000.parquet")
+    parquet.write_table(pa.table({"humidity": [True]}), tmp_path / "raw_20240102_000000.parquet")
+
+    raw = RawFolder(spark, str(tmp_path))
+    batch = raw.read_batch("20240101_000000")
+    assert tuples(batch, "obs_date", "modal_price_rs_qtl", "min_price_rs_qtl") == [("2024-01-01", None, 1900)]
+    with pytest.raises(TypeError, match="humidity cannot be of type boolean"):
+        raw.read_batch("20240102_000000")
+
+
 def test_a_batch_lands_whole_or_not_at_all_and_is_always_the_newest(spark, frame, tmp_path):
     write_rows(tmp_path / "raw_29991231_235959.parquet", BATCH, [observation()])
     raw, rows = RawFolder(spark, str(tmp_path)), frame(spark, BATCH, [observation()] * 2)

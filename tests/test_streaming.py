@@ -47,7 +47,7 @@ class Feeder:
 
 def test_ledger_ingest_lands_each_key_once_across_a_stop_and_a_lost_checkpoint(spark, tmp_path, monkeypatch):
     feeder = Feeder(spark, tmp_path, LedgerIngest, MARKET_QUOTES)
-    fail_calls(monkeypatch, Ledger, "insert_missing")
+    fail_calls(monkeypatch, Ledger, "append")
     feeder.run_into_stop([quote(2, "2024-12-20T08:00", apmc_name=None), quote(1, "2024-12-20T09:00")])
     feeder.run([quote(3, "2024-12-20T10:00"), quote(4, "2024-12-29T10:00", quote_date=date(2023, 1, 1))])
 
@@ -69,7 +69,7 @@ def test_bounded_dedup_accepts_three_days_and_then_forgets(spark, tmp_path):
     )
     query = feeder.run([quote(7, "2024-12-20")])
     assert tuples(feeder.job.result(), "quote_id") == [(1,), (2,), (5,), (7,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
 
 
 def test_bounded_dedup_keeps_one_whole_quote_of_every_acceptable_key(spark_at_scale, odd_dir):
