@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furrow.operators.sizing import fits_one_task
+from furrow.operators.sizing import fits_one_task, is_stored
 from furrow.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -49,6 +49,9 @@ def _scan(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    if not fits_one_task(rows) and not is_stored(rows):
+        # This shows the real size, and sampling for the cuts would otherwise compute the rows twice.
+        rows = materialize(rows)
     if fits_one_task(rows):
         return rows.withColumn(name, aggregate(value).over(_earlier_rows(by, order)))
 

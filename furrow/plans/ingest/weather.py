@@ -50,13 +50,19 @@ def parse_responses(responses: DataFrame, decimals: int | None = None) -> DataFr
 def _open_bodies(responses: DataFrame) -> DataFrame:
     """Add whether the body ``is_object``, each measure's digits, and whether the body ``lacks_`` the measure."""
     body, paths = F.col("body"), [*_PRIMARY_PATHS.values(), *_LEGACY_PATHS.values()]
-    found = {"is_object": payloads.is_whole_object(body)}
-    for measure in WEATHER:
+
+    def member(measure: str) -> Column:
         in_primary, in_legacy = (payloads.member(body, feed[measure]) for feed in (_PRIMARY_PATHS, _LEGACY_PATHS))
-        member = F.when(F.col("feed") == PRIMARY_FEED, in_primary).otherwise(in_legacy)
-        found |= {measure: payloads.number_text(member), f"lacks_{measure}": payloads.is_absent(member)}
-    parsed = F.when(F.col("status_code") == 200, payloads.parse_body(F.col("payload"), paths))
-    return computed_once(spread(responses, "response_id").withColumn("body", parsed), **found)
+        return F.when(F.col("feed") == PRIMARY_FEED, in_primary).otherwise(in_legacy)
+
+    members = (
+        spread(responses, "response_id")
+        .withColumn("body", F.when(F.col("status_code") == 200, payloads.parse_body(F.col("payload"), paths)))
+        .withColumns({f"json_{measure}": member(measure) for measure in WEATHER})
+    )
+    digits = {measure: payloads.number_text(F.col(f"json_{measure}")) for measure in WEATHER}
+    absences = {f"lacks_{measure}": payloads.is_absent(F.col(f"json_{measure}")) for measure in WEATHER}
+    return computed_once(members, is_object=payloads.is_whole_object(body), **digits, **absences)
 
 
 def _outcome() -> Column:

@@ -14,6 +14,7 @@ from furrow.operators.joins import attach
 from furrow.operators.layout import spread
 from furrow.plans.observations import ARRIVAL, PRICE
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY, WEATHER
+from furrow.session import concurrently
 from furrow.sources.tables import Tables
 from furrow.workspace import new_folder
 
@@ -53,16 +54,19 @@ def with_reasons(observations: DataFrame) -> DataFrame:
 
 
 def cleanse(observations: DataFrame, output_dir: str) -> Cleansed:
-    """Split the rows, in one pass, into the tables ``verdict=sound`` and ``verdict=quarantine``."""
-    verdict = F.when(F.col("reasons") == "", "sound").otherwise("quarantine")
-    judged = with_reasons(spread(observations, *SERIES_KEY)).withColumn("verdict", verdict)
-    judged.write.mode("overwrite").partitionBy("verdict").parquet(f"{output_dir}/observations")
-
-    stored = observations.sparkSession.read.schema(judged.schema).parquet(f"{output_dir}/observations")
-    return Cleansed(
-        sound=stored.where(F.col("verdict") == "sound").drop("verdict", "reasons"),
-        quarantine=stored.where(F.col("verdict") == "quarantine").drop("verdict"),
-    )
+    """Split the rows into the tables ``sound`` and ``quarantine`` in ``output_dir``, replacing earlier ones.
+
+    Each table gets a scan of its own, which costs less than the sort that a partitioned write needs.
+    """
+    spark = observations.sparkSession
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+
+    sound = with_reasons(spread(observations, *SERIES_KEY)).where(F.col("reasons") == "").drop("reasons")
+    quarantine = with_reasons(observations).where(F.col("reasons") != "")
+    return Cleansed(*concurrently(spark, lambda: store(sound, "sound"), lambda: store(quarantine, "quarantine")))
 
 
 def _stand_ins(observations: DataFrame, has_gap: Column) -> DataFrame:

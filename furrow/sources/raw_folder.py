@@ -9,26 +9,25 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
 from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs, parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow import schemas, storage
 from furrow.operators.columns import no_rows
 from furrow.sources.batch_table import FOLDER_PREFIX, batch_id_of_folder, partition_batch_id
+from furrow.sources.footers import describe_files
 from furrow.sources.raw_shapes import declared_schema, shape_of, to_current_shape
 
 BATCH_ID_FORMAT = "%Y%m%d_%H%M%S"
 _BATCH_ID = r"[0-9]{8}_[0-9]{6}"
 _SINGLE_FILE_BATCH = rf"({_BATCH_ID})\.parquet$"
+_BATCH_FOLDER_OF_FILE = rf"^.*/{FOLDER_PREFIX}[^/]*(?=/[^/]*$)"
 
 
 def file_name_of(batch_id: str) -> str:
@@ -82,14 +81,13 @@ class RawFolder:
     def read_uniform(self, schema: StructType) -> DataFrame:
         """Every batch of a folder in which all were written with ``schema``."""
         paths = self._batch_paths().values()
-        reader = self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
-        return reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        return self._reader().schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """One batch in the schema of ``market_obs``, whichever of the declared shapes it was written in."""
-        path, reader = self._batch_paths()[batch_id], self.spark.read.option("pathGlobFilter", "*.parquet")
-        schema = declared_schema(reader.parquet(path).schema)
-        return to_current_shape(reader.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch_id)))
+        path = self._batch_paths()[batch_id]
+        stored = self._reader().schema(self._schema_of(path)).parquet(path)
+        return to_current_shape(stored.withColumn("batch_id", F.lit(batch_id)))
 
     def read_all(self) -> DataFrame:
         """Every batch in the schema of ``market_obs``, with the ``source_shape`` that its file had.
@@ -97,7 +95,7 @@ class RawFolder:
         Spark cannot read files that disagree on a column's type in one scan. Tasks read the
         footers, and files that agree are scanned together, so there is one scan per shape.
         """
-        scans = [self._scan(files, in_batch_folders) for (_, in_batch_folders), files in self._files_by_shape().items()]
+        scans = [self._scan(paths, in_batch_folders) for (_, in_batch_folders), paths in self._paths_by_shape().items()]
         shaped = (
             to_current_shape(scan).withColumn("source_shape", F.lit(shape_of(scan)))
             for scan in scans or [no_rows(self.spark, schemas.MARKET_OBS)]
@@ -121,48 +119,36 @@ class RawFolder:
             return now
         return (datetime.strptime(newest, BATCH_ID_FORMAT) + timedelta(seconds=1)).strftime(BATCH_ID_FORMAT)
 
-    def _files_by_shape(self) -> dict[tuple[str, bool], list[str]]:
-        """The batch files, grouped by their columns and by whether they lie in a batch folder."""
+    def _paths_by_shape(self) -> dict[tuple[str, bool], list[str]]:
+        """What to scan, grouped by its columns and by whether it is, or lies in, a batch folder.
+
+        A batch whose files all agree is listed as its folder, so about one row per batch is collected.
+        """
         groups: dict[tuple[str, bool], list[str]] = defaultdict(list)
         if not storage.exists(self.spark, self.path):
             return groups
-        files = (
-            self.spark.read.format("binaryFile")
-            .options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-            .load(self.path)
-            .select(
-                "path",
-                F.col("_metadata.file_path").alias("uri"),
-                F.col("path").rlike(f"/{FOLDER_PREFIX}[^/]*/[^/]*$").alias("in_batch_folder"),
-            )
-            .where(F.col("in_batch_folder") | F.col("path").rlike(_SINGLE_FILE_BATCH))
+        batch = F.coalesce(F.regexp_substr("path", F.lit(_BATCH_FOLDER_OF_FILE)), "path")
+        its_files = Window.partitionBy(batch)
+        all_known = F.bool_and(F.isnotnull("columns")).over(its_files)
+        all_agree = all_known & (F.min("columns").over(its_files) == F.max("columns").over(its_files))
+        parts = describe_files(self.spark, self.path, f"{_BATCH_FOLDER_OF_FILE}|{_SINGLE_FILE_BATCH}").select(
+            F.when(all_agree, batch).otherwise(F.col("path")), "columns", F.col("path").rlike(_BATCH_FOLDER_OF_FILE)
         )
-        footers = files.mapInArrow(_describe_columns, "path string, in_batch_folder boolean, columns string")
-        for file in footers.collect():
-            columns = file.columns or self.spark.read.parquet(file.path).schema.simpleString()
-            groups[columns, file.in_batch_folder].append(file.path)
+        for path, columns, in_batch_folder in parts.distinct().collect():
+            groups[columns or self._reader().parquet(path).schema.simpleString(), in_batch_folder].append(path)
         return groups
 
-    def _scan(self, files: list[str], in_batch_folders: bool) -> DataFrame:
-        stored = declared_schema(self.spark.read.parquet(files[0]).schema)
+    def _scan(self, paths: list[str], in_batch_folders: bool) -> DataFrame:
+        """Read files of one shape, with the ``batch_id`` that their paths give."""
+        schema = self._schema_of(paths[0])
         if in_batch_folders:
-            reader = self.spark.read.schema(stored.add("batch_id", schemas.TEXT)).option("basePath", self.path)
-            return reader.parquet(*files).withColumn("batch_id", partition_batch_id())
-        rows = self.spark.read.schema(stored).parquet(*files)
+            reader = self._reader().schema(schema.add("batch_id", schemas.TEXT)).option("basePath", self.path)
+            return reader.parquet(*paths).withColumn("batch_id", partition_batch_id())
+        rows = self._reader().schema(schema).parquet(*paths)
         return rows.withColumn("batch_id", F.regexp_extract("_metadata.file_name", _SINGLE_FILE_BATCH, 1))
 
+    def _schema_of(self, path: str) -> StructType:
+        return declared_schema(self._reader().parquet(path).schema)
 
-def _describe_columns(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each listed file the names and types in its footer, or null if only Spark can reach the file."""
-
-    def describe(uri: str) -> str | None:
-        try:
-            file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=":/@%")))
-            stored = parquet.read_schema(path, filesystem=file_system)
-        except (OSError, pa.ArrowException):
-            return None
-        return ", ".join(f"{field.name} {field.type}" for field in stored)
-
-    for listing in listings:
-        columns = pa.array(map(describe, listing["uri"].to_pylist()), pa.string())
-        yield listing.drop_columns("uri").append_column("columns", columns)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("pathGlobFilter", "*.parquet")

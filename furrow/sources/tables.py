@@ -1,6 +1,7 @@
 """The input tables, each read with its declared schema from ``<folder>/<name>.parquet``.
 
-That path may be a single file, a folder of files, or a partitioned folder.
+That path may be a single file, a folder of files, or a partitioned folder. The lookups and the
+targets, which people keep by hand, may instead be a file ``<name>.csv`` with a header.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from furrow import schemas, storage
+from furrow.sources.flat_files import read_csv
 
 
-def _table(name: str, schema: StructType) -> property:
+def _table(name: str, schema: StructType, may_be_csv: bool = False) -> property:
     def read(tables: Tables) -> DataFrame:
+        csv_path = f"{tables.folder}/{name}.csv"
+        if may_be_csv and not tables.has(name) and storage.exists(tables.spark, csv_path):
+            return read_csv(tables.spark, csv_path, schema)
         return tables.spark.read.schema(schema).parquet(tables.path(name)).select(*schema.names)
 
     return property(read)
@@ -31,10 +36,10 @@ class Tables:
     market_quotes = _table("market_quotes", schemas.MARKET_QUOTES)
     weather_responses = _table("weather_responses", schemas.WEATHER_RESPONSES)
     portal_pages = _table("portal_pages", schemas.PORTAL_PAGES)
-    soil_lookup = _table("soil_lookup", schemas.SOIL_LOOKUP)
-    crop_metadata = _table("crop_metadata", schemas.CROP_METADATA)
-    target_districts = _table("target_districts", schemas.TARGET_DISTRICTS)
-    target_commodities = _table("target_commodities", schemas.TARGET_COMMODITIES)
+    soil_lookup = _table("soil_lookup", schemas.SOIL_LOOKUP, may_be_csv=True)
+    crop_metadata = _table("crop_metadata", schemas.CROP_METADATA, may_be_csv=True)
+    target_districts = _table("target_districts", schemas.TARGET_DISTRICTS, may_be_csv=True)
+    target_commodities = _table("target_commodities", schemas.TARGET_COMMODITIES, may_be_csv=True)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

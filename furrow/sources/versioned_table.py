@@ -9,9 +9,9 @@ before it. One writer at a time is assumed.
 from __future__ import annotations
 
 import json
-import uuid
+import posixpath
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,31 +27,29 @@ _PARTITION = "part"
 class VersionedTable:
     """``partition`` names each row's partition, with a text that is safe as a folder name.
 
-    Versions count from 0. Methods that take a ``version`` default to the latest one.
+    Versions count from 0. Methods that take a ``version`` default to the latest one. The last
+    ``kept_versions`` stay readable; it must be at least 2, because a retry reads the version before its own.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: Column
+    kept_versions: int = 10
+    _written: dict[int, storage.OwnFolder] = field(default_factory=dict, init=False)
 
     def latest_version(self) -> int:
         """-1 while nothing has been written."""
         names = storage.list_names(self.spark, f"{self.path}/versions")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
 
-    def has_version(self, version: int) -> bool:
-        return storage.exists(self.spark, self._version_file(version))
-
     def folders(self, version: int | None = None) -> dict[str, str]:
-        """Each partition's folder, relative to the table. Folders that no recent version lists may be retired."""
+        """Each partition's folder, relative to the table."""
         version = self.latest_version() if version is None else version
         return json.loads(storage.read_text(self.spark, self._version_file(version))) if version >= 0 else {}
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        return [name for (name,) in rows.select(self.partition.cast("string")).distinct().collect()]
-
     def read(self, partitions: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the given partitions, by default of all."""
         folders = self.folders(version)
         wanted = folders if partitions is None else folders.keys() & set(partitions)
         if not wanted:
@@ -65,27 +63,40 @@ class VersionedTable:
         nothing is done, which makes a retried stream increment harmless.
         """
         version = self.latest_version() + 1 if version is None else version
-        if self.has_version(version):
+        if storage.exists(self.spark, self._version_file(version)):
             return
-        folder = f"data/{version}-{uuid.uuid4().hex}"
-        placed = rows.select(*self.schema.names, self.partition.cast("string").alias(_PARTITION))
-        gather(placed, _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-
         folders = self.folders(version - 1)
         for name in emptied:
             folders.pop(name, None)
-        for name in storage.list_names(self.spark, f"{self.path}/{folder}"):
-            if name.startswith(f"{_PARTITION}="):
-                folders[name.removeprefix(f"{_PARTITION}=")] = f"{folder}/{name}"
+        folders |= self._write_partitions(rows, version)
         storage.write_text(self.spark, self._version_file(version), json.dumps(folders, indent=1, sort_keys=True))
+        self._discard_before(version - self.kept_versions + 1)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None
     ) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``."""
         version = self.latest_version() + 1 if version is None else version
-        touched = self.partitions_of(changes)
+        touched = [name for (name,) in changes.select(self.partition.cast("string")).distinct().collect()]
         self.replace(combine(self.read(touched, version - 1), changes), touched, version)
 
+    def _write_partitions(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Write ``rows`` into a new folder, and return where each of their partitions went."""
+        made = self._written[version] = storage.OwnFolder(self.spark, f"{self.path}/data", str(version))
+        placed = rows.select(*self.schema.names, self.partition.cast("string").alias(_PARTITION))
+        gather(placed, _PARTITION).write.partitionBy(_PARTITION).parquet(made.path)
+        return {
+            name.removeprefix(f"{_PARTITION}="): f"data/{posixpath.basename(made.path)}/{name}"
+            for name in storage.list_names(self.spark, made.path)
+            if name.startswith(f"{_PARTITION}=")
+        }
+
+    def _discard_before(self, oldest_kept: int) -> None:
+        """Keep a running stream from filling the disk. What earlier runs wrote is left alone."""
+        in_use = {f"{self.path}/{posixpath.dirname(folder)}" for folder in self.folders(oldest_kept).values()}
+        for version, made in list(self._written.items()):
+            if version < oldest_kept and made.path not in in_use:
+                self._written.pop(version).discard()
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

@@ -9,7 +9,6 @@ from furrow.operators.encoding import LabelCodes
 from furrow.plans.dataset.features import CodedLookups, dataset_rows, fit_codes
 from furrow.plans.dataset.labels import DEFAULT_FIT_BEFORE
 from furrow.schemas import BATCHED_DATASET
-from furrow.session import concurrently
 from furrow.sources.append_table import AppendTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import batch_id_of_file
@@ -50,7 +49,5 @@ def stream_ml_ready(spark: SparkSession, data_dir: str, fit_before: str = DEFAUL
     """
     tables, output_dir = Tables(spark, data_dir), new_folder(spark, "stream")
     lookups, earlier = Lookups.from_tables(tables), tables.market_obs.where(F.col("batch_id") < fit_before)
-    codes, batches = concurrently(
-        spark, lambda: fit_codes(earlier, lookups).save(output_dir), lambda: recorded_batches(tables)
-    )
-    return replay(DatasetStream(spark, output_dir, lookups, codes), batches)
+    codes = fit_codes(earlier, lookups).save(output_dir)
+    return replay(DatasetStream(spark, output_dir, lookups, codes), recorded_batches(tables))

@@ -22,7 +22,6 @@ from furrow.schemas import (
     fields_of,
     struct,
 )
-from furrow.session import concurrently
 from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
 from furrow.streaming.jobs import IncrementalJob
@@ -84,6 +83,5 @@ def stream_quote_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     It is the district's latest usable reading of the 24 hours up to the quote. Without one the quote
     gets the fallback weather and ``is_fallback``.
     """
-    tables = Tables(spark, data_dir)
-    recordings = concurrently(spark, lambda: recorded_quotes(tables), lambda: recorded_responses(tables))
-    return replay(QuoteWeatherJoin(spark, new_folder(spark, "stream")), *recordings)
+    tables, job = Tables(spark, data_dir), QuoteWeatherJoin(spark, new_folder(spark, "stream"))
+    return replay(job, recorded_quotes(tables), recorded_responses(tables))

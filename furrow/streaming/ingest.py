@@ -11,9 +11,9 @@ from furrow.functions.dates import SECONDS_PER_DAY
 from furrow.functions.names import main_yard
 from furrow.operators.columns import no_rows
 from furrow.operators.picking import first_per_key
+from furrow.operators.sizing import fits_one_task
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.schemas import COLLECTION_KEY, MARKET_QUOTES, MEASURES, PAIR_KEY, SERIES_KEY, TEXT, fields_of, struct
-from furrow.session import concurrently
 from furrow.sources.ledger import Ledger, without_logged
 from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
@@ -59,13 +59,14 @@ class LedgerIngest(IncrementalJob):
 class BoundedDedup(StreamJob):
     """Keeps one quote per day, district and commodity, and forgets a day once no quote for it can be accepted.
 
-    Spark's streaming deduplication sends all rows of a key to one task. A first, salted pass
-    therefore thins every key out to a few rows, and the second picks the one that stays.
+    Spark's streaming deduplication sends all rows of a key to one task. If ``salted``, a first pass
+    therefore thins every key out in many tasks. That choice cannot be changed once there is a checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, days_late: int = 3):
+    def __init__(self, spark: SparkSession, output_dir: str, days_late: int = 3, salted: bool = True):
         super().__init__(spark, output_dir)
         self.days_late = days_late
+        self.salted = salted
         self._table = f"{output_dir}/quotes"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -74,15 +75,14 @@ class BoundedDedup(StreamJob):
         acceptable = arrivals.dropna(subset=list(PAIR_KEY)).where(lateness.between(0, self.days_late))
         trading_day = F.timestamp_seconds(F.unix_date("quote_date").cast("long") * SECONDS_PER_DAY)
         # Spark drops rows that are exactly on the watermark, hence the extra day.
-        return (
-            acceptable.withColumns({"trading_day": trading_day, "salt": F.spark_partition_id() % _SALTS})
-            .withWatermark("trading_day", f"{self.days_late + 1} days")
-            .dropDuplicates(["trading_day", *PAIR_KEY, "salt"])
-            .dropDuplicates(["trading_day", *PAIR_KEY])
-            .select(*_SURVIVOR.names)
-            .writeStream.format("parquet")
-            .option("path", self._table)
+        quotes = acceptable.select(*_SURVIVOR.names, trading_day.alias("trading_day")).withWatermark(
+            "trading_day", f"{self.days_late + 1} days"
         )
+        key = ["trading_day", *PAIR_KEY]
+        if self.salted:
+            quotes = quotes.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates([*key, "salt"])
+        survivors = quotes.dropDuplicates(key).select(*_SURVIVOR.names)
+        return survivors.writeStream.format("parquet").option("path", self._table)
 
     def result(self) -> DataFrame:
         if not storage.exists(self.spark, self._table):
@@ -99,8 +99,8 @@ def stream_ledger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     job = LedgerIngest(spark, new_folder(spark, "stream"))
-    _, quotes = concurrently(spark, lambda: job.ledger.start_from(tables), lambda: recorded_quotes(tables))
-    return replay(job, quotes)
+    job.ledger.start_from(tables)
+    return replay(job, recorded_quotes(tables))
 
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +109,5 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     It needs no ledger, and its state holds only the last few days. The price is that later quotes are
     dropped, as are those dated in the future. Which of a key's quotes stays is not defined.
     """
-    return replay(BoundedDedup(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))
+    quotes = recorded_quotes(Tables(spark, data_dir))
+    return replay(BoundedDedup(spark, new_folder(spark, "stream"), salted=not fits_one_task(quotes.rows)), quotes)

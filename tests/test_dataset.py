@@ -7,12 +7,14 @@ import pytest
 from furrow.plans.dataset.builds import DatasetFolder, backfill, publish_dataset, transform_newest
 from furrow.plans.dataset.cleansed import build_cleansed
 from furrow.plans.dataset.labels import StableDictionary
+from furrow.plans.quality.cleansing import cleanse
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_OBS, SOIL_LOOKUP
 from furrow.sources.batch_table import BatchTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import RawFolder
+from furrow.sources.tables import Tables
 from tests.building import observation
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, tuples
 from tests.failing import Stop, fail_calls
 
 
@@ -92,6 +94,12 @@ def test_stable_codes_never_move(spark, frame, lookups, tmp_path):
     assert tuples(dictionary.codes().of("district")) == [("Alder", 1), ("Birch", 0), ("Cedar", 3), ("Elm", 2)]
 
 
+def test_sound_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_path):
+    observations = Tables(spark, odd_dir).market_obs
+    sound, quarantine = cleanse(observations, str(tmp_path))
+    assert_same_rows(sound.unionByName(quarantine.drop("reasons")), observations.toArrow())
+
+
 def test_cleansed_dataset(either_session, frame, tmp_path):
     rows = [
         observation(obs_date="2024-06-02", price=-1),
@@ -109,5 +117,5 @@ def test_cleansed_dataset(either_session, frame, tmp_path):
         ("Alder", "Onion", 2200, 28.0, 250, 0),
         ("Birch", "Kale", 900, 25.0, None, 1),
     ]
-    quarantine = either_session.read.parquet(str(tmp_path / "observations/verdict=quarantine"))
+    quarantine = either_session.read.parquet(str(tmp_path / "quarantine"))
     assert tuples(quarantine, "reasons") == [("bad_date",), ("bad_price",)]

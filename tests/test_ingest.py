@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from furrow.plans import weekly
-from furrow.plans.ingest.collect import Ingest
+from furrow.plans.ingest.collect import Ingest, pending_keys
 from furrow.plans.ingest.history import load_delivery
 from furrow.plans.ingest.upsert import ObservationTable
 from furrow.schemas import MARKET_OBS, MARKET_QUOTES, PAIR_KEY
@@ -70,6 +70,12 @@ def test_the_ledger_starts_empty_without_an_extraction_log(tables, tmp_path):
     assert tuples(ingest.landed(), *PAIR_KEY) == tuples(ingest.logged(), *PAIR_KEY) == ALL_PAIRS
 
 
+def test_targets_may_be_kept_as_a_csv_file(tables, tmp_path):
+    (tmp_path / "tables/target_commodities.parquet").unlink()
+    (tmp_path / "tables/target_commodities.csv").write_text("Commodity\nTeff\n")
+    assert tuples(pending_keys(tables.spark, tables.folder)) == [("2024-12-29", "Alder", "Alder-Market-Yard", "Teff")]
+
+
 def test_a_key_that_was_logged_without_data_is_collected_again_once(tables, tmp_path):
     ingest = Ingest.under(str(tmp_path), tables, RUN_DATE)
     ingest.recollect(tables.market_obs)

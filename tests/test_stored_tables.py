@@ -126,6 +126,17 @@ def test_versioned_table_shows_the_old_rows_until_a_change_is_complete(spark, fr
     assert table.folders()["b"] == table.folders(version=0)["b"]
 
 
+def test_versioned_table_discards_only_its_own_folders_once_no_kept_version_needs_them(spark, frame, tmp_path):
+    earlier_run, table = (VersionedTable(spark, str(tmp_path), PAIRS, F.col("key"), kept_versions=2) for _ in range(2))
+    earlier_run.replace(frame(spark, PAIRS, [("a", 0)]))
+    for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("a", 3)], [("a", 4)]):
+        table.replace(frame(spark, PAIRS, rows))
+
+    assert sorted(folder.name[0] for folder in (tmp_path / "data").iterdir()) == ["0", "1", "3", "4"]
+    assert tuples(table.read(version=3)) == [("a", 3), ("b", 1)]
+    assert tuples(table.read()) == [("a", 4), ("b", 1)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     kept = new_folder(spark, "kept")
     spark.range(1).write.parquet(kept)
