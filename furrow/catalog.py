@@ -19,7 +19,17 @@ from furrow.plans.market import (
     snapshots,
 )
 from furrow.plans.models import crops, forecast, importance, prices, zones
-from furrow.plans.quality import cleansing, completeness, feeds, names, outliers, price_bands, profile, scraped_history
+from furrow.plans.quality import (
+    cleansing,
+    completeness,
+    feeds,
+    names,
+    outliers,
+    price_bands,
+    profile,
+    repairs,
+    scraped_history,
+)
 from furrow.streaming import daily, dataset, enrichment, ingest, outages, yard_prices
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -61,6 +71,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         completeness.weekly_quality_gate,
         completeness.grid_coverage,
         cleansing.observation_validation,
+        repairs.observation_repairs,
         cleansing.weather_imputation,
         names.lookup_miss_report,
         names.name_standardization,
@@ -69,6 +80,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         profile.feature_profile,
         feeds.weather_feed_health,
         feeds.scrape_outcome_report,
+        feeds.quote_delay_report,
         scraped_history.scrape_position_audit,
         scraped_history.ingest_overlap_report,
     ),

@@ -33,6 +33,11 @@ def hour_start(moment: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
 
 
+def days_after(day: Column, moment: Column) -> Column:
+    """Calendar days from ``day`` to the day of a zoneless timestamp; negative if the timestamp is earlier."""
+    return F.datediff(moment.cast("date"), day)
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one zoneless timestamp to a later one."""
     return (later - earlier).cast("long")

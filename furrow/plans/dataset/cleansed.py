@@ -1,7 +1,8 @@
 """The dataset of the whole history after cleansing.
 
-The weekly dataset keeps every row as it landed. This one is for training: bad rows are set aside,
-misspelt names reach their lookups, each observation counts once, and no weather is missing.
+The weekly dataset keeps every row as it landed. This one is for training: plain mistakes are
+repaired, other bad rows are set aside, misspelt names reach their lookups, each observation counts
+once, and no weather is missing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from furrow.plans.dataset.builds import DatasetFolder, publish_dataset
 from furrow.plans.observations import first_landings, without_faulty_weather
 from furrow.plans.quality.cleansing import cleanse, impute_weather
 from furrow.plans.quality.names import with_standard_names
+from furrow.plans.quality.repairs import repair_observations
 from furrow.schemas import MEASURES, OBSERVATION_KEY, PAIR_KEY, WEATHER
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
@@ -23,7 +25,8 @@ def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -
 
     A faulty weather reading costs a row only that reading, which is then imputed.
     """
-    sound = cleanse(without_faulty_weather(observations), output_dir).sound
+    repaired = repair_observations(observations).drop("repairs")
+    sound = cleanse(without_faulty_weather(repaired), output_dir).sound
     # Two spellings in one batch can become one key. The spelling as landed then decides which row stays.
     respelt = with_standard_names(sound.withColumn("spelling", F.struct(*PAIR_KEY)), lookups)
     distinct = materialize(first_landings(respelt, "spelling").select(*OBSERVATION_KEY, *MEASURES, *WEATHER))
@@ -33,8 +36,8 @@ def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -
 def ml_ready_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32-column dataset of all sound observations, with standard names and complete weather.
 
-    Rows are validated first, so a good later landing takes the place of a bad first one. Names are
-    respelt before repeats are dropped, and weather is imputed from the rows that remain.
+    Rows are repaired and validated first, so a good later landing takes the place of a bad first one.
+    Names are respelt before repeats are dropped, and weather is imputed from the rows that remain.
     """
     tables = Tables(spark, data_dir)
     return build_cleansed(tables.market_obs, Lookups.from_tables(tables), new_folder(spark, "cleansed")).read_dataset()

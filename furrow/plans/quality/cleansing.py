@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.agronomy import FALLBACK_WEATHER, is_plausible
 from furrow.functions.dates import parse_day
 from furrow.functions.numbers import finite
+from furrow.operators.columns import computed_once
 from furrow.operators.joins import attach
 from furrow.operators.layout import spread
 from furrow.plans.observations import ARRIVAL, PRICE
@@ -50,7 +51,7 @@ def _rules() -> dict[str, Column]:
 def with_reasons(observations: DataFrame) -> DataFrame:
     """Add the comma-separated names of the rules that each row breaks, empty for a sound row."""
     broken_rules = (F.when(is_broken, name) for name, is_broken in _rules().items())
-    return observations.withColumn("reasons", F.concat_ws(",", *broken_rules))
+    return computed_once(observations, reasons=F.concat_ws(",", *broken_rules))
 
 
 def cleanse(observations: DataFrame, output_dir: str) -> Cleansed:

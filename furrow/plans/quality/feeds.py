@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.functions.dates import hour_start
+from furrow.functions.dates import days_after, hour_start
+from furrow.operators.running import sum_before
 from furrow.plans.ingest.pages import CAPTURE_ORDER, latest_quotes
 from furrow.plans.ingest.weather import OUTCOMES, parse_responses
+from furrow.schemas import PAIR_KEY
 from furrow.sources.tables import Tables
+from furrow.workspace import materialize
 
 
 def summarize_calls(responses: DataFrame) -> DataFrame:
@@ -47,6 +50,16 @@ def summarize_searches(pages: DataFrame) -> DataFrame:
     )
 
 
+def measure_delays(quotes: DataFrame) -> DataFrame:
+    """Per number of days: the keys whose first quote came that late, and those whose first came later still."""
+    lateness = days_after(F.col("quote_date"), F.col("received_at"))
+    usable = quotes.dropna(subset=list(PAIR_KEY)).where(lateness >= 0)
+    keys = usable.groupBy("quote_date", *PAIR_KEY).agg(F.min(lateness).alias("days_late"))
+    delays = materialize(keys.groupBy("days_late").agg(F.count("*").alias("key_count")))
+    with_losses = sum_before(delays, [], [F.desc("days_late")], F.col("key_count"), "keys_lost")
+    return with_losses.withColumn("share_lost", F.col("keys_lost") / delays.agg(F.sum("key_count")).scalar())
+
+
 def weather_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly health of each weather service.
 
@@ -64,3 +77,12 @@ def scrape_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     successes that needed a retry.
     """
     return summarize_searches(Tables(spark, data_dir).portal_pages)
+
+
+def quote_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many keys the ingest without a ledger would lose under each lateness limit.
+
+    A key is a trading day, district and commodity. ``keys_lost`` of them got no quote within ``days_late``
+    days. Quotes dated in the future are left out, because no limit accepts them.
+    """
+    return measure_delays(Tables(spark, data_dir).market_quotes)

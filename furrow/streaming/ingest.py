@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from furrow import storage
-from furrow.functions.dates import SECONDS_PER_DAY
+from furrow.functions.dates import SECONDS_PER_DAY, days_after
 from furrow.functions.names import main_yard
 from furrow.operators.columns import no_rows
 from furrow.operators.picking import first_per_key
@@ -70,7 +70,7 @@ class BoundedDedup(StreamJob):
         self._table = f"{output_dir}/quotes"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        lateness = F.datediff(F.col("received_at").cast("date"), "quote_date")
+        lateness = days_after(F.col("quote_date"), F.col("received_at"))
         # Future dates go before the watermark sees them; one of them would push it past all real quotes.
         acceptable = arrivals.dropna(subset=list(PAIR_KEY)).where(lateness.between(0, self.days_late))
         trading_day = F.timestamp_seconds(F.unix_date("quote_date").cast("long") * SECONDS_PER_DAY)

@@ -8,6 +8,7 @@ from furrow.plans.dataset.builds import DatasetFolder, backfill, publish_dataset
 from furrow.plans.dataset.cleansed import build_cleansed
 from furrow.plans.dataset.labels import StableDictionary
 from furrow.plans.quality.cleansing import cleanse
+from furrow.plans.quality.repairs import repair_observations
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_OBS, SOIL_LOOKUP
 from furrow.sources.batch_table import BatchTable
 from furrow.sources.lookups import Lookups
@@ -100,15 +101,32 @@ def test_sound_and_quarantined_rows_together_are_the_input(spark, odd_dir, tmp_p
     assert_same_rows(sound.unionByName(quarantine.drop("reasons")), observations.toArrow())
 
 
+def test_prices_are_repaired_only_where_the_row_then_agrees_with_itself(spark, frame):
+    expected = {
+        (90, 1000, 110): (90, 100, 110, "extra_zero"),
+        (110, 100, 90): (90, 100, 110, "swapped_bounds"),
+        (90, 1001, 110): (90, 1001, 110, ""),
+        (90, 2000, 110): (90, 2000, 110, ""),
+        (90, 1000, 1100): (90, 1000, 1100, ""),
+        (110, 120, 90): (110, 120, 90, ""),
+        (None, 1000, 110): (None, 1000, 110, ""),
+    }
+    rows = [observation(price=modal, min_price_rs_qtl=low, max_price_rs_qtl=high) for low, modal, high in expected]
+    repaired = repair_observations(frame(spark, MARKET_OBS, rows))
+    found = tuples(repaired, "min_price_rs_qtl", "modal_price_rs_qtl", "max_price_rs_qtl", "repairs")
+    assert set(found) == set(expected.values())
+
+
 def test_cleansed_dataset(either_session, frame, tmp_path):
     rows = [
         observation(obs_date="2024-06-02", price=-1),
         observation(obs_date="2024-06-02", price=2100, batch_id="20240609_000000", temperature=28.0),
         observation(obs_date="2024-06-02", price=2150, batch_id="20240616_000000"),
-        observation("ALDER ", "Onon", "2024-06-09", 2200, apmc_name="Main", temperature=301.0),
+        observation("ALDER ", "Onon", "2024-06-09", 2200, apmc_name="Main", temperature=99.0),
         observation("Allder", "Onion", "2024-06-09", 2250, apmc_name="Main"),
         *[observation("Birch", "Kale", "2024-06-09", 900, temperature=None)] * 2,
         observation(obs_date="2024-06-31"),
+        observation("Cedar", price=23000, min_price_rs_qtl=2000, max_price_rs_qtl=2500, temperature=300.15),
     ]
     observations, lookups = frame(either_session, MARKET_OBS, rows), lookups_in(either_session, frame)
     dataset = build_cleansed(observations, lookups, str(tmp_path)).read_dataset()
@@ -116,6 +134,7 @@ def test_cleansed_dataset(either_session, frame, tmp_path):
         ("Alder", "Onion", 2100, 28.0, 250, 0),
         ("Alder", "Onion", 2200, 28.0, 250, 0),
         ("Birch", "Kale", 900, 25.0, None, 1),
+        ("Cedar", "Onion", 2300, 27.0, None, 2),
     ]
     quarantine = either_session.read.parquet(str(tmp_path / "quarantine"))
     assert tuples(quarantine, "reasons") == [("bad_date",), ("bad_price",)]
