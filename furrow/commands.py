@@ -205,7 +205,7 @@ def stream(spark: SparkSession, job: str, inbox: Sequence[str], output: str, eve
 def stream_dataset(
     spark: SparkSession, raw: str, lookups: str, labels: str, output: str, every: str | None = None
 ) -> None:
-    """Append dataset rows for the batches that land in a raw folder, using saved codes."""
+    """Append dataset rows for the batches of the current shape that land in a raw folder, using saved codes."""
     job = DatasetStream(spark, output, Lookups.from_csv(spark, lookups), LabelCodes.load(spark, labels))
     job.start(read_arrivals(spark, raw, schemas.MARKET_OBS), every=every).awaitTermination()
 

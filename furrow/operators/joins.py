@@ -14,18 +14,22 @@ from furrow.workspace import materialize
 _HOT_KEY_SAMPLE_BYTES = 256 * 1024**2
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` with a lookup that has at most one row per key; ``how`` is ``left`` or ``inner``.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast and ``rows`` stay where
     they are. One that is derived from larger inputs is computed first, to learn its real size.
-    Beyond the threshold both sides are shuffled, with hot keys salted.
+    Beyond the threshold both sides are shuffled, with hot keys salted. Finding those takes a pass
+    over ``rows``; if they are costly, name in ``skewed_like`` the table that they come from.
     """
     if fits_broadcast(lookup, has_unique_column=len(on) == 1):
         return rows.join(F.broadcast(lookup), list(on), how)
     if not is_stored(lookup):
-        return attach(rows, materialize(lookup), on, how)
-    return _salted_join(rows, lookup, list(on), how)
+        return attach(rows, materialize(lookup), on, how, skewed_like)
+    hot = _hot_keys(rows if skewed_like is None else skewed_like, list(on))
+    return _salted_join(rows, lookup, list(on), how, F.broadcast(hot))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -41,8 +45,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     return counts.select(F.struct(*keys).alias("_hot_key"), ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, on))
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, hot: DataFrame) -> DataFrame:
     # Structs compare nulls as equal, so a flood of null keys is split like any other key.
     is_hot = F.struct(*on) == F.col("_hot_key")
     ways = F.coalesce("_ways", F.lit(1))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
 from furrow.operators.running import sum_before
-from furrow.operators.sizing import fits_one_task
-from furrow.workspace import materialize
+from furrow.operators.sizing import fits_one_task, measured
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: Column, name: str, weight: str | None = None) -> DataFrame:
@@ -22,10 +21,8 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: Column, name: str, w
     """
     times = F.col(weight) if weight else F.lit(1)
     values = rows.select(*by, value.alias("_value"), times.alias("_times")).where(F.col("_value").isNotNull())
-    counts = values.groupBy(*by, "_value").agg(F.sum("_times").alias("_times"))
+    counts = measured(values.groupBy(*by, "_value").agg(F.sum("_times").alias("_times")))
     row_count = F.sum("_times").alias("row_count")
-    if not fits_one_task(counts):
-        counts = materialize(counts)
     if fits_one_task(counts):
         return counts.groupBy(*by).agg(row_count, F.percentile("_value", 0.5, F.col("_times")).alias(name))
 

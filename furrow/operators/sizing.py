@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.workspace import materialize
+
 SMALL_INPUT_SETTING = "spark.furrow.smallInputSize"
 _SMALL_INPUT_DEFAULT = "16m"
 
@@ -48,6 +50,11 @@ def fits_one_task(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _as_bytes(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Store a summary of a large input, so that the checks go by its own size rather than the input's."""
+    return summary if fits_one_task(summary) else materialize(summary)
+
+
 def _as_bytes(spark: SparkSession, setting: str) -> int:
     """A size such as ``10m``. A negative one switches its check off."""
     if setting.startswith("-"):

@@ -67,10 +67,10 @@ def with_profitability(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_features(observations: DataFrame, lookups: Lookups) -> DataFrame:
+def with_features(observations: DataFrame, lookups: Lookups, skewed_like: DataFrame | None = None) -> DataFrame:
     """Every observation with both lookups and all features. Names that a lookup misses give nulls."""
     for key, lookup, _ in _dimensions(lookups):
-        observations = attach(observations, lookup, [key])
+        observations = attach(observations, lookup, [key], skewed_like=skewed_like)
     return with_profitability(with_growing_conditions(observations))
 
 

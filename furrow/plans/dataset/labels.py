@@ -12,6 +12,7 @@ from furrow.operators.encoding import LabelCodes, encoded
 from furrow.operators.joins import attach
 from furrow.operators.picking import first_per_key
 from furrow.operators.running import with_position
+from furrow.operators.sizing import measured
 from furrow.plans.dataset.features import CATEGORIES, CodedLookups, count_categories, fit_codes
 from furrow.plans.observations import newest_batch_id
 from furrow.sources.append_table import AppendTable
@@ -60,7 +61,7 @@ class StableDictionary:
         """Give new labels the next free codes, as if the batches had been added one by one."""
         stored = self._table.read()
         debuts = first_per_key(count_categories(observations, lookups, ["batch_id"]), _LABEL_KEY, ["batch_id"])
-        new_labels = debuts.join(stored, _LABEL_KEY, "left_anti")
+        new_labels = measured(debuts.join(stored, _LABEL_KEY, "left_anti"))
         numbered = with_position(new_labels, ["column_name"], ["batch_id", F.desc("row_count"), "label"], "position")
         self._table.append(
             attach(numbered, stored.groupBy("column_name").agg(F.count("*").alias("taken")), ["column_name"]).select(

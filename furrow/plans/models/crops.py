@@ -93,7 +93,7 @@ def train_recommender(
     observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> Backtest:
     """Learn from the rows before ``cutoff``, and suggest crops for every later district and date."""
-    rows = attach(without_faulty_weather(first_landings(observations)), soil, ["district"])
+    rows = attach(without_faulty_weather(first_landings(observations)), soil, ["district"], skewed_like=observations)
     training, held_out = split_by_date(materialize(rows.select(*_DISTRICT_DAY, "commodity", *_CONDITIONS)), cutoff)
     _fit(training, model_dir)
 

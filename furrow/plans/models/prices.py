@@ -35,9 +35,9 @@ _FEATURES = (expected("target"), "arrival_surprise", *_PLAIN_FEATURES)
 _LARGEST_SURPRISE = 0.7
 
 
-def model_inputs(observations: DataFrame, lookups: Lookups) -> DataFrame:
+def model_inputs(observations: DataFrame, lookups: Lookups, skewed_like: DataFrame | None = None) -> DataFrame:
     """The observations with the dataset's features and the market columns that both models read."""
-    return with_features(without_faulty_weather(observations), lookups).withColumns(
+    return with_features(without_faulty_weather(observations), lookups, skewed_like).withColumns(
         {
             "month": F.col("obs_date").substr(6, 2),
             "day_no": F.unix_date(parse_day(F.col("obs_date"))),
@@ -54,7 +54,8 @@ def priced_examples(observations: DataFrame, lookups: Lookups) -> DataFrame:
     because training reads them several times.
     """
     breaks_even = F.when(F.isnotnull("log_yield_per_cost"), F.col("price_to_cost_ratio") >= 1)
-    inputs = model_inputs(priced(first_landings(observations)), lookups).withColumn("breaks_even", breaks_even)
+    landings = priced(first_landings(observations))
+    inputs = model_inputs(landings, lookups, skewed_like=observations).withColumn("breaks_even", breaks_even)
     return materialize(inputs.select(*OBSERVATION_KEY, "month", "log_arrival", *_PLAIN_FEATURES, PRICE, "breaks_even"))
 
 
@@ -67,7 +68,8 @@ def _with_expectations(inputs: DataFrame, effects: GroupEffects) -> DataFrame:
 def _fit(training: DataFrame, label: Column, estimator: Estimator, model_dir: str) -> None:
     """Fit the effects to the column ``target`` and then ``estimator`` to ``label``, and save both."""
     effects = GroupEffects.fit(training, ["target", "log_arrival"], _GROUPINGS, f"{model_dir}/effects")
-    labelled = _with_expectations(training, effects).select(*_FEATURES, label.alias("label"))
+    # Stored, so that scaling and fitting share one join with the effects of all series.
+    labelled = materialize(_with_expectations(training, effects).select(*_FEATURES, label.alias("label")))
     fit_scaled(labelled, _FEATURES, estimator).save(f"{model_dir}/model")
 
 

@@ -7,6 +7,7 @@ from furrow.functions.dates import landing_day, parse_day, week_start
 from furrow.operators.joins import attach, repeat_for_each
 from furrow.operators.layout import spread
 from furrow.operators.running import with_position
+from furrow.operators.sizing import measured
 from furrow.plans.observations import PRICE
 from furrow.schemas import OBSERVATION_KEY, PAIR_KEY
 from furrow.sources.tables import Tables
@@ -45,7 +46,8 @@ def check_weeks(observations: DataFrame) -> DataFrame:
 
 def measure_coverage(observations: DataFrame, districts: DataFrame, commodities: DataFrame) -> DataFrame:
     """For each district with each commodity, on how many run dates it had a row and a price, and its longest gap."""
-    run_dates = materialize(with_position(observations.select("obs_date").distinct(), [], ["obs_date"], "run"))
+    dates = measured(observations.select("obs_date").distinct())
+    run_dates = materialize(with_position(dates, [], ["obs_date"], "run"))
     run_count = run_dates.count()
     targeted = spread(attach(observations, commodities, ["commodity"], "inner"), *PAIR_KEY)
     pair_dates = targeted.groupBy(*PAIR_KEY, "obs_date").agg(F.bool_or(F.col(PRICE) > 0).alias("priced"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from furrow.functions.dates import month_of
 from furrow.operators.joins import attach
 from furrow.operators.layout import spread
-from furrow.operators.sizing import fits_one_task
+from furrow.operators.sizing import fits_one_task, measured
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.sources.tables import Tables
 from furrow.workspace import materialize
@@ -33,8 +33,8 @@ def find_price_bands(observations: DataFrame, prices_per_task: int = 500_000) ->
     prices = dated(priced(observations)).select(
         "commodity", month_of(F.col("obs_date")).alias("obs_month"), F.col(PRICE).alias("price")
     )
-    counts = spread(prices, *_GROUP).groupBy(*_GROUP, "price").count()
-    bands = _trim_in_tasks(counts) if fits_one_task(counts) else _trim_any_size(materialize(counts), prices_per_task)
+    counts = measured(spread(prices, *_GROUP).groupBy(*_GROUP, "price").count())
+    bands = _trim_in_tasks(counts) if fits_one_task(counts) else _trim_any_size(counts, prices_per_task)
     mean, reach = F.col("mean_price"), SIGMAS * F.col("stddev")
     return bands.select(
         *_GROUP, "row_count", "kept_count", mean, (mean - reach).alias("band_low"), (mean + reach).alias("band_high")

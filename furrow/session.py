@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task that writes to only a few partitions then does not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A stream runs the same few hundred generated classes for every increment. By default Spark keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

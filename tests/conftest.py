@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.sql.ui.explainMode": "simple",
         # Without its native library, Hadoop starts a process for every file and checksum file that it writes.

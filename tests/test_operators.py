@@ -58,6 +58,12 @@ def test_attach_shares_a_hot_key_among_tasks(spark, frame):
     assert max(rows_per_task.values()) <= 3200 / 2
 
 
+def test_attach_finds_hot_keys_without_computing_costly_rows(spark_at_scale, frame):
+    source, lookup = (frame(spark_at_scale, f"key int, {name} int", [(1, 1)]) for name in ("fact", "value"))
+    joined = attach(source.where(F.raise_error("computed").isNull()), lookup, ["key"], skewed_like=source)
+    assert "_salt" in plan_of(joined)
+
+
 def test_repeat_for_each_lays_out_the_whole_grid(either_session, frame):
     rows = frame(either_session, "district string", [("a",), ("b",)])
     grid = repeat_for_each(rows, frame(either_session, "commodity string", [("x",), ("y",), ("z",)]))
