@@ -2,41 +2,55 @@
 
 The model is ``ln price = yard effect + date effect``, fitted by least squares. The yard effects
 are eliminated algebraically. What remains is a linear system with one unknown per date, to which
-every yard contributes a term of its own. Spark sums those terms over shards of yards, and the
-system, whose size depends only on the calendar, is then solved directly. Nothing is iterated.
+every yard contributes a term of its own. For a commodity with a checked, moderate number of dates,
+Spark sums those terms over shards of yards and one task solves the system directly. Any other
+commodity is solved by conjugate gradients, with Spark aggregates for each pass.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.components import smallest_connected
+from furrow.operators.components import connected_components, smallest_connected
 from furrow.operators.joins import attach
 from furrow.operators.layout import spread
+from furrow.operators.linear_systems import conjugate_gradient
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import SERIES_KEY
 from furrow.sources.tables import Tables
+from furrow.workspace import materialize
 
+_DATE = ["commodity", "obs_date"]
 _TERMS = "commodity string, obs_date string, other_date string, overlap double, excess double, yard_count long"
 _INDEX = "commodity string, obs_date string, yard_count long, price_index double"
 _YARDS_PER_PRODUCT = 2048
 
 
-def fit_price_index(observations: DataFrame, rows_per_shard: int = 200_000) -> DataFrame:
+def fit_price_index(observations: DataFrame, rows_per_shard: int = 200_000, dates_per_task: int = 2_000) -> DataFrame:
     """The index of each commodity and date: 100 on its first date, and null where no yards link a date to that."""
     rows = priced(observations)
+    shards = F.ceil(F.count("*") / rows_per_shard).alias("shards")
+    sizes = materialize(rows.groupBy("commodity").agg(shards, F.count_distinct("obs_date").alias("dates")))
     cells = (
         spread(rows, *SERIES_KEY)
         .groupBy(*SERIES_KEY, "obs_date")
         .agg(F.count("*").alias("rows"), F.sum(F.log(PRICE)).alias("log_sum"))
     )
-    shard_counts = rows.groupBy("commodity").agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
+    is_long = F.col("dates") > dates_per_task
+    index = _fit_directly(attach(cells, sizes.where(~is_long).drop("dates"), ["commodity"], "inner"))
+    long_lived = sizes.where(is_long).select("commodity")
+    if long_lived.isEmpty():
+        return index
+    return index.unionByName(_fit_by_aggregates(materialize(attach(cells, long_lived, ["commodity"], "inner"))))
+
+
+def _fit_directly(cells: DataFrame) -> DataFrame:
+    """Fit commodities whose cells carry the number of ``shards`` to cut their yards into."""
     return (
-        attach(cells, shard_counts, ["commodity"])
-        .withColumn("shard", F.pmod(F.xxhash64("district", "apmc_name"), F.col("shards")))
+        cells.withColumn("shard", F.pmod(F.xxhash64("district", "apmc_name"), F.col("shards")))
         .drop("shards")
         .groupBy("commodity", "shard")
         .applyInPandas(_terms_of_shard, _TERMS)
@@ -96,6 +110,39 @@ def _solve_for_dates(terms: pd.DataFrame) -> pd.DataFrame:
     return dates[["commodity", "obs_date", "yard_count"]].assign(price_index=100 * np.exp(effect))
 
 
+def _fit_by_aggregates(cells: DataFrame) -> DataFrame:
+    """Fit commodities with any number of dates. No task holds more than running sums."""
+
+    def multiply(effects: DataFrame) -> DataFrame:
+        # The first date and the unlinked ones are not among the unknowns, and have no effect.
+        return _excess_over_yards(attach(cells, effects, _DATE), F.col("rows") * F.zeroifnull("value"), "product")
+
+    dates = materialize(cells.groupBy(*_DATE).agg(F.count("*").alias("yard_count"), F.sum("rows").alias("scale")))
+    first_dates = dates.groupBy("commodity").agg(F.min("obs_date").alias("obs_date"))
+    linked = dates.join(_dates_linked_to(first_dates, cells), _DATE)
+    equations = linked.join(_excess_over_yards(cells, F.col("log_sum"), "target"), _DATE)
+    solved = conjugate_gradient(equations, ["commodity"], "obs_date", multiply)
+    effects = solved.unionByName(first_dates.withColumn("solution", F.lit(0.0)))
+    index = (100 * F.exp("solution")).alias("price_index")
+    return dates.join(effects, _DATE, "left").select(*_DATE, "yard_count", index)
+
+
+def _dates_linked_to(first_dates: DataFrame, cells: DataFrame) -> DataFrame:
+    """The later dates that a chain of shared yards ties to their commodity's first date."""
+    openings = cells.groupBy(*SERIES_KEY).agg(F.min("obs_date").alias("other"))
+    edges = attach(cells, openings, SERIES_KEY).withColumnRenamed("obs_date", "node")
+    bases = first_dates.withColumnRenamed("obs_date", "root")
+    linked = attach(connected_components(edges, ["commodity"]), bases, ["commodity", "root"], "inner")
+    return linked.select("commodity", F.col("node").alias("obs_date"))
+
+
+def _excess_over_yards(cells: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Per date, by how much the cells' ``amount`` exceeds what the means of their yards' rows would give."""
+    means = cells.groupBy(*SERIES_KEY).agg((F.sum(amount) / F.sum("rows")).alias("yard_mean"))
+    excess = F.sum(amount - F.col("rows") * F.col("yard_mean"))
+    return attach(cells, means, SERIES_KEY).groupBy(*_DATE).agg(excess.alias(name))
+
+
 def price_index_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each commodity's price level on each date, adjusted for which yards reported.
 

@@ -59,6 +59,29 @@ def test_price_index_is_the_least_squares_solution(spark, frame, rows_per_shard)
     assert {day: value for _, day, _, value in onions} == {**solved, **dict.fromkeys(WEEKS[-2:])}
 
 
+def test_price_index_with_too_many_dates_for_one_task_is_the_same_solution(spark, frame):
+    random = Random(9)
+
+    def reports(commodity, days):
+        return [
+            observation("Alder", commodity, day, random.randrange(500, 5000), apmc_name=f"Yard {yard}", batch_id=batch)
+            for yard in range(12)
+            for day in days[yard % len(days) :][:3]
+            for batch in "ab"[: random.randrange(1, 3)]
+        ]
+
+    linked = {name: reports(name, WEEKS[:weeks]) for name, weeks in {"Onion": 5, "Rice": 3, "Teff": 2}.items()}
+    apart = [observation(obs_date=day, apmc_name="Island") for day in WEEKS[-2:]]
+    rows = [row for group in (*linked.values(), apart) for row in group]
+    index = tuples(fit_price_index(frame(spark, MARKET_OBS, rows), dates_per_task=2))
+
+    expected = {("Onion", day): None for day in WEEKS[-2:]}
+    for name, group in linked.items():
+        expected |= {(name, day): pytest.approx(value, rel=1e-9) for day, value in least_squares_index(group).items()}
+    yards = Counter(key[:2] for key in {(row["commodity"], row["obs_date"], row["apmc_name"]) for row in rows})
+    assert index == [(*key, yards[key], expected[key]) for key in sorted(expected)]
+
+
 @pytest.mark.parametrize("block_size", [3, 1024])
 def test_markets_are_joined_through_chains_of_links(spark, frame, block_size):
     def series(district, degrees, weeks=WEEKS):
