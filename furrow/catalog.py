@@ -29,6 +29,7 @@ from furrow.plans.quality import (
     profile,
     repairs,
     scraped_history,
+    soil_gaps,
 )
 from furrow.streaming import daily, dataset, enrichment, ingest, outages, yard_prices
 
@@ -74,6 +75,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         repairs.observation_repairs,
         cleansing.weather_imputation,
         names.lookup_miss_report,
+        soil_gaps.soil_lookup_proposals,
         names.name_standardization,
         outliers.price_outliers,
         price_bands.robust_price_bands,

@@ -38,6 +38,7 @@ _OPTIONS = {
     "cutoff": {"metavar": "DATE", "help": "first date that is held out from training (default: %(default)s)"},
     "job": {"choices": commands.STREAMS},
     "every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; without it, stop when caught up"},
+    "files_per_increment": {"metavar": "COUNT", "type": int, "help": "work off a backlog so many files at a time"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
 }
 

@@ -108,7 +108,7 @@ def ingest(
 
 def transform(spark: SparkSession, raw: str, lookups: str, output: str, workbooks: bool = False) -> None:
     """Publish the newest raw batch as the 32-column dataset and as an export for analysts."""
-    builds.transform_newest(RawFolder(spark, raw), Lookups.from_csv(spark, lookups), output, workbooks)
+    builds.transform_newest(RawFolder(spark, raw), Lookups.from_csv(spark, lookups).checked(), output, workbooks)
 
 
 def recollect(spark: SparkSession, tables: str, raw: str, ledger: str, run_date: date, source: str = "quotes") -> None:
@@ -189,25 +189,38 @@ def predict(spark: SparkSession, target: str, trained: str, raw: str, lookups: s
     batch_id = folder.newest_batch_id()
     if batch_id is None:
         raise FileNotFoundError(f"no raw batch in {raw}")
-    inputs = model_inputs(folder.read_batch(batch_id), Lookups.from_csv(spark, lookups))
+    inputs = model_inputs(folder.read_batch(batch_id), Lookups.from_csv(spark, lookups).checked())
     PREDICTORS[target](inputs, trained).write.parquet(output)
 
 
-def stream(spark: SparkSession, job: str, inbox: Sequence[str], output: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession,
+    job: str,
+    inbox: Sequence[str],
+    output: str,
+    every: str | None = None,
+    files_per_increment: int | None = None,
+) -> None:
     """Run a streaming job on the quote or weather files that arrive in its inbox."""
     kind, inputs = STREAMS[job]
     if len(inbox) != len(inputs):
         raise ValueError(f"{job} reads {len(inputs)} inbox folder(s), not {len(inbox)}")
-    arrivals = (read_arrivals(spark, folder, schema) for folder, schema in zip(inbox, inputs))
+    arrivals = (read_arrivals(spark, folder, schema, files_per_increment) for folder, schema in zip(inbox, inputs))
     kind(spark, output).start(*arrivals, every=every).awaitTermination()
 
 
 def stream_dataset(
-    spark: SparkSession, raw: str, lookups: str, labels: str, output: str, every: str | None = None
+    spark: SparkSession,
+    raw: str,
+    lookups: str,
+    labels: str,
+    output: str,
+    every: str | None = None,
+    files_per_increment: int | None = None,
 ) -> None:
     """Append dataset rows for the batches of the current shape that land in a raw folder, using saved codes."""
-    job = DatasetStream(spark, output, Lookups.from_csv(spark, lookups), LabelCodes.load(spark, labels))
-    job.start(read_arrivals(spark, raw, schemas.MARKET_OBS), every=every).awaitTermination()
+    job = DatasetStream(spark, output, Lookups.from_csv(spark, lookups).checked(), LabelCodes.load(spark, labels))
+    job.start(read_arrivals(spark, raw, schemas.MARKET_OBS, files_per_increment), every=every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:

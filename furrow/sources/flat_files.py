@@ -7,6 +7,7 @@ are kept.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A spreadsheet has 2^20 rows, and the header takes one.
@@ -36,3 +37,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .options(**_DIALECT, multiLine=True, nullValue=unused_text, enforceSchema=False, mode="FAILFAST")
         .csv(path)
     )
+
+
+def checked_names(table: DataFrame) -> DataFrame:
+    """A hand-kept table, after making sure that its first column names every row once.
+
+    A name entered twice would double every observation or ledger key that is joined to it.
+    """
+    key = table.columns[0]
+    fault = table.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).orderBy(key).first()
+    if fault is None:
+        return table
+    name, times = fault
+    raise ValueError(f"a row has no {key}" if name is None else f"the {key} {name!r} is listed {times} times")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow import schemas
 from furrow.session import concurrently
-from furrow.sources.flat_files import read_csv, write_csv
+from furrow.sources.flat_files import checked_names, read_csv, write_csv
 from furrow.sources.tables import Tables
 
 SOIL_FILE = "soil_lookup.csv"
@@ -62,6 +62,10 @@ class Lookups:
             read_csv(spark, f"{folder}/{CROP_FILE}", schemas.CROP_METADATA),
         )
 
+    def checked(self) -> Lookups:
+        """The same lookups, refused if an edit has left a name out or entered it twice."""
+        return Lookups(checked_names(self.soil), checked_names(self.crops))
+
     def publish(self, folder: str) -> None:
         """Write both lookups into ``folder`` as CSV, replacing the earlier ones."""
         concurrently(

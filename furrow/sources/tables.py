@@ -1,7 +1,8 @@
 """The input tables, each read with its declared schema from ``<folder>/<name>.parquet``.
 
 That path may be a single file, a folder of files, or a partitioned folder. The lookups and the
-targets, which people keep by hand, may instead be a file ``<name>.csv`` with a header.
+targets, which people keep by hand, may instead be a file ``<name>.csv`` with a header. Such a
+file is refused if it lists a name twice or has a row without one.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from furrow import schemas, storage
-from furrow.sources.flat_files import read_csv
+from furrow.sources.flat_files import checked_names, read_csv
 
 
 def _table(name: str, schema: StructType, may_be_csv: bool = False) -> property:
     def read(tables: Tables) -> DataFrame:
         csv_path = f"{tables.folder}/{name}.csv"
         if may_be_csv and not tables.has(name) and storage.exists(tables.spark, csv_path):
-            return read_csv(tables.spark, csv_path, schema)
+            return checked_names(read_csv(tables.spark, csv_path, schema))
         return tables.spark.read.schema(schema).parquet(tables.path(name)).select(*schema.names)
 
     return property(read)

@@ -11,9 +11,17 @@ from pyspark.sql.types import StructType
 from furrow.workspace import scratch_scope
 
 
-def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(inbox)
+def read_arrivals(
+    spark: SparkSession, inbox: str, schema: StructType, files_per_increment: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear anywhere under ``inbox``, as a stream.
+
+    With ``files_per_increment``, a backlog is taken in steps, oldest files first, and a stop repeats only one step.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    if files_per_increment is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    return reader.parquet(inbox)
 
 
 class StreamJob(ABC):

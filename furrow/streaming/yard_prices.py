@@ -79,7 +79,9 @@ class JumpAlerts(IncrementalJob):
         return _priced_series(arrivals).select(*_QUOTE_FIELDS)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        remembered = self._last_quotes.table.read(version=number - 1)
+        # Only the series that the increment quotes are sorted, however many the table remembers.
+        quoted = increment.select(*SERIES_KEY).distinct()
+        remembered = self._last_quotes.table.read(version=number - 1).join(quoted, list(SERIES_KEY), "left_semi")
         concurrently(
             self.spark,
             lambda: self._alerts.append(self._jumps(remembered.unionByName(increment).distinct()), number),

@@ -4,7 +4,7 @@ import pytest
 
 from furrow.catalog import QUERIES
 from furrow.cli import main
-from furrow.schemas import DATASET, MARKET_QUOTES
+from furrow.schemas import CROP_METADATA, DATASET, MARKET_QUOTES, SOIL_LOOKUP
 from furrow.streaming.yard_prices import PriceBoard
 from tests.building import observation, quote, write_rows, write_tables
 from tests.comparing import tuples
@@ -74,6 +74,21 @@ def test_transform_works_with_the_starter_lookups(spark, base, tmp_path):
     assert spark.read.parquet(str(tmp_path / "processed/*/dataset")).count() == 2
 
 
+def test_transform_refuses_a_lookup_that_lists_a_name_twice(base, tmp_path, caplog):
+    (tmp_path / "soil_lookup.csv").write_text(",".join(SOIL_LOOKUP.names))
+    (tmp_path / "crop_metadata.csv").write_text(",".join(CROP_METADATA.names) + "\nOnion,Rabi,Low,1,1,High" * 2)
+    assert run("transform", raw=base / "raw", lookups=tmp_path, output=tmp_path / "processed") == 1
+    assert "'Onion' is listed 2 times" in caplog.text
+    assert not (tmp_path / "processed").exists()
+
+
+@pytest.mark.parametrize("command", ["backfill", "history"])
+def test_a_dataset_of_the_history_has_every_observation(spark, tables, tmp_path, command):
+    assert run(command, tables=tables, output=tmp_path) == 0
+    dates = tuples(spark.read.parquet(str(tmp_path / "dataset")), "Date")
+    assert dates == [(f"2024-0{month}-07",) for month in range(1, 9)]
+
+
 def test_loaded_batches_serve_as_the_table_that_queries_read(spark, base, tmp_path):
     assert run("load", raw=base / "raw", output=tmp_path / "market_obs.parquet") == 0
     assert run("query", name="latest_price_per_key", tables=tmp_path, output=tmp_path / "result") == 0
@@ -94,6 +109,15 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     assert tuples(PriceBoard(spark, str(tmp_path / "board")).result(), "quote_id") == [(1,)]
 
 
+def test_a_backlog_can_be_worked_off_in_steps(spark, tmp_path):
+    inbox, board = tmp_path / "inbox", tmp_path / "board"
+    for number in (1, 2):
+        write_rows(inbox / f"{number}.parquet", MARKET_QUOTES, [quote(number, "2024-12-29T08:00")])
+    assert run("stream", job="price-board", inbox=inbox, output=board, files_per_increment=1) == 0
+    assert tuples(PriceBoard(spark, str(board)).result(), "quote_id") == [(2,)]
+    assert (board / "checkpoint/commits/1").exists()
+
+
 def test_the_dataset_stream_gives_the_weekly_rows_with_their_batch_id(spark, base, tmp_path):
     (weekly,) = (base / "processed").iterdir()
     assert run("stream-dataset", raw=base / "raw", lookups=base / "lookups", labels=weekly, output=tmp_path) == 0

@@ -10,6 +10,7 @@ import pytest
 from furrow.schemas import DOUBLE, LONG, TEXT, struct
 from furrow.sources.flat_files import read_csv, write_csv
 from furrow.sources.lookups import Lookups
+from furrow.sources.tables import Tables
 from furrow.sources.workbooks import read_workbooks, write_workbooks
 from tests.building import arrow_table
 from tests.comparing import assert_same_rows, tuples
@@ -57,6 +58,16 @@ def test_hand_kept_lookups_may_spell_their_headers_in_any_case(spark, tmp_path):
         lookups.crops.collect()
 
 
+@pytest.mark.parametrize(
+    ("lines", "complaint"),
+    [("Alder,North\nBirch,\nAlder,South\n", "'Alder' is listed 2 times"), ("Alder,North\n,South\n", "no district")],
+)
+def test_a_hand_kept_table_must_name_every_row_once(spark, tmp_path, lines, complaint):
+    (tmp_path / "target_districts.csv").write_text(f"district,state_name\n{lines}")
+    with pytest.raises(ValueError, match=complaint):
+        Tables(spark, str(tmp_path)).target_districts.collect()
+
+
 def test_workbook_round_trip_is_exact(spark, frame, tmp_path):
     write_workbooks(frame(spark, SCHEMA, ROWS), str(tmp_path), rows_per_workbook=10)
     assert_same_rows(read_workbooks(spark, str(tmp_path), SCHEMA), arrow_table(SCHEMA, ROWS))
