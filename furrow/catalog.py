@@ -81,6 +81,7 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         price_bands.robust_price_bands,
         profile.feature_profile,
         feeds.weather_feed_health,
+        feeds.fallback_weather_recovery,
         feeds.scrape_outcome_report,
         feeds.quote_delay_report,
         scraped_history.scrape_position_audit,

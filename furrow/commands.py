@@ -40,7 +40,7 @@ from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
 from furrow.streaming.daily import DailyPrices, DailyWeather
-from furrow.streaming.dataset import DatasetStream
+from furrow.streaming.dataset import DatasetStream, read_raw_arrivals
 from furrow.streaming.enrichment import QuoteWeatherJoin
 from furrow.streaming.ingest import BoundedDedup, LedgerIngest
 from furrow.streaming.jobs import read_arrivals
@@ -220,7 +220,7 @@ def stream_dataset(
 ) -> None:
     """Append dataset rows for the batches of the current shape that land in a raw folder, using saved codes."""
     job = DatasetStream(spark, output, Lookups.from_csv(spark, lookups).checked(), LabelCodes.load(spark, labels))
-    job.start(read_arrivals(spark, raw, schemas.MARKET_OBS, files_per_increment), every=every).awaitTermination()
+    job.start(read_raw_arrivals(spark, raw, files_per_increment), every=every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:

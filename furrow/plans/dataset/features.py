@@ -124,9 +124,10 @@ class CodedLookups:
 
     def attach_to(self, observations: DataFrame) -> DataFrame:
         """Add both lookups and the six codes, which stay null for null and unseen labels."""
+        rows = observations
         for key, table in self.tables.items():
-            observations = attach(observations, table, [*self.codes.scope, key])
-        return observations
+            rows = attach(rows, table, [*self.codes.scope, key], skewed_like=observations)
+        return rows
 
 
 def dataset_rows(observations: DataFrame, coded: CodedLookups, schema: StructType = DATASET) -> DataFrame:

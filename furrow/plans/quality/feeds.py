@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from furrow.functions.dates import days_after, hour_start
 from furrow.operators.running import sum_before
 from furrow.plans.ingest.pages import CAPTURE_ORDER, latest_quotes
-from furrow.plans.ingest.weather import OUTCOMES, parse_responses
-from furrow.schemas import PAIR_KEY
+from furrow.plans.ingest.weather import OUTCOMES, PRIMARY_FEED, RESPONSE_ORDER, parse_responses
+from furrow.schemas import PAIR_KEY, WEATHER
 from furrow.sources.tables import Tables
 from furrow.workspace import materialize
 
@@ -25,6 +25,20 @@ def summarize_calls(responses: DataFrame) -> DataFrame:
     )
 
 
+def recover_fallbacks(responses: DataFrame, feed: str = PRIMARY_FEED) -> DataFrame:
+    """The districts and days without a good last call to ``feed``, each with its last reading of any feed."""
+    days = (
+        parse_responses(responses)
+        .groupBy("district", F.col("fetched_at").cast("date").alias("weather_date"))
+        .agg(
+            F.max(F.when(F.col("feed") == feed, F.struct(*RESPONSE_ORDER, "outcome"))).alias("last_call"),
+            F.max(F.when(~F.col("is_fallback"), F.struct(*RESPONSE_ORDER, "feed", *WEATHER))).alias("reading"),
+        )
+    )
+    cause = F.coalesce("last_call.outcome", F.lit("not_called"))
+    return days.where(cause != "ok").select("district", "weather_date", cause.alias("cause"), "reading.*")
+
+
 def summarize_searches(pages: DataFrame) -> DataFrame:
     """Per day and commodity: how the searches, one for each district, ended once retries are counted in."""
     is_ok, succeeded = F.col("status") == "ok", F.col("any_ok")
@@ -69,6 +83,16 @@ def weather_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_calls(Tables(spark, data_dir).weather_responses)
 
 
+def fallback_weather_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real weather for the districts and days on which the ingest falls back to constants.
+
+    The ingest goes by the day's last call to the primary service, even if an earlier call or the other
+    service gave a reading. ``cause`` is that call's outcome, or ``not_called``. The other columns are
+    the day's last usable reading, and null if there was none.
+    """
+    return recover_fallbacks(Tables(spark, data_dir).weather_responses)
+
+
 def scrape_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily outcome of the portal searches for each commodity.
 

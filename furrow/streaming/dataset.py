@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from furrow.operators.encoding import LabelCodes
 from furrow.plans.dataset.features import CodedLookups, dataset_rows, fit_codes
 from furrow.plans.dataset.labels import DEFAULT_FIT_BEFORE
-from furrow.schemas import BATCHED_DATASET
+from furrow.schemas import BATCHED_DATASET, MARKET_OBS, TEXT, fields_of, struct
 from furrow.sources.append_table import AppendTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import batch_id_of_file
 from furrow.sources.tables import Tables
-from furrow.streaming.jobs import IncrementalJob
+from furrow.streaming.jobs import IncrementalJob, read_arrivals
 from furrow.streaming.replay import recorded_batches, replay
 from furrow.workspace import materialize, new_folder
 
 
+def read_raw_arrivals(spark: SparkSession, raw_dir: str, files_per_increment: int | None = None) -> DataFrame:
+    """The batches that land in a raw folder, as a stream in the schema of ``market_obs``.
+
+    Landed files carry their batch id only in their path, and some call their date column ``Date``.
+    """
+    stored = struct(**fields_of(MARKET_OBS, *MARKET_OBS.names), date=TEXT)
+    keys = {"batch_id": F.coalesce("batch_id", batch_id_of_file()), "obs_date": F.coalesce("obs_date", "date")}
+    return read_arrivals(spark, raw_dir, stored, files_per_increment).withColumns(keys).drop("date")
+
+
 class DatasetStream(IncrementalJob):
     """Appends a dataset row for every raw row.
 
@@ -30,10 +40,6 @@ class DatasetStream(IncrementalJob):
         self._coded = CodedLookups.of(lookups, LabelCodes(materialize(codes.table))).stored()
         self._table = AppendTable(spark, f"{output_dir}/dataset", BATCHED_DATASET)
 
-    def select(self, arrivals: DataFrame) -> DataFrame:
-        """Files that the ingest has landed carry their batch id only in their path."""
-        return arrivals.withColumn("batch_id", F.coalesce("batch_id", batch_id_of_file()))
-
     def apply(self, increment: DataFrame, number: int) -> None:
         self._table.append(dataset_rows(increment, self._coded, BATCHED_DATASET), number)
 

@@ -6,7 +6,7 @@ from furrow.catalog import QUERIES
 from furrow.cli import main
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_QUOTES, SOIL_LOOKUP
 from furrow.streaming.yard_prices import PriceBoard
-from tests.building import observation, quote, write_rows, write_tables
+from tests.building import as_struct, observation, quote, write_rows, write_tables
 from tests.comparing import tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -124,3 +124,16 @@ def test_the_dataset_stream_gives_the_weekly_rows_with_their_batch_id(spark, bas
     streamed = spark.read.parquet(str(tmp_path / "dataset"))
     assert tuples(streamed, *DATASET.names) == tuples(spark.read.parquet(str(weekly / "dataset")))
     assert tuples(streamed.select("batch_id").distinct()) == [(weekly.name.removeprefix("batch-"),)]
+
+
+def test_single_file_batches_are_logged_and_streamed_as_they_are(spark, tables, base, tmp_path):
+    raw, (weekly,) = tmp_path / "raw", (base / "processed").iterdir()
+    schema = as_struct("Date string, District string, APMC_Name string, Commodity string, Modal_Price_Rs_Qtl long")
+    write_rows(raw / "prices_20241229_060000.parquet", schema, [("2024-12-29", "Alder", "East", "Onion", 1900)])
+
+    assert run("stream-dataset", raw=raw, lookups=base / "lookups", labels=weekly, output=tmp_path / "stream") == 0
+    streamed = spark.read.parquet(str(tmp_path / "stream/dataset"))
+    assert tuples(streamed, "batch_id", "Date", "Modal_Price_Rs_Qtl") == [("20241229_060000", "2024-12-29", 1900)]
+
+    assert run("ingest", tables=tables, raw=raw, ledger=tmp_path / "ledger", run_date="2024-12-29") == 0
+    assert tuples(spark.read.parquet(str(raw / "batch_id=*")), "district") == [("Birch",)]
