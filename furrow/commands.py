@@ -120,7 +120,7 @@ def recollect(spark: SparkSession, tables: str, raw: str, ledger: str, run_date:
 def repair_ledger(spark: SparkSession, tables: str, ledger: str) -> None:
     """Log every key of market_obs and legacy_obs that the ledger lacks."""
     inputs, stored = Tables(spark, tables), Ledger(spark, ledger)
-    stored.start_from(inputs)
+    stored.start_from(inputs, drop_repeats=True)
     repair(stored, landed_keys(inputs))
 
 

@@ -42,11 +42,11 @@ def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the ledger after every landed key that it lacked has been inserted.
 
     Without the repair, ingest would collect those keys a second time. Here the yard is part of the key.
-    ``was_added`` marks the inserted rows, and no row is ever removed.
+    ``was_added`` marks the inserted rows. Every key is there once, and none is ever removed.
     """
     tables = Tables(spark, data_dir)
     ledger = Ledger(spark, f"{new_folder(spark, 'repair')}/ledger")
-    ledger.start_from(tables)
+    ledger.start_from(tables, drop_repeats=True)
     return repair(ledger, landed_keys(tables))
 
 

@@ -46,13 +46,18 @@ class Ledger:
     spark: SparkSession
     path: str
 
-    def start_from(self, tables: Tables) -> None:
-        """Start as a copy of ``extraction_log``, if there is such a table and the ledger's folder is absent."""
-        if not storage.exists(self.spark, self.path) and tables.has("extraction_log"):
-            with storage.draft_beside(self.spark, self.path) as draft:
-                entries = gather_if_scattered(_entries(tables.extraction_log, "import"), "day")
-                entries.write.partitionBy("day").parquet(draft)
-                storage.rename(self.spark, draft, self.path)
+    def start_from(self, tables: Tables, drop_repeats: bool = False) -> None:
+        """Start as a copy of ``extraction_log``, if there is such a table and the ledger's folder is absent.
+
+        Repeated rows do not mislead the ingest, so the shuffle that drops them is made only on request.
+        """
+        if storage.exists(self.spark, self.path) or not tables.has("extraction_log"):
+            return
+        entries = _entries(tables.extraction_log, "import")
+        by_day = gather(entries.distinct(), "day") if drop_repeats else gather_if_scattered(entries, "day")
+        with storage.draft_beside(self.spark, self.path) as draft:
+            by_day.write.partitionBy("day").parquet(draft)
+            storage.rename(self.spark, draft, self.path)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The logged keys and what logged them. With ``days``, no other day's folder is opened."""

@@ -5,6 +5,7 @@ import pytest
 from furrow.catalog import QUERIES
 from furrow.cli import main
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_QUOTES, SOIL_LOOKUP
+from furrow.sources.ledger import Ledger
 from furrow.streaming.yard_prices import PriceBoard
 from tests.building import as_struct, observation, quote, write_rows, write_tables
 from tests.comparing import tuples
@@ -89,6 +90,16 @@ def test_a_dataset_of_the_history_has_every_observation(spark, tables, tmp_path,
     assert dates == [(f"2024-0{month}-07",) for month in range(1, 9)]
 
 
+def test_a_repaired_ledger_has_every_key_once(spark, tmp_path):
+    logged = [("2024-06-02", "Alder", "Alder-Market-Yard", "Onion")] * 2
+    tables = write_tables(tmp_path, extraction_log=logged, market_obs=[observation(), *[observation("Birch")] * 2])
+    for _ in range(2):
+        assert run("repair-ledger", tables=tables, ledger=tmp_path / "ledger") == 0
+        assert tuples(Ledger(spark, str(tmp_path / "ledger")).read(), "district") == [("Alder",), ("Birch",)]
+    merged = QUERIES["ledger_merge"](spark, tables)
+    assert tuples(merged, "district", "was_added") == [("Alder", False), ("Birch", True)]
+
+
 def test_loaded_batches_serve_as_the_table_that_queries_read(spark, base, tmp_path):
     assert run("load", raw=base / "raw", output=tmp_path / "market_obs.parquet") == 0
     assert run("query", name="latest_price_per_key", tables=tmp_path, output=tmp_path / "result") == 0
