@@ -46,8 +46,12 @@ def fits_broadcast(rows: DataFrame, has_unique_column: bool = False) -> bool:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether even a group that held all of ``rows`` would be no burden for a single task."""
-    spark = rows.sparkSession
-    return source_bytes(rows) <= _as_bytes(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
+    return source_bytes(rows) <= small_input_bytes(rows.sparkSession)
+
+
+def small_input_bytes(spark: SparkSession) -> int:
+    """The size up to which an input counts as small."""
+    return _as_bytes(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
 
 
 def measured(summary: DataFrame) -> DataFrame:

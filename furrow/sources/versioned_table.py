@@ -27,6 +27,8 @@ _PARTITION = "part"
 class VersionedTable:
     """``partition`` names each row's partition, with a text that is safe as a folder name.
 
+    Without it, the rows of each change form one new partition, and are written without a shuffle.
+
     Versions count from 0. Methods that take a ``version`` default to the latest one. The last
     ``kept_versions`` stay readable; it must be at least 2, because a retry reads the version before its own.
     """
@@ -34,7 +36,7 @@ class VersionedTable:
     spark: SparkSession
     path: str
     schema: StructType
-    partition: Column
+    partition: Column | None = None
     kept_versions: int = 10
     _written: dict[int, storage.OwnFolder] = field(default_factory=dict, init=False)
 
@@ -83,8 +85,11 @@ class VersionedTable:
     def _write_partitions(self, rows: DataFrame, version: int) -> dict[str, str]:
         """Write ``rows`` into a new folder, and return where each of their partitions went."""
         made = self._written[version] = storage.OwnFolder(self.spark, f"{self.path}/data", str(version))
-        placed = rows.select(*self.schema.names, self.partition.cast("string").alias(_PARTITION))
-        gather(placed, _PARTITION).write.partitionBy(_PARTITION).parquet(made.path)
+        if self.partition is None:
+            rows.select(*self.schema.names).write.parquet(f"{made.path}/{_PARTITION}=v{version}")
+        else:
+            placed = rows.select(*self.schema.names, self.partition.cast("string").alias(_PARTITION))
+            gather(placed, _PARTITION).write.partitionBy(_PARTITION).parquet(made.path)
         return {
             name.removeprefix(f"{_PARTITION}="): f"data/{posixpath.basename(made.path)}/{name}"
             for name in storage.list_names(self.spark, made.path)

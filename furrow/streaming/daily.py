@@ -25,11 +25,17 @@ Figure = tuple[DataType, Callable[[str], Column]]
 
 
 class _DailyTable:
-    """Sums, minima and maxima per ``day`` and ``key``, partitioned by month. Means are derived on reading."""
+    """Sums, minima and maxima per ``day`` and ``key``. Means are derived on reading.
 
-    def __init__(self, spark: SparkSession, path: str, day: str, key: str, figures: Mapping[str, Figure]):
+    An increment rewrites the days that it has rows for. A table with few keys is kept ``by_month``
+    instead, so that late rows do not scatter it over tiny files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, day: str, key: str, figures: Mapping[str, Figure], by_month: bool = False
+    ):
         schema = struct(**{day: DATE, key: TEXT}, **{name: kind for name, (kind, _) in figures.items()})
-        self.table = VersionedTable(spark, path, schema, F.trunc(day, "month"))
+        self.table = VersionedTable(spark, path, schema, F.trunc(day, "month") if by_month else F.col(day))
         self._keys = (day, key)
         self._merged = [merge(name).alias(name) for name, (_, merge) in figures.items()]
 
@@ -57,7 +63,7 @@ class DailyPrices(IncrementalJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self._seen = SeenRows(spark, f"{output_dir}/counted", "quote_id", "received_at")
-        self._days = _DailyTable(spark, f"{output_dir}/days", "quote_date", "commodity", self._FIGURES)
+        self._days = _DailyTable(spark, f"{output_dir}/days", "quote_date", "commodity", self._FIGURES, by_month=True)
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         trades = priced(arrivals).where(F.col(ARRIVAL) > 0).dropna(subset=["quote_date", "commodity"])

@@ -48,7 +48,7 @@ class QuoteWeatherJoin(IncrementalJob):
         super().__init__(spark, output_dir)
         self.fresh_hours = fresh_hours
         self._quotes = VersionedTable(spark, f"{output_dir}/quotes", _ENRICHED, F.col("stage"))
-        self._readings = VersionedTable(spark, f"{output_dir}/readings", _READING, F.lit("needed"))
+        self._readings = VersionedTable(spark, f"{output_dir}/readings", _READING)
 
     def select(self, quotes: DataFrame, responses: DataFrame) -> DataFrame:
         return quotes.select(*_QUOTE_FIELDS).unionByName(responses, allowMissingColumns=True)
@@ -64,7 +64,7 @@ class QuoteWeatherJoin(IncrementalJob):
         # Of the readings before the earliest unsettled quote, only each district's last can still be chosen.
         moment = F.greatest("fetched_at", earliest).alias("moment")
         needed = latest_per_key(known.select("*", moment), ["district", "moment"], RESPONSE_ORDER)
-        self._readings.replace(needed, emptied=["needed"], version=number)
+        self._readings.replace(needed, emptied=self._readings.folders(number - 1), version=number)
 
         needed = self._readings.read(version=number)
         weather_reached = needed.agg(F.max("fetched_at")).scalar()

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from furrow.operators.picking import latest_per_key
 from furrow.operators.running import max_before
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.plans.observations import PRICE, priced
@@ -14,33 +12,17 @@ from furrow.schemas import DOUBLE, LONG, MARKET_QUOTES, MEASURES, SERIES_KEY, fi
 from furrow.session import concurrently
 from furrow.sources.append_table import AppendTable
 from furrow.sources.tables import Tables
-from furrow.sources.versioned_table import VersionedTable
 from furrow.streaming.jobs import IncrementalJob
+from furrow.streaming.latest_rows import LatestRows
 from furrow.streaming.replay import recorded_quotes, replay
 from furrow.workspace import new_folder
 
-# An increment rewrites the buckets that it has quotes for. Stored tables depend on this number.
-_SERIES_BUCKETS = 8
-
 _BOARD = struct(**fields_of(MARKET_QUOTES, *SERIES_KEY, "quote_date", *QUOTE_ORDER, *MEASURES))
 _QUOTE_FIELDS = fields_of(MARKET_QUOTES, "quote_id", "received_at", *SERIES_KEY, PRICE)
+_QUOTE = struct(**_QUOTE_FIELDS)
 _ALERT = struct(**_QUOTE_FIELDS, previous_quote_id=LONG, previous_price=LONG, price_ratio=DOUBLE)
 
 
-class _LatestQuotes:
-    """A stored table with each series' greatest quote in some order."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, order: tuple[str, ...]):
-        self.table = VersionedTable(spark, path, schema, F.pmod(F.xxhash64(*SERIES_KEY), F.lit(_SERIES_BUCKETS)))
-        self._order = order
-
-    def update(self, quotes: DataFrame, number: int) -> None:
-        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return latest_per_key(stored.unionByName(new), SERIES_KEY, self._order)
-
-        self.table.merge(quotes, latest, number)
-
-
 def _priced_series(quotes: DataFrame) -> DataFrame:
     return priced(quotes).dropna(subset=list(SERIES_KEY))
 
@@ -50,7 +32,7 @@ class PriceBoard(IncrementalJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._board = _LatestQuotes(spark, f"{output_dir}/board", _BOARD, ("quote_date", *QUOTE_ORDER))
+        self._board = LatestRows(spark, f"{output_dir}/board", _BOARD, SERIES_KEY, ("quote_date", *QUOTE_ORDER))
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         is_not_future = F.col("quote_date") <= F.col("received_at").cast("date")
@@ -60,7 +42,7 @@ class PriceBoard(IncrementalJob):
         self._board.update(increment, number)
 
     def result(self) -> DataFrame:
-        return self._board.table.read()
+        return self._board.read()
 
 
 class JumpAlerts(IncrementalJob):
@@ -73,15 +55,14 @@ class JumpAlerts(IncrementalJob):
         super().__init__(spark, output_dir)
         self.least_change = least_change
         self._alerts = AppendTable(spark, f"{output_dir}/alerts", _ALERT)
-        self._last_quotes = _LatestQuotes(spark, f"{output_dir}/last_quotes", struct(**_QUOTE_FIELDS), QUOTE_ORDER)
+        self._last_quotes = LatestRows(spark, f"{output_dir}/last_quotes", _QUOTE, SERIES_KEY, QUOTE_ORDER)
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         return _priced_series(arrivals).select(*_QUOTE_FIELDS)
 
     def apply(self, increment: DataFrame, number: int) -> None:
         # Only the series that the increment quotes are sorted, however many the table remembers.
-        quoted = increment.select(*SERIES_KEY).distinct()
-        remembered = self._last_quotes.table.read(version=number - 1).join(quoted, list(SERIES_KEY), "left_semi")
+        remembered = self._last_quotes.read_before(increment, number)
         concurrently(
             self.spark,
             lambda: self._alerts.append(self._jumps(remembered.unionByName(increment).distinct()), number),

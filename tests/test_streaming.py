@@ -13,6 +13,7 @@ from furrow.streaming.daily import DailyPrices, DailyWeather
 from furrow.streaming.enrichment import QuoteWeatherJoin
 from furrow.streaming.ingest import BoundedDedup, LedgerIngest, stream_dedup_ingest
 from furrow.streaming.jobs import read_arrivals
+from furrow.streaming.latest_rows import layers_to_fold
 from furrow.streaming.outages import FeedOutages
 from furrow.streaming.yard_prices import JumpAlerts, PriceBoard
 from tests.building import quote, response, write_rows
@@ -83,8 +84,8 @@ def test_bounded_dedup_keeps_one_whole_quote_of_every_acceptable_key(spark_at_sc
     assert [row[:3] for row in kept] == sorted({row[:3] for row in acceptable})
 
 
-def test_the_board_takes_revisions_but_not_late_quotes_for_older_days(spark, tmp_path):
-    feeder = Feeder(spark, tmp_path, PriceBoard, MARKET_QUOTES)
+def test_the_board_takes_revisions_but_not_late_quotes_for_older_days(either_session, tmp_path):
+    feeder = Feeder(either_session, tmp_path, PriceBoard, MARKET_QUOTES)
     feeder.run([quote(2, "2024-12-20T10:00"), quote(5, "2024-12-20T10:00", district="Birch")])
     feeder.run(
         [
@@ -97,6 +98,26 @@ def test_the_board_takes_revisions_but_not_late_quotes_for_older_days(spark, tmp
     assert tuples(feeder.job.result(), "district", "quote_id") == [("Alder", 2), ("Birch", 6)]
 
 
+def test_small_increments_do_not_rewrite_a_large_board(spark_at_scale, tmp_path):
+    feeder = Feeder(spark_at_scale, tmp_path, PriceBoard, MARKET_QUOTES)
+    feeder.run([quote(number, "2024-12-20", district=f"District {number}") for number in range(5000)])
+    first_files = set(feeder.job.result().inputFiles())
+    for quote_id, day in ((5001, "22"), (5002, "21"), (5003, "19")):
+        feeder.run([quote(quote_id, f"2024-12-{day}", district="District 0")])
+    assert first_files < set(feeder.job.result().inputFiles())
+    assert tuples(feeder.job.result(), "quote_id") == [(number,) for number in (*range(1, 5000), 5001)]
+
+
+def test_layers_stay_few_and_are_seldom_rewritten():
+    sizes, written = {}, 0
+    for number in range(4096):
+        sizes[str(number)] = 1 + sum(sizes.pop(name) for name in layers_to_fold(sizes, small=0))
+        written += sizes[str(number)]
+        assert len(sizes) <= 13
+    assert written <= 4096 * 12
+    assert layers_to_fold({"old": 90, "new": 1}, small=100) == ["new", "old"]
+
+
 @pytest.mark.parametrize("after_the_work", [False, True])
 def test_daily_prices_count_each_quote_once_across_a_stop(spark, tmp_path, monkeypatch, after_the_work):
     feeder = Feeder(spark, tmp_path, DailyPrices, MARKET_QUOTES)
@@ -120,8 +141,16 @@ def test_daily_weather_leaves_failed_calls_out_of_its_figures(spark, tmp_path):
     ]
 
 
-def test_jump_alerts_remember_the_last_price_across_a_stop(spark, tmp_path, monkeypatch):
-    feeder = Feeder(spark, tmp_path, JumpAlerts, MARKET_QUOTES)
+def test_daily_weather_rewrites_only_the_days_that_got_calls(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, DailyWeather, WEATHER_RESPONSES)
+    feeder.run([response(1, "2024-12-20T10:00")])
+    first_files = set(feeder.job.result().inputFiles())
+    feeder.run([response(2, "2024-12-21T10:00")])
+    assert first_files < set(feeder.job.result().inputFiles())
+
+
+def test_jump_alerts_remember_the_last_price_across_a_stop(either_session, tmp_path, monkeypatch):
+    feeder = Feeder(either_session, tmp_path, JumpAlerts, MARKET_QUOTES)
     feeder.run([quote(1, "2024-12-20", 1000), quote(2, "2024-12-21", 1200)])
     fail_calls(monkeypatch, JumpAlerts, "apply", after_the_work=True)
     feeder.run_into_stop([*[quote(3, "2024-12-22", 1500)] * 2, quote(4, "2024-12-22", 9000, "Birch")])
