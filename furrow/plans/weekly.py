@@ -65,11 +65,12 @@ def run_week(
 
 def transform_outstanding(raw: RawFolder, lookups: Lookups, output_dir: str, workbooks: bool) -> list[DatasetFolder]:
     """Publish every batch without a complete output: the one just landed, and any that a stopped run left."""
-    return [
-        transform_batch(raw, batch_id, lookups, output_dir, workbooks)
-        for batch_id in raw.batch_ids()
-        if not DatasetFolder.of_batch(raw.spark, output_dir, batch_id).is_complete() and raw.has_rows(batch_id)
-    ]
+
+    def is_outstanding(batch_id: str) -> bool:
+        return not DatasetFolder.of_batch(raw.spark, output_dir, batch_id).is_complete()
+
+    outstanding = raw.with_files(filter(is_outstanding, raw.batch_ids()))
+    return [transform_batch(raw, batch_id, lookups, output_dir, workbooks) for batch_id in outstanding]
 
 
 def weekly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

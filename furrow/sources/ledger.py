@@ -93,12 +93,16 @@ class Ledger:
         self._mark_logged(batch.batch_id)
 
     def catch_up(self, raw: RawFolder) -> None:
-        """Log what is missing of every batch in ``raw`` that is not marked as logged."""
+        """Log what is missing of the batches in ``raw`` that are not marked as logged.
+
+        They are checked together, so taking over years of an earlier job's files is one pass over the ledger.
+        """
         marks = set(storage.list_names(self.spark, f"{self.path}/{_MARKS}"))
-        for batch_id in raw.batch_ids():
-            if file_name_of(batch_id) not in marks and raw.has_rows(batch_id):
-                self.insert_missing(raw.read_batch(batch_id), batch_id)
-                self._mark_logged(batch_id)
+        unlogged = list(raw.with_files(batch_id for batch_id in raw.batch_ids() if file_name_of(batch_id) not in marks))
+        if unlogged:
+            self.insert_missing(raw.read_batches(unlogged), "catch-up")
+        for batch_id in unlogged:
+            self._mark_logged(batch_id)
 
     def _mark_logged(self, batch_id: str) -> None:
         storage.write_text(self.spark, f"{self.path}/{_MARKS}/{file_name_of(batch_id)}", "")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -58,13 +59,15 @@ class RawFolder:
     def batch_ids(self) -> list[str]:
         return sorted(self._batch_paths())
 
-    def has_rows(self, batch_id: str) -> bool:
-        """False for a batch folder that holds no Parquet file."""
-        names = storage.list_names(self.spark, self._batch_paths()[batch_id])
-        return any(name.endswith(".parquet") for name in names)
+    def with_files(self, batch_ids: Iterable[str]) -> Iterator[str]:
+        """The given batches, except for folders that hold no Parquet file."""
+        paths = self._batch_paths()
+        for batch_id in batch_ids:
+            if any(name.endswith(".parquet") for name in storage.list_names(self.spark, paths[batch_id])):
+                yield batch_id
 
     def newest_batch_id(self) -> str | None:
-        return next(filter(self.has_rows, reversed(self.batch_ids())), None)
+        return next(self.with_files(reversed(self.batch_ids())), None)
 
     def land(self, rows: DataFrame) -> LandedBatch | None:
         """Publish ``rows`` as the newest batch, all at once. Without rows no batch is made."""
@@ -89,6 +92,12 @@ class RawFolder:
         stored = self._reader().schema(self._schema_of(path)).parquet(path)
         return to_current_shape(stored.withColumn("batch_id", F.lit(batch_id)))
 
+    def read_batches(self, batch_ids: Sequence[str]) -> DataFrame:
+        """Some batches in the schema of ``market_obs``. A single one is read without looking at the others."""
+        if len(batch_ids) == 1:
+            return self.read_batch(batch_ids[0])
+        return self.read_all().where(F.col("batch_id").isin(list(batch_ids))).drop("source_shape")
+
     def read_all(self) -> DataFrame:
         """Every batch in the schema of ``market_obs``, with the ``source_shape`` that its file had.
 

@@ -94,6 +94,21 @@ def test_ledger_stays_unique_and_reads_one_day_alone(spark, frame, tmp_path):
     assert len(ledger.read(["2024-06-09"]).inputFiles()) == 1
 
 
+def test_ledger_catches_up_with_many_batches_in_one_append(spark, tmp_path):
+    legacy = struct(**fields_of(LEGACY_OBS, *LEGACY_OBS.names[1:]))
+    scraped = observation("Birch", price="NR", arrival_quantity_qtl="12")
+    write_rows(tmp_path / "raw/raw_20240602_000000.parquet", legacy, [scraped])
+    write_rows(tmp_path / "raw/raw_20240603_000000.parquet", BATCH, [observation(), observation("Birch")])
+    write_rows(tmp_path / "raw/batch_id=20240604_000000/a.parquet", BATCH, [observation(), observation("Cedar")])
+    (tmp_path / "raw/batch_id=20240605_000000").mkdir()
+
+    raw, ledger = RawFolder(spark, str(tmp_path / "raw")), Ledger(spark, str(tmp_path / "ledger"))
+    for _ in range(2):
+        ledger.catch_up(raw)
+        assert tuples(ledger.read(), "district") == [("Alder",), ("Birch",), ("Cedar",)]
+        assert len(list((tmp_path / "ledger/day=2024-06-02").iterdir())) == 1
+
+
 def test_batch_table_replaces_only_the_batches_that_it_is_given(spark, frame, tmp_path):
     schema = struct(batch_id=TEXT, value=LONG)
     table = BatchTable(spark, str(tmp_path), schema)
