@@ -32,6 +32,7 @@ _OPTIONS = {
     "workbooks": {"action": "store_true", "help": "also write the dataset as Excel workbooks"},
     "fail_if_idle": {"action": "store_true", "help": "exit with 1 if there was nothing to land or transform"},
     "redo": {"metavar": "BATCH_ID", "nargs": "+", "help": "batches to build again although the output has them"},
+    "redo_stale": {"action": "store_true", "help": "build again the batches that edits to the lookups have outdated"},
     "model": {"choices": commands.MODELS},
     "target": {"choices": commands.PREDICTORS},
     "trained": {"metavar": "DIR", "help": "output folder of the command train"},

@@ -137,10 +137,10 @@ def upsert(spark: SparkSession, tables: str, output: str) -> None:
     table.merge_quotes(inputs.market_quotes)
 
 
-def backfill(spark: SparkSession, tables: str, output: str, redo: Sequence[str] = ()) -> None:
+def backfill(spark: SparkSession, tables: str, output: str, redo: Sequence[str] = (), redo_stale: bool = False) -> None:
     """Build the dataset of every batch of market_obs that the output lacks."""
     inputs = Tables(spark, tables)
-    builds.backfill(inputs.market_obs, Lookups.from_tables(inputs), output, redo)
+    builds.backfill(inputs.market_obs, Lookups.from_tables(inputs), output, redo, redo_stale)
 
 
 def history(spark: SparkSession, tables: str, output: str) -> None:

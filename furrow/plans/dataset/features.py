@@ -24,6 +24,9 @@ from furrow.workspace import materialize
 COST = "typical_costs_rs_per_ha"
 YIELD = "average_yield_tons_per_ha"
 
+# What the dataset holds for a crop whose cost or yield is not known.
+CROP_DEFAULTS = {COST: 0, YIELD: 0.0}
+
 # The columns that get codes, in the order of the dataset.
 CATEGORIES = ("soil_type", "water_requirement", "season", "export_potential", "district", "commodity")
 
@@ -62,7 +65,7 @@ def with_growing_conditions(rows: DataFrame) -> DataFrame:
 def with_profitability(rows: DataFrame) -> DataFrame:
     """Take an unknown cost or yield as 0, and add the revenue of a hectare and its ratio to the cost."""
     revenue = agronomy.revenue_per_ha(F.col(YIELD), F.col("modal_price_rs_qtl"))
-    return rows.fillna({COST: 0, YIELD: 0.0}).withColumns(
+    return rows.fillna(CROP_DEFAULTS).withColumns(
         {"revenue_per_ha": revenue, "price_to_cost_ratio": agronomy.price_to_cost_ratio(revenue, F.col(COST))}
     )
 
@@ -104,9 +107,13 @@ class CodedLookups:
     codes: LabelCodes
 
     @classmethod
-    def of(cls, lookups: Lookups, codes: LabelCodes) -> CodedLookups:
-        # Without a scope the codes also serve later rows, whose keys may be only in the lookup.
-        how = "left" if codes.scope else "full"
+    def of(cls, lookups: Lookups, codes: LabelCodes, fitted_keys_only: bool = False) -> CodedLookups:
+        """Put the codes on the lookups.
+
+        ``fitted_keys_only`` is enough for the rows that the codes were fitted on. Later rows may have
+        keys that only a lookup knows, and keeping those takes a shuffle.
+        """
+        how = "left" if fitted_keys_only else "full"
         tables = {
             key: codes.look_up(codes.of(key).join(lookup, key, how), categories)
             for key, lookup, categories in _dimensions(lookups)

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from furrow.plans.dataset.builds import DatasetFolder, backfill, publish_dataset, transform_newest
+from furrow.plans.dataset.builds import DatasetFolder, backfill, publish_dataset, stale_batches, transform_newest
 from furrow.plans.dataset.cleansed import build_cleansed
 from furrow.plans.dataset.labels import StableDictionary
 from furrow.plans.quality.cleansing import cleanse
@@ -63,6 +63,39 @@ def test_without_a_batch_the_transform_reports_it_and_writes_nothing(spark, look
     assert not list(tmp_path.iterdir())
 
 
+def test_a_stopped_rebuild_is_not_taken_for_complete(spark, frame, lookups, tmp_path, monkeypatch):
+    raw, output_dir = RawFolder(spark, str(tmp_path / "raw")), str(tmp_path / "processed")
+    raw.land(frame(spark, MARKET_OBS, [observation()]).drop("batch_id"))
+    output = transform_newest(raw, lookups, output_dir)
+    assert output.is_complete()
+
+    fail_calls(monkeypatch, DatasetFolder, "write_export")
+    with pytest.raises(Stop):
+        transform_newest(raw, lookups, output_dir)
+    assert not output.is_complete()
+    assert transform_newest(raw, lookups, output_dir).is_complete()
+
+
+def test_backfill_redoes_only_the_batches_that_edited_lookups_outdate(spark, frame, lookups, tmp_path):
+    rows = [
+        observation(batch_id="untouched"),
+        observation("Elm", "Rye", batch_id="still unknown"),
+        observation("Birch", batch_id="new soil"),
+        observation(commodity="Kale", batch_id="new crop"),
+    ]
+    edited = Lookups(
+        lookups.soil.union(frame(spark, SOIL_LOOKUP, [("Birch", "", None, 0, 0, math.nan, None)])),
+        lookups.crops.union(frame(spark, CROP_METADATA, [("Kale", "Rabi", None, None, math.nan, None)])),
+    )
+    observations = frame(spark, MARKET_OBS, rows)
+    table = backfill(observations, lookups, str(tmp_path / "kept"), redo_stale=True)
+    assert stale_batches(table.read(), edited) == ["new crop", "new soil"]
+
+    backfill(observations, edited, str(tmp_path / "kept"), redo_stale=True)
+    assert stale_batches(table.read(), edited) == []
+    assert_same_rows(table.read(), backfill(observations, edited, str(tmp_path / "fresh")).read().toArrow())
+
+
 def test_backfill_builds_only_missing_batches_and_those_to_redo(spark, frame, lookups, tmp_path):
     def run(price, batch_ids, redo=()):
         rows = frame(spark, MARKET_OBS, [observation(price=price, batch_id=batch_id) for batch_id in batch_ids])
