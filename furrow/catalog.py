@@ -20,6 +20,7 @@ from furrow.plans.market import (
 )
 from furrow.plans.models import crops, forecast, importance, prices, zones
 from furrow.plans.quality import (
+    blind_spots,
     cleansing,
     completeness,
     feeds,
@@ -84,6 +85,8 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         feeds.fallback_weather_recovery,
         feeds.scrape_outcome_report,
         feeds.quote_delay_report,
+        blind_spots.quote_revision_report,
+        blind_spots.main_yard_coverage,
         scraped_history.scrape_position_audit,
         scraped_history.ingest_overlap_report,
     ),
