@@ -14,12 +14,14 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Share out a small input, which Spark reads with a task or two, before costly work on it.
 
     Later grouping by ``keys`` reuses the shuffle. A large input is returned as it is: it has tasks
-    enough, and its hot keys must be reduced before anything is shuffled.
+    enough, and its hot keys must be reduced before anything is shuffled. Without keys, so is one that
+    already comes in enough files.
     """
     if not fits_one_task(rows):
         return rows
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows) // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+    is_worthwhile = tasks > (1 if keys else max(1, len(rows.inputFiles())))
+    return rows.repartition(tasks, *keys) if is_worthwhile else rows
 
 
 def gather(rows: DataFrame, column: str) -> DataFrame:

@@ -62,6 +62,22 @@ def test_only_small_inputs_are_spread(spark, spark_at_scale, medium_dir):
     assert "Exchange" not in plan_of(spread(Tables(spark_at_scale, medium_dir).market_obs, "district"))
 
 
+def test_a_small_input_in_enough_files_is_not_shuffled(spark):
+    in_one, in_many = (
+        materialize(spark.range(0, 100_000, 1, files).select(F.xxhash64("id").alias("value")))
+        for files in (1, spark.sparkContext.defaultParallelism)
+    )
+    assert "Exchange" in plan_of(spread(in_one))
+    assert "Exchange" not in plan_of(spread(in_many))
+
+
+def test_small_lookups_get_the_codes_of_their_own_batch_without_a_shuffle(spark, small_dir, tmp_path):
+    tables = Tables(spark, small_dir)
+    lookups = Lookups.from_tables(tables)
+    coded = CodedLookups.of(lookups, fit_codes(tables.market_obs, lookups).save(str(tmp_path)), fitted_keys_only=True)
+    assert not any("hashpartitioning" in plan_of(table) for table in coded.tables.values())
+
+
 def test_rows_are_gathered_only_if_they_are_scattered(spark_at_scale):
     numbers = spark_at_scale.range(0, 800, 1, 8)
     in_runs, scattered = (numbers.withColumn("batch", F.expr(rule)) for rule in ("id DIV 40", "id % 20"))
