@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
