@@ -8,12 +8,18 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.llm.decontamination import find_contamination
 from furrow.llm.main_text import extract_main_text
 from furrow.llm.mixing import Recipe, plan_mix
+from furrow.llm.near_duplicates import duplicate_groups
+from furrow.llm.pii import find_pii, fit_span_classifier
+from furrow.llm.pii_rules import SURE_KINDS
 from furrow.llm.quality import ACCEPTED_FROM, describe, fit_quality
 from furrow.llm.quotas import Source
+from furrow.llm.repeats import remove_repeats
 from furrow.llm.rows import read_table
 from furrow.llm.search import is_usable, top_k
+from furrow.llm.spans import listed
 from furrow.llm.warc import read_warc, write_warc
 from furrow.workspace import new_folder
 
@@ -34,6 +40,23 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "labels").where(~is_held_out())
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's best passage for each benchmark item that it holds."""
+    return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")).drop("key")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, counts and a digest of its sure spans of personal data, and a list of all its spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    kinds = F.col("sure_spans.kind")
+    return find_pii(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in SURE_KINDS),
+        F.sha2(listed(F.col("sure_spans")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches among all other vectors for every fiftieth, with components as ``floor(256 * x)``."""
     quantized = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
@@ -56,6 +79,23 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, where a link is a Jaccard similarity of 0.9 or more between 3-word shingles."""
+    groups = duplicate_groups(read_table(spark, sf_dir, "documents"), width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of 150% takes from each document, with sources weighing 3, 1 and 2 in turn."""
     plan = plan_mix(read_table(spark, sf_dir, "documents"), STANDARD_MIX).withColumn("quota", F.col("quotas")[0])
