@@ -87,19 +87,27 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
             builder.open(tag.lower(), attributes)
     builder.add_text(html[position:])
     builder.end_block()
-    _settle_furniture(builder.elements)
+    _settle_furniture(builder.elements, builder.blocks)
     return builder.elements, [block for block in builder.blocks if not block.owner.is_furniture]
 
 
-def _settle_furniture(elements: list[Element]) -> None:
-    """Clear the wrappers of the article, such as a form around the whole page, and mark all inside the rest."""
-    wrappers = set()
+def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Clear the wrappers of the article, such as a form around the whole page, and mark all inside the rest.
+
+    A wrapper holds a ``<main>`` or ``<article>``, or else the top heading and most of the page's text.
+    """
+    held = Counter()
+    for block in blocks:
+        held[block.owner] += len(block.text) - block.linked
+    half_the_page = held.total() / 2
+    with_landmark, with_title = set(), set()
     for element in reversed(elements):
-        if element in wrappers and element.may_wrap_article:
+        held[element.parent] += held[element]
+        if element.may_wrap_article and (element in with_landmark or (element in with_title and held[element] > half_the_page)):
             element.is_furniture = False
-        is_landmark = element.tag in ("main", "article") or (element.tag == "h1" and element.parent.is_content)
-        if not element.is_furniture and (is_landmark or element in wrappers):
-            wrappers.add(element.parent)
+        for holders, tags in ((with_landmark, ("main", "article")), (with_title, ("h1",))):
+            if not element.is_furniture and (element.tag in tags or element in holders):
+                holders.add(element.parent)
     for element in elements[1:]:
         element.is_furniture |= element.parent.is_furniture
 
