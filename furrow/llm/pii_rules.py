@@ -119,6 +119,7 @@ def _votes(candidate: Column) -> Column:
     def announced_by(words: str) -> Column:
         return before.rlike(rf"(?iu)(?<!\p{{L}}){_any_of(words)}(?:\P{{L}}+\p{{L}}+){{0,2}}\P{{L}}*\z")
 
+    is_titled = (kind == "name") & before.rlike(rf"\b{_any_of(_TITLES)}\.? \z")
     check_digits = {
         "ip": F.when(~value.contains(":"), _is_ipv4(value)),
         "card": _is_card(value),
@@ -131,7 +132,7 @@ def _votes(candidate: Column) -> Column:
         "phone": F.when(value.rlike(rf"^\+{_any_of(_CALLING_CODES)}"), True),
         "address": value.rlike(rf" {_any_of(_STREET_TYPES)}(?: |$)"),
         "iban": value.rlike(f"^{_any_of(_IBAN_COUNTRIES)}"),
-        "name": value.rlike(rf"^({_any_of(_GIVEN_NAMES)}) (?!\1$)"),
+        "name": F.when(value.rlike(rf"^({_any_of(_GIVEN_NAMES)}) (?!\1$)"), True).when(~is_titled, False),
         "secret": F.when(value.rlike(f"^{_any_of(_KEY_PREFIXES)}"), True),
     }
     verdicts = (
@@ -140,7 +141,7 @@ def _votes(candidate: Column) -> Column:
         by_kind(gazetteer),
         F.when(by_kind({name: announced_by(cues) for name, cues in _CUES.items()}), True),
         F.when(announced_by(_HARMLESS_CUES), False),
-        F.when((kind == "name") & before.rlike(rf"\b{_any_of(_TITLES)}\.? \z"), True),
+        F.when(is_titled, True),
     )
     return F.array(*(F.coalesce(verdict.cast("int") * 2 - 1, F.lit(0)) for verdict in verdicts))
 

@@ -25,15 +25,16 @@ def matches(text: Column, pattern: str) -> Column:
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_NOT_THE_MARK)), pattern, f"{_MARK}$0{_MARK}")
 
     def locate(pieces: Column, ends: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2)),
-            lambda index: F.struct(
+        def match(index: Column) -> Column:
+            earlier = F.concat_ws("", *(F.get(pieces, index - back) for back in (3, 2, 1)))
+            return F.struct(
                 F.get(ends, index - 1).alias("start"),
                 F.get(ends, index).alias("end"),
                 F.get(pieces, index).alias("value"),
-                F.substring(F.get(pieces, index - 1), -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
-            ),
-        )
+                F.substring(earlier, -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
+            )
+
+        return F.transform(F.sequence(F.lit(1), F.size(pieces) - 1, F.lit(2)), match)
 
     def located(pieces: Column) -> Column:
         ends = _running(F.transform(pieces, lambda piece: F.length(piece)), lambda total, more: total + more)
