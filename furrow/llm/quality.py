@@ -62,7 +62,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def calibrated(values: pa.Array) -> pa.Array:
-            return pa.array(np.interp(self.features(values) @ self.weights, self.knots, self.probabilities))
+            # A product's last digits depend on the row's place in the batch, but equal texts should score alike.
+            return pa.array(np.interp(self.features(values) @ self.weights, self.knots, self.probabilities).round(9))
 
         return calibrated(statistics)
 
