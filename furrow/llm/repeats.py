@@ -146,7 +146,10 @@ def _shared_segments(pack: int, rows: pa.Table, replies: pa.Table, length: int,
     for (_, segment), starts in crowded.items():
         window_hashes = gram_hashes(np.frombuffer(segment, np.uint8), length).view(np.int64)
         for shift, window_hash in enumerate(window_hashes.tolist()):
-            whole[window_hash, segment[shift : shift + length]] += [start + shift for start in starts]
+            whole[window_hash, segment[shift : shift + length]].append(starts[0] + shift)
+        # One copy's windows meet the rest of the corpus. The copies repeat each other, and need not be cut up.
+        if len(starts) > 1:
+            whole[int(window_hashes[0]), segment] += starts
     columns = [[pack] * len(whole), [anchor for anchor, _ in whole], [segment for _, segment in whole], list(whole.values())]
     return pa.table(columns, schema=_SEGMENTS)
 
