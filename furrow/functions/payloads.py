@@ -1,37 +1,56 @@
 """Strict reading of JSON response bodies. A bad body gives null and never fails the job."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "end_of_body_7f3c9a1e"
+# Names that no body can know, and so cannot use to close its wrapper and open another.
+_WRAPPER, _END_MARK = (f"{purpose}_{uuid.uuid4().hex}" for purpose in ("parts", "end"))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
 
-def parse_body(text: Column, paths: Iterable[str]) -> Column:
-    """Parse a body once, keeping what :func:`member` needs to look up the dotted ``paths``.
+def _parse_wrapped(text: Column, fields: Iterable[str]) -> Column:
+    """Parse a body as the first element of an array whose second must be the end mark.
 
-    Spark's parser stops after the first value and overlooks what follows it. The body is therefore
-    parsed as the first element of an array whose second element must be a known mark. Members are
-    kept as variants, so that one of an unexpected kind does not make the whole body unreadable.
+    On its own, Spark's parser stops after the first value and overlooks what follows it.
     """
-    parents = "".join(f"`{parent}` variant, " for parent in sorted({path.split(".")[0] for path in paths}))
-    schema = f"parts array<struct<{parents}{_END_MARK} boolean>>, broken string"
-    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    schema = f"{_WRAPPER} array<struct<{', '.join([*fields, f'{_END_MARK} boolean'])}>>, broken string"
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
     return F.when(text.rlike(r"\A\s*\{"), F.from_json(wrapped, schema, _STRICT_JSON))
 
 
-def is_whole_object(body: Column) -> Column:
-    """Whether the body was one complete JSON object and nothing else."""
-    return body["broken"].isNull() & F.get(body["parts"], 1)[_END_MARK].isNotNull()
+def parse_body(text: Column, paths: Iterable[str]) -> Column:
+    """Parse a body, keeping only the members at the dotted ``paths`` for :func:`member`.
+
+    Members are kept as variants, whatever their kind. Of a member that is named twice, the last counts.
+    """
+    leaves = defaultdict(list)
+    for parent, leaf in (path.split(".") for path in paths):
+        leaves[parent].append(f"`{leaf}` variant")
+    return _parse_wrapped(text, (f"`{parent}` struct<{', '.join(fields)}>" for parent, fields in leaves.items()))
+
+
+def is_whole_object(body: Column, text: Column) -> Column:
+    """Whether ``text``, which gave ``body``, is one complete JSON object and nothing else.
+
+    A parent that is no object also marks a body as broken. Only then is it read again, for its syntax alone.
+    """
+
+    def is_sound(parsed: Column) -> Column:
+        return parsed["broken"].isNull() & F.get(parsed[_WRAPPER], 1)[_END_MARK].isNotNull()
+
+    has_sound_syntax = F.exists(F.array(_parse_wrapped(text, ())), is_sound)
+    return F.when(body["broken"].isNull(), is_sound(body)).otherwise(has_sound_syntax)
 
 
 def member(body: Column, path: str) -> Column:
     """The variant at a dotted, case-sensitive path; null where a step of the path is absent or no object."""
-    parent, below = path.split(".", 1)
-    return F.try_variant_get(F.get(body["parts"], 0)[parent], f"$.{below}", "variant")
+    parent, leaf = path.split(".")
+    return F.get(body[_WRAPPER], 0)[parent][leaf]
 
 
 def is_absent(value: Column) -> Column:

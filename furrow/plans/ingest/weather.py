@@ -56,13 +56,13 @@ def _open_bodies(responses: DataFrame) -> DataFrame:
         return F.when(F.col("feed") == PRIMARY_FEED, in_primary).otherwise(in_legacy)
 
     members = (
-        spread(responses, "response_id")
+        spread(responses)
         .withColumn("body", F.when(F.col("status_code") == 200, payloads.parse_body(F.col("payload"), paths)))
         .withColumns({f"json_{measure}": member(measure) for measure in WEATHER})
     )
     digits = {measure: payloads.number_text(F.col(f"json_{measure}")) for measure in WEATHER}
     absences = {f"lacks_{measure}": payloads.is_absent(F.col(f"json_{measure}")) for measure in WEATHER}
-    return computed_once(members, is_object=payloads.is_whole_object(body), **digits, **absences)
+    return computed_once(members, is_object=payloads.is_whole_object(body, F.col("payload")), **digits, **absences)
 
 
 def _outcome() -> Column:

@@ -6,7 +6,7 @@ from furrow.plans.ingest.pages import PageLayout, all_quotes, latest_quotes
 from furrow.plans.ingest.weather import current_weather, parse_responses
 from furrow.schemas import PORTAL_PAGES, WEATHER, WEATHER_RESPONSES
 from tests.building import price_table, response
-from tests.comparing import tuples
+from tests.comparing import plan_of, tuples
 
 FALLBACK = (25.0, 50.0, 0.0)
 MALFORMED = ("malformed", *FALLBACK)
@@ -36,6 +36,14 @@ def test_primary_bodies(spark, frame):
         '{"main":{"temp":1,"humidity":2},"rain":{"1h":null}}': ("ok", 1.0, 2.0, 0.0),
         '{"m\\u0061in":{"temp":1,"humidity":2},"note":"' + "x" * 50_000 + '"}': ("ok", 1.0, 2.0, 0.0),
         '{"id":1,"id":2,"main":{"temp":1e-9,"humidity":0.00000001}}': ("ok", 1e-9, 1e-8, 0.0),
+        '{"main":{"temp":1,"humidity":2,"pressure":1,"pressure":1}}': ("ok", 1.0, 2.0, 0.0),
+        '{"main":{"temp":1,"humidity":2},"current":{"a":1,"a":2}}': ("ok", 1.0, 2.0, 0.0),
+        '{"main":{"temp":1,"humidity":2,"temp":3}}': ("ok", 3.0, 2.0, 0.0),
+        '{"rain":"none","current":[1,{}],"main":{"temp":1,"humidity":2}}': ("ok", 1.0, 2.0, 0.0),
+        '{"main":{"temp":1,"humidity":2},"rain":""}': ("ok", 1.0, 2.0, 0.0),
+        '{"main":{"temp":1,"humidity":2},"rain":[1,}': MALFORMED,
+        '{"main":{"temp":1,"humidity":2},"rain":{"1h":{"a":1}}}': MALFORMED,
+        '{"main":{"temp":1,"humidity":2}}],"parts":[{"main":{"temp":7,"humidity":2}}': MALFORMED,
         '{"main":{"temp":null,"humidity":58}}': MALFORMED,
         '{"main":{"temp":"NaN","humidity":58}}': MALFORMED,
         '{"main":{"temp":1,"humidity":2},"unused":[1,}': MALFORMED,
@@ -58,6 +66,10 @@ def test_primary_bodies(spark, frame):
     assert parsed(spark, frame, [{"payload": body} for body in expected]) == list(expected.values())
 
 
+def test_bodies_are_parsed_without_python(spark, frame):
+    assert "Python" not in plan_of(parse_responses(frame(spark, WEATHER_RESPONSES, [response(1, "2024-12-29")])))
+
+
 def test_every_legacy_measure_has_a_default(spark, frame):
     expected = {
         '{"current":{"temp_c":24.3,"humidity":58,"precip_mm":0.4}}': ("ok", 24.3, 58.0, 0.4),
