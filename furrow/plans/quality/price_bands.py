@@ -1,14 +1,14 @@
 """Each commodity's plausible price band per month, found by trimming outliers until none is left.
 
-The rows are reduced to a count per price. A month with a checked, moderate number of distinct
-prices is then trimmed to the end inside one task. Any other is trimmed by Spark aggregates, one
-job for each pass.
+The rows are reduced to a count per price, and a month's prices are cut into blocks of a checked size.
+A month of one block is trimmed to the end inside a task. Any other takes one job for each pass, which adds
+up its blocks. Both go by :func:`_band`, whose whole-number arithmetic is exact even on a band's very edge.
 """
 
 from __future__ import annotations
 
 import math
-from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from furrow.functions.dates import month_of
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
-from furrow.operators.sizing import fits_one_task, measured
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.sources.tables import Tables
 from furrow.workspace import materialize
 
 SIGMAS = 3
 _GROUP = ["commodity", "obs_month"]
-_BAND = "row_count long, kept_count long, mean_price double, stddev double"
+_BAND = "kept_count long, mean_price double, stddev double, lowest long, highest long"
+_HIGHEST_PRICE = 2**63 - 1
 
 
 def find_price_bands(observations: DataFrame, prices_per_task: int = 500_000) -> DataFrame:
@@ -33,68 +32,76 @@ def find_price_bands(observations: DataFrame, prices_per_task: int = 500_000) ->
     prices = dated(priced(observations)).select(
         "commodity", month_of(F.col("obs_date")).alias("obs_month"), F.col(PRICE).alias("price")
     )
-    counts = measured(spread(prices, *_GROUP).groupBy(*_GROUP, "price").count())
-    bands = _trim_in_tasks(counts) if fits_one_task(counts) else _trim_any_size(counts, prices_per_task)
-    mean, reach = F.col("mean_price"), SIGMAS * F.col("stddev")
-    return bands.select(
-        *_GROUP, "row_count", "kept_count", mean, (mean - reach).alias("band_low"), (mean + reach).alias("band_high")
+    counts = materialize(prices.groupBy(*_GROUP, "price").count())
+    sizes = counts.groupBy(*_GROUP).agg(
+        F.sum("count").alias("row_count"), F.ceil(F.count("*") / prices_per_task).alias("blocks")
     )
+    blocks = materialize(
+        attach(counts, sizes, _GROUP)
+        .groupBy(*_GROUP, "row_count", "blocks", F.pmod(F.xxhash64("price"), "blocks").alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("price", "count"))).alias("prices"))
+    )
+    bands, wide = _trim_in_tasks(blocks.where("blocks = 1")), blocks.where("blocks > 1")
+    if not wide.isEmpty():
+        bands = bands.unionByName(_trim_by_passes(wide))
+    mean, reach = F.col("band.mean_price"), SIGMAS * F.col("band.stddev")
+    edges = (mean - reach).alias("band_low"), (mean + reach).alias("band_high")
+    return bands.select(*_GROUP, "row_count", "band.kept_count", mean, *edges)
 
 
-def _trim(prices: list[int], counts: list[int]) -> tuple[int, int, float, float]:
-    """Trim one group. Whole-number arithmetic decides exactly for a price on the band's very edge."""
-    left = deque(sorted(zip(prices, counts)))
-    n = row_count = sum(counts)
-    total = sum(price * count for price, count in left)
-    squares = sum(price * price * count for price, count in left)
-    while True:
-        scatter = n * squares - total * total
-        removed = []
-        for end, pop in ((0, left.popleft), (-1, left.pop)):
-            while (n * left[end][0] - total) ** 2 * (n - 1) > SIGMAS**2 * n * scatter:
-                removed.append(pop())
-        if not removed:
-            return row_count, n, total / n, math.sqrt(scatter / (n * (n - 1))) if n > 1 else 0.0
-        for price, count in removed:
-            n, total, squares = n - count, total - price * count, squares - price * price * count
-
-
-def _trim_in_tasks(counts: DataFrame) -> DataFrame:
+def _band(count: int, total: int, squares: int) -> tuple[int, float, float, int, int]:
+    """The fields of ``_BAND`` for prices with these sums. The last two are the whole prices at the band's ends."""
+    scatter, degrees = count * squares - total * total, max(count - 1, 1)
+    reach = math.isqrt(SIGMAS**2 * count * scatter // degrees)
+    lowest, highest = max(-((reach - total) // count), 0), min((total + reach) // count, _HIGHEST_PRICE)
+    return count, total / count, math.sqrt(scatter / (count * degrees)), lowest, highest
+
+
+def _range_sums(prices: np.ndarray, counts: np.ndarray) -> Callable[[int, int], np.ndarray]:
+    """A function that gives the count, sum and sum of squares of the sorted prices within two bounds."""
+    powers = prices.astype(object)[:, None] ** [0, 1, 2]
+    running = np.vstack([[0, 0, 0], np.cumsum(powers * counts.astype(object)[:, None], axis=0)])
+    return lambda low, high: running[np.searchsorted(prices, high, "right")] - running[np.searchsorted(prices, low)]
+
+
+def _trim(prices: np.ndarray, counts: np.ndarray) -> tuple[int, float, float, int, int]:
+    sums_within, low, high, before = _range_sums(prices, counts), 0, _HIGHEST_PRICE, None
+    while (band := _band(*sums_within(low, high))) != before:
+        low, high, before = max(low, band[-2]), min(high, band[-1]), band
+    return band
+
+
+def _trim_in_tasks(blocks: DataFrame) -> DataFrame:
     @F.pandas_udf(_BAND)
-    def trim(prices: pd.Series, tallies: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_trim(*map(np.ndarray.tolist, group)) for group in zip(prices, tallies)])
+    def trim(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_trim, prices, counts))
 
-    groups = counts.groupBy(*_GROUP).agg(F.collect_list(F.struct("price", "count")).alias("prices"))
-    return groups.select(*_GROUP, trim("prices.price", "prices.count").alias("band")).select(*_GROUP, "band.*")
+    return blocks.select(*_GROUP, "row_count", trim("prices.price", "prices.count").alias("band"))
 
 
-def _trim_any_size(counts: DataFrame, prices_per_task: int) -> DataFrame:
-    sizes = materialize(counts.groupBy(*_GROUP).agg(F.count("*").alias("prices"), F.sum("count").alias("row_count")))
-    wide = sizes.where(F.col("prices") > prices_per_task).drop("prices")
-    if wide.isEmpty():
-        return _trim_in_tasks(counts)
-    marked = attach(counts, wide, _GROUP)
-    is_wide = F.isnotnull("row_count")
-    return _trim_in_tasks(marked.where(~is_wide)).unionByName(_trim_by_aggregates(marked.where(is_wide)))
+def _trim_by_passes(blocks: DataFrame) -> DataFrame:
+    """The sums travel as text, because they outgrow every numeric type."""
 
+    @F.pandas_udf("array<string>")
+    def block_sums(prices: pd.Series, counts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
+        ranges = zip(map(_range_sums, prices, counts), lows, highs)
+        return pd.Series([list(map(str, sums_within(low, high))) for sums_within, low, high in ranges])
+
+    @F.pandas_udf(_BAND)
+    def band_of(groups: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(_band(*(sum(map(int, parts)) for parts in zip(*sums))) for sums in groups)
 
-def _trim_by_aggregates(counts: DataFrame) -> DataFrame:
-    """Trim groups whose rows carry the ``row_count`` that they started with."""
-    price, count, mean = F.col("price"), F.col("count"), F.col("mean_price")
-    kept = materialize(counts)
+    state = [*_GROUP, "low", "high", "kept_before"]
+    bounds = blocks.select(*_GROUP, *map(F.lit, (0, _HIGHEST_PRICE, -1))).toDF(*state).distinct()
     while True:
-        means = kept.groupBy(*_GROUP).agg((F.sum(price.cast("double") * count) / F.sum(count)).alias("mean_price"))
-        variance = F.zeroifnull(F.try_divide(F.sum(count * (price - mean) ** 2), F.sum(count) - 1))
-        bands = materialize(
-            attach(kept, means, _GROUP)
-            .groupBy(*_GROUP, "row_count", "mean_price")
-            .agg(F.sum(count).alias("kept_count"), F.sqrt(variance).alias("stddev"))
-        )
-        judged = attach(kept, bands.select(*_GROUP, "mean_price", "stddev"), _GROUP)
-        is_outlier = F.abs(price - mean) > SIGMAS * F.col("stddev")
-        if judged.where(is_outlier).isEmpty():
-            return bands
-        kept = materialize(judged.where(~is_outlier).select(*counts.columns))
+        sums = block_sums("prices.price", "prices.count", "low", "high")
+        summed = attach(blocks, bounds, _GROUP).withColumn("sums", sums)
+        gathered = summed.groupBy(*state, "row_count").agg(F.collect_list("sums").alias("sums"))
+        bands = materialize(gathered.withColumn("band", band_of("sums")))
+        if bands.where("band.kept_count <> kept_before").isEmpty():
+            return bands.select(*_GROUP, "row_count", "band")
+        narrowed = F.greatest("low", "band.lowest"), F.least("high", "band.highest"), "band.kept_count"
+        bounds = bands.select(*_GROUP, *narrowed).toDF(*state)
 
 
 def robust_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
