@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,16 @@ def conjugate_gradient(
     unknown: str,
     multiply: Callable[[DataFrame], DataFrame],
     tolerance: float = 1e-12,
+    patience: int | None = None,
 ) -> DataFrame:
     """The ``solution`` of one system per group ``by``, without its matrix ever being formed.
 
     ``equations`` has a row for each ``unknown``, with its right-hand side as ``target`` and a positive
     ``scale`` near its diagonal entry. ``multiply`` takes a ``value`` per unknown and returns the matrix
     times those values as ``product``. Passes go on until no residual exceeds ``tolerance`` times its scale.
+
+    Raises ``ArithmeticError`` if a residual is not finite, or if the largest has not reached a new low for
+    ``patience`` passes. By default those are as many as the unknowns, which would suffice without rounding.
     """
     keys = [*by, unknown]
     residual, direction, product, scale = map(F.col, ("residual", "direction", "product", "scale"))
@@ -38,7 +43,12 @@ def conjugate_gradient(
 
     start = {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / scale}
     state = materialize(equations.withColumns(start).select(*keys, "scale", *start))
-    while not state.where(F.abs(residual) > tolerance * scale).isEmpty():
+    patience = state.count() + 1 if patience is None else patience
+    lowest, idle_passes = math.inf, 0
+    while not (worst := state.agg(F.zeroifnull(F.max(F.abs(residual) / scale))).first()[0]) <= tolerance:
+        lowest, idle_passes = (worst, 0) if worst < lowest else (lowest, idle_passes + 1)
+        if not math.isfinite(worst) or idle_passes >= patience:
+            raise ArithmeticError(f"conjugate gradients stalled at a residual of {worst:g}")
         probed = materialize(state.join(multiply(state.select(*keys, direction.alias("value"))), keys))
         moves = probed.groupBy(*by).agg(step.alias("step"), F.zeroifnull(momentum).alias("momentum"))
         state = materialize(attach(probed, moves, by).withColumns(advance).select(*state.columns))

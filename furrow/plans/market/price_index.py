@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from furrow.operators.components import connected_components, smallest_connected
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
 from furrow.operators.linear_systems import conjugate_gradient
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import SERIES_KEY
@@ -24,54 +23,56 @@ from furrow.sources.tables import Tables
 from furrow.workspace import materialize
 
 _DATE = ["commodity", "obs_date"]
-_TERMS = "commodity string, obs_date string, other_date string, overlap double, excess double, yard_count long"
+_EQUATIONS = (
+    "commodity string, obs_date string, excess double, yard_count long, others array<long>, overlaps array<double>"
+)
 _INDEX = "commodity string, obs_date string, yard_count long, price_index double"
 _YARDS_PER_PRODUCT = 2048
+_DATES_PER_SUM = 64
 
 
-def fit_price_index(observations: DataFrame, rows_per_shard: int = 200_000, dates_per_task: int = 2_000) -> DataFrame:
-    """The index of each commodity and date: 100 on its first date, and null where no yards link a date to that."""
+def fit_price_index(observations: DataFrame, rows_per_shard: int = 200_000, dates_per_task: int = 6_000) -> DataFrame:
+    """The index of each commodity and date: 100 on its first date, and null where no yards link a date to that.
+
+    Solving ``dates_per_task`` dates directly takes up to three matrices of that size, by default 0.9 GB.
+    """
     rows = priced(observations)
     shards = F.ceil(F.count("*") / rows_per_shard).alias("shards")
     sizes = materialize(rows.groupBy("commodity").agg(shards, F.count_distinct("obs_date").alias("dates")))
-    cells = (
-        spread(rows, *SERIES_KEY)
-        .groupBy(*SERIES_KEY, "obs_date")
-        .agg(F.count("*").alias("rows"), F.sum(F.log(PRICE)).alias("log_sum"))
-    )
+    cells = rows.groupBy(*SERIES_KEY, "obs_date").agg(F.count("*").alias("rows"), F.sum(F.log(PRICE)).alias("log_sum"))
     is_long = F.col("dates") > dates_per_task
-    index = _fit_directly(attach(cells, sizes.where(~is_long).drop("dates"), ["commodity"], "inner"))
+    index = _fit_directly(cells, sizes.where(~is_long))
     long_lived = sizes.where(is_long).select("commodity")
     if long_lived.isEmpty():
         return index
     return index.unionByName(_fit_by_aggregates(materialize(attach(cells, long_lived, ["commodity"], "inner"))))
 
 
-def _fit_directly(cells: DataFrame) -> DataFrame:
-    """Fit commodities whose cells carry the number of ``shards`` to cut their yards into."""
-    return (
-        cells.withColumn("shard", F.pmod(F.xxhash64("district", "apmc_name"), F.col("shards")))
-        .drop("shards")
-        .groupBy("commodity", "shard")
-        .applyInPandas(_terms_of_shard, _TERMS)
-        .groupBy("commodity", "obs_date", "other_date")
-        .agg(*(F.sum(term).alias(term) for term in ("overlap", "excess", "yard_count")))
-        .groupBy("commodity")
-        .applyInPandas(_solve_for_dates, _INDEX)
-    )
+def _fit_directly(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Fit the commodities in ``sizes``, which has their ``dates`` and the ``shards`` to cut their yards into."""
+    shard = F.pmod(F.xxhash64("district", "apmc_name"), F.col("shards"))
+    sharded = attach(cells, sizes, ["commodity"], "inner").withColumn("shard", shard).drop("shards", "dates")
+    partial = sharded.groupBy("commodity", "shard").applyInPandas(_equations_of_shard, _EQUATIONS)
+    block = F.pmod(F.xxhash64("obs_date"), F.ceil(F.col("dates") * F.col("shards") / _DATES_PER_SUM))
+    blocks = attach(partial, sizes, ["commodity"]).withColumn("block", block).groupBy("commodity", "block")
+    return blocks.applyInPandas(_add_equations, _EQUATIONS).groupBy("commodity").applyInPandas(_solve_for_dates, _INDEX)
+
 
+def _date_ids(dates: pd.Index | pd.Series) -> np.ndarray:
+    """Numbers for dates, which may be any text, on which all tasks agree."""
+    return pd.util.hash_array(dates.to_numpy(object)).view(np.int64)
 
-def _terms_of_shard(cells: pd.DataFrame) -> pd.DataFrame:
-    """One shard's part of the system, as the entries of a matrix of dates on and above its diagonal.
 
-    ``overlap`` weighs how strongly shared yards tie two dates together. The diagonal also carries
-    ``excess``, by which the date's log prices exceed their yards' means, and the number of yards.
+def _equations_of_shard(cells: pd.DataFrame) -> pd.DataFrame:
+    """One shard's part of each date's equation.
+
+    ``overlaps`` weigh how strongly shared yards tie the date to each of the later dates ``others``.
+    ``excess`` is by how much the date's log prices exceed their yards' means.
     """
     yard = cells.groupby(["district", "apmc_name"], sort=False).ngroup().to_numpy()
     date, dates = pd.factorize(cells["obs_date"], sort=True)
     rows, log_sum = cells["rows"].to_numpy(float), cells["log_sum"].to_numpy()
     yard_rows = np.bincount(yard, rows)
-    excess = np.bincount(date, log_sum - rows * (np.bincount(yard, log_sum) / yard_rows)[yard])
 
     overlap = np.zeros((len(dates), len(dates)))
     for first in range(0, len(yard_rows), _YARDS_PER_PRODUCT):
@@ -80,30 +81,42 @@ def _terms_of_shard(cells: pd.DataFrame) -> pd.DataFrame:
         weights[yard[chosen] - first, date[chosen]] = rows[chosen] / np.sqrt(yard_rows[yard[chosen]])
         overlap += weights.T @ weights
 
-    one, other = np.nonzero(np.triu(overlap))
+    ids = _date_ids(dates)
+    tied = [own + 1 + np.flatnonzero(overlap[own, own + 1 :]) for own in range(len(dates))]
     return pd.DataFrame(
         {
             "commodity": cells["commodity"].iat[0],
-            "obs_date": dates[one],
-            "other_date": dates[other],
-            "overlap": overlap[one, other],
-            "excess": np.where(one == other, excess[one], 0.0),
-            "yard_count": np.where(one == other, np.bincount(date)[one], 0),
+            "obs_date": dates,
+            "excess": np.bincount(date, log_sum - rows * (np.bincount(yard, log_sum) / yard_rows)[yard]),
+            "yard_count": np.bincount(date),
+            "others": [ids[later] for later in tied],
+            "overlaps": [row[later] for row, later in zip(overlap, tied)],
         }
     )
 
 
-def _solve_for_dates(terms: pd.DataFrame) -> pd.DataFrame:
-    """Solve one commodity's system with the first date's effect fixed at 0."""
-    dates = terms[terms["obs_date"] == terms["other_date"]].sort_values("obs_date")
-    position = pd.Index(dates["obs_date"])
-    one, other = position.get_indexer(terms["obs_date"]), position.get_indexer(terms["other_date"])
-    overlap = np.zeros((len(dates), len(dates)))
-    overlap[one, other] = overlap[other, one] = terms["overlap"].to_numpy()
-    np.fill_diagonal(overlap, 0.0)
+def _add_equations(parts: pd.DataFrame) -> pd.DataFrame:
+    by_date = parts.groupby("obs_date", as_index=False)
+    sums = by_date.agg({"commodity": "first", "excess": "sum", "yard_count": "sum"})
+    all_others, all_overlaps, others, overlaps = parts["others"].to_numpy(), parts["overlaps"].to_numpy(), [], []
+    for rows in map(by_date.indices.get, sums["obs_date"]):
+        distinct, which = np.unique(np.concatenate(all_others[rows]), return_inverse=True)
+        others.append(distinct)
+        overlaps.append(np.bincount(which, np.concatenate(all_overlaps[rows])).astype(float))
+    return sums.assign(others=others, overlaps=overlaps)
 
-    linked = np.flatnonzero(smallest_connected(overlap > 0) == 0)[1:]
-    laplacian = np.diag(overlap.sum(axis=1)) - overlap
+
+def _solve_for_dates(equations: pd.DataFrame) -> pd.DataFrame:
+    """Solve one commodity's system with the first date's effect fixed at 0."""
+    dates = equations.sort_values("obs_date")
+    position = pd.Index(_date_ids(dates["obs_date"]))
+    laplacian = np.zeros((len(dates), len(dates)))
+    for own, (others, overlaps) in enumerate(zip(dates["others"], dates["overlaps"])):
+        later = position.get_indexer(others)
+        laplacian[own, later] = laplacian[later, own] = -overlaps
+    np.fill_diagonal(laplacian, -laplacian.sum(axis=1))
+
+    linked = np.flatnonzero(smallest_connected(laplacian < 0) == 0)[1:]
     effect = np.full(len(dates), np.nan)
     effect[0] = 0.0
     effect[linked] = np.linalg.solve(laplacian[np.ix_(linked, linked)], dates["excess"].to_numpy()[linked])
