@@ -26,8 +26,8 @@ def measure_revisions(quotes: DataFrame) -> DataFrame:
     )
 
 
-def compare_main_yards(observations: DataFrame) -> DataFrame:
-    """Per district and commodity: the main yard's share of the trade, and its price beside the other yards'."""
+def compare_main_yards(observations: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per commodity in each of ``districts``: the main yard's share of the trade, and how its price compares."""
     is_main, arrival = F.col("apmc_name") == main_yard(F.col("district")), F.col(ARRIVAL).cast("double")
     days = (
         last_prices(observations, ARRIVAL)
@@ -41,13 +41,14 @@ def compare_main_yards(observations: DataFrame) -> DataFrame:
         )
     )
     log_ratio = F.log(F.col("main_price") / F.col("other_price"))
-    return days.groupBy(*PAIR_KEY).agg(
+    pairs = days.groupBy(*PAIR_KEY).agg(
         F.count("*").alias("dates_traded"),
         F.count_if(F.isnull("main_price")).alias("dates_missed"),
         F.count(log_ratio).alias("dates_compared"),
         (F.sum("main_arrival") / F.sum("arrival")).alias("arrival_share"),
         F.exp(F.avg(log_ratio)).alias("price_ratio"),
     )
+    return pairs.join(districts, "district", "left_semi")
 
 
 def quote_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,7 @@ def main_yard_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Each yard counts once per date, with the positive price that landed last, if something arrived.
     ``dates_missed`` counts the dates on which only other yards traded. ``price_ratio`` is the main
     yard's price over the others' arrival-weighted price, as a geometric mean of the ``dates_compared``,
-    and null without any.
+    and null without any. Only target districts are reported: a misspelt name has no main yard to miss.
     """
-    return compare_main_yards(Tables(spark, data_dir).market_obs)
+    tables = Tables(spark, data_dir)
+    return compare_main_yards(tables.market_obs, tables.target_districts)

@@ -11,7 +11,7 @@ last_reading AS (
 )
 SELECT district, weather_date, coalesce(outcome, 'not_called') AS cause,
     fetched_at, response_id, feed, temperature, humidity, rainfall
-FROM (SELECT DISTINCT district, weather_date FROM calls)
+FROM (SELECT district, weather_date FROM target_districts, (SELECT DISTINCT weather_date FROM calls))
 LEFT JOIN last_primary USING (district, weather_date)
 LEFT JOIN last_reading USING (district, weather_date)
 WHERE outcome IS DISTINCT FROM 'ok'

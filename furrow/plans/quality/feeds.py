@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import days_after, hour_start
+from furrow.operators.joins import repeat_for_each
 from furrow.operators.running import sum_before
 from furrow.plans.ingest.pages import CAPTURE_ORDER, latest_quotes
 from furrow.plans.ingest.weather import OUTCOMES, PRIMARY_FEED, RESPONSE_ORDER, parse_responses
@@ -25,17 +26,16 @@ def summarize_calls(responses: DataFrame) -> DataFrame:
     )
 
 
-def recover_fallbacks(responses: DataFrame, feed: str = PRIMARY_FEED) -> DataFrame:
-    """The districts and days without a good last call to ``feed``, each with its last reading of any feed."""
-    days = (
-        parse_responses(responses)
-        .groupBy("district", F.col("fetched_at").cast("date").alias("weather_date"))
-        .agg(
-            F.max(F.when(F.col("feed") == feed, F.struct(*RESPONSE_ORDER, "outcome"))).alias("last_call"),
-            F.max(F.when(~F.col("is_fallback"), F.struct(*RESPONSE_ORDER, "feed", *WEATHER))).alias("reading"),
-        )
+def recover_fallbacks(districts: DataFrame, responses: DataFrame, feed: str = PRIMARY_FEED) -> DataFrame:
+    """The ``districts`` and days without a good last call to ``feed``, each with its last reading of any feed."""
+    day = F.col("fetched_at").cast("date").alias("weather_date")
+    called = parse_responses(responses).groupBy("district", day).agg(
+        F.max(F.when(F.col("feed") == feed, F.struct(*RESPONSE_ORDER, "outcome"))).alias("last_call"),
+        F.max(F.when(~F.col("is_fallback"), F.struct(*RESPONSE_ORDER, "feed", *WEATHER))).alias("reading"),
     )
+    grid = repeat_for_each(districts.select("district"), materialize(responses.select(day).distinct()))
     cause = F.coalesce("last_call.outcome", F.lit("not_called"))
+    days = grid.join(called, ["district", "weather_date"], "left")
     return days.where(cause != "ok").select("district", "weather_date", cause.alias("cause"), "reading.*")
 
 
@@ -88,9 +88,11 @@ def fallback_weather_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ingest goes by the day's last call to the primary service, even if an earlier call or the other
     service gave a reading. ``cause`` is that call's outcome, or ``not_called``. The other columns are
-    the day's last usable reading, and null if there was none.
+    the day's last usable reading, and null if there was none. Every target district is checked on every
+    day on which any call was logged, also one that was never called.
     """
-    return recover_fallbacks(Tables(spark, data_dir).weather_responses)
+    tables = Tables(spark, data_dir)
+    return recover_fallbacks(tables.target_districts, tables.weather_responses)
 
 
 def scrape_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:

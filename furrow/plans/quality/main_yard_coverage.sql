@@ -2,7 +2,7 @@ WITH yards AS (
     SELECT district, commodity, obs_date, apmc_name = district || '-Market-Yard' AS is_main,
         modal_price_rs_qtl AS price, arrival_quantity_qtl::DOUBLE AS arrival
     FROM market_obs
-    WHERE modal_price_rs_qtl > 0
+    WHERE modal_price_rs_qtl > 0 AND district IN (SELECT district FROM target_districts)
     QUALIFY row_number() OVER (PARTITION BY obs_date, district, apmc_name, commodity ORDER BY batch_id DESC) = 1
 ), days AS (
     SELECT district, commodity, sum(arrival) AS all_arrival, sum(arrival) FILTER (is_main) AS main_arrival,

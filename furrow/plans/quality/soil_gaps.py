@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import finite
+from furrow.operators.columns import conform
 from furrow.operators.joins import attach
 from furrow.operators.medians import exact_median
 from furrow.operators.picking import first_per_key
-from furrow.schemas import SOIL_VALUES
+from furrow.schemas import SOIL_LOOKUP, SOIL_VALUES
 from furrow.sources.tables import Tables
 
+_CLASSES = ("soil_type", "nutrient_balance")
+
 
 def describe_state_soils(districts: DataFrame, soil: DataFrame) -> DataFrame:
-    """Per state: how many of its districts the lookup has, their commonest soil type and their median values."""
+    """Per state: how many of its districts the lookup has, their commonest classes and their median values."""
     known = districts.where(F.isnotnull("state_name")).join(soil, "district")
-    types = known.where(F.col("soil_type") != "").groupBy("state_name", "soil_type").count()
-    commonest = first_per_key(types, ["state_name"], [F.desc("count"), "soil_type"]).drop("count")
+
+    def commonest(name: str) -> DataFrame:
+        counts = known.where(F.col(name) != "").groupBy("state_name", name).count()
+        return first_per_key(counts, ["state_name"], [F.desc("count"), name]).drop("count")
+
     values = known.unpivot("state_name", list(SOIL_VALUES), "measure", "value")
     medians = (
         exact_median(values, ["state_name", "measure"], finite(F.col("value")), "median")
@@ -24,23 +30,26 @@ def describe_state_soils(districts: DataFrame, soil: DataFrame) -> DataFrame:
         .max("median")
     )
     states = known.groupBy("state_name").agg(F.count("*").alias("known_districts"))
-    return states.join(commonest, "state_name", "left").join(medians, "state_name", "left")
+    for summary in (medians, *map(commonest, _CLASSES)):
+        states = states.join(summary, "state_name", "left")
+    return states
 
 
 def propose_soils(districts: DataFrame, soil: DataFrame) -> DataFrame:
     """The districts that ``soil`` lacks, each with what is usual in its state."""
     lacking = districts.join(soil, "district", "left_anti")
-    return attach(lacking, describe_state_soils(districts, soil), ["state_name"]).select(
-        "district", "state_name", F.zeroifnull("known_districts").alias("known_districts"), "soil_type", *SOIL_VALUES
-    )
+    usual = attach(lacking, describe_state_soils(districts, soil), ["state_name"]).fillna({"known_districts": 0})
+    rounded = usual.withColumns({nutrient: F.round(nutrient) for nutrient in ("n", "p", "k")})
+    return conform(rounded, SOIL_LOOKUP, keep=["state_name", "known_districts"])
 
 
 def soil_lookup_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed lookup row for every target district without soil values.
 
     Such a district has no nutrients, pH or soil features in any weekly dataset. The proposal is the
-    commonest soil type and the median values of the ``known_districts`` of its state, or null without
-    any. It is for a person to accept, and no job reads it.
+    commonest soil type and nutrient balance and the median values of the ``known_districts`` of its state, or
+    null without any. The first seven columns are the lookup's, with nutrients rounded to whole numbers, so a
+    person who accepts a proposal can append it as it is.
     """
     tables = Tables(spark, data_dir)
     return propose_soils(tables.target_districts, tables.soil_lookup)

@@ -33,7 +33,8 @@ def test_the_main_yard_is_compared_with_the_weighted_price_of_the_others(spark,
         observation(obs_date="2024-06-09", apmc_name="East", arrival_quantity_qtl=500),
         observation("Birch"),
     ]
-    assert tuples(compare_main_yards(frame(spark, MARKET_OBS, rows))) == [
+    districts = frame(spark, "district string", [("Alder",), ("Birch",)])
+    assert tuples(compare_main_yards(frame(spark, MARKET_OBS, rows), districts)) == [
         ("Alder", "Onion", 2, 1, 1, 0.1, pytest.approx(2)),
         ("Birch", "Onion", 1, 0, 0, 1.0, None),
     ]
