@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from furrow.operators.joins import attach
 from furrow.operators.picking import top_per_key
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
+from furrow.plans.models.limits import Limits
 from furrow.plans.models.tabular import Scaling, scaled
 from furrow.plans.observations import first_landings, without_faulty_weather
 from furrow.schemas import SOIL_VALUES, WEATHER
@@ -28,7 +29,6 @@ _CONDITIONS = (*SOIL_VALUES, *WEATHER)
 # Each grid's cell widths for soil and for weather, in standard deviations. None ignores those conditions.
 # Widths are powers of two, so that every cell lies wholly inside one cell of each coarser grid.
 _GRIDS = ((0.25, 2.0), (0.25, None), (1.0, 2.0), (2.0, None), (None, 2.0), (None, None))
-_LEAST_ROWS_PER_CELL = 60
 _FAVOURITES = "grid int, cell array<long>, commodities array<string>"
 
 
@@ -51,8 +51,8 @@ def _in_every_grid() -> Column:
     return F.posexplode(F.array(*(cell(*widths) for widths in _GRIDS))).alias("grid", "cell")
 
 
-def _fit(training: DataFrame, model_dir: str) -> None:
-    Scaling.fit(training, _CONDITIONS).transformer().save(f"{model_dir}/scaling")
+def _fit(training: DataFrame, model_dir: str, limits: Limits) -> None:
+    Scaling.fit(training, _CONDITIONS).transformer(limits.standard_score).save(f"{model_dir}/scaling")
     votes = (
         _finest_cells(training, model_dir)
         .groupBy(*_CONDITIONS, "commodity")
@@ -61,7 +61,7 @@ def _fit(training: DataFrame, model_dir: str) -> None:
         .groupBy("grid", "cell", "commodity")
         .agg(F.sum("count").alias("votes"))
     )
-    is_trusted = (F.col("rows") >= _LEAST_ROWS_PER_CELL) | (F.size("cell") == 0)
+    is_trusted = (F.col("rows") >= limits.rows_per_cell) | (F.size("cell") == 0)
     trusted = votes.groupBy("grid", "cell").agg(F.sum("votes").alias("rows")).where(is_trusted)
     favourites = (
         top_per_key(votes, ["grid", "cell"], [F.desc("votes"), "commodity"], len(CHOICES))
@@ -90,12 +90,12 @@ def suggest_crops(conditions: DataFrame, model_dir: str) -> DataFrame:
 
 @scratch_scope()
 def train_recommender(
-    observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF
+    observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
 ) -> Backtest:
     """Learn from the rows before ``cutoff``, and suggest crops for every later district and date."""
     rows = attach(without_faulty_weather(first_landings(observations)), soil, ["district"], skewed_like=observations)
     training, held_out = split_by_date(materialize(rows.select(*_DISTRICT_DAY, "commodity", *_CONDITIONS)), cutoff)
-    _fit(training, model_dir)
+    _fit(training, model_dir, limits)
 
     days = held_out.groupBy(*_DISTRICT_DAY, *SOIL_VALUES).agg(*(F.avg(measure).alias(measure) for measure in WEATHER))
     return record(suggest_crops(days, model_dir), model_dir, lambda stored: _hit_rates(stored, held_out, model_dir))

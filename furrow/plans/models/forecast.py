@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import clamp
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
+from furrow.plans.models.limits import Limits
 from furrow.plans.models.tabular import fit_scaled, ridge_regression, saved_and_reloaded
 from furrow.plans.observations import PRICE, first_landings, priced
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
@@ -15,11 +16,9 @@ from furrow.workspace import materialize, new_folder, scratch_scope
 
 _LAGS = ("lag_1", "lag_2", "lag_3", "lag_4")
 _FEATURES = (*_LAGS, "long_run")
-# Keying errors put some prices tenfold off. A price counts as at most this far from the anchor, in log terms.
-_LARGEST_MOVE = 0.5
 
 
-def _with_past(prices: DataFrame) -> DataFrame:
+def _with_past(prices: DataFrame, largest_move: float) -> DataFrame:
     """Describe each row that has four earlier ones by them. A series has one row per date.
 
     The ``anchor`` is their median log price, which one keying error cannot move. The features and
@@ -34,7 +33,7 @@ def _with_past(prices: DataFrame) -> DataFrame:
     anchor = (sum(map(F.col, _LAGS)) - F.greatest(*_LAGS) - F.least(*_LAGS)) / (len(_LAGS) - 2)
 
     def move(name: str) -> Column:
-        return clamp(F.col(name) - F.col("anchor"), -_LARGEST_MOVE, _LARGEST_MOVE)
+        return clamp(F.col(name) - F.col("anchor"), -largest_move, largest_move)
 
     return (
         prices.withColumn("log_price", F.log(PRICE))
@@ -53,10 +52,13 @@ def _with_past(prices: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def train_forecaster(observations: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF) -> Backtest:
+def train_forecaster(
+    observations: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
+) -> Backtest:
     """Fit on the rows before ``cutoff``, and forecast each later row one step ahead."""
-    training, held_out = split_by_date(materialize(_with_past(priced(first_landings(observations)))), cutoff)
-    fitted = fit_scaled(training, _FEATURES, ridge_regression())
+    examples = materialize(_with_past(priced(first_landings(observations)), limits.price_move))
+    training, held_out = split_by_date(examples, cutoff)
+    fitted = fit_scaled(training, _FEATURES, ridge_regression(), limits.standard_score)
     scored = saved_and_reloaded(fitted, f"{model_dir}/regression").transform(held_out)
     forecast = F.exp(F.col("anchor") + F.col("prediction")).alias("forecast_price")
     return record(scored.select(*OBSERVATION_KEY, "actual_price", "previous_price", forecast), model_dir, _errors)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from furrow.plans.dataset.features import CONDITION_FEATURES, DERIVED_CONDITIONS
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, split_by_date
+from furrow.plans.models.limits import Limits
 from furrow.plans.models.prices import priced_examples
 from furrow.plans.models.tabular import Scaling, scaled
 from furrow.plans.observations import PRICE
@@ -23,7 +24,6 @@ from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
 
 _RIDGE = 0.01
-_LEAST_ROWS = 30
 # A feature earns its place if the held-out error is at least this much larger without it.
 _LEAST_GAIN = 0.001
 _IMPORTANCE = (
@@ -32,7 +32,9 @@ _IMPORTANCE = (
 )
 
 
-def explain_prices(observations: DataFrame, lookups: Lookups, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def explain_prices(
+    observations: DataFrame, lookups: Lookups, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
+) -> DataFrame:
     """One row per commodity and feature.
 
     ``effect_per_stddev`` is the change in log price per standard deviation of the feature.
@@ -44,7 +46,7 @@ def explain_prices(observations: DataFrame, lookups: Lookups, cutoff: str = DEFA
     examples = priced_examples(observations, lookups).withColumn("log_price", F.log(PRICE))
     features = [feature.lower() for feature in CONDITION_FEATURES]
     training, _ = split_by_date(examples, cutoff)
-    standardized = Scaling.fit(training, features).transformer().transform(examples)
+    standardized = Scaling.fit(training, features).transformer(limits.standard_score).transform(examples)
 
     terms = ["1D", *map(scaled, features), "log_price"]
     products = ", ".join(f"sum({one} * {other})" for one, other in combinations_with_replacement(terms, 2))
@@ -52,7 +54,7 @@ def explain_prices(observations: DataFrame, lookups: Lookups, cutoff: str = DEFA
         standardized.groupBy("commodity", (F.col("obs_date") < cutoff).alias("is_training"))
         .agg(F.expr(f"array({products})").alias("products"))
         .groupBy("commodity")
-        .applyInPandas(_explain_commodity, _IMPORTANCE)
+        .applyInPandas(lambda sums: _explain_commodity(sums, limits.rows_per_commodity), _IMPORTANCE)
     )
 
 
@@ -89,9 +91,9 @@ def _losses(training: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.
     return effects, shuffled / error, dropped / error
 
 
-def _explain_commodity(sums: pd.DataFrame) -> pd.DataFrame:
+def _explain_commodity(sums: pd.DataFrame, least_rows: int) -> pd.DataFrame:
     training, held_out = _product_matrix(sums[sums["is_training"]]), _product_matrix(sums[~sums["is_training"]])
-    has_enough = min(training[0, 0], held_out[0, 0]) >= _LEAST_ROWS
+    has_enough = min(training[0, 0], held_out[0, 0]) >= max(least_rows, 1)
     effects, shuffle_loss, drop_loss = _losses(training, held_out) if has_enough else (np.nan, np.nan, np.nan)
     report = pd.DataFrame(
         {

@@ -20,6 +20,7 @@ from furrow.operators.medians import exact_median
 from furrow.plans.dataset.features import CONDITION_FEATURES, COST, YIELD, with_features
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
 from furrow.plans.models.effects import GroupEffects, expected
+from furrow.plans.models.limits import Limits
 from furrow.plans.models.tabular import fit_scaled, ridge_regression
 from furrow.plans.observations import ARRIVAL, PRICE, first_landings, priced, without_faulty_weather
 from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
@@ -31,8 +32,6 @@ from furrow.workspace import materialize, new_folder, scratch_scope
 _GROUPINGS = (("commodity",), ("commodity", "month"), SERIES_KEY)
 _PLAIN_FEATURES = ("day_no", "log_yield_per_cost", *(feature.lower() for feature in CONDITION_FEATURES))
 _FEATURES = (expected("target"), "arrival_surprise", *_PLAIN_FEATURES)
-# Keying errors put some prices tenfold off. A training price counts as at most this far off, in log terms.
-_LARGEST_SURPRISE = 0.7
 
 
 def model_inputs(observations: DataFrame, lookups: Lookups, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -65,12 +64,12 @@ def _with_expectations(inputs: DataFrame, effects: GroupEffects) -> DataFrame:
     return effects.transform(inputs).withColumn("arrival_surprise", surprise)
 
 
-def _fit(training: DataFrame, label: Column, estimator: Estimator, model_dir: str) -> None:
+def _fit(training: DataFrame, label: Column, estimator: Estimator, model_dir: str, limits: Limits) -> None:
     """Fit the effects to the column ``target`` and then ``estimator`` to ``label``, and save both."""
     effects = GroupEffects.fit(training, ["target", "log_arrival"], _GROUPINGS, f"{model_dir}/effects")
     # Stored, so that scaling and fitting share one join with the effects of all series.
     labelled = materialize(_with_expectations(training, effects).select(*_FEATURES, label.alias("label")))
-    fit_scaled(labelled, _FEATURES, estimator).save(f"{model_dir}/model")
+    fit_scaled(labelled, _FEATURES, estimator, limits.standard_score).save(f"{model_dir}/model")
 
 
 def _score(inputs: DataFrame, model_dir: str) -> DataFrame:
@@ -90,16 +89,16 @@ def predict_break_even(inputs: DataFrame, model_dir: str) -> DataFrame:
 
 @scratch_scope()
 def train_price_model(
-    observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF
+    observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
 ) -> Backtest:
     """Learn the log price from the rows before ``cutoff``, and predict the price of each later row."""
     examples = priced_examples(observations, lookups)
     training, held_out = split_by_date(examples.withColumn("target", F.log(PRICE)), cutoff)
     usual = F.col(expected("target"))
-    label = usual + clamp(F.col("target") - usual, -_LARGEST_SURPRISE, _LARGEST_SURPRISE)
+    label = usual + clamp(F.col("target") - usual, -limits.price_surprise, limits.price_surprise)
     _, price_counts = concurrently(
         observations.sparkSession,
-        lambda: _fit(training, label, ridge_regression(), model_dir),
+        lambda: _fit(training, label, ridge_regression(), model_dir, limits),
         lambda: materialize(training.groupBy("commodity", PRICE).count()),
     )
     scored = predict_prices(held_out, model_dir)
@@ -130,12 +129,12 @@ def _price_errors(predictions: DataFrame, price_counts: DataFrame) -> Metrics:
 
 @scratch_scope()
 def train_break_even_classifier(
-    observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF
+    observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
 ) -> Backtest:
     """Learn from the rows before ``cutoff`` whether revenue covers cost, and give each later row its chance."""
     rateable = priced_examples(observations, lookups).where(F.isnotnull("breaks_even"))
     training, held_out = split_by_date(rateable.withColumn("target", F.col("breaks_even").cast("double")), cutoff)
-    _fit(training, F.col("target"), LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3), model_dir)
+    _fit(training, F.col("target"), LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3), model_dir, limits)
     predictions = predict_break_even(held_out, model_dir).select(*OBSERVATION_KEY, "breaks_even", "probability")
     return record(predictions, model_dir, _ranking_quality)
 

@@ -39,11 +39,7 @@ class Scaling:
         row_count, *found = values.agg(F.count("*"), *moments).first()
         return cls({name: (mean or 0.0, stddev or 0.0) for name, (mean, stddev) in zip(features, found)}, row_count)
 
-    def varies(self) -> bool:
-        """False if there are no two rows that differ."""
-        return any(stddev > 0 for _, stddev in self.moments.values())
-
-    def transformer(self, limit: float = 5.0) -> SQLTransformer:
+    def transformer(self, limit: float) -> SQLTransformer:
         """Adds each feature's standard score, held within ``limit``. Missing and constant features score 0."""
 
         def score(name: str, mean: float, stddev: float) -> str:
@@ -53,7 +49,7 @@ class Scaling:
         scores = ", ".join(score(name, *moments) for name, moments in self.moments.items())
         return SQLTransformer(statement=f"SELECT *, {scores} FROM __THIS__")
 
-    def stages(self, limit: float = 5.0) -> list[Transformer]:
+    def stages(self, limit: float) -> list[Transformer]:
         """The stages that turn the raw columns into the vector ``features``."""
         assembler = VectorAssembler(inputCols=list(map(scaled, self.moments)), outputCol="features")
         return [self.transformer(limit), assembler]
@@ -64,7 +60,7 @@ def ridge_regression() -> Estimator:
     return GeneralizedLinearRegression(family="gaussian", regParam=1e-4)
 
 
-def fit_scaled(training: DataFrame, features: Sequence[str], estimator: Estimator) -> PipelineModel:
+def fit_scaled(training: DataFrame, features: Sequence[str], estimator: Estimator, limit: float) -> PipelineModel:
     """Fit ``estimator`` to the column ``label``, as one model with its imputation and scaling.
 
     Without training rows the model predicts 0 for everything, and a warning says so.
@@ -73,7 +69,7 @@ def fit_scaled(training: DataFrame, features: Sequence[str], estimator: Estimato
     if scaling.row_count == 0:
         log.warning("there are no rows to train on, so the model predicts a constant")
         training = training.sparkSession.range(1).select(*(F.lit(0.0).alias(name) for name in (*features, "label")))
-    stages = scaling.stages()
+    stages = scaling.stages(limit)
     examples = PipelineModel(stages).transform(training).select("features", "label")
     return PipelineModel([*stages, estimator.fit(examples)])
 

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +37,22 @@ def cluster_districts(
 ) -> DataFrame:
     """Give each district a ``zone_no`` by k-means, keeping the best of several starts, and save the model.
 
-    Districts that are all alike form zone 0, and no model is saved.
+    Districts that are all alike form zone 0, whose centre is the saved scaling's means. Without any district
+    there is no model to save.
     """
     districts = materialize(describe_districts(observations, soil))
     scaling = Scaling.fit(districts, _FEATURES)
-    if not scaling.varies():
+    if scaling.row_count == 0:
         return districts.select("district", *_CLIMATE, F.lit(0).alias("zone_no"))
 
     stages = scaling.stages(limit=math.inf)
-    points = PipelineModel(stages).transform(districts)
-    estimators = [KMeans(k=zones, seed=seed, maxIter=100, predictionCol="zone_no") for seed in range(starts)]
-    fitted = concurrently(soil.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    if any(stddev > 0 for _, stddev in scaling.moments.values()):
+        points = PipelineModel(stages).transform(districts)
+        estimators = [KMeans(k=zones, seed=seed, maxIter=100, predictionCol="zone_no") for seed in range(starts)]
+        fitted = concurrently(soil.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+        best = min(fitted, key=lambda model: model.summary.trainingCost)
+    else:
+        best = SQLTransformer(statement="SELECT *, 0 AS zone_no FROM __THIS__")
     model = saved_and_reloaded(PipelineModel([*stages, best]), f"{model_dir}/zones")
     return model.transform(districts).select("district", *_CLIMATE, "zone_no")
 

@@ -14,7 +14,7 @@ from furrow.plans.models.forecast import train_forecaster
 from furrow.plans.models.importance import explain_prices
 from furrow.plans.models.prices import model_inputs, predict_prices, train_break_even_classifier, train_price_model
 from furrow.plans.models.zones import cluster_districts
-from furrow.schemas import MARKET_OBS, OBSERVATION_KEY, SERIES_KEY, SOIL_VALUES
+from furrow.schemas import CROP_METADATA, MARKET_OBS, OBSERVATION_KEY, SERIES_KEY, SOIL_LOOKUP, SOIL_VALUES
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
 from tests.building import observation
@@ -117,9 +117,12 @@ def test_recommender_beats_the_most_traded_crops(tables, landings, tmp_path):
     assert backtest.metrics == pytest.approx(expected)
 
 
-def test_zones_are_compact_and_each_district_is_in_its_nearest(tables, tmp_path):
+def test_zones_are_compact_and_each_district_is_in_its_nearest(tables, medium_dir, tmp_path):
     zoned = cluster_districts(tables.market_obs, tables.soil_lookup, str(tmp_path))
     rows = zoned.join(tables.soil_lookup, "district").toPandas()
+    readings = run_sql(medium_dir, "SELECT district, temperature, humidity FROM market_obs").to_pandas()
+    medians = readings.groupby("district").median().loc[rows["district"]]
+    assert rows[["median_temperature", "median_humidity"]].to_numpy() == pytest.approx(medians.to_numpy())
     features = rows[[*SOIL_VALUES, "median_temperature", "median_humidity"]]
     points = (features - features.mean()) / features.std(ddof=0)
     centres = points.groupby(rows["zone_no"]).mean()
@@ -130,6 +133,32 @@ def test_zones_are_compact_and_each_district_is_in_its_nearest(tables, tmp_path)
     assert distances.min(axis=1).sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
+def test_districts_that_are_all_alike_still_get_a_saved_model(spark, frame, tmp_path):
+    soil = frame(spark, SOIL_LOOKUP, [(name, "Clay", 1, 2, 3, 7.0, None) for name in "AB"])
+    zoned = cluster_districts(frame(spark, MARKET_OBS, map(observation, "AB")), soil, str(tmp_path))
+    assert tuples(zoned, "district", "zone_no") == [("A", 0), ("B", 0)]
+    assert (tmp_path / "zones/metadata").exists()
+
+
+def test_held_out_outcomes_reach_neither_the_classifier_nor_the_recommender(spark, frame, tmp_path):
+    lookups = Lookups(
+        frame(spark, SOIL_LOOKUP, []), frame(spark, CROP_METADATA, [("Onion", None, None, 16_000, 1.0, None)])
+    )
+
+    def rows(**later):
+        return frame(
+            spark, MARKET_OBS, [row | later if row["obs_date"] >= DEFAULT_CUTOFF else row for row in planted_rows(3)]
+        )
+
+    def chances(price):
+        backtest = train_break_even_classifier(rows(modal_price_rs_qtl=price), lookups, str(tmp_path / str(price)))
+        return [row[-1] for row in tuples(backtest.predictions, *KEY, "probability")]
+
+    assert chances(1) == pytest.approx(chances(10**6))
+    suggested = train_recommender(rows(commodity="Teff"), lookups.soil, str(tmp_path / "crops")).predictions
+    assert set(tuples(suggested, *CHOICES)) == {("Onion", None, None)}
+
+
 def test_held_out_prices_do_not_reach_the_price_model(spark, frame, odd_dir, tmp_path):
     lookups, rows = Lookups.from_tables(Tables(spark, odd_dir)), planted_rows(yards=3)
     strangers = [
