@@ -1,8 +1,8 @@
 """Matching names against known names, up to case, spacing and one slip of the keyboard.
 
-Names are never compared in pairs. Each side emits signatures, chosen so that a name and a known
-name share exactly one if they match and none otherwise. The known side is counted per signature
-first, so the join is many-to-one and its cost follows the total length of the names.
+Names are never compared in pairs. Plain joins settle those that match exactly or up to case and spacing.
+The rest emit signatures, chosen so that a name and a known name share exactly one if they are one edit
+apart and none otherwise. The known side is counted per signature first, so the join is many-to-one.
 """
 
 from __future__ import annotations
@@ -11,36 +11,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.names import normal_form
-from furrow.operators.picking import first_per_key
+from furrow.workspace import materialize
 
 MATCH_TYPES = ("exact", "normalized", "one_edit")
 
 # Tags keep the kinds of signature apart. Replacing a character is tagged by its position, from 1.
-_SAME_TEXT, _SAME_FORM, _NAME_IS_SHORTER, _NAME_IS_LONGER = -4, -3, -2, -1
-_LONGEST_PLAIN_SIGNATURE = 63
+_NAME_IS_SHORTER, _NAME_IS_LONGER = -2, -1
+_LONGEST_PLAIN_TEXT = 63
 
 
-def _signature(tag: Column | int, text: Column) -> Column:
-    compact = F.when(F.length(text) > _LONGEST_PLAIN_SIGNATURE, F.sha2(text, 256)).otherwise(text)
-    return F.struct(F.lit(tag).alias("tag"), compact.alias("text"))
+def _compact(text: Column) -> Column:
+    return F.when(F.length(text) > _LONGEST_PLAIN_TEXT, F.sha2(text, 256)).otherwise(text)
 
 
-def _signatures(names: DataFrame, whole_tag: int, shortened_tag: int) -> DataFrame:
-    """One row per name and signature. Position 0 stands for the whole name, others for a deletion."""
-    form, position, shortened = F.col("_form"), F.col("_position"), F.col("_shortened")
+def _signatures(forms: DataFrame, kept: list[str], whole_tag: int, shortened_tag: int) -> DataFrame:
+    """One row per form and signature. Position 0 stands for the whole form, others for a deletion."""
+
+    def signature(tag: Column | int) -> Column:
+        return F.struct(F.lit(tag).alias("tag"), F.col("_text").alias("text"))
+
+    form, position = F.col("_form"), F.col("_position")
     # Deleting any character of a run gives the same text, so only the run's first one counts.
     starts_run = (position == 1) | (F.substr(form, position, F.lit(1)) != F.substr(form, position - 1, F.lit(1)))
-    of_whole = F.array(_signature(_SAME_TEXT, F.col("name")), _signature(_SAME_FORM, form), _signature(whole_tag, form))
-    of_deletion = F.array(_signature(position, shortened), F.when(starts_run, _signature(shortened_tag, shortened)))
+    of_deletion = F.array(signature(position), F.when(starts_run, signature(shortened_tag)))
     return (
-        names.withColumn("_form", normal_form(F.col("name")))
-        .withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(form))))
-        .withColumn("_shortened", F.concat(F.left(form, position - 1), F.substr(form, position + 1)))
-        .select(*names.columns, F.inline(F.when(position == 0, of_whole).otherwise(of_deletion)))
+        forms.withColumn("_position", F.explode(F.sequence(F.lit(0), F.length(form))))
+        .withColumn("_text", _compact(F.concat(F.left(form, position - 1), F.substr(form, position + 1))))
+        .select(*kept, F.inline(F.when(position == 0, F.array(signature(whole_tag))).otherwise(of_deletion)))
         .where(F.col("tag").isNotNull())
     )
 
 
+def _one_edit_away(unsettled: DataFrame, known_forms: DataFrame, within: str) -> DataFrame:
+    """For each ``_id`` of an unsettled form, how many known names are one edit away, and one of them."""
+    offered = (
+        _signatures(known_forms, [within, "_id", "_count"], whole_tag=_NAME_IS_LONGER, shortened_tag=_NAME_IS_SHORTER)
+        .groupBy(within, "tag", "text")
+        .agg(F.sum("_count").alias("_count"), F.min("_id").alias("_near_id"))
+    )
+    near = (
+        _signatures(unsettled, [within, "_id"], whole_tag=_NAME_IS_SHORTER, shortened_tag=_NAME_IS_LONGER)
+        # Spark's size estimate overlooks the explode, and might broadcast far more than it expects.
+        .join(offered.hint("merge"), [within, "tag", "text"])
+        .groupBy(within, "_id")
+        .agg(F.sum("_count").alias("_near_count"), F.min("_near_id").alias("_near_id"))
+    )
+    spellings = known_forms.select(within, F.col("_id").alias("_near_id"), F.col("_spelling").alias("_near_spelling"))
+    return near.join(spellings, [within, "_near_id"])
+
+
 def match_names(names: DataFrame, known: DataFrame, within: str) -> DataFrame:
     """Add ``match_type``, ``standard_name`` and ``candidate_count`` to each distinct ``name``.
 
@@ -48,23 +67,23 @@ def match_names(names: DataFrame, known: DataFrame, within: str) -> DataFrame:
     the first of :data:`MATCH_TYPES` that any of them meets, else ``unmatched``, and the standard
     name is given when just one meets it.
     """
-    offered = (
-        _signatures(known, whole_tag=_NAME_IS_LONGER, shortened_tag=_NAME_IS_SHORTER)
-        .groupBy(within, "tag", "text")
-        .agg(F.count("*").alias("_candidates"), F.min("name").alias("_candidate"))
-    )
-    tag = F.col("tag")
-    closeness = F.when(F.col("_candidates").isNull(), 3).when(tag == _SAME_TEXT, 0).when(tag == _SAME_FORM, 1)
-    matches = (
-        _signatures(names, whole_tag=_NAME_IS_SHORTER, shortened_tag=_NAME_IS_LONGER)
-        # Spark's size estimate overlooks the explode, and might broadcast far more than it expects.
-        .join(offered.hint("merge"), [within, "tag", "text"], "left")
-        .groupBy(*names.columns, closeness.otherwise(2).alias("_closeness"))
-        .agg(F.zeroifnull(F.sum("_candidates")).alias("candidate_count"), F.min("_candidate").alias("_candidate"))
+    form = normal_form(F.col("name"))
+    formed = {"_form": form, "_id": _compact(form)}
+    by_form = known.withColumns(formed).groupBy(within, *formed)
+    known_forms = by_form.agg(F.count("*").alias("_count"), F.min("name").alias("_spelling"))
+    settled = materialize(
+        names.withColumns(formed)
+        .join(known.select(within, "name", F.lit(1).alias("_exact")), [within, "name"], "left")
+        .join(known_forms.drop("_form"), [within, "_id"], "left")
     )
-    return first_per_key(matches, [within, "name"], ["_closeness"]).select(
+    unsettled = settled.where(F.isnull("_count")).select(within, *formed).distinct()
+    counts = ("_exact", "_count", "_near_count")
+    match_types = (F.when(F.isnotnull(count), kind) for count, kind in zip(counts, MATCH_TYPES))
+    candidates = F.coalesce(*counts, F.lit(0))
+    spelling = F.coalesce(F.when(F.isnotnull("_exact"), F.col("name")), "_spelling", "_near_spelling")
+    return settled.join(_one_edit_away(unsettled, known_forms, within), [within, "_id"], "left").select(
         *names.columns,
-        F.lit([*MATCH_TYPES, "unmatched"])[F.col("_closeness")].alias("match_type"),
-        F.when(F.col("candidate_count") == 1, F.col("_candidate")).alias("standard_name"),
-        "candidate_count",
+        F.coalesce(*match_types, F.lit("unmatched")).alias("match_type"),
+        F.when(candidates == 1, spelling).alias("standard_name"),
+        candidates.alias("candidate_count"),
     )
