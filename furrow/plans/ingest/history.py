@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import printed_whole_number
-from furrow.operators.layout import gather_if_scattered, spread
+from furrow.operators.layout import gather_if_scattered
 from furrow.plans.observations import ARRIVAL, PRICE, newest_batch_id
 from furrow.schemas import MARKET_OBS, MEASURES, OBSERVATION_KEY, WEATHER
 from furrow.sources.batch_table import BatchTable
@@ -47,16 +47,12 @@ def describe_batches(table: BatchTable) -> DataFrame:
 
 def deduplicate(observations: DataFrame) -> DataFrame:
     """Each key's first landing, with how often the key landed and whether its prices disagree."""
-    keys = (
-        spread(observations, *OBSERVATION_KEY)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(
-            F.min_by(F.struct("batch_id", *MEASURES, *WEATHER), "batch_id").alias("first"),
-            F.count("*").alias("row_count"),
-            # The set has one entry per run at most, however many copies land, and saves a second shuffle.
-            F.size(F.collect_set("batch_id")).cast("long").alias("batch_count"),
-            (~F.min(PRICE).eqNullSafe(F.max(PRICE))).alias("price_conflict"),
-        )
+    keys = observations.groupBy(*OBSERVATION_KEY).agg(
+        F.min_by(F.struct("batch_id", *MEASURES, *WEATHER), "batch_id").alias("first"),
+        F.count("*").alias("row_count"),
+        # The set has one entry per run at most, however many copies land, and saves a second shuffle.
+        F.size(F.collect_set("batch_id")).cast("long").alias("batch_count"),
+        (~F.min(PRICE).eqNullSafe(F.max(PRICE))).alias("price_conflict"),
     )
     return keys.select("*", "first.*").select(*MARKET_OBS.names, "row_count", "batch_count", "price_conflict")
 

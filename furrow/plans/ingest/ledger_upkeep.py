@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators.layout import spread
 from furrow.schemas import COLLECTION_KEY, OBSERVATION_KEY, PAIR_KEY
 from furrow.sources.ledger import KEY, Ledger
 from furrow.sources.tables import Tables
@@ -30,8 +29,7 @@ def reconcile(logged: DataFrame, landed: DataFrame) -> DataFrame:
     never_landed, never_logged = F.col("landed_rows") == 0, F.col("ledger_rows") == 0
     problem = F.when(never_landed, "logged_not_landed").when(never_logged, "landed_not_logged")
     return (
-        spread(both, *COLLECTION_KEY)
-        .groupBy(*COLLECTION_KEY)
+        both.groupBy(*COLLECTION_KEY)
         .agg(F.count_if("logged").alias("ledger_rows"), F.count_if(~F.col("logged")).alias("landed_rows"))
         .select(*COLLECTION_KEY, problem.alias("problem"), "ledger_rows", "landed_rows")
         .where(F.col("problem").isNotNull())

@@ -46,7 +46,7 @@ def _first_table(pages: DataFrame, layout: PageLayout) -> DataFrame:
     """Add whether a heading says ``no_data``, and the markup of the page's first ``table``."""
     markup = F.col("markup")
     return computed_once(
-        spread(pages, "capture_id").withColumn("markup", bare_markup(F.col("html"))),
+        spread(pages).withColumn("markup", bare_markup(F.col("html"))),
         no_data=F.exists(elements(markup, "h3"), lambda heading: text_of(heading).contains(layout.no_data_heading)),
         table=first_element(markup, "table"),
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from furrow import schemas
 from furrow.functions.dates import month_of, parse_day
 from furrow.operators.columns import conform
-from furrow.operators.layout import spread
 from furrow.operators.picking import latest_per_key
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.plans.observations import priced
@@ -35,7 +34,7 @@ class ObservationTable:
 
     def create_if_absent(self, observations: DataFrame) -> None:
         """Start the table with each observation as it landed last."""
-        rows = latest_per_key(spread(observations, *OBSERVATION_KEY), OBSERVATION_KEY, ["batch_id"])
+        rows = latest_per_key(observations, OBSERVATION_KEY, ["batch_id"])
         self.table.replace(conform(rows.withColumn("origin", F.lit("kept")), _SCHEMA), version=0)
 
     def merge_quotes(self, quotes: DataFrame) -> None:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from furrow.operators.components import connected_components, smallest_connected
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.schemas import PAIR_KEY
 from furrow.sources.tables import Tables
@@ -68,7 +67,7 @@ def group_markets(
 def _weekly_changes(observations: DataFrame, districts: DataFrame) -> DataFrame:
     """One row per market and district, listing its log price changes: one per date at most."""
     prices = dated(priced(observations)).select(*PAIR_KEY, F.unix_date("day").alias("day"), PRICE)
-    day_prices = spread(prices, *PAIR_KEY).groupBy(*PAIR_KEY, "day").agg(F.avg(PRICE).alias("price"))
+    day_prices = prices.groupBy(*PAIR_KEY, "day").agg(F.avg(PRICE).alias("price"))
     week_before = F.max("price").over(Window.partitionBy(*PAIR_KEY).orderBy("day").rangeBetween(-7, -7))
     series = (
         day_prices.withColumn("change", F.log(F.col("price") / week_before))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from furrow.functions.numbers import clamp, finite
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
 from furrow.plans.dataset.features import CONDITION_FEATURES, with_growing_conditions
 from furrow.plans.observations import ARRIVAL, PRICE, priced
 from furrow.schemas import SERIES_KEY
@@ -37,7 +36,7 @@ def estimate_elasticity(observations: DataFrame) -> DataFrame:
 
 def correlate_features(observations: DataFrame, soil: DataFrame) -> DataFrame:
     """Per commodity and feature, the Pearson correlation with the price over the rows that have the feature."""
-    rows = with_growing_conditions(attach(spread(priced(observations), *SERIES_KEY), soil, ["district"]))
+    rows = with_growing_conditions(attach(priced(observations), soil, ["district"]))
     values = F.array(*(finite(F.col(feature.lower()).cast("double")) for feature in CONDITION_FEATURES))
     pairs = rows.select("commodity", PRICE, F.posexplode(values).alias("position", "x")).withColumn(
         "y", F.when(F.isnotnull("x"), F.col(PRICE))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import month_of
-from furrow.operators.layout import spread
 from furrow.operators.medians import exact_median
 from furrow.plans.observations import ARRIVAL, PRICE, dated, priced
 from furrow.sources.tables import Tables
@@ -46,7 +45,7 @@ def index_seasons(observations: DataFrame, crops: DataFrame) -> DataFrame:
     keys = ["commodity", "month_no"]
     rows = dated(priced(observations)).withColumn("month_no", F.month("day"))
     arrival = F.sum(F.greatest(ARRIVAL, F.lit(0)).cast("double")).alias("arrival")
-    per_price = materialize(spread(rows, *keys).groupBy(*keys, PRICE).agg(F.count("*").alias("rows"), arrival))
+    per_price = materialize(rows.groupBy(*keys, PRICE).agg(F.count("*").alias("rows"), arrival))
     arrivals = per_price.groupBy(*keys).agg(F.sum("arrival").alias("arrival"))
     months = exact_median(per_price, keys, F.col(PRICE), "median_price", weight="rows").join(arrivals, keys)
     whole_year = Window.partitionBy("commodity")

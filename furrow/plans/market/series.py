@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import week_start
-from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, dated, last_prices, priced
 from furrow.schemas import PAIR_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
@@ -40,9 +39,7 @@ def track_trends(observations: DataFrame, window_days: int = 28) -> DataFrame:
 def fill_weekly_gaps(observations: DataFrame) -> DataFrame:
     """Each pair's mean price for every week from its first to its last, interpolating missed weeks."""
     prices = dated(priced(observations)).select(*PAIR_KEY, week_start(F.col("day")).alias("week"), PRICE)
-    weeks = (
-        spread(prices, *PAIR_KEY).groupBy(*PAIR_KEY, "week").agg(F.count("*").alias("rows"), F.avg(PRICE).alias("mean"))
-    )
+    weeks = prices.groupBy(*PAIR_KEY, "week").agg(F.count("*").alias("rows"), F.avg(PRICE).alias("mean"))
     in_order = Window.partitionBy(*PAIR_KEY).orderBy("week")
     weeks_to_next = F.coalesce((F.datediff(F.lead("week").over(in_order), "week") / 7).cast("int"), F.lit(1))
     rise = F.zeroifnull(F.lead("mean").over(in_order) - F.col("mean"))

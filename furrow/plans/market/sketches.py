@@ -10,7 +10,6 @@ from pyspark.sql.types import BinaryType
 
 from furrow import schemas
 from furrow.functions.dates import month_of, parse_day
-from furrow.operators.layout import spread
 from furrow.plans.observations import PRICE, dated, priced
 from furrow.sources.tables import Tables
 from furrow.workspace import new_folder
@@ -41,7 +40,6 @@ def estimate_quantiles(observations: DataFrame) -> DataFrame:
     months = (
         dated(priced(observations))
         .select("commodity", month_of(F.col("obs_date")).alias("month"), PRICE)
-        .transform(spread, "commodity", "month")
         .groupBy("commodity", "month")
         .agg(F.count("*").alias("rows"), F.kll_sketch_agg_bigint(PRICE, _KLL_SIZE).alias("sketch"))
     )

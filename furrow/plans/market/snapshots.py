@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
 from furrow.operators.picking import first_per_key, top_per_key
 from furrow.plans.observations import ARRIVAL, PRICE, dated, last_prices, priced
 from furrow.schemas import PAIR_KEY, SERIES_KEY
@@ -17,7 +16,7 @@ def latest_prices(observations: DataFrame) -> DataFrame:
     usable = dated(priced(observations)).select(*PAIR_KEY, "obs_date", "batch_id", "apmc_name", PRICE, ARRIVAL, "day")
     newest_first = [F.desc("day"), F.desc("batch_id"), "apmc_name"]
     # Stored, so that the latest date of all comes from these few rows and not from another scan.
-    latest = materialize(first_per_key(spread(usable, *PAIR_KEY), PAIR_KEY, newest_first))
+    latest = materialize(first_per_key(usable, PAIR_KEY, newest_first))
     return latest.withColumn("age_days", F.datediff(latest.agg(F.max("day")).scalar(), "day")).drop("day")
 
 

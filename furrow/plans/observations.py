@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from furrow.functions.agronomy import is_plausible
 from furrow.functions.dates import parse_day
 from furrow.functions.numbers import finite
-from furrow.operators.layout import spread
 from furrow.operators.picking import first_per_key, latest_per_key
 from furrow.schemas import SERIES_KEY, WEATHER
 
@@ -44,10 +43,10 @@ def dated(observations: DataFrame) -> DataFrame:
 
 def first_landings(observations: DataFrame, *tie_breakers: str) -> DataFrame:
     """Each observation once, as it landed first."""
-    return first_per_key(spread(observations, *SERIES_KEY), _SERIES_AND_DATE, ["batch_id", *tie_breakers])
+    return first_per_key(observations, _SERIES_AND_DATE, ["batch_id", *tie_breakers])
 
 
 def last_prices(observations: DataFrame, *carried: str) -> DataFrame:
     """Each observation's positive modal price, and the columns ``carried``, as it landed last."""
     prices = priced(observations).select(*_SERIES_AND_DATE, "batch_id", PRICE, *carried)
-    return latest_per_key(spread(prices, *SERIES_KEY), _SERIES_AND_DATE, ["batch_id"]).drop("batch_id")
+    return latest_per_key(prices, _SERIES_AND_DATE, ["batch_id"]).drop("batch_id")

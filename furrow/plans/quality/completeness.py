@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from furrow.functions.dates import landing_day, parse_day, week_start
 from furrow.operators.joins import attach, repeat_for_each
-from furrow.operators.layout import spread
 from furrow.operators.running import with_position
 from furrow.operators.sizing import measured
 from furrow.plans.observations import PRICE
@@ -25,7 +24,7 @@ def check_weeks(observations: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))).alias("week_start")
     )
     keys = (
-        attach(spread(observations, *OBSERVATION_KEY), batches, ["batch_id"], "inner")
+        attach(observations, batches, ["batch_id"], "inner")
         .groupBy("week_start", *OBSERVATION_KEY)
         .agg(F.count("*").alias("rows"), F.count_if(F.col(PRICE) > 0).alias("priced"))
     )
@@ -49,7 +48,7 @@ def measure_coverage(observations: DataFrame, districts: DataFrame, commodities:
     dates = measured(observations.select("obs_date").distinct())
     run_dates = materialize(with_position(dates, [], ["obs_date"], "run"))
     run_count = run_dates.count()
-    targeted = spread(attach(observations, commodities, ["commodity"], "inner"), *PAIR_KEY)
+    targeted = attach(observations, commodities, ["commodity"], "inner")
     pair_dates = targeted.groupBy(*PAIR_KEY, "obs_date").agg(F.bool_or(F.col(PRICE) > 0).alias("priced"))
     # A pair now has one row per run date, however many yards it has.
     priced_run = F.when(F.col("priced"), F.col("run"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
 from furrow.operators.medians import exact_median
 from furrow.plans.observations import PRICE, priced
 from furrow.schemas import OBSERVATION_KEY
@@ -20,7 +19,7 @@ def find_outliers(observations: DataFrame, threshold: float = 5, least_rows: int
     Both medians are exact, and are taken from the number of reports per price.
     """
     reports = priced(observations).select("batch_id", *OBSERVATION_KEY, PRICE)
-    counts = materialize(spread(reports, *_MARKET_DAY).distinct().groupBy(*_MARKET_DAY, PRICE).count())
+    counts = materialize(reports.distinct().groupBy(*_MARKET_DAY, PRICE).count())
     medians = exact_median(counts, _MARKET_DAY, F.col(PRICE), "median_price", weight="count")
     centred = attach(counts, medians.where(F.col("row_count") >= least_rows), _MARKET_DAY, "inner")
 
