@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import weekly
-from furrow.plans.dataset import builds, cleansed, labels
+from furrow.plans.dataset import builds, cleansed, labels, object_store, transform
 from furrow.plans.ingest import collect, history, ledger_upkeep, lookups, pages, upsert, weather
 from furrow.plans.market import (
     heat,
@@ -39,6 +39,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 SECTIONS: dict[str, tuple[Query, ...]] = {
     "Ingest": (
         weekly.weekly_run,
+        weekly.weekly_cleansed_run,
         lookups.lookup_refresh,
         collect.pending_keys,
         collect.ingest_batch,
@@ -58,12 +59,13 @@ SECTIONS: dict[str, tuple[Query, ...]] = {
         ledger_upkeep.ledger_reconciliation,
     ),
     "Dataset": (
-        builds.ml_ready_dataset,
+        transform.ml_ready_dataset,
         builds.ml_ready_backfill,
         builds.ml_ready_history,
         cleansed.ml_ready_cleansed,
         builds.analyst_flat_export,
-        builds.analyst_workbook_export,
+        transform.analyst_workbook_export,
+        object_store.object_store_publish,
         labels.label_dictionary,
         labels.encode_with_saved_labels,
         labels.label_dictionary_extend,

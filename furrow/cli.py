@@ -23,7 +23,12 @@ _OPTIONS = {
     "raw": {"metavar": "DIR", "help": "folder of raw batches"},
     "ledger": {"metavar": "DIR", "help": "folder of the ledger; if absent, it starts as the table extraction_log"},
     "lookups": {"metavar": "DIR", "help": "folder with soil_lookup.csv and crop_metadata.csv"},
-    "labels": {"metavar": "DIR", "help": "output folder of an earlier dataset build, whose codes are used"},
+    "labels": {"metavar": "DIR", "help": "output of extend-labels or of a dataset build, whose codes are used"},
+    "dictionary": {"metavar": "DIR", "help": "take codes from this output of extend-labels, and add new labels to it"},
+    "cleanse": {"action": "store_true", "help": "respell, repair, quarantine and impute, and keep codes stable"},
+    "cleanse_with": {"metavar": "DIR", "help": "cleanse the batch, filling weather from market_obs in this folder"},
+    "each_once": {"action": "store_true", "help": "keep only the first arrival of each observation"},
+    "store": {"metavar": "DIR", "help": "folder or object-store location of the published batches"},
     "output": {"metavar": "DIR", "help": "folder to write to"},
     "inbox": {"metavar": "DIR", "nargs": "+", "help": "folder that files arrive in; of two, the quotes come first"},
     "run_date": {"metavar": "DATE", "type": date.fromisoformat, "help": "yyyy-MM-dd; where optional, today in UTC"},

@@ -14,11 +14,12 @@ from pyspark.sql import SparkSession
 
 from furrow import schemas
 from furrow.catalog import QUERIES
-from furrow.operators.encoding import LabelCodes
 from furrow.plans.dataset import builds
 from furrow.plans.dataset.cleansed import build_cleansed
-from furrow.plans.dataset.labels import StableDictionary
-from furrow.plans.ingest.collect import FROM_PAGES, FROM_QUOTES, Ingest
+from furrow.plans.dataset.labels import StableDictionary, load_codes
+from furrow.plans.dataset.object_store import BatchStore
+from furrow.plans.dataset.transform import Transform
+from furrow.plans.ingest.collect import FROM_PAGES, FROM_QUOTES, FROM_RESPELT_QUOTES, Ingest
 from furrow.plans.ingest.history import load_delivery
 from furrow.plans.ingest.ledger_upkeep import landed_keys, repair
 from furrow.plans.ingest.upsert import ObservationTable
@@ -33,14 +34,14 @@ from furrow.plans.models.prices import (
     train_price_model,
 )
 from furrow.plans.models.zones import cluster_districts
-from furrow.plans.weekly import run_week
+from furrow.plans.weekly import cleansing_transform, run_week
 from furrow.sources.batch_table import BatchTable
 from furrow.sources.ledger import Ledger
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
 from furrow.streaming.daily import DailyPrices, DailyWeather
-from furrow.streaming.dataset import DatasetStream, read_raw_arrivals
+from furrow.streaming.dataset import DatasetStream, HistoryStream
 from furrow.streaming.enrichment import QuoteWeatherJoin
 from furrow.streaming.ingest import BoundedDedup, LedgerIngest
 from furrow.streaming.jobs import read_arrivals
@@ -87,9 +88,17 @@ def weekly(
     retry_delay: float = 300,
     workbooks: bool = False,
     fail_if_idle: bool = False,
+    dictionary: str | None = None,
+    cleanse: bool = False,
 ) -> None:
     """Refresh the lookups, ingest and transform. Running it again completes a run that stopped."""
-    report = run_week(Tables(spark, tables), base, _or_today(run_date), COLLECTORS[source], retry_delay, workbooks)
+    inputs, collector = Tables(spark, tables), COLLECTORS[source]
+    if cleanse:
+        collector = FROM_RESPELT_QUOTES if collector is FROM_QUOTES else collector
+        steps = cleansing_transform(inputs, dictionary or f"{base}/dictionary", workbooks)
+    else:
+        steps = Transform(workbooks, StableDictionary(spark, dictionary) if dictionary else None)
+    report = run_week(inputs, base, _or_today(run_date), collector, retry_delay, steps)
     if fail_if_idle and not report.landed and not report.published:
         raise RuntimeError("the run found no new keys and no batch to transform")
 
@@ -106,9 +115,19 @@ def ingest(
     _ingest(spark, tables, raw, ledger, run_date, source).run()
 
 
-def transform(spark: SparkSession, raw: str, lookups: str, output: str, workbooks: bool = False) -> None:
+def transform(
+    spark: SparkSession,
+    raw: str,
+    lookups: str,
+    output: str,
+    workbooks: bool = False,
+    dictionary: str | None = None,
+    cleanse_with: str | None = None,
+) -> None:
     """Publish the newest raw batch as the 32-column dataset and as an export for analysts."""
-    builds.transform_newest(RawFolder(spark, raw), Lookups.from_csv(spark, lookups).checked(), output, workbooks)
+    codes = StableDictionary(spark, dictionary) if dictionary else None
+    steps = Transform(workbooks, codes, Tables(spark, cleanse_with).market_obs if cleanse_with else None)
+    steps.newest(RawFolder(spark, raw), Lookups.from_csv(spark, lookups).checked(), output)
 
 
 def recollect(spark: SparkSession, tables: str, raw: str, ledger: str, run_date: date, source: str = "quotes") -> None:
@@ -143,6 +162,13 @@ def backfill(spark: SparkSession, tables: str, output: str, redo: Sequence[str]
     builds.backfill(inputs.market_obs, Lookups.from_tables(inputs), output, redo, redo_stale)
 
 
+def publish(spark: SparkSession, tables: str, store: str, redo: Sequence[str] = ()) -> None:
+    """Publish the raw rows, dataset and export of each batch that the store lacks, without renaming any folder."""
+    inputs = Tables(spark, tables)
+    published = BatchStore(spark, store).publish(inputs.market_obs, Lookups.from_tables(inputs), redo)
+    log.info("published %d batches to %s", len(published), store)
+
+
 def history(spark: SparkSession, tables: str, output: str) -> None:
     """Build one dataset from market_obs and legacy_obs, with each observation once."""
     inputs = Tables(spark, tables)
@@ -217,10 +243,12 @@ def stream_dataset(
     output: str,
     every: str | None = None,
     files_per_increment: int | None = None,
+    each_once: bool = False,
 ) -> None:
-    """Append dataset rows for the batches of the current shape that land in a raw folder, using saved codes."""
-    job = DatasetStream(spark, output, Lookups.from_csv(spark, lookups).checked(), LabelCodes.load(spark, labels))
-    job.start(read_raw_arrivals(spark, raw, files_per_increment), every=every).awaitTermination()
+    """Append dataset rows for the files of any shape that land in a raw folder, using saved codes."""
+    kind, folder = HistoryStream if each_once else DatasetStream, RawFolder(spark, raw)
+    job = kind(folder, output, Lookups.from_csv(spark, lookups).checked(), load_codes(spark, labels))
+    job.start(folder.watch(files_per_increment), every=every).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:
@@ -243,6 +271,7 @@ COMMANDS = (
     load,
     upsert,
     backfill,
+    publish,
     history,
     cleanse,
     export,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.layout import LOT
 from furrow.operators.running import max_before, with_position
 from furrow.operators.sizing import fits_broadcast, is_stored, source_bytes
 from furrow.workspace import materialize
@@ -15,32 +16,42 @@ _HOT_KEY_SAMPLE_BYTES = 256 * 1024**2
 
 
 def attach(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a lookup that has at most one row per key; ``how`` is ``left`` or ``inner``.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast and ``rows`` stay where
     they are. One that is derived from larger inputs is computed first, to learn its real size.
     Beyond the threshold both sides are shuffled, with hot keys salted. Finding those takes a pass
-    over ``rows``; if they are costly, name in ``skewed_like`` the table that they come from.
+    over ``rows``, unless the ``count`` of each key is given in ``counted``. If the rows are costly,
+    name in ``skewed_like`` the table that they come from.
     """
-    if fits_broadcast(lookup, has_unique_column=len(on) == 1):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     if not is_stored(lookup):
-        return attach(rows, materialize(lookup), on, how, skewed_like)
-    hot = _hot_keys(rows if skewed_like is None else skewed_like, list(on))
-    return _salted_join(rows, lookup, list(on), how, F.broadcast(hot))
+        return attach(rows, materialize(lookup), on, how, skewed_like, counted)
+    if counted is None:
+        counted = _sampled_counts(rows if skewed_like is None else skewed_like, list(on))
+    return _salted_join(rows, lookup, list(on), how, F.broadcast(_hot_keys(counted, list(on))))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with more than half a shuffle partition's share of the rows, and how many ways to split each.
+def _sampled_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts from a sample, which affects only how evenly the join runs."""
+    fraction = min(1.0, max(1e-5, _HOT_KEY_SAMPLE_BYTES / max(source_bytes(rows), 1)))
+    return materialize(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count())
+
 
-    The shares add up to one, so there are at most twice as many such keys as partitions. They are
-    estimated from a sample, which affects only how evenly the join runs.
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys with more than an eighth of a shuffle partition's share of the rows, and how many ways to split each.
+
+    The shares add up to one, so there are at most eight times as many such keys as partitions.
     """
-    pieces = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(1e-5, _HOT_KEY_SAMPLE_BYTES / max(source_bytes(rows), 1)))
-    counts = materialize(rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count())
+    pieces = 8 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * pieces).cast("int")
     return counts.select(F.struct(*keys).alias("_hot_key"), ways.alias("_ways")).where(F.col("_ways") > 1)
 
@@ -49,8 +60,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, ho
     # Structs compare nulls as equal, so a flood of null keys is split like any other key.
     is_hot = F.struct(*on) == F.col("_hot_key")
     ways = F.coalesce("_ways", F.lit(1))
-    # The input partition is the salt: it separates identical rows, and a retried task repeats it.
-    salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.spark_partition_id() % ways)
+    # Either salt separates identical rows, and a retried task repeats it.
+    salt = F.col(LOT) if LOT in rows.columns else F.spark_partition_id()
+    salted = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(salt, ways).cast("int"))
     copied = lookup.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     helpers = ("_hot_key", "_ways")
     return salted.drop(*helpers).join(copied.drop(*helpers), [*on, "_salt"], how).drop("_salt")
@@ -63,7 +75,7 @@ def repeat_for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
     by number.
     """
     (name,) = values.columns
-    if fits_broadcast(values, has_unique_column=True):
+    if fits_broadcast(values):
         listed = rows.withColumn(name, values.agg(F.collect_list(name)).scalar())
         return listed.withColumn(name, F.explode(name))
     count = values.count()

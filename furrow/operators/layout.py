@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.sizing import fits_one_task, source_bytes
+from furrow.operators.sizing import fits_broadcast, small_input_bytes, source_bytes
 
-_LEAST_BYTES_PER_TASK = 96 * 1024
+LOT = "_lot"
 
+_LEAST_BYTES_PER_TASK = 96 * 1024
+_LEAST_ROWS_PER_TASK = 10_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
-def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Share out a small input, which Spark reads with a task or two, before costly work on it.
 
-    Later grouping by ``keys`` reuses the shuffle. A large input is returned as it is: it has tasks
-    enough, and its hot keys must be reduced before anything is shuffled. Without keys, so is one that
-    already comes in enough files.
-    """
-    if not fits_one_task(rows):
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a few small files, which Spark reads with a task or two, before costly work on each."""
+    size, spark = source_bytes(rows), rows.sparkSession
+    if size > small_input_bytes(spark):
         return rows
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows) // _LEAST_BYTES_PER_TASK)
-    is_worthwhile = tasks > (1 if keys else max(1, len(rows.inputFiles())))
-    return rows.repartition(tasks, *keys) if is_worthwhile else rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows
 
 
 def gather(rows: DataFrame, column: str) -> DataFrame:
@@ -29,7 +31,7 @@ def gather(rows: DataFrame, column: str) -> DataFrame:
 
     Otherwise every task would write a sliver of every value. Rebalancing splits a hot value over many tasks.
     """
-    return spread(rows, column) if fits_one_task(rows) else rows.hint("rebalance", column)
+    return rows.hint("rebalance", column)
 
 
 def gather_if_scattered(scanned: DataFrame, column: str) -> DataFrame:
@@ -38,8 +40,52 @@ def gather_if_scattered(scanned: DataFrame, column: str) -> DataFrame:
     A table that grew over time mostly holds each date or batch in a few neighbouring files. A pass
     over the one column shows whether it does, and then saves shuffling all the others.
     """
-    if fits_one_task(scanned):
-        return spread(scanned, column)
-    files_to_write = scanned.select(F.spark_partition_id().alias("_task"), column).distinct()
-    files, tasks, values = files_to_write.agg(F.count("*"), F.count_distinct("_task"), F.count_distinct(column)).first()
-    return scanned if files <= 2 * (tasks + values) else gather(scanned, column)
+    shares = scanned.groupBy(column, F.spark_partition_id().alias("task")).count()
+    return scanned if WriteLayout.of(shares, column).is_in_place else gather(scanned, column)
+
+
+def with_lots(scanned: DataFrame) -> DataFrame:
+    """Add the column ``LOT``, a scattered number that tells even copies of one row apart.
+
+    It comes from the row's place in its file scan, so a repeated task draws the same lots.
+    """
+    return scanned.withColumn(LOT, F.xxhash64(F.monotonically_increasing_id()))
+
+
+@dataclass(frozen=True)
+class WriteLayout:
+    """How to share a write that is partitioned by ``column`` among ``tasks``, going by rows rather than bytes.
+
+    ``is_in_place`` says that the scan's own tasks already hold few values each, and even shares of the rows.
+    """
+
+    column: str
+    shares: DataFrame
+    tasks: int
+    rows_per_task: int
+    is_in_place: bool
+
+    @classmethod
+    def of(cls, shares: DataFrame, column: str) -> WriteLayout:
+        """``shares`` has the ``count`` of rows that each scanning ``task`` holds of each value."""
+        by_task = shares.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+        figures = (F.count("*"), F.sum("files"), F.sum("rows"), F.max("rows"))
+        distinct_values = shares.agg(F.count_distinct(column)).scalar()
+        summary = by_task.agg(*map(F.zeroifnull, figures)).withColumn("values", distinct_values)
+        scans, files, total, most, values = summary.first()
+        cores = shares.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, total // _LEAST_ROWS_PER_TASK), total // _MOST_ROWS_PER_TASK)
+        is_in_place = files <= 2 * (scans + values) and most * max(scans, min(tasks, cores)) <= 2 * total
+        return cls(column, shares, tasks, math.ceil(total / tasks), is_in_place)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Lay the values end to end and cut them into equal stretches, so that a hot one spans many tasks.
+
+        ``rows`` must come :func:`with_lots`, which place each among the rows of its value.
+        """
+        earlier = Window.orderBy(self.column).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = self.shares.groupBy(self.column).agg(F.sum("count").alias("_size"))
+        stretches = sizes.withColumn("_start", F.zeroifnull(F.sum("_size").over(earlier)))
+        placed = rows.join(F.broadcast(stretches) if fits_broadcast(stretches) else stretches, self.column)
+        task = F.floor((F.col("_start") + F.pmod(LOT, "_size")) / self.rows_per_task).cast("int")
+        return placed.repartitionById(self.tasks, task).select(*rows.columns)

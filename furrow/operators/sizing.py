@@ -1,7 +1,8 @@
 """Size checks that choose between a cheap plan for small inputs and one that holds at any size.
 
-The checks go by the sizes of the files that a DataFrame is computed from. They bound a result only
-if its plan does not multiply rows; materialize the output of an explode before asking about it.
+The checks go by the tables that a DataFrame is computed from: by their bytes and by their rows, because a
+small file can hold millions of copies. They bound a result only if its plan does not multiply rows;
+materialize the output of an explode before asking about it.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from furrow.workspace import materialize
 SMALL_INPUT_SETTING = "spark.furrow.smallInputSize"
 _SMALL_INPUT_DEFAULT = "16m"
 
-# Parquet can pack a row into less than a bit, but in a broadcast table its key alone takes this much.
-_LEAST_BYTES_PER_ROW = 8
+# Parquet can pack a row into less than a bit, but in memory a row takes at least this much.
+_LEAST_BYTES_PER_ROW = 16
+_REMEMBERED_TABLES = 1024
+
+_row_counts: dict[tuple[int, int], int] = {}
 
 
 def source_bytes(rows: DataFrame) -> int:
     """The total size of what ``rows`` is computed from. Sources of unknown size count as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(size for _, size in _sources(rows))
 
 
 def is_stored(rows: DataFrame) -> bool:
@@ -31,22 +34,22 @@ def is_stored(rows: DataFrame) -> bool:
     return plan.children().isEmpty()
 
 
-def fits_broadcast(rows: DataFrame, has_unique_column: bool = False) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def weight(rows: DataFrame) -> int:
+    """The size of the sources of ``rows``, or the least that their rows take in memory if that is more."""
+    sources = _sources(rows)
+    count = sum(_row_count(rows.sparkSession, *source) for source in sources)
+    return max(sum(size for _, size in sources), count * _LEAST_BYTES_PER_ROW)
+
 
-    A column without repeats takes room for every row, so the size of its files is proof enough. Any
-    other stored table may be far larger than its files, and also has its rows counted.
-    """
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     spark = rows.sparkSession
-    limit = _as_bytes(spark, spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if source_bytes(rows) > limit:
-        return False
-    return has_unique_column or not is_stored(rows) or rows.count() * _LEAST_BYTES_PER_ROW <= limit
+    return _fits(rows, _as_bytes(spark, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")))
 
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether even a group that held all of ``rows`` would be no burden for a single task."""
-    return source_bytes(rows) <= small_input_bytes(rows.sparkSession)
+    return _fits(rows, small_input_bytes(rows.sparkSession))
 
 
 def small_input_bytes(spark: SparkSession) -> int:
@@ -59,6 +62,28 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_one_task(summary) else materialize(summary)
 
 
+def _fits(rows: DataFrame, limit: int) -> bool:
+    """Rows are counted only once the files are known to be small."""
+    return source_bytes(rows) <= limit and weight(rows) <= limit
+
+
+def _sources(rows: DataFrame) -> list[tuple[object, int]]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [(leaf, int(leaf.stats().sizeInBytes())) for leaf in map(leaves.apply, range(leaves.size()))]
+
+
+def _row_count(spark: SparkSession, source: object, size: int) -> int:
+    """A job asks about the same few tables again and again, so their counts are remembered."""
+    identity = source.semanticHash(), size
+    count = _row_counts.get(identity)
+    if count is None:
+        if len(_row_counts) >= _REMEMBERED_TABLES:
+            _row_counts.clear()
+        table = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows(spark._jsparkSession, source)
+        count = _row_counts[identity] = DataFrame(table, spark).select()._jdf.queryExecution().toRdd().count()
+    return count
+
+
 def _as_bytes(spark: SparkSession, setting: str) -> int:
     """A size such as ``10m``. A negative one switches its check off."""
     if setting.startswith("-"):

@@ -1,6 +1,6 @@
-"""The dataset of the whole history after cleansing.
+"""Datasets after cleansing: of the whole history, and of one week.
 
-The weekly dataset keeps every row as it landed. This one is for training: plain mistakes are
+The plain weekly dataset keeps every row as it landed. These are for training: plain mistakes are
 repaired, other bad rows are set aside, misspelt names reach their lookups, each observation counts
 once, and no weather is missing.
 """
@@ -8,29 +8,46 @@ once, and no weather is missing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.plans.dataset.builds import DatasetFolder, publish_dataset
+from furrow.plans.dataset.builds import DatasetFolder, write_dataset
 from furrow.plans.observations import first_landings, without_faulty_weather
-from furrow.plans.quality.cleansing import cleanse, impute_weather
-from furrow.plans.quality.names import with_standard_names
+from furrow.plans.quality.cleansing import cleanse, impute_weather, sound_rows
+from furrow.plans.quality.names import lookup_names, with_standard_names
 from furrow.plans.quality.repairs import repair_observations
-from furrow.schemas import MEASURES, OBSERVATION_KEY, PAIR_KEY, WEATHER
+from furrow.schemas import MARKET_OBS, PAIR_KEY, WEATHER
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
 from furrow.workspace import materialize, new_folder, scratch_scope
 
 
-@scratch_scope()
-def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -> DatasetFolder:
-    """Publish the cleansed dataset, and beside it the quarantine of the rows that it leaves out.
+def _kept_rows(observations: DataFrame, lookups: Lookups, output: DatasetFolder) -> DataFrame:
+    """Repair, validate, respell and deduplicate, and write the quarantine into ``output``.
 
-    A faulty weather reading costs a row only that reading, which is then imputed.
+    A faulty weather reading costs a row only that reading, which is left missing.
     """
     repaired = repair_observations(observations).drop("repairs")
-    sound = cleanse(without_faulty_weather(repaired), output_dir).sound
+    sound = cleanse(without_faulty_weather(repaired), output.path).sound
     # Two spellings in one batch can become one key. The spelling as landed then decides which row stays.
-    respelt = with_standard_names(sound.withColumn("spelling", F.struct(*PAIR_KEY)), lookups)
-    distinct = materialize(first_landings(respelt, "spelling").select(*OBSERVATION_KEY, *MEASURES, *WEATHER))
-    return publish_dataset(impute_weather(distinct), lookups, DatasetFolder(observations.sparkSession, output_dir))
+    respelt = with_standard_names(sound.withColumn("spelling", F.struct(*PAIR_KEY)), lookup_names(lookups))
+    return materialize(first_landings(respelt, "spelling").select(*MARKET_OBS.names))
+
+
+@scratch_scope()
+def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -> DatasetFolder:
+    """Publish the cleansed dataset, and beside it the quarantine of the rows that it leaves out."""
+    with DatasetFolder.building(observations.sparkSession, output_dir) as output:
+        write_dataset(impute_weather(_kept_rows(observations, lookups, output)), lookups, output)
+    return output
+
+
+def cleanse_batch(batch: DataFrame, lookups: Lookups, output: DatasetFolder, history: DataFrame) -> DataFrame:
+    """The rows of one batch that pass cleansing. Weather flagged ``is_fallback`` counts as missing.
+
+    Gaps are filled from the batch itself and from the sound rows of ``history``.
+    """
+    is_real = ~F.col("is_fallback").eqNullSafe(True)
+    measured = batch.withColumns({measure: F.when(is_real, F.col(measure)) for measure in WEATHER})
+    kept = _kept_rows(measured.select(*MARKET_OBS.names), lookups, output)
+    return materialize(impute_weather(kept, also_from=sound_rows(history)).select(*MARKET_OBS.names))
 
 
 def ml_ready_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -15,8 +15,8 @@ from furrow.functions import agronomy
 from furrow.operators.columns import conform
 from furrow.operators.encoding import LabelCodes, count_labels
 from furrow.operators.joins import attach
-from furrow.operators.sizing import fits_broadcast
-from furrow.schemas import DATASET
+from furrow.operators.sizing import fits_broadcast, measured
+from furrow.schemas import DATASET, PAIR_KEY
 from furrow.session import concurrently
 from furrow.sources.lookups import Lookups
 from furrow.workspace import materialize
@@ -77,23 +77,46 @@ def with_features(observations: DataFrame, lookups: Lookups, skewed_like: DataFr
     return with_profitability(with_growing_conditions(observations))
 
 
-def count_categories(observations: DataFrame, lookups: Lookups, scope: Sequence[str] = ()) -> DataFrame:
-    """How many observations have each label of the six category columns.
+@dataclass(frozen=True)
+class KeyCounts:
+    """How many observations each district, each commodity and each scanning ``task`` has, per ``scope``.
 
-    All six follow from the district or the commodity, so the observations are only counted by
-    those two, and the lookups are joined to the counts.
+    This one pass gives a build all that it needs to know beforehand: codes, hot keys, sizes and layout.
     """
 
-    def count(key: str, lookup: DataFrame, categories: Sequence[str]) -> DataFrame:
-        per_key = observations.groupBy(*scope, key).count().join(lookup, key, "left")
-        return count_labels(per_key, [key, *categories], scope, weight="count")
+    table: DataFrame
+    scope: Sequence[str] = ()
+
+    @classmethod
+    def take(
+        cls, observations: DataFrame, scope: Sequence[str] = (), keep: Callable[[DataFrame], DataFrame] = measured
+    ) -> KeyCounts:
+        tasks = observations.withColumn("task", F.spark_partition_id().cast("string"))
+        names = tasks.unpivot(list(scope), [*PAIR_KEY, "task"], "key", "name")
+        return cls(keep(names.groupBy(*scope, "key", "name").count()), scope)
+
+    def of(self, key: str) -> DataFrame:
+        return self.table.where(F.col("key") == key).select(*self.scope, F.col("name").alias(key), "count")
+
+    def categories(self, lookups: Lookups) -> DataFrame:
+        """The counts of the six category columns' labels. All follow from the district or the commodity."""
+        by_district, by_commodity = (
+            count_labels(self.of(key).join(lookup, key, "left"), [key, *categories], self.scope, weight="count")
+            for key, lookup, categories in _dimensions(lookups)
+        )
+        return by_district.unionByName(by_commodity)
+
+    def codes(self, lookups: Lookups) -> LabelCodes:
+        return LabelCodes.fit(self.categories(lookups), self.scope)
 
-    by_district, by_commodity = (count(*dimension) for dimension in _dimensions(lookups))
-    return by_district.unionByName(by_commodity)
+
+def count_categories(observations: DataFrame, lookups: Lookups, scope: Sequence[str] = ()) -> DataFrame:
+    """How many observations have each label of the six category columns."""
+    return KeyCounts.take(observations, scope).categories(lookups)
 
 
 def fit_codes(observations: DataFrame, lookups: Lookups, scope: Sequence[str] = ()) -> LabelCodes:
-    return LabelCodes.fit(count_categories(observations, lookups, scope), scope)
+    return KeyCounts.take(observations, scope).codes(lookups)
 
 
 @dataclass(frozen=True)
@@ -105,25 +128,26 @@ class CodedLookups:
 
     tables: Mapping[str, DataFrame]
     codes: LabelCodes
+    fitted_on: KeyCounts | None = None
 
     @classmethod
-    def of(cls, lookups: Lookups, codes: LabelCodes, fitted_keys_only: bool = False) -> CodedLookups:
+    def of(cls, lookups: Lookups, codes: LabelCodes, fitted_on: KeyCounts | None = None) -> CodedLookups:
         """Put the codes on the lookups.
 
-        ``fitted_keys_only`` is enough for the rows that the codes were fitted on. Later rows may have
-        keys that only a lookup knows, and keeping those takes a shuffle.
+        ``fitted_on`` says that they are for the very rows that were counted for the codes. Later rows may
+        have keys that only a lookup knows, and keeping those takes a shuffle.
         """
-        how = "left" if fitted_keys_only else "full"
+        how = "left" if fitted_on else "full"
         tables = {
             key: codes.look_up(codes.of(key).join(lookup, key, how), categories)
             for key, lookup, categories in _dimensions(lookups)
         }
-        return cls(tables, codes)
+        return cls(tables, codes, fitted_on)
 
     def stored(self) -> CodedLookups:
         """Compute the tables once, to use them many times or to learn their real size."""
         writes = (partial(materialize, table) for table in self.tables.values())
-        return CodedLookups(dict(zip(self.tables, concurrently(self.codes.table.sparkSession, *writes))), self.codes)
+        return replace(self, tables=dict(zip(self.tables, concurrently(self.codes.table.sparkSession, *writes))))
 
     def fit_broadcast(self) -> bool:
         """Whether observations stay in their tasks when the tables are attached."""
@@ -133,11 +157,14 @@ class CodedLookups:
         """Add both lookups and the six codes, which stay null for null and unseen labels."""
         rows = observations
         for key, table in self.tables.items():
-            rows = attach(rows, table, [*self.codes.scope, key], skewed_like=observations)
+            counted = self.fitted_on.of(key) if self.fitted_on else None
+            rows = attach(rows, table, [*self.codes.scope, key], skewed_like=observations, counted=counted)
         return rows
 
 
-def dataset_rows(observations: DataFrame, coded: CodedLookups, schema: StructType = DATASET) -> DataFrame:
-    """One dataset row for each observation, with exactly the columns of ``schema``."""
+def dataset_rows(
+    observations: DataFrame, coded: CodedLookups, schema: StructType = DATASET, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One dataset row for each observation, with exactly the columns of ``schema`` and those in ``keep``."""
     rows = coded.codes.fill_unknown(coded.attach_to(observations), CATEGORIES)
-    return conform(with_profitability(with_growing_conditions(rows)), schema, aliases={"Date": "obs_date"})
+    return conform(with_profitability(with_growing_conditions(rows)), schema, {"Date": "obs_date"}, keep)

@@ -13,6 +13,7 @@ from furrow.operators.joins import attach
 from furrow.operators.picking import first_per_key
 from furrow.operators.running import with_position
 from furrow.operators.sizing import measured
+from furrow.plans.dataset.builds import DatasetFolder
 from furrow.plans.dataset.features import CATEGORIES, CodedLookups, count_categories, fit_codes
 from furrow.plans.observations import newest_batch_id
 from furrow.sources.append_table import AppendTable
@@ -51,7 +52,10 @@ class StableDictionary:
 
     @property
     def _table(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, _STABLE_SCHEMA)
+        return AppendTable(self.spark, f"{self.path}/entries", _STABLE_SCHEMA)
+
+    def exists(self) -> bool:
+        return bool(self._table.numbers())
 
     def codes(self) -> LabelCodes:
         return LabelCodes(self._table.read())
@@ -73,6 +77,14 @@ class StableDictionary:
         )
 
 
+def load_codes(spark: SparkSession, folder: str) -> LabelCodes:
+    """The codes of a stable dictionary, or of the latest dataset that was published in ``folder``."""
+    dictionary, build = StableDictionary(spark, folder), DatasetFolder.published(spark, folder)
+    if dictionary.exists():
+        return dictionary.codes()
+    return LabelCodes.load(spark, build.path if build else folder)
+
+
 def measure_drift(observations: DataFrame, lookups: Lookups) -> DataFrame:
     """How each label's code moves when every batch is fitted on its own. A label has one row per batch."""
     previous_code = F.lag("code").over(Window.partitionBy(*_LABEL_KEY).orderBy("batch_id"))

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from furrow.operators.joins import repeat_for_each
 from furrow.operators.picking import latest_per_key
 from furrow.plans.ingest import pages, weather
 from furrow.plans.ingest.ledger_upkeep import landed_keys
+from furrow.plans.quality.names import known_names, with_standard_names
 from furrow.schemas import COLLECTION_KEY, MEASURES, OBSERVATION_KEY, PAIR_KEY, QUOTED_BATCH, SCRAPED_BATCH, WEATHER
+from furrow.session import concurrently
 from furrow.sources.ledger import Ledger, without_logged
 from furrow.sources.raw_folder import LandedBatch, RawFolder
 from furrow.sources.raw_shapes import LEGACY_WEATHER
@@ -56,11 +59,15 @@ def _with_days_weather(rows: DataFrame, responses: DataFrame, feed: str, run_dat
     return filled.select(*rows.columns, *WEATHER, "is_fallback")
 
 
-def _fill_from_quotes(pending: DataFrame, tables: Tables, run_date: date) -> DataFrame:
-    """Fill the keys from the main yard's last quote for the day and from the primary weather feed."""
-    quotes = tables.market_quotes.where(
-        (F.col("quote_date") == run_date) & (F.col("apmc_name") == main_yard(F.col("district")))
-    )
+def _fill_from_quotes(pending: DataFrame, tables: Tables, run_date: date, respell: bool = False) -> DataFrame:
+    """Fill the keys from the main yard's last quote for the day and from the primary weather feed.
+
+    With ``respell``, a quote also counts if its district or commodity is a target's name misspelt.
+    """
+    quotes = tables.market_quotes.where(F.col("quote_date") == run_date)
+    if respell:
+        quotes = with_standard_names(quotes, known_names(tables.target_districts, tables.target_commodities))
+    quotes = quotes.where(F.col("apmc_name") == main_yard(F.col("district")))
     last_quotes = latest_per_key(quotes, PAIR_KEY, weather.QUOTE_ORDER).select(*PAIR_KEY, *MEASURES)
     rows = pending.join(last_quotes, list(PAIR_KEY), "left").select(*OBSERVATION_KEY, *MEASURES)
     return _with_days_weather(rows, tables.weather_responses, weather.PRIMARY_FEED, run_date)
@@ -87,6 +94,7 @@ class Collector:
 
 
 FROM_QUOTES = Collector(_fill_from_quotes, QUOTED_BATCH)
+FROM_RESPELT_QUOTES = Collector(partial(_fill_from_quotes, respell=True), QUOTED_BATCH)
 FROM_PAGES = Collector(_fill_from_pages, SCRAPED_BATCH)
 
 
@@ -115,6 +123,11 @@ class Ingest:
 
     def land(self) -> LandedBatch | None:
         """The first half of a run: land the target pairs that the ledger lacks for the run date."""
+        if self.ledger.must_import(self.tables) and not self.raw.batch_ids():
+            # The ledger is about to equal extraction_log, so the collection need not wait for the copy.
+            keys = keys_to_collect(self.tables, self.tables.extraction_log, self.run_date)
+            steps = partial(self._collect, keys), partial(self.ledger.start_from, self.tables)
+            return concurrently(self.tables.spark, *steps)[0]
         self._open_ledger()
         return self._collect(keys_to_collect(self.tables, self.logged(), self.run_date))
 
@@ -145,11 +158,11 @@ class Ingest:
         self.ledger.catch_up(self.raw)
 
     def _collect(self, keys: DataFrame) -> LandedBatch | None:
-        if keys.isEmpty():
-            log.info("no new keys for %s, so no batch was written", self.run_date)
-            return None
         batch = self.raw.land(self.collector.fill(keys, self.tables, self.run_date))
-        log.info("landed %d rows as batch %s", batch.row_count, batch.batch_id)
+        if batch:
+            log.info("landed %d rows as batch %s", batch.row_count, batch.batch_id)
+        else:
+            log.info("no new keys for %s, so no batch was written", self.run_date)
         return batch
 
 

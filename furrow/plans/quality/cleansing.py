@@ -12,9 +12,8 @@ from furrow.functions.dates import parse_day
 from furrow.functions.numbers import finite
 from furrow.operators.columns import computed_once
 from furrow.operators.joins import attach
-from furrow.operators.layout import spread
 from furrow.plans.observations import ARRIVAL, PRICE
-from furrow.schemas import OBSERVATION_KEY, SERIES_KEY, WEATHER
+from furrow.schemas import OBSERVATION_KEY, WEATHER
 from furrow.session import concurrently
 from furrow.sources.tables import Tables
 from furrow.workspace import new_folder
@@ -54,6 +53,10 @@ def with_reasons(observations: DataFrame) -> DataFrame:
     return computed_once(observations, reasons=F.concat_ws(",", *broken_rules))
 
 
+def sound_rows(observations: DataFrame) -> DataFrame:
+    return with_reasons(observations).where(F.col("reasons") == "").drop("reasons")
+
+
 def cleanse(observations: DataFrame, output_dir: str) -> Cleansed:
     """Split the rows into the tables ``sound`` and ``quarantine`` in ``output_dir``, replacing earlier ones.
 
@@ -65,15 +68,15 @@ def cleanse(observations: DataFrame, output_dir: str) -> Cleansed:
         rows.write.mode("overwrite").parquet(f"{output_dir}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
 
-    sound = with_reasons(spread(observations, *SERIES_KEY)).where(F.col("reasons") == "").drop("reasons")
+    sound = sound_rows(observations)
     quarantine = with_reasons(observations).where(F.col("reasons") != "")
     return Cleansed(*concurrently(spark, lambda: store(sound, "sound"), lambda: store(quarantine, "quarantine")))
 
 
-def _stand_ins(observations: DataFrame, has_gap: Column) -> DataFrame:
+def _stand_ins(observations: DataFrame) -> DataFrame:
     """For each district and date that has a gap, each measure's stand-in value and its source."""
     days = observations.groupBy(*_DISTRICT_DAY).agg(
-        F.bool_or(has_gap).alias("has_gap"), *(F.avg(measure).alias(measure) for measure in WEATHER)
+        F.bool_or("has_gap").alias("has_gap"), *(F.avg(measure).alias(measure) for measure in WEATHER)
     )
     # A district now has one row per date, however many yards it has.
     so_far = Window.partitionBy("district").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -87,10 +90,11 @@ def _stand_ins(observations: DataFrame, has_gap: Column) -> DataFrame:
     return days.select(*_DISTRICT_DAY, "has_gap", *map(stand_in, WEATHER)).where("has_gap").drop("has_gap")
 
 
-def impute_weather(observations: DataFrame) -> DataFrame:
+def impute_weather(observations: DataFrame, also_from: DataFrame | None = None) -> DataFrame:
     """Fill each gap from the district's mean of that day, else of an earlier day, else with a constant.
 
     Only rows with a gap are joined. Complete rows, the great majority, pass straight through.
+    The readings of the rows ``also_from`` count too, but those rows are not returned.
     """
     rows = observations.withColumns({name: finite(F.col(name)) for name in WEATHER})
     has_gap = F.isnull("temperature") | F.isnull("humidity") | F.isnull("rainfall")
@@ -100,7 +104,11 @@ def impute_weather(observations: DataFrame) -> DataFrame:
         for name in WEATHER
     }
     values = {name: F.coalesce(name, f"{name}_stand_in.value") for name in WEATHER}
-    filled = attach(rows.where(has_gap), _stand_ins(rows, has_gap), _DISTRICT_DAY).withColumns({**sources, **values})
+    readings = rows.select(*_DISTRICT_DAY, *WEATHER, has_gap.alias("has_gap"))
+    if also_from is not None:
+        measures = (finite(F.col(name)) for name in WEATHER)
+        readings = readings.union(also_from.select(*_DISTRICT_DAY, *measures, F.lit(False)))
+    filled = attach(rows.where(has_gap), _stand_ins(readings), _DISTRICT_DAY).withColumns({**sources, **values})
     return complete.unionByName(filled.select(*complete.columns))
 
 

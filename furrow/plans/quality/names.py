@@ -1,5 +1,7 @@
 """Names that the lookups miss, and what they should have been."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def _observed_names(observations: DataFrame, *along: str) -> DataFrame:
     return names.groupBy("field", "name", *along).agg(F.count("*").alias("row_count"))
 
 
-def _lookup_names(lookups: Lookups) -> DataFrame:
+def _lookup_entries(lookups: Lookups) -> DataFrame:
     """The names in both lookups, and whether each has all the values that the features need."""
 
     def names(lookup: DataFrame, field: str, is_complete: Column) -> DataFrame:
@@ -47,7 +49,7 @@ def find_lookup_misses(observations: DataFrame, lookups: Lookups) -> DataFrame:
     )
     problem = F.when(F.isnull("is_complete"), "missing").when(~F.col("is_complete"), "incomplete")
     return (
-        names.join(_lookup_names(lookups), ["field", "name"], "left")
+        names.join(_lookup_entries(lookups), ["field", "name"], "left")
         .where(problem.isNotNull())
         .select(
             F.when(F.col("field") == "district", "soil").otherwise("crop").alias("lookup"),
@@ -61,17 +63,26 @@ def find_lookup_misses(observations: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
-def standardize_names(observations: DataFrame, lookups: Lookups) -> DataFrame:
-    """Map each observed district and commodity to the lookup's spelling, where that is beyond doubt."""
-    known = _lookup_names(lookups).select("field", "name")
-    return match_names(_observed_names(observations), known, within="field").select(
+def known_names(districts: DataFrame, commodities: DataFrame) -> DataFrame:
+    """The right spellings, as ``field`` and ``name``, from tables that list each district and each commodity once."""
+    by_field = (names.select(F.lit(field), field) for field, names in zip(PAIR_KEY, (districts, commodities)))
+    return reduce(DataFrame.union, by_field).toDF("field", "name")
+
+
+def lookup_names(lookups: Lookups) -> DataFrame:
+    return known_names(lookups.soil, lookups.crops)
+
+
+def standardize_names(observations: DataFrame, known: DataFrame) -> DataFrame:
+    """Map each observed district and commodity to one of the :func:`known_names`, where that is beyond doubt."""
+    return match_names(_observed_names(observations).dropna(subset="name"), known, within="field").select(
         "field", F.col("name").alias("raw_name"), "match_type", "standard_name", "candidate_count", "row_count"
     )
 
 
-def with_standard_names(observations: DataFrame, lookups: Lookups) -> DataFrame:
-    """Respell districts and commodities as the lookups do. Unmatched and ambiguous names stay as they are."""
-    respellings = materialize(standardize_names(observations, lookups).where("standard_name <> raw_name"))
+def with_standard_names(observations: DataFrame, known: DataFrame) -> DataFrame:
+    """Respell districts and commodities as ``known`` does. Null, unmatched and ambiguous names stay as they are."""
+    respellings = materialize(standardize_names(observations, known).where("standard_name <> raw_name"))
     rows = observations
     for field in PAIR_KEY:
         of_field = respellings.where(F.col("field") == field).select(F.col("raw_name").alias(field), "standard_name")
@@ -99,4 +110,4 @@ def name_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     guessed.
     """
     tables = Tables(spark, data_dir)
-    return standardize_names(tables.market_obs, Lookups.from_tables(tables))
+    return standardize_names(tables.market_obs, lookup_names(Lookups.from_tables(tables)))

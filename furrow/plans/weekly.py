@@ -16,12 +16,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.columns import no_rows
-from furrow.plans.dataset.builds import DatasetFolder, transform_batch
-from furrow.plans.ingest.collect import DEFAULT_RUN_DATE, FROM_QUOTES, Collector, Ingest
+from furrow.plans.dataset.builds import DatasetFolder
+from furrow.plans.dataset.labels import StableDictionary
+from furrow.plans.dataset.transform import Transform
+from furrow.plans.ingest.collect import DEFAULT_RUN_DATE, FROM_QUOTES, FROM_RESPELT_QUOTES, Collector, Ingest
 from furrow.plans.ingest.lookups import refresh_lookups
 from furrow.schemas import DATASET
 from furrow.sources.lookups import Lookups
-from furrow.sources.raw_folder import LandedBatch, RawFolder
+from furrow.sources.raw_folder import LandedBatch
 from furrow.sources.tables import Tables
 from furrow.workspace import new_folder
 
@@ -44,7 +46,7 @@ def run_week(
     run_date: date,
     collector: Collector = FROM_QUOTES,
     retry_delay: float = 0,
-    workbooks: bool = False,
+    transform: Transform = Transform(),
 ) -> WeeklyReport:
     """Run the three stages. One that fails is tried once more after ``retry_delay`` seconds, and then ends the run."""
 
@@ -59,18 +61,16 @@ def run_week(
     ingest, output_dir = Ingest.under(base_dir, tables, run_date, collector), f"{base_dir}/processed"
     lookups = stage("lookup", lambda: refresh_lookups(tables, f"{base_dir}/lookups"))
     landed = stage("ingest", ingest.run)
-    published = stage("transform", lambda: transform_outstanding(ingest.raw, lookups, output_dir, workbooks))
+    published = stage("transform", lambda: transform.outstanding(ingest.raw, lookups, output_dir))
     return WeeklyReport(landed, published)
 
 
-def transform_outstanding(raw: RawFolder, lookups: Lookups, output_dir: str, workbooks: bool) -> list[DatasetFolder]:
-    """Publish every batch without a complete output: the one just landed, and any that a stopped run left."""
-
-    def is_outstanding(batch_id: str) -> bool:
-        return not DatasetFolder.of_batch(raw.spark, output_dir, batch_id).is_complete()
-
-    outstanding = raw.with_files(filter(is_outstanding, raw.batch_ids()))
-    return [transform_batch(raw, batch_id, lookups, output_dir, workbooks) for batch_id in outstanding]
+def cleansing_transform(tables: Tables, dictionary_dir: str, workbooks: bool = False) -> Transform:
+    """A transform that cleanses each batch and keeps codes stable. A new dictionary starts from ``market_obs``."""
+    dictionary = StableDictionary(tables.spark, dictionary_dir)
+    if not dictionary.exists():
+        dictionary.extend(tables.market_obs, Lookups.from_tables(tables))
+    return Transform(workbooks, dictionary, cleanse_with=tables.market_obs)
 
 
 def weekly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -81,3 +81,16 @@ def weekly_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_
     """
     report = run_week(Tables(spark, data_dir), new_folder(spark, "weekly"), run_date)
     return report.published[-1].read_dataset() if report.published else no_rows(spark, DATASET)
+
+
+def weekly_cleansed_run(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The dataset that one scheduled run publishes with cleansing and with codes that never move.
+
+    Quotes under misspelt names reach their targets. Rows are repaired where that is beyond doubt, and the other bad
+    ones, such as those without a price, go to a quarantine. Fallback weather gives way to the district's last real
+    readings. Codes come from a stored dictionary of all earlier batches, to which the week's new labels are added.
+    """
+    tables, base_dir = Tables(spark, data_dir), new_folder(spark, "weekly")
+    transform = cleansing_transform(tables, f"{base_dir}/dictionary")
+    report = run_week(tables, base_dir, run_date, FROM_RESPELT_QUOTES, transform=transform)
+    return report.published[-1].read_dataset() if report.published else no_rows(spark, DATASET)

@@ -3,39 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from furrow import storage
 from furrow.operators.columns import no_rows
+from furrow.sources.publications import Publications
 
-_PREFIX = "append="
 
-
-@dataclass(frozen=True)
 class AppendTable:
-    spark: SparkSession
-    path: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._appends = Publications(spark, path, "append")
 
     def numbers(self) -> list[int]:
-        names = storage.list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return self._appends.numbers()
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows``. If append ``number`` exists already nothing is done, so a retry cannot double them."""
-        folder = self._folder(max(self.numbers(), default=-1) + 1 if number is None else number)
-        if not storage.exists(self.spark, folder):
-            with storage.draft_beside(self.spark, folder) as draft:
-                rows.select(*self.schema.names).write.parquet(draft)
-                storage.rename(self.spark, draft, folder)
+        if number is None or not self._appends.has(number):
+            with self._appends.writing(number) as folder:
+                rows.select(*self.schema.names).write.parquet(folder)
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given appends, by default of all."""
-        folders = [self._folder(number) for number in (self.numbers() if numbers is None else numbers)]
+        folders = list(map(self._appends.folder, self.numbers() if numbers is None else numbers))
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number}"

@@ -14,6 +14,7 @@ from furrow import storage
 from furrow.operators.columns import no_rows
 
 FOLDER_PREFIX = "batch_id="
+EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def batch_id_of_folder(name: str) -> str | None:
@@ -21,7 +22,7 @@ def batch_id_of_folder(name: str) -> str | None:
     if not name.startswith(FOLDER_PREFIX):
         return None
     value = name.removeprefix(FOLDER_PREFIX)
-    return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
+    return "" if value == EMPTY_PARTITION else unquote(value)
 
 
 def partition_batch_id() -> Column:

@@ -5,6 +5,7 @@ are kept.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,22 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, rows_per_file: int = SHEET_DATA_ROWS) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, rows_per_file: int = SHEET_DATA_ROWS, partition_by: Sequence[str] = ()
+) -> None:
     """Replace the CSV output ``folder``. Tasks write in parallel, and every file starts with the header."""
-    rows.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder. A header or value that does not fit ``schema`` fails the job."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
+    """Read CSV files or folders. A header or value that does not fit ``schema`` fails the job."""
     # Spark reads any cell equal to nullValue as null, by default also quoted empty text.
     # With a value that no file holds, only truly empty cells are null.
     unused_text = uuid.uuid4().hex
     return (
         spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, nullValue=unused_text, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, multiLine=True, nullValue=unused_text, enforceSchema=False, mode="FAILFAST", **options)
         .csv(path)
     )
 

@@ -1,9 +1,9 @@
-"""Finding out which columns each Parquet file of a folder has, with the footers read by tasks."""
+"""Finding out which columns each of many Parquet files has, with the footers read by tasks."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def describe_files(spark: SparkSession, folder: str, path_pattern: str) -> DataFrame:
-    """The ``path`` and the ``columns`` of each Parquet file under ``folder`` whose path matches the pattern.
+def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path`` and the ``columns`` of each Parquet file that is one of ``paths``, or lies in one.
 
     ``columns`` is a text that is equal for files with the same names and types. It is null for a file
     that pyarrow cannot open, as on a file system that only Spark is set up for.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True).load(folder)
-    listed = files.where(F.col("path").rlike(path_pattern)).select("path", F.col("_metadata.file_path").alias("uri"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(list(paths))
+    listed = files.select("path", F.col("_metadata.file_path").alias("uri"))
     return listed.mapInArrow(_read_footers, "path string, columns string")
 
 

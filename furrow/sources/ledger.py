@@ -18,7 +18,8 @@ from pyspark.sql.types import StructField, StructType
 from furrow import schemas, storage
 from furrow.functions.dates import parse_day
 from furrow.operators.columns import no_rows
-from furrow.operators.layout import gather, gather_if_scattered, spread
+from furrow.operators.layout import gather, gather_if_scattered
+from furrow.sources.publications import Publications
 from furrow.sources.raw_folder import LandedBatch, RawFolder, file_name_of
 from furrow.sources.tables import Tables
 
@@ -46,28 +47,34 @@ class Ledger:
     spark: SparkSession
     path: str
 
+    @property
+    def _import(self) -> Publications:
+        return Publications(self.spark, self.path, "import")
+
+    def must_import(self, tables: Tables) -> bool:
+        """Whether the ledger holds nothing yet, and there is a table ``extraction_log`` to start it from."""
+        return not self._import.has(0) and not self._day_folders(self.path, None) and tables.has("extraction_log")
+
     def start_from(self, tables: Tables, drop_repeats: bool = False) -> None:
-        """Start as a copy of ``extraction_log``, if there is such a table and the ledger's folder is absent.
+        """Start as a copy of ``extraction_log``, if :meth:`must_import`.
 
         Repeated rows do not mislead the ingest, so the shuffle that drops them is made only on request.
         """
-        if storage.exists(self.spark, self.path) or not tables.has("extraction_log"):
+        if not self.must_import(tables):
             return
         entries = _entries(tables.extraction_log, "import")
         by_day = gather(entries.distinct(), "day") if drop_repeats else gather_if_scattered(entries, "day")
-        with storage.draft_beside(self.spark, self.path) as draft:
-            by_day.write.partitionBy("day").parquet(draft)
-            storage.rename(self.spark, draft, self.path)
+        with self._import.writing(0) as folder:
+            by_day.write.partitionBy("day").parquet(folder)
 
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The logged keys and what logged them. With ``days``, no other day's folder is opened."""
-        folders = {name for name in storage.list_names(self.spark, self.path) if name.startswith("day=")}
-        if days is not None:
-            folders &= {f"day={day}" for day in days}
+        """The logged keys and what logged them. With ``days``, no other day's folder is listed or opened."""
+        days = None if days is None else sorted(set(days))
+        roots = [self.path, self._import.folder(0)] if self._import.has(0) else [self.path]
+        folders = [folder for root in roots for folder in self._day_folders(root, days)]
         if not folders:
             return no_rows(self.spark, SCHEMA)
-        reader = self.spark.read.schema(SCHEMA).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
+        return self.spark.read.schema(SCHEMA).option("recursiveFileLookup", True).parquet(*folders)
 
     def read_for(self, observations: DataFrame) -> DataFrame:
         """The logged keys of the days that occur in ``observations``. Only the list of days is collected."""
@@ -84,7 +91,7 @@ class Ledger:
 
     def insert_missing(self, observations: DataFrame, logged_by: str) -> None:
         """Append each key of ``observations`` that the ledger lacks. Running it again adds nothing."""
-        keys = spread(_keys_of(observations), *KEY).distinct()
+        keys = _keys_of(observations).distinct()
         self.append(keys.join(self.read_for(observations), KEY, "left_anti"), logged_by)
 
     def log_new_batch(self, batch: LandedBatch) -> None:
@@ -104,8 +111,22 @@ class Ledger:
         for batch_id in unlogged:
             self._mark_logged(batch_id)
 
+    def catch_up_with(self, rows: DataFrame, batch_id: str) -> None:
+        """Log what is missing of one landed batch, unless it is marked as logged."""
+        if not storage.exists(self.spark, self._mark(batch_id)):
+            self.insert_missing(rows, "catch-up")
+            self._mark_logged(batch_id)
+
+    def _day_folders(self, root: str, days: list[str] | None) -> list[str]:
+        if days is None:
+            return [f"{root}/{name}" for name in storage.list_names(self.spark, root) if name.startswith("day=")]
+        return [folder for day in days if storage.exists(self.spark, folder := f"{root}/day={day}")]
+
+    def _mark(self, batch_id: str) -> str:
+        return f"{self.path}/{_MARKS}/{file_name_of(batch_id)}"
+
     def _mark_logged(self, batch_id: str) -> None:
-        storage.write_text(self.spark, f"{self.path}/{_MARKS}/{file_name_of(batch_id)}", "")
+        storage.write_text(self.spark, self._mark(batch_id), "")
 
 
 def without_logged(rows: DataFrame, logged: DataFrame) -> DataFrame:

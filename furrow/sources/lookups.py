@@ -14,7 +14,7 @@ from furrow.sources.tables import Tables
 SOIL_FILE = "soil_lookup.csv"
 CROP_FILE = "crop_metadata.csv"
 
-# Typical figures for six districts and six crops, for a team that has no lookups yet.
+# Placeholder rows for six districts and six crops, for a team that has no lookups yet. They are not measurements.
 # Soil: district, soil type, N, P and K in kg per hectare, pH, nutrient balance.
 _STARTER_SOIL = [
     ("Pune", "Black Cotton", 250, 40, 300, 7.2, "Balanced"),

@@ -1,34 +1,35 @@
 """The folder that raw batches land in.
 
-A batch is a folder ``batch_id=<yyyyMMdd_HHmmss>`` of Parquet files, or a single file whose name
-ends in ``<yyyyMMdd_HHmmss>.parquet``. The id in the name decides which batch is newest, because
+A batch is a folder ``batch_id=<yyyyMMdd_HHmmss>`` of Parquet files, together with any files whose names
+end in ``<yyyyMMdd_HHmmss>.parquet``. The id in the name decides which batch is newest, because
 file times change when data is copied. Everything else in the folder is ignored.
+
+A landing is announced by a marker before its first file and confirmed by another after its last. In
+between, and for good if it stops, the batch does not count. No folder is ever renamed.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
-from functools import reduce
+from functools import cache
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from furrow import schemas, storage
+from furrow import storage
 from furrow.operators.columns import no_rows
-from furrow.sources.batch_table import FOLDER_PREFIX, batch_id_of_folder, partition_batch_id
-from furrow.sources.footers import describe_files
-from furrow.sources.raw_shapes import declared_schema, shape_of, to_current_shape
+from furrow.sources.batch_table import FOLDER_PREFIX, batch_id_of_folder
+from furrow.sources.raw_files import BATCH_ID, STAMPED_FILE, parquet_only, read_raw_files
 
 BATCH_ID_FORMAT = "%Y%m%d_%H%M%S"
-_BATCH_ID = r"[0-9]{8}_[0-9]{6}"
-_SINGLE_FILE_BATCH = rf"({_BATCH_ID})\.parquet$"
-_BATCH_FOLDER_OF_FILE = rf"^.*/{FOLDER_PREFIX}[^/]*(?=/[^/]*$)"
+_CONFIRMATION = ".landed"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def file_name_of(batch_id: str) -> str:
@@ -36,12 +37,6 @@ def file_name_of(batch_id: str) -> str:
     return f"batch-{quote(batch_id, safe='')}"
 
 
-def batch_id_of_file() -> Column:
-    """The batch id in the path of the file that a row is read from, or null."""
-    last_id = rf"{_BATCH_ID}(?=\.parquet$|/[^/]*$)"
-    return F.regexp_substr("_metadata.file_path", F.lit(last_id))
-
-
 @dataclass(frozen=True)
 class LandedBatch:
     """A batch that has just been published. ``rows`` reads its files."""
@@ -60,104 +55,104 @@ class RawFolder:
         return sorted(self._batch_paths())
 
     def with_files(self, batch_ids: Iterable[str]) -> Iterator[str]:
-        """The given batches, except for folders that hold no Parquet file."""
+        """The given batches, except for those without any Parquet file."""
         paths = self._batch_paths()
         for batch_id in batch_ids:
-            if any(name.endswith(".parquet") for name in storage.list_names(self.spark, paths[batch_id])):
+            names = (name for path in paths[batch_id] for name in storage.list_names(self.spark, path))
+            if any(name.endswith(".parquet") for name in names):
                 yield batch_id
 
     def newest_batch_id(self) -> str | None:
         return next(self.with_files(reversed(self.batch_ids())), None)
 
-    def land(self, rows: DataFrame) -> LandedBatch | None:
+    def next_batch_id(self, newest: str | None = None) -> str:
+        """The current time in UTC, or the first free second after the newest batch. Naming that saves listing them."""
+        if newest is None:
+            newest = max((batch_id for batch_id in self.batch_ids() if re.fullmatch(BATCH_ID, batch_id)), default="")
+        batch_id = max(datetime.now(timezone.utc).strftime(BATCH_ID_FORMAT), newest)
+        while batch_id == newest or self._was_announced(batch_id):
+            batch_id = (datetime.strptime(batch_id, BATCH_ID_FORMAT) + timedelta(seconds=1)).strftime(BATCH_ID_FORMAT)
+        return batch_id
+
+    def land(self, rows: DataFrame, batch_id: str | None = None) -> LandedBatch | None:
         """Publish ``rows`` as the newest batch, all at once. Without rows no batch is made."""
-        batch_id = self._next_batch_id()
-        destination = f"{self.path}/{FOLDER_PREFIX}{batch_id}"
-        with storage.draft_beside(self.spark, destination) as draft:
-            rows.write.parquet(draft)
-            row_count = self.spark.read.schema(rows.schema).parquet(draft).count()
-            if row_count == 0:
-                return None
-            storage.rename(self.spark, draft, destination)
-        return LandedBatch(batch_id, row_count, self.spark.read.schema(rows.schema).parquet(destination))
+        batch_id = batch_id or self.next_batch_id()
+        claim = storage.Claim(self.spark, self._folder(batch_id), self._announcement(batch_id))
+        rows.write.parquet(self._folder(batch_id))
+        stored = self.spark.read.schema(rows.schema).parquet(self._folder(batch_id))
+        row_count = stored.count()
+        if row_count == 0:
+            claim.withdraw()
+            return None
+        # A stream would overlook an empty file.
+        storage.write_text(self.spark, self._confirmation(batch_id), f"{row_count} rows\n")
+        return LandedBatch(batch_id, row_count, stored)
+
+    def read_landed(self, batch_id: str, schema: StructType) -> DataFrame | None:
+        """What :meth:`land` published under this id, if it got that far. No other batch is looked at."""
+        if not storage.exists(self.spark, self._confirmation(batch_id)):
+            return None
+        return self.spark.read.schema(schema).parquet(self._folder(batch_id))
 
     def read_uniform(self, schema: StructType) -> DataFrame:
         """Every batch of a folder in which all were written with ``schema``."""
-        paths = self._batch_paths().values()
-        return self._reader().schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+        paths = [path for group in self._batch_paths().values() for path in group]
+        return parquet_only(self.spark).schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def read_batch(self, batch_id: str) -> DataFrame:
-        """One batch in the schema of ``market_obs``, whichever of the declared shapes it was written in."""
-        path = self._batch_paths()[batch_id]
-        stored = self._reader().schema(self._schema_of(path)).parquet(path)
-        return to_current_shape(stored.withColumn("batch_id", F.lit(batch_id)))
+        return self.read_batches([batch_id])
 
-    def read_batches(self, batch_ids: Sequence[str]) -> DataFrame:
-        """Some batches in the schema of ``market_obs``. A single one is read without looking at the others."""
-        if len(batch_ids) == 1:
-            return self.read_batch(batch_ids[0])
-        return self.read_all().where(F.col("batch_id").isin(list(batch_ids))).drop("source_shape")
+    def read_batches(self, batch_ids: Iterable[str]) -> DataFrame:
+        """Some batches as :func:`read_raw_files` gives them. The files of the others are not opened."""
+        paths = self._batch_paths()
+        return read_raw_files(self.spark, [path for batch_id in batch_ids for path in paths[batch_id]])
 
     def read_all(self) -> DataFrame:
-        """Every batch in the schema of ``market_obs``, with the ``source_shape`` that its file had.
+        return self.read_batches(self.batch_ids())
 
-        Spark cannot read files that disagree on a column's type in one scan. Tasks read the
-        footers, and files that agree are scanned together, so there is one scan per shape.
-        """
-        scans = [self._scan(paths, in_batch_folders) for (_, in_batch_folders), paths in self._paths_by_shape().items()]
-        shaped = (
-            to_current_shape(scan).withColumn("source_shape", F.lit(shape_of(scan)))
-            for scan in scans or [no_rows(self.spark, schemas.MARKET_OBS)]
-        )
-        return reduce(DataFrame.unionByName, shaped)
-
-    def _batch_paths(self) -> dict[str, str]:
-        paths = {}
-        for name in storage.list_names(self.spark, self.path):
-            single_file = re.search(_SINGLE_FILE_BATCH, name)
-            batch_id = single_file[1] if single_file else batch_id_of_folder(name)
-            if batch_id is not None and not name.startswith((".", "_")):
-                paths[batch_id] = f"{self.path}/{name}"
-        return paths
-
-    def _next_batch_id(self) -> str:
-        """The current time in UTC, or one second after the newest batch if that is later."""
-        now = datetime.now(timezone.utc).strftime(BATCH_ID_FORMAT)
-        newest = max((batch_id for batch_id in self.batch_ids() if re.fullmatch(_BATCH_ID, batch_id)), default="")
-        if now > newest:
-            return now
-        return (datetime.strptime(newest, BATCH_ID_FORMAT) + timedelta(seconds=1)).strftime(BATCH_ID_FORMAT)
-
-    def _paths_by_shape(self) -> dict[tuple[str, bool], list[str]]:
-        """What to scan, grouped by its columns and by whether it is, or lies in, a batch folder.
-
-        A batch whose files all agree is listed as its folder, so about one row per batch is collected.
+    def watch(self, files_per_increment: int | None = None) -> DataFrame:
+        """A stream of the ``path`` of each file that appears, for :meth:`read_arrived`. No file is opened."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{{.parquet,{_CONFIRMATION}}}")
+        if files_per_increment is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_increment)
+        return reader.load(self.path).select("path")
+
+    def read_arrived(self, files: DataFrame) -> DataFrame:
+        """The rows that an increment of :meth:`watch` brings, as :meth:`read_all` gives them.
+
+        An announced batch comes whole with its confirmation. Other writers' files come one by one.
         """
-        groups: dict[tuple[str, bool], list[str]] = defaultdict(list)
-        if not storage.exists(self.spark, self.path):
-            return groups
-        batch = F.coalesce(F.regexp_substr("path", F.lit(_BATCH_FOLDER_OF_FILE)), "path")
-        its_files = Window.partitionBy(batch)
-        all_known = F.bool_and(F.isnotnull("columns")).over(its_files)
-        all_agree = all_known & (F.min("columns").over(its_files) == F.max("columns").over(its_files))
-        parts = describe_files(self.spark, self.path, f"{_BATCH_FOLDER_OF_FILE}|{_SINGLE_FILE_BATCH}").select(
-            F.when(all_agree, batch).otherwise(F.col("path")), "columns", F.col("path").rlike(_BATCH_FOLDER_OF_FILE)
-        )
-        for path, columns, in_batch_folder in parts.distinct().collect():
-            groups[columns or self._reader().parquet(path).schema.simpleString(), in_batch_folder].append(path)
-        return groups
-
-    def _scan(self, paths: list[str], in_batch_folders: bool) -> DataFrame:
-        """Read files of one shape, with the ``batch_id`` that their paths give."""
-        schema = self._schema_of(paths[0])
-        if in_batch_folders:
-            reader = self._reader().schema(schema.add("batch_id", schemas.TEXT)).option("basePath", self.path)
-            return reader.parquet(*paths).withColumn("batch_id", partition_batch_id())
-        rows = self._reader().schema(schema).parquet(*paths)
-        return rows.withColumn("batch_id", F.regexp_extract("_metadata.file_name", _SINGLE_FILE_BATCH, 1))
-
-    def _schema_of(self, path: str) -> StructType:
-        return declared_schema(self._reader().parquet(path).schema)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("pathGlobFilter", "*.parquet")
+        paths, was_announced = [], cache(self._was_announced)
+        for (path,) in files.collect():
+            folder, name = posixpath.split(path)
+            batch_id = batch_id_of_folder(posixpath.basename(folder))
+            if name.endswith(_CONFIRMATION):
+                paths += map(self._folder, filter(was_announced, [name.removesuffix(_CONFIRMATION)]))
+            elif re.search(STAMPED_FILE, name) if batch_id is None else not was_announced(batch_id):
+                paths.append(path)
+        return read_raw_files(self.spark, paths)
+
+    def _batch_paths(self) -> dict[str, list[str]]:
+        names, paths = storage.list_names(self.spark, self.path), defaultdict(list)
+        present = {f"{self.path}/{name}" for name in names}
+        for name in names:
+            stamped = re.search(STAMPED_FILE, name)
+            batch_id = stamped[1] if stamped else batch_id_of_folder(name)
+            if batch_id is None or name.startswith((".", "_")):
+                continue
+            if stamped or self._announcement(batch_id) not in present or self._confirmation(batch_id) in present:
+                paths[batch_id].append(f"{self.path}/{name}")
+        return dict(paths)
+
+    def _was_announced(self, batch_id: str) -> bool:
+        return storage.exists(self.spark, self._announcement(batch_id))
+
+    def _folder(self, batch_id: str) -> str:
+        return f"{self.path}/{FOLDER_PREFIX}{batch_id}"
+
+    def _announcement(self, batch_id: str) -> str:
+        return f"{self.path}/_{file_name_of(batch_id)}.landing"
+
+    def _confirmation(self, batch_id: str) -> str:
+        return f"{self.path}/{batch_id}{_CONFIRMATION}"

@@ -26,6 +26,7 @@ _STORED_TYPES = {
     **dict.fromkeys(schemas.SERIES_KEY, (schemas.TEXT,)),
     **dict.fromkeys((*schemas.MEASURES, *schemas.WEATHER, *LEGACY_WEATHER.values()), _NUMBER),
     **dict.fromkeys(PRINTED_MEASURES, (*_NUMBER, schemas.TEXT)),
+    "is_fallback": (schemas.BOOLEAN,),
 }
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,7 +55,7 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
 
 
 class OwnFolder:
-    """A path with a fresh random name. It is the only kind of path that this package removes."""
+    """A path with a fresh random name, which is therefore safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
         self._spark = spark
@@ -68,29 +66,36 @@ class OwnFolder:
         file_system.delete(location, True)
 
 
-@contextmanager
-def draft_beside(spark: SparkSession, destination: str) -> Iterator[str]:
-    """A path that readers do not see, to be written and then renamed to ``destination``.
+class Claim:
+    """A folder that does not exist yet, and a marker that is written first to tell readers to keep out."""
 
-    The rename publishes everything at once. A draft that was not renamed is discarded.
-    """
-    draft = OwnFolder(spark, posixpath.join(posixpath.dirname(destination.rstrip("/")), "_drafts"), "draft")
-    try:
-        yield draft.path
-    finally:
-        draft.discard()
+    def __init__(self, spark: SparkSession, folder: str, marker: str):
+        if exists(spark, folder):
+            raise FileExistsError(folder)
+        write_text(spark, marker, "")
+        self._spark = spark
+        self._made = folder, marker
+
+    def withdraw(self) -> None:
+        """Remove the folder and then the marker, both of which this claim made."""
+        for path in self._made:
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. It appears whole or not at all, and never replaces another."""
-    with draft_beside(spark, path) as draft:
-        file_system, location = _locate(spark, draft)
+    draft = OwnFolder(spark, posixpath.dirname(path), ".draft")
+    file_system, location = _locate(spark, draft.path)
+    try:
         stream = file_system.create(location, False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        rename(spark, draft, path)
+        rename(spark, draft.path, path)
+    finally:
+        draft.discard()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

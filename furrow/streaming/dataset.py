@@ -1,4 +1,4 @@
-"""Transforming raw batches into dataset rows as their files land."""
+"""Transforming raw batches into dataset rows as their files land, whatever shape the files have."""
 
 from __future__ import annotations
 
@@ -8,44 +8,65 @@ from pyspark.sql import functions as F
 from furrow.operators.encoding import LabelCodes
 from furrow.plans.dataset.features import CodedLookups, dataset_rows, fit_codes
 from furrow.plans.dataset.labels import DEFAULT_FIT_BEFORE
-from furrow.schemas import BATCHED_DATASET, MARKET_OBS, TEXT, fields_of, struct
+from furrow.plans.observations import first_landings
+from furrow.schemas import BATCHED_DATASET, DATASET, OBSERVATION_KEY, TEXT, fields_of, struct
 from furrow.sources.append_table import AppendTable
+from furrow.sources.ledger import KEY, Ledger
 from furrow.sources.lookups import Lookups
-from furrow.sources.raw_folder import batch_id_of_file
+from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
-from furrow.streaming.jobs import IncrementalJob, read_arrivals
-from furrow.streaming.replay import recorded_batches, replay
+from furrow.streaming.jobs import IncrementalJob
+from furrow.streaming.replay import replay_batches
 from furrow.workspace import materialize, new_folder
 
 
-def read_raw_arrivals(spark: SparkSession, raw_dir: str, files_per_increment: int | None = None) -> DataFrame:
-    """The batches that land in a raw folder, as a stream in the schema of ``market_obs``.
-
-    Landed files carry their batch id only in their path, and some call their date column ``Date``.
-    """
-    stored = struct(**fields_of(MARKET_OBS, *MARKET_OBS.names), date=TEXT)
-    keys = {"batch_id": F.coalesce("batch_id", batch_id_of_file()), "obs_date": F.coalesce("obs_date", "date")}
-    return read_arrivals(spark, raw_dir, stored, files_per_increment).withColumns(keys).drop("date")
-
-
 class DatasetStream(IncrementalJob):
-    """Appends a dataset row for every raw row.
+    """Appends a dataset row for every row that lands in ``raw``. Start it on ``raw.watch()``.
 
     The codes are saved ones, so the order of arrival does not matter. Codes and lookups are copied when
     the job is created, which lets the weekly run replace the lookup files while the stream runs.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, lookups: Lookups, codes: LabelCodes):
-        super().__init__(spark, output_dir)
+    schema = BATCHED_DATASET
+
+    def __init__(self, raw: RawFolder, output_dir: str, lookups: Lookups, codes: LabelCodes):
+        super().__init__(raw.spark, output_dir)
+        self.raw = raw
         self._coded = CodedLookups.of(lookups, LabelCodes(materialize(codes.table))).stored()
-        self._table = AppendTable(spark, f"{output_dir}/dataset", BATCHED_DATASET)
+        self._table = AppendTable(raw.spark, f"{output_dir}/dataset", self.schema)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        self._table.append(dataset_rows(increment, self._coded, BATCHED_DATASET), number)
+        self._append(self.raw.read_arrived(increment), number)
 
     def result(self) -> DataFrame:
         return self._table.read()
 
+    def _append(self, observations: DataFrame, number: int) -> None:
+        self._table.append(dataset_rows(observations, self._coded, self.schema), number)
+
+
+class HistoryStream(DatasetStream):
+    """Appends each observation only once, as it first arrives, with the ``source_shape`` of its file.
+
+    Within an increment the earlier batch wins, and then the current shape. A ledger of the appended keys,
+    filed by day, lets an increment check only its own dates, however old they are.
+    """
+
+    schema = struct(batch_id=TEXT, source_shape=TEXT, **fields_of(DATASET, *DATASET.names))
+
+    def apply(self, increment: DataFrame, number: int) -> None:
+        ledger, arrived = Ledger(self.spark, f"{self.output_dir}/keys"), self.raw.read_arrived(increment)
+        known = ledger.read_for(arrived).select(*KEY).toDF(*OBSERVATION_KEY)
+        self._append(first_landings(arrived, "source_shape").join(known, list(OBSERVATION_KEY), "left_anti"), number)
+        ledger.insert_missing(self._table.read([number]).withColumnRenamed("Date", "obs_date"), f"increment {number}")
+
+
+def stream_with_earlier_codes(kind: type[DatasetStream], tables: Tables, fit_before: str) -> DatasetStream:
+    """A job in scratch space, with an empty raw folder and the saved codes of the batches before ``fit_before``."""
+    lookups, output_dir = Lookups.from_tables(tables), new_folder(tables.spark, "stream")
+    codes = fit_codes(tables.market_obs.where(F.col("batch_id") < fit_before), lookups).save(output_dir)
+    return kind(RawFolder(tables.spark, f"{output_dir}/raw"), output_dir, lookups, codes)
+
 
 def stream_ml_ready(spark: SparkSession, data_dir: str, fit_before: str = DEFAULT_FIT_BEFORE) -> DataFrame:
     """The dataset rows of all raw batches, streamed with codes that were fitted on the earlier ones.
@@ -53,7 +74,6 @@ def stream_ml_ready(spark: SparkSession, data_dir: str, fit_before: str = DEFAUL
     Transforming only the newest batch misses one if two land in a week. The stream takes every file
     exactly once.
     """
-    tables, output_dir = Tables(spark, data_dir), new_folder(spark, "stream")
-    lookups, earlier = Lookups.from_tables(tables), tables.market_obs.where(F.col("batch_id") < fit_before)
-    codes = fit_codes(earlier, lookups).save(output_dir)
-    return replay(DatasetStream(spark, output_dir, lookups, codes), recorded_batches(tables))
+    tables = Tables(spark, data_dir)
+    job = stream_with_earlier_codes(DatasetStream, tables, fit_before)
+    return replay_batches(job, job.raw, tables.market_obs)

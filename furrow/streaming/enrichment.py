@@ -22,17 +22,17 @@ from furrow.schemas import (
     fields_of,
     struct,
 )
+from furrow.sources.append_table import AppendTable
 from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
 from furrow.streaming.jobs import IncrementalJob
 from furrow.streaming.replay import recorded_quotes, recorded_responses, replay
-from furrow.workspace import new_folder
+from furrow.workspace import materialize, new_folder
 
 _QUOTE_FIELDS = fields_of(MARKET_QUOTES, "quote_id", "received_at", *PAIR_KEY, PRICE)
 _WEATHER_FIELDS = dict.fromkeys(WEATHER, DOUBLE)
 _READING = struct(district=TEXT, response_id=LONG, fetched_at=TIMESTAMP, **_WEATHER_FIELDS)
-_ENRICHED = struct(**_QUOTE_FIELDS, response_id=LONG, **_WEATHER_FIELDS, is_fallback=BOOLEAN, stage=TEXT)
-_WAITING = "waiting"
+_ENRICHED = struct(**_QUOTE_FIELDS, response_id=LONG, **_WEATHER_FIELDS, is_fallback=BOOLEAN)
 
 
 class QuoteWeatherJoin(IncrementalJob):
@@ -47,20 +47,24 @@ class QuoteWeatherJoin(IncrementalJob):
     def __init__(self, spark: SparkSession, output_dir: str, fresh_hours: int = 24):
         super().__init__(spark, output_dir)
         self.fresh_hours = fresh_hours
-        self._quotes = VersionedTable(spark, f"{output_dir}/quotes", _ENRICHED, F.col("stage"))
+        self._settled = AppendTable(spark, f"{output_dir}/settled", _ENRICHED)
+        self._waiting = VersionedTable(spark, f"{output_dir}/waiting", _ENRICHED)
         self._readings = VersionedTable(spark, f"{output_dir}/readings", _READING)
 
     def select(self, quotes: DataFrame, responses: DataFrame) -> DataFrame:
         return quotes.select(*_QUOTE_FIELDS).unionByName(responses, allowMissingColumns=True)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        waiting = self._quotes.read([_WAITING], number - 1).select(*_QUOTE_FIELDS)
+        waiting = self._waiting.read(version=number - 1).select(*_QUOTE_FIELDS)
         quotes = waiting.unionByName(increment.where(F.isnotnull("quote_id")).select(*_QUOTE_FIELDS))
         span = quotes.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
         earliest, latest = map(zoneless, span)
 
         responses = increment.where(F.isnotnull("response_id")).select(*WEATHER_RESPONSES.names)
         known = self._readings.read(version=number - 1).unionByName(readings(responses))
+        # A reading of no district records how far the feed has come, so quotes settle even while all its calls fail.
+        progress = responses.agg(F.max("fetched_at").alias("fetched_at")).dropna()
+        known = known.unionByName(progress, allowMissingColumns=True)
         # Of the readings before the earliest unsettled quote, only each district's last can still be chosen.
         moment = F.greatest("fetched_at", earliest).alias("moment")
         needed = latest_per_key(known.select("*", moment), ["district", "moment"], RESPONSE_ORDER)
@@ -69,12 +73,15 @@ class QuoteWeatherJoin(IncrementalJob):
         needed = self._readings.read(version=number)
         weather_reached = needed.agg(F.max("fetched_at")).scalar()
         is_settled = (F.col("received_at") < latest) & (F.col("received_at") < weather_reached)
-        stage = F.when(is_settled, f"settled-{number}").otherwise(_WAITING)
         enriched = with_weather_as_of(quotes.distinct(), needed, max_age=hours(self.fresh_hours))
-        self._quotes.replace(enriched.withColumn("stage", stage), emptied=[_WAITING], version=number)
+        enriched = materialize(enriched.withColumn("is_settled", is_settled.eqNullSafe(True)))
+        self._settled.append(enriched.where("is_settled"), number)
+        self._waiting.replace(enriched.where("NOT is_settled"), self._waiting.folders(number - 1), number)
 
     def result(self) -> DataFrame:
-        return self._quotes.read().drop("received_at", "stage")
+        """An increment counts once its waiting quotes are stored, so no quote shows twice."""
+        version = self._waiting.latest_version()
+        return self._settled.read(range(version + 1)).union(self._waiting.read(version=version)).drop("received_at")
 
 
 def stream_quote_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:

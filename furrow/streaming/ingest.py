@@ -11,7 +11,6 @@ from furrow.functions.dates import SECONDS_PER_DAY, days_after
 from furrow.functions.names import main_yard
 from furrow.operators.columns import no_rows
 from furrow.operators.picking import first_per_key
-from furrow.operators.sizing import fits_one_task
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.schemas import COLLECTION_KEY, MARKET_QUOTES, MEASURES, PAIR_KEY, SERIES_KEY, TEXT, fields_of, struct
 from furrow.sources.ledger import Ledger, without_logged
@@ -30,7 +29,8 @@ _SALTS = 256
 class LedgerIngest(IncrementalJob):
     """Lands the first quote of each day, district and commodity that the ledger lacks.
 
-    It lands and logs as the weekly ingest does, so it doubles no row even if its checkpoint is lost.
+    It lands and logs as the weekly ingest does, so it doubles no row even if its checkpoint is lost. Each
+    increment notes its batch id beforehand. Only the first has to list the batches, however old the stream gets.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
@@ -46,27 +46,43 @@ class LedgerIngest(IncrementalJob):
         return arrivals.dropna(subset=["quote_date", *PAIR_KEY]).withColumns(keyed).drop("quote_date")
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        self.ledger.catch_up(self.raw)
+        batch_id = self._begin(number)
         first_quotes = first_per_key(increment, COLLECTION_KEY, QUOTE_ORDER).select(*_LANDED.names)
-        batch = self.raw.land(without_logged(first_quotes, self.ledger.read_for(increment)))
+        batch = self.raw.land(without_logged(first_quotes, self.ledger.read_for(increment)), batch_id)
         if batch:
             self.ledger.log_new_batch(batch)
 
     def result(self) -> DataFrame:
         return self.raw.read_uniform(_LANDED)
 
+    def _begin(self, number: int) -> str:
+        """Finish the logging that stopped attempts left undone, and note the batch id of this one."""
+        attempts = self._attempts(number)
+        if number == 0:
+            self.ledger.catch_up(self.raw)
+        for attempt in attempts:
+            if (rows := self.raw.read_landed(attempt, _LANDED)) is not None:
+                self.ledger.catch_up_with(rows, attempt)
+        newest = max(self._attempts(number - 1) + attempts, default=None) if number else None
+        batch_id = self.raw.next_batch_id(newest)
+        storage.write_text(self.spark, f"{self.output_dir}/increments/{number}/{batch_id}", "")
+        return batch_id
+
+    def _attempts(self, number: int) -> list[str]:
+        names = storage.list_names(self.spark, f"{self.output_dir}/increments/{number}")
+        return [name for name in names if not name.startswith(".")]
+
 
 class BoundedDedup(StreamJob):
     """Keeps one quote per day, district and commodity, and forgets a day once no quote for it can be accepted.
 
-    Spark's streaming deduplication sends all rows of a key to one task. If ``salted``, a first pass
-    therefore thins every key out in many tasks. That choice cannot be changed once there is a checkpoint.
+    Spark's streaming deduplication sends all rows of a key to one task, so a first pass thins every key
+    out in many tasks.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, days_late: int = 3, salted: bool = True):
+    def __init__(self, spark: SparkSession, output_dir: str, days_late: int = 3):
         super().__init__(spark, output_dir)
         self.days_late = days_late
-        self.salted = salted
         self._table = f"{output_dir}/quotes"
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -79,9 +95,8 @@ class BoundedDedup(StreamJob):
             "trading_day", f"{self.days_late + 1} days"
         )
         key = ["trading_day", *PAIR_KEY]
-        if self.salted:
-            quotes = quotes.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates([*key, "salt"])
-        survivors = quotes.dropDuplicates(key).select(*_SURVIVOR.names)
+        thinned = quotes.withColumn("salt", F.spark_partition_id() % _SALTS).dropDuplicates([*key, "salt"])
+        survivors = thinned.dropDuplicates(key).select(*_SURVIVOR.names)
         return survivors.writeStream.format("parquet").option("path", self._table)
 
     def result(self) -> DataFrame:
@@ -109,5 +124,4 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     It needs no ledger, and its state holds only the last few days. The price is that later quotes are
     dropped, as are those dated in the future. Which of a key's quotes stays is not defined.
     """
-    quotes = recorded_quotes(Tables(spark, data_dir))
-    return replay(BoundedDedup(spark, new_folder(spark, "stream"), salted=not fits_one_task(quotes.rows)), quotes)
+    return replay(BoundedDedup(spark, new_folder(spark, "stream")), recorded_quotes(Tables(spark, data_dir)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from furrow.operators.picking import latest_per_key
-from furrow.operators.sizing import small_input_bytes, source_bytes
+from furrow.operators.sizing import small_input_bytes, weight
 from furrow.sources.versioned_table import VersionedTable
 
 
@@ -39,7 +39,7 @@ class LatestRows:
     def update(self, rows: DataFrame, number: int) -> None:
         """Take in the rows of increment ``number``. Repeating the call changes nothing."""
         layers, before = self._layers, number - 1
-        sizes = {name: source_bytes(layers.read([name], before)) for name in layers.folders(before)}
+        sizes = {name: weight(layers.read([name], before)) for name in layers.folders(before)}
         folded = layers_to_fold(sizes, small_input_bytes(layers.spark))
         layers.replace(self._latest(layers.read(folded, before).unionByName(rows)), emptied=folded, version=number)
 

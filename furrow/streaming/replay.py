@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow import storage
 from furrow.functions.dates import epoch_seconds
-from furrow.operators.layout import spread
+from furrow.operators.layout import gather_if_scattered
 from furrow.session import concurrently
+from furrow.sources.batch_table import batch_id_of_folder
+from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
 from furrow.streaming.jobs import StreamJob, read_arrivals
 from furrow.workspace import new_folder, scratch_scope
@@ -33,12 +36,8 @@ def recorded_responses(tables: Tables) -> Recording:
     return Recording(tables.weather_responses, epoch_seconds(F.col("fetched_at")))
 
 
-def recorded_batches(tables: Tables) -> Recording:
-    return Recording(tables.market_obs, F.replace("batch_id", F.lit("_")).try_cast("long"))
-
-
 class _Playback:
-    """A recording cut into increments of about equal size, each later than the one before, and their inbox."""
+    """A recording cut into increments of about equally many moments, each later than the last, and their inbox."""
 
     def __init__(self, recording: Recording, increments: int):
         rows, clock = recording.rows, recording.clock
@@ -46,9 +45,10 @@ class _Playback:
         self._folder = new_folder(self._spark, "replay")
 
         shares = [number / increments for number in range(1, increments)]
-        cuts = rows.select(clock.alias("clock")).approxQuantile("clock", shares, 0.01)
+        # Cutting by rows would leave an increment empty whenever one moment holds too many of them.
+        cuts = rows.select(clock.alias("clock")).distinct().approxQuantile("clock", shares, 0.001)
         number = sum((F.when(clock > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        numbered = spread(rows, clock).withColumn("increment", number)
+        numbered = rows.withColumn("increment", number)
         numbered.write.partitionBy("increment").parquet(f"{self._folder}/held")
         storage.make_folder(self._spark, f"{self._folder}/inbox")
         self.arrivals = read_arrivals(self._spark, f"{self._folder}/inbox", rows.schema)
@@ -69,3 +69,23 @@ def replay(job: StreamJob, *recordings: Recording, increments: int = 3) -> DataF
             playback.deliver(number)
         job.start(*(playback.arrivals for playback in playbacks)).awaitTermination()
     return job.result()
+
+
+@scratch_scope()
+def replay_batches(job: StreamJob, raw: RawFolder, observations: DataFrame) -> DataFrame:
+    """Play the batches of a raw table through a job that watches ``raw``, and read its result."""
+    held = new_folder(job.spark, "replay")
+    gather_if_scattered(observations, "batch_id").write.partitionBy("batch_id").parquet(held)
+    return deliver_batches(job, raw, held)
+
+
+def deliver_batches(job: StreamJob, raw: RawFolder, held: str, increments: int = 3) -> DataFrame:
+    """Move the batch folders in ``held`` to ``raw`` in the order of their ids, restarting the job for each share."""
+    names = [name for name in storage.list_names(job.spark, held) if batch_id_of_folder(name) is not None]
+    names.sort(key=batch_id_of_folder)
+    storage.make_folder(job.spark, raw.path)
+    for start, stop in pairwise(len(names) * number // increments for number in range(increments + 1)):
+        for name in names[start:stop]:
+            storage.rename(job.spark, f"{held}/{name}", f"{raw.path}/{name}")
+        job.start(raw.watch()).awaitTermination()
+    return job.result()

@@ -1,6 +1,9 @@
 """Making a step of a job fail, to test what a retry or a restart does."""
 
 from itertools import count
+from pathlib import Path
+
+from furrow import storage
 
 
 class Stop(Exception):
@@ -19,3 +22,15 @@ def fail_calls(monkeypatch, owner, name: str, times: int = 1, after_the_work: bo
         raise Stop("stopped on purpose")
 
     monkeypatch.setattr(owner, name, stopping)
+
+
+def refuse_folder_renames(monkeypatch) -> None:
+    """Make the storage behave like an object store, on which only single files appear whole."""
+    original = storage.rename
+
+    def rename(spark, source: str, destination: str) -> None:
+        if Path(source).is_dir():
+            raise OSError("folders cannot be renamed here")
+        original(spark, source, destination)
+
+    monkeypatch.setattr(storage, "rename", rename)

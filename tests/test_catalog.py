@@ -20,6 +20,7 @@ SETTINGS = {
 # The queries that SQL cannot state, and their keys. Their values are checked in the other test modules.
 KEYS = {
     "ml_ready_cleansed": ("Date", "District", "APMC_Name", "Commodity"),
+    "weekly_cleansed_run": ("Date", "District", "APMC_Name", "Commodity"),
     "name_standardization": ("field", "raw_name"),
     "robust_price_bands": ("commodity", "obs_month"),
     "price_index_adjusted": ("commodity", "obs_date"),

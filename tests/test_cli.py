@@ -4,6 +4,7 @@ import pytest
 
 from furrow.catalog import QUERIES
 from furrow.cli import main
+from furrow.plans.dataset.object_store import BatchStore
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_QUOTES, SOIL_LOOKUP
 from furrow.sources.ledger import Ledger
 from furrow.streaming.yard_prices import PriceBoard
@@ -39,7 +40,7 @@ def base(spark, tables, tmp_path_factory):
 
 
 def test_weekly_publishes_the_dataset_in_every_form(spark, base):
-    (output,) = (base / "processed").iterdir()
+    (output,) = base.glob("processed/*/build=*")
     dataset = spark.read.parquet(str(output / "dataset"))
     assert dataset.schema == DATASET
     assert tuples(dataset, "District", "Modal_Price_Rs_Qtl", "N") == [("Alder", 2100, 250), ("Birch", None, None)]
@@ -72,7 +73,7 @@ def test_the_help_lists_every_query(capsys):
 def test_transform_works_with_the_starter_lookups(spark, base, tmp_path):
     assert run("publish-lookups", output=tmp_path / "lookups") == 0
     assert run("transform", raw=base / "raw", lookups=tmp_path / "lookups", output=tmp_path / "processed") == 0
-    assert spark.read.parquet(str(tmp_path / "processed/*/dataset")).count() == 2
+    assert spark.read.parquet(str(tmp_path / "processed/*/build=*/dataset")).count() == 2
 
 
 def test_transform_refuses_a_lookup_that_lists_a_name_twice(base, tmp_path, caplog):
@@ -86,7 +87,8 @@ def test_transform_refuses_a_lookup_that_lists_a_name_twice(base, tmp_path, capl
 @pytest.mark.parametrize("command", ["backfill", "history"])
 def test_a_dataset_of_the_history_has_every_observation(spark, tables, tmp_path, command):
     assert run(command, tables=tables, output=tmp_path) == 0
-    dates = tuples(spark.read.parquet(str(tmp_path / "dataset")), "Date")
+    (dataset,) = tmp_path.rglob("dataset")
+    dates = tuples(spark.read.parquet(str(dataset)), "Date")
     assert dates == [(f"2024-0{month}-07",) for month in range(1, 9)]
 
 
@@ -133,7 +135,7 @@ def test_the_dataset_stream_gives_the_weekly_rows_with_their_batch_id(spark, bas
     (weekly,) = (base / "processed").iterdir()
     assert run("stream-dataset", raw=base / "raw", lookups=base / "lookups", labels=weekly, output=tmp_path) == 0
     streamed = spark.read.parquet(str(tmp_path / "dataset"))
-    assert tuples(streamed, *DATASET.names) == tuples(spark.read.parquet(str(weekly / "dataset")))
+    assert tuples(streamed, *DATASET.names) == tuples(spark.read.parquet(str(weekly / "build=*/dataset")))
     assert tuples(streamed.select("batch_id").distinct()) == [(weekly.name.removeprefix("batch-"),)]
 
 
@@ -148,3 +150,50 @@ def test_single_file_batches_are_logged_and_streamed_as_they_are(spark, tables,
 
     assert run("ingest", tables=tables, raw=raw, ledger=tmp_path / "ledger", run_date="2024-12-29") == 0
     assert tuples(spark.read.parquet(str(raw / "batch_id=*")), "district") == [("Birch",)]
+
+
+def test_transform_and_stream_read_every_shape_in_one_batch(spark, base, tmp_path):
+    raw, (weekly,) = tmp_path / "raw", (base / "processed").iterdir()
+    shapes = {
+        "east_20241229_060000.parquet": ("modal_price_rs_qtl long, humidity long", (1900, 61)),
+        "west_20241229_060000.parquet": ("modal_price_rs_qtl long, humidity double", (2000, 60.5)),
+        "batch_id=20241229_060000/a.parquet": ("modal_price_rs_qtl string, humidity_pct double", ("2,100", 41.5)),
+    }
+    for name, (fields, row) in shapes.items():
+        write_rows(raw / name, as_struct(fields), [row])
+    assert run("transform", raw=raw, lookups=base / "lookups", output=tmp_path / "batch") == 0
+    assert run("stream-dataset", raw=raw, lookups=base / "lookups", labels=weekly, output=tmp_path / "stream") == 0
+    for dataset in ("batch/*/build=*/dataset", "stream/dataset"):
+        found = tuples(spark.read.parquet(str(tmp_path / dataset)), "Modal_Price_Rs_Qtl", "humidity")
+        assert found == [(1900, 61.0), (2000, 60.5), (2100, 41.5)]
+
+
+def test_weeks_and_streams_share_the_codes_of_a_stable_dictionary(spark, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables",
+        target_districts=[("Alder", None), ("Birch", None)],
+        target_commodities=[("Onion",)],
+        market_obs=[observation("Birch"), observation("Cedar")],
+        market_quotes=[quote(1, "2024-12-29T08:00")],
+    )
+    base, codes = tmp_path / "base", tmp_path / "codes"
+    assert run("extend-labels", tables=tables, output=codes) == 0
+    assert run("weekly", tables=tables, base=base, run_date="2024-12-22", dictionary=codes, retry_delay=0) == 0
+    assert run(
+        "weekly", "--cleanse", tables=tables, base=base, run_date="2024-12-29", dictionary=codes, retry_delay=0
+    ) == 0
+    assert run("stream-dataset", raw=base / "raw", lookups=base / "lookups", labels=codes, output=tmp_path) == 0
+
+    def coded(folder):
+        return tuples(spark.read.parquet(str(folder / "dataset")), "District", "District_Encoded")
+
+    plain, cleansed = sorted(base.glob("processed/*/build=*"))
+    assert coded(plain) == [("Alder", 2), ("Birch", 0)]
+    assert coded(cleansed) == [("Alder", 2)]
+    assert coded(tmp_path) == sorted(coded(plain) * 2)
+    assert tuples(spark.read.parquet(str(cleansed / "quarantine")), "district", "reasons") == [("Birch", "no_price")]
+
+
+def test_publish_fills_a_store(spark, tables, tmp_path):
+    assert run("publish", tables=tables, store=tmp_path) == 0
+    assert BatchStore(spark, str(tmp_path)).read_export().count() == 8

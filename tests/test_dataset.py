@@ -4,9 +4,12 @@ import math
 
 import pytest
 
-from furrow.plans.dataset.builds import DatasetFolder, backfill, publish_dataset, stale_batches, transform_newest
+from furrow.plans.dataset import object_store
+from furrow.plans.dataset.builds import DatasetFolder, backfill, stale_batches, write_dataset
 from furrow.plans.dataset.cleansed import build_cleansed
 from furrow.plans.dataset.labels import StableDictionary
+from furrow.plans.dataset.object_store import BatchStore
+from furrow.plans.dataset.transform import Transform
 from furrow.plans.quality.cleansing import cleanse
 from furrow.plans.quality.repairs import repair_observations
 from furrow.schemas import CROP_METADATA, DATASET, MARKET_OBS, SOIL_LOOKUP
@@ -14,9 +17,10 @@ from furrow.sources.batch_table import BatchTable
 from furrow.sources.lookups import Lookups
 from furrow.sources.raw_folder import RawFolder
 from furrow.sources.tables import Tables
+from furrow.storage import OwnFolder
 from tests.building import observation
 from tests.comparing import assert_same_rows, tuples
-from tests.failing import Stop, fail_calls
+from tests.failing import Stop, fail_calls, refuse_folder_renames
 
 
 def lookups_in(session, frame):
@@ -37,7 +41,7 @@ def test_features_imputation_and_codes(spark, frame, lookups, tmp_path):
         observation(apmc_name="2 gaps", price=None, rainfall=math.nan, temperature=None),
         observation("Birch", "Kale", apmc_name="3 unknown", price=None, rainfall=None),
     ]
-    publish_dataset(frame(spark, MARKET_OBS, rows), lookups, DatasetFolder(spark, str(tmp_path)))
+    write_dataset(frame(spark, MARKET_OBS, rows), lookups, DatasetFolder(spark, str(tmp_path)))
     written = spark.read.parquet(str(tmp_path / "dataset"))
     assert written.schema == DATASET
     complete, gaps, unknown = written.orderBy("APMC_Name").collect()
@@ -58,22 +62,52 @@ def test_features_imputation_and_codes(spark, frame, lookups, tmp_path):
 
 
 def test_without_a_batch_the_transform_reports_it_and_writes_nothing(spark, lookups, tmp_path, caplog):
-    assert transform_newest(RawFolder(spark, str(tmp_path / "raw")), lookups, str(tmp_path / "processed")) is None
+    assert Transform().newest(RawFolder(spark, str(tmp_path / "raw")), lookups, str(tmp_path / "processed")) is None
     assert "no raw batch" in caplog.text
     assert not list(tmp_path.iterdir())
 
 
-def test_a_stopped_rebuild_is_not_taken_for_complete(spark, frame, lookups, tmp_path, monkeypatch):
+def test_a_failed_rebuild_leaves_the_last_dataset_readable(spark, frame, lookups, tmp_path, monkeypatch):
+    refuse_folder_renames(monkeypatch)
     raw, output_dir = RawFolder(spark, str(tmp_path / "raw")), str(tmp_path / "processed")
-    raw.land(frame(spark, MARKET_OBS, [observation()]).drop("batch_id"))
-    output = transform_newest(raw, lookups, output_dir)
-    assert output.is_complete()
+    batch = raw.land(frame(spark, MARKET_OBS, [observation()]).drop("batch_id"))
+    first = Transform().newest(raw, lookups, output_dir)
+    edited = Lookups(frame(spark, SOIL_LOOKUP, []), lookups.crops)
 
+    def published():
+        output = DatasetFolder.published(spark, f"{output_dir}/batch-{batch.batch_id}")
+        return output, tuples(output.read_dataset(), "N"), tuples(output.read_export(), "N")
+
+    # A killed process does not get to tidy up.
+    monkeypatch.setattr(OwnFolder, "discard", lambda _: None)
     fail_calls(monkeypatch, DatasetFolder, "write_export")
     with pytest.raises(Stop):
-        transform_newest(raw, lookups, output_dir)
-    assert not output.is_complete()
-    assert transform_newest(raw, lookups, output_dir).is_complete()
+        Transform().newest(raw, edited, output_dir)
+    assert published() == (first, [(250,)], [(250,)])
+    second = Transform().newest(raw, edited, output_dir)
+    assert published() == (second, [(None,)], [(None,)])
+
+
+def test_the_store_rebuilds_one_batch_and_rewrites_no_other(spark, frame, lookups, tmp_path, monkeypatch):
+    def batches(price):
+        return frame(
+            spark, MARKET_OBS, [observation(price=price, batch_id=batch_id) for batch_id in ("", "a/b", "a/b")]
+        )
+
+    def seen():
+        outputs = (store.read_raw(), store.read_dataset(), store.read_export())
+        return [tuples(rows, "batch_id", "attempt", "modal_price_rs_qtl") for rows in outputs]
+
+    refuse_folder_renames(monkeypatch)
+    store = BatchStore(spark, str(tmp_path))
+    assert store.publish(batches(1), lookups) == ["", "a/b"]
+    assert store.publish(batches(2), lookups) == []
+    fail_calls(monkeypatch, object_store, "write_csv", after_the_work=True)
+    with pytest.raises(Stop):
+        store.publish(batches(3), lookups, redo=["a/b"])
+    assert seen() == [[("", 1, 1), ("a/b", 1, 1), ("a/b", 1, 1)]] * 3
+    store.publish(batches(4), lookups, redo=["a/b"])
+    assert seen() == [[("", 1, 1), ("a/b", 4, 4), ("a/b", 4, 4)]] * 3
 
 
 def test_backfill_redoes_only_the_batches_that_edited_lookups_outdate(spark, frame, lookups, tmp_path):
@@ -162,12 +196,13 @@ def test_cleansed_dataset(either_session, frame, tmp_path):
         observation("Cedar", price=23000, min_price_rs_qtl=2000, max_price_rs_qtl=2500, temperature=300.15),
     ]
     observations, lookups = frame(either_session, MARKET_OBS, rows), lookups_in(either_session, frame)
-    dataset = build_cleansed(observations, lookups, str(tmp_path)).read_dataset()
+    output = build_cleansed(observations, lookups, str(tmp_path))
+    dataset = output.read_dataset()
     assert tuples(dataset, "District", "Commodity", "Modal_Price_Rs_Qtl", "temperature", "N", "District_Encoded") == [
         ("Alder", "Onion", 2100, 28.0, 250, 0),
         ("Alder", "Onion", 2200, 28.0, 250, 0),
         ("Birch", "Kale", 900, 25.0, None, 1),
         ("Cedar", "Onion", 2300, 27.0, None, 2),
     ]
-    quarantine = either_session.read.parquet(str(tmp_path / "quarantine"))
+    quarantine = either_session.read.parquet(f"{output.path}/quarantine")
     assert tuples(quarantine, "reasons") == [("bad_date",), ("bad_price",)]

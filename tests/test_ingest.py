@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from furrow.plans import weekly
+from furrow.plans.dataset.transform import Transform
 from furrow.plans.ingest.collect import Ingest, pending_keys
 from furrow.plans.ingest.history import load_delivery
 from furrow.plans.ingest.upsert import ObservationTable
@@ -94,7 +95,7 @@ def test_a_stop_around_the_ledger_write_is_retried_without_doubling(tables, tmp_
 
 
 def test_a_batch_that_was_landed_but_not_transformed_is_picked_up_by_the_next_run(tables, tmp_path, monkeypatch):
-    fail_calls(monkeypatch, weekly, "transform_batch", times=2)
+    fail_calls(monkeypatch, Transform, "batch", times=2)
     with pytest.raises(Stop):
         weekly.run_week(tables, str(tmp_path), RUN_DATE)
 

@@ -4,18 +4,22 @@ import re
 from collections import Counter
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from furrow.operators.layout import gather_if_scattered, spread
 from furrow.operators.running import with_position
-from furrow.operators.sizing import SMALL_INPUT_SETTING, fits_broadcast
-from furrow.plans.dataset.features import CodedLookups, count_categories, dataset_rows, fit_codes
+from furrow.operators.sizing import SMALL_INPUT_SETTING, fits_broadcast, fits_one_task, source_bytes
+from furrow.plans.dataset.builds import batch_datasets, count_batches
+from furrow.plans.dataset.features import CodedLookups, KeyCounts, count_categories, dataset_rows, fit_codes
 from furrow.plans.ingest.collect import FROM_PAGES, FROM_QUOTES, pending_keys
-from furrow.plans.observations import first_landings, newest_batch
+from furrow.plans.ingest.history import deduplicate
+from furrow.plans.observations import first_landings, last_prices, newest_batch
+from furrow.schemas import MARKET_OBS
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
 from furrow.workspace import materialize
-from tests.building import RUN_DATE
+from tests.building import RUN_DATE, arrow_table, observation
 from tests.comparing import plan_of, tuples
 
 
@@ -23,6 +27,10 @@ def columns_read(plan: str) -> set[str]:
     return {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
 
 
+def copy_numbers(count: int):
+    return F.explode(F.sequence(F.lit(1), F.lit(count)))
+
+
 def test_the_newest_batch_is_chosen_in_the_scan(spark, small_dir):
     assert "EqualTo(batch_id," in plan_of(newest_batch(Tables(spark, small_dir).market_obs))
 
@@ -57,9 +65,34 @@ def test_copies_are_dropped_before_a_large_input_is_shuffled(spark_at_scale, sma
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_millions_of_copies_in_a_small_file_are_reduced_before_the_shuffle(spark, tmp_path):
+    parquet.write_table(arrow_table(MARKET_OBS, [observation()]).take([0] * 2_000_000), tmp_path / "market_obs.parquet")
+    copies = Tables(spark, str(tmp_path)).market_obs
+    assert source_bytes(copies) < 1 << 20
+    assert not fits_one_task(copies)
+    for reduce in (first_landings, last_prices, deduplicate):
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_of(reduce(copies)), re.MULTILINE)
+        assert re.search("Aggregate|WindowGroupLimit", steps[steps.index("Exchange") - 1])
+
+
+def test_a_backfill_counts_in_one_scan_and_splits_a_hot_batch_by_rows(either_session, small_dir, frame):
+    tables = Tables(either_session, small_dir)
+    hot = frame(either_session, MARKET_OBS, [observation()]).withColumn("copy", copy_numbers(100_000)).drop("copy")
+    observations = materialize(tables.market_obs.union(hot))
+    folder = observations.inputFiles()[0].split("/")[-2]
+    assert plan_of(KeyCounts.take(observations, ["batch_id"], keep=lambda rows: rows).table).count(folder) == 1
+
+    rows = batch_datasets(observations, Lookups.from_tables(tables), count_batches(observations))
+    assert plan_of(rows).count(folder) == 1
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == observations.count()
+    assert len(shares) >= min(10, either_session.sparkContext.defaultParallelism)
+    assert max(shares) < 1.1 * sum(shares) / len(shares)
+
+
 def test_only_small_inputs_are_spread(spark, spark_at_scale, medium_dir):
-    assert "Exchange" in plan_of(spread(Tables(spark, medium_dir).market_obs, "district"))
-    assert "Exchange" not in plan_of(spread(Tables(spark_at_scale, medium_dir).market_obs, "district"))
+    assert "Exchange" in plan_of(spread(Tables(spark, medium_dir).market_obs))
+    assert "Exchange" not in plan_of(spread(Tables(spark_at_scale, medium_dir).market_obs))
 
 
 def test_a_small_input_in_enough_files_is_not_shuffled(spark):
@@ -74,7 +107,8 @@ def test_a_small_input_in_enough_files_is_not_shuffled(spark):
 def test_small_lookups_get_the_codes_of_their_own_batch_without_a_shuffle(spark, small_dir, tmp_path):
     tables = Tables(spark, small_dir)
     lookups = Lookups.from_tables(tables)
-    coded = CodedLookups.of(lookups, fit_codes(tables.market_obs, lookups).save(str(tmp_path)), fitted_keys_only=True)
+    counts = KeyCounts.take(tables.market_obs)
+    coded = CodedLookups.of(lookups, counts.codes(lookups).save(str(tmp_path)), counts)
     assert not any("hashpartitioning" in plan_of(table) for table in coded.tables.values())
 
 

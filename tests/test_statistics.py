@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from furrow.operators.linear_systems import conjugate_gradient
 from furrow.plans.market.integration import group_markets
 from furrow.plans.market.price_index import fit_price_index
 from furrow.plans.market.sketches import (
@@ -18,7 +19,7 @@ from furrow.plans.market.sketches import (
     find_busiest_pairs,
     save_coverage_summaries,
 )
-from furrow.plans.quality.names import standardize_names
+from furrow.plans.quality.names import lookup_names, standardize_names
 from furrow.plans.quality.price_bands import find_price_bands
 from furrow.schemas import EXTRACTION_LOG, MARKET_OBS, TARGET_DISTRICTS
 from furrow.sources.lookups import Lookups
@@ -82,6 +83,27 @@ def test_price_index_with_too_many_dates_for_one_task_is_the_same_solution(spark
     assert index == [(*key, yards[key], expected[key]) for key in sorted(expected)]
 
 
+def test_price_index_over_thousands_of_chained_dates(spark, frame):
+    """Each yard ties one date to the next and no more, so the index is the product of the yards' price ratios."""
+    days = np.datetime_as_string(np.datetime64("2010-01-01") + np.arange(3000)).tolist()
+    prices = np.random.default_rng(1).integers(900, 1100, (len(days) - 1, 2))
+    rows = [
+        observation(obs_date=days[yard + step], price=int(price), apmc_name=f"Yard {yard}")
+        for (yard, step), price in np.ndenumerate(prices)
+    ]
+    index = tuples(fit_price_index(frame(spark, MARKET_OBS, rows), rows_per_shard=2000), "obs_date", "price_index")
+    assert [value for _, value in index] == pytest.approx(100 * np.cumprod([1, *prices[:, 1] / prices[:, 0]]), rel=1e-8)
+
+
+@pytest.mark.parametrize("factor", [0.0, math.nan])
+def test_a_stalled_solver_raises(spark, frame, factor):
+    equations = frame(spark, "system int, unknown int, target double, scale double", [(1, 1, 1.0, 1.0)])
+    with pytest.raises(ArithmeticError, match="stalled"):
+        conjugate_gradient(
+            equations, ["system"], "unknown", lambda rows: rows.withColumn("product", rows.value * factor)
+        )
+
+
 @pytest.mark.parametrize("block_size", [3, 1024])
 def test_markets_are_joined_through_chains_of_links(spark, frame, block_size):
     def series(district, degrees, weeks=WEEKS):
@@ -116,7 +138,7 @@ def trimmed_band(prices: list[int]) -> tuple:
         kept = inside
 
 
-@pytest.mark.parametrize(("session", "prices_per_task"), [("spark", 1000), ("spark_at_scale", 10)])
+@pytest.mark.parametrize(("session", "prices_per_task"), [("spark", 1000), ("spark_at_scale", 10), ("spark", 1)])
 def test_price_bands_equal_trimming_by_hand(request, frame, session, prices_per_task):
     random = Random(6)
     groups = {
@@ -133,7 +155,7 @@ def test_price_bands_equal_trimming_by_hand(request, frame, session, prices_per_
 
 def test_misspelt_names_map_to_the_lookups(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    names = standardize_names(tables.market_obs, Lookups.from_tables(tables)).collect()
+    names = standardize_names(tables.market_obs, lookup_names(Lookups.from_tables(tables))).collect()
     found = {(row.field, row.raw_name): (row.match_type, row.standard_name, row.candidate_count) for row in names}
     assert found["district", "Alder"] == ("exact", "Alder", 1)
     assert found["district", " Alder  "] == ("normalized", "Alder", 1)

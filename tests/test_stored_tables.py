@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from furrow.schemas import LEGACY_OBS, LONG, MARKET_OBS, TEXT, fields_of, struct
@@ -17,6 +18,7 @@ from furrow.sources.versioned_table import VersionedTable
 from furrow.workspace import materialize, new_folder, scratch_scope
 from tests.building import observation, write_rows
 from tests.comparing import tuples
+from tests.failing import Stop, fail_calls, refuse_folder_renames
 
 PAIRS = struct(key=TEXT, value=LONG)
 BATCH = struct(**fields_of(MARKET_OBS, *MARKET_OBS.names[1:]))
@@ -49,7 +51,8 @@ def test_raw_folder_reads_files_of_every_shape_as_one_table(spark, tmp_path):
         ("20240103_000000", "2024-01-03", 7, None, "current"),
     ]
     assert raw.newest_batch_id() == "20240103_000000"
-    assert raw.read_batch("20240103_000000").dtypes == raw.read_all().drop("source_shape").dtypes
+    assert raw.read_batch("20240103_000000").dtypes == raw.read_all().dtypes
+    assert tuples(raw.read_batch("20240102_000000"), "humidity") == [(60.5,), (61.0,)]
 
 
 def test_a_batch_is_read_with_declared_types_only(spark, tmp_path):
@@ -71,7 +74,31 @@ def test_a_batch_lands_whole_or_not_at_all_and_is_always_the_newest(spark, frame
     with pytest.raises(Exception, match="made to fail"):
         raw.land(failing(rows))
     assert raw.land(rows).row_count == 2
-    assert raw.batch_ids() == ["29991231_235959", "30000101_000000"]
+    # The id of the failed landing is never used again.
+    assert raw.batch_ids() == ["29991231_235959", "30000101_000001"]
+
+
+def test_no_reader_sees_a_batch_that_was_never_confirmed(spark, frame, tmp_path, monkeypatch):
+    refuse_folder_renames(monkeypatch)
+    raw, ledger = RawFolder(spark, str(tmp_path / "raw")), Ledger(spark, str(tmp_path / "ledger"))
+    raw.land(frame(spark, BATCH, [observation()]))
+    fail_calls(monkeypatch, DataFrameWriter, "parquet", after_the_work=True)
+    with pytest.raises(Stop):
+        raw.land(frame(spark, BATCH, [observation("Birch")]))
+    assert len(list((tmp_path / "raw").glob("*/*.parquet"))) == 2
+
+    ledger.catch_up(raw)
+    for rows in (raw.read_all(), raw.read_uniform(BATCH), raw.read_batch(raw.newest_batch_id()), ledger.read()):
+        assert tuples(rows, "district") == [("Alder",)]
+
+
+def test_files_with_one_stamp_are_one_batch(spark, tmp_path):
+    for district in ("East", "West"):
+        write_rows(tmp_path / f"raw/{district}_20240602_000000.parquet", BATCH, [observation(district)])
+    raw, ledger = RawFolder(spark, str(tmp_path / "raw")), Ledger(spark, str(tmp_path / "ledger"))
+    ledger.catch_up(raw)
+    for rows in (raw.read_batch("20240602_000000"), raw.read_all(), ledger.read()):
+        assert tuples(rows, "district") == [("East",), ("West",)]
 
 
 def test_ledger_stays_unique_and_reads_one_day_alone(spark, frame, tmp_path):

@@ -5,20 +5,25 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
-from furrow.schemas import MARKET_QUOTES, WEATHER_RESPONSES
+from furrow import storage
+from furrow.schemas import MARKET_OBS, MARKET_QUOTES, WEATHER_RESPONSES
 from furrow.sources.ledger import Ledger
+from furrow.sources.tables import Tables
 from furrow.sources.versioned_table import VersionedTable
 from furrow.streaming.daily import DailyPrices, DailyWeather
+from furrow.streaming.dataset import HistoryStream, stream_with_earlier_codes
 from furrow.streaming.enrichment import QuoteWeatherJoin
 from furrow.streaming.ingest import BoundedDedup, LedgerIngest, stream_dedup_ingest
 from furrow.streaming.jobs import read_arrivals
 from furrow.streaming.latest_rows import layers_to_fold
 from furrow.streaming.outages import FeedOutages
+from furrow.streaming.replay import recorded_quotes, replay
 from furrow.streaming.yard_prices import JumpAlerts, PriceBoard
-from tests.building import quote, response, write_rows
+from tests.building import observation, quote, response, write_rows, write_tables
 from tests.comparing import run_sql, tuples
-from tests.failing import fail_calls
+from tests.failing import Stop, fail_calls
 
 
 class Feeder:
@@ -58,6 +63,64 @@ def test_ledger_ingest_lands_each_key_once_across_a_stop_and_a_lost_checkpoint(s
     assert tuples(feeder.job.ledger.read(), "date_scraped") == [("2023-01-01",), ("2024-12-20",)]
 
 
+def test_an_increment_lists_no_more_after_thousands_of_batches(spark, tmp_path, monkeypatch):
+    feeder, listed, original = Feeder(spark, tmp_path, LedgerIngest, MARKET_QUOTES), [], storage.list_names
+
+    def list_names(*arguments):
+        names = original(*arguments)
+        listed.extend(names)
+        return names
+
+    def entries_listed_after(batches, day):
+        for number in range(batches):
+            (tmp_path / f"job/raw/batch_id=20200101_{number:06d}").mkdir(exist_ok=True)
+            (tmp_path / f"job/ledger/_logged_batches/batch-20200101_{number:06d}").touch()
+        listed.clear()
+        feeder.run([quote(day, f"2024-12-{day}")])
+        return len(listed)
+
+    feeder.run([quote(20, "2024-12-20")])
+    monkeypatch.setattr(storage, "list_names", list_names)
+    assert entries_listed_after(5, 21) >= entries_listed_after(5000, 22)
+    assert feeder.job.ledger.read().count() == 3
+
+
+def test_a_replay_with_one_hot_moment_has_three_increments(spark, tmp_path):
+    times = ["2024-12-20", *["2024-12-21"] * 50, "2024-12-22"]
+    tables = Tables(spark, write_tables(tmp_path, market_quotes=[quote(*each) for each in enumerate(times)]))
+    job = LedgerIngest(spark, str(tmp_path / "job"))
+    replay(job, recorded_quotes(tables))
+    assert len(job.raw.batch_ids()) == 3
+
+
+def test_the_history_stream_resumes_and_skips_a_landing_that_stopped(spark, frame, tmp_path, monkeypatch):
+    tables = Tables(spark, write_tables(tmp_path, market_obs=[observation()]))
+    job = stream_with_earlier_codes(HistoryStream, tables, "3")
+
+    def land(*rows):
+        job.raw.land(frame(spark, MARKET_OBS, rows).drop("batch_id"))
+
+    land(observation(price=1), observation(price=1))
+    fail_calls(monkeypatch, DataFrameWriter, "parquet", after_the_work=True)
+    with pytest.raises(Stop):
+        land(observation("Cedar"))
+    fail_calls(monkeypatch, Ledger, "append")
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        job.start(job.raw.watch()).awaitTermination()
+    land(observation(price=2), observation("Birch", price=3))
+    job.start(job.raw.watch()).awaitTermination()
+    assert tuples(
+        job.result(), "District", "Modal_Price_Rs_Qtl", "District_Encoded"
+    ) == [("Alder", 1, 0), ("Birch", 3, 1)]
+
+
+def test_quotes_settle_while_every_weather_call_fails(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, QuoteWeatherJoin, MARKET_QUOTES, WEATHER_RESPONSES)
+    feeder.run([quote(1, "2024-12-20"), quote(2, "2024-12-21")], [response(9, "2024-12-22", status_code=500)])
+    assert tuples(spark.read.parquet(str(tmp_path / "job/settled")), "quote_id") == [(1,)]
+    assert tuples(feeder.job.result(), "quote_id", "is_fallback") == [(1, True), (2, True)]
+
+
 def test_bounded_dedup_accepts_three_days_and_then_forgets(spark, tmp_path):
     feeder, oldest = Feeder(spark, tmp_path, BoundedDedup, MARKET_QUOTES), date(2024, 12, 1)
     feeder.run([quote(1, "2024-12-01"), quote(2, "2024-12-04"), quote(3, "2024-12-04", quote_date=date(2025, 12, 4))])
