@@ -35,12 +35,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of ``benchmark``. Null and empty texts stay, and repeated rows share their fate."""
+    """Drop the rows that hold an item of ``benchmark``.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]`` and count ``n_chars`` anew. Rows with null text stay as they are."""
+    """Replace personal data by marks such as ``[EMAIL]``, and count ``n_chars`` anew.
+
+    Every row stays, and one with null text stays as it is.
+    """
     masked = mask_pii(docs, fit_span_classifier(docs))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
