@@ -41,7 +41,8 @@ def link_quotations(messages: DataFrame, *, messages_per_task: int = 20_000) ->
         .select(*_MESSAGE, "role", "text.*")
     )
     quoted = store(_originals(parsed.select(*_MESSAGE, F.inline("passages"))))
-    answers = parsed.select(*_MESSAGE).join(quoted, _MESSAGE, "left").select(*_MESSAGE, F.col("originals")[0].alias("answers"))
+    shallowest = quoted.select(*_MESSAGE, F.col("originals")[0].alias("answers"))
+    answers = parsed.select(*_MESSAGE).join(shallowest, _MESSAGE, "left")
     ordered = in_reply_order(store(answers), messages_per_task)
     return (
         parsed.join(ordered, _MESSAGE)
@@ -70,4 +71,5 @@ def _originals(passages: DataFrame) -> DataFrame:
     linked = traced.where((F.col("level") > 0) & F.isnotnull("original"))
     shares = linked.groupBy(*_MESSAGE, "level", "original").agg(F.sum("chars").alias("chars"))
     best = shares.groupBy(*_MESSAGE, "level").agg(F.max(F.struct("chars", "original"))["original"].alias("original"))
-    return best.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_list(F.struct("level", "original")))["original"].alias("originals"))
+    by_level = F.sort_array(F.collect_list(F.struct("level", "original")))
+    return best.groupBy(*_MESSAGE).agg(by_level["original"].alias("originals"))

@@ -49,13 +49,14 @@ def find_contamination(
     windows = with_probes(window_fingerprints(docs, document_key(), _words("text"), shapes))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     place = F.struct("item", F.greatest(F.col("first_word") - F.col("offset"), F.lit(0)).alias("first_word"), "n_words")
-    hits = windows.join(index, "probe").where(distance <= radius).select(F.col("owner").alias("key"), place.alias("place"))
+    near = windows.join(index, "probe").where(distance <= radius)
+    hits = near.select(F.col("owner").alias("key"), place.alias("place"))
     candidates = store(hits.groupBy("key").agg(F.collect_set("place").alias("places")))
 
     suspects = docs.select(document_key().alias("key"), "text").join(candidates, "key")
     passages = suspects.select("key", "places", _words("text").alias("words")).select("key", F.inline(_passages(width)))
     scored = passages.join(_weighted(items, width), "item").withColumn("similarity", _similarity())
-    best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliest"), "first_word", "n_words")).alias("best")
+    best = F.max(F.struct("similarity", -F.col("first_word"), "first_word", "n_words")).alias("best")
     matches = scored.where(F.col("similarity") >= threshold).groupBy("key", "item_id").agg(best)
     return matches.select("key.doc_id", "key", "item_id", "best.first_word", "best.n_words", "best.similarity")
 
@@ -81,7 +82,8 @@ def _shingles(words: Column, first: Column, count: Column, width: int) -> Column
 
 def _items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     """An item's windows leave room for the words that a passage may lose at one end and still be similar."""
-    worded = benchmark.select("item_id", _words("text").alias("words")).distinct().withColumn("n_words", F.size("words"))
+    distinct = benchmark.select("item_id", _words("text").alias("words")).distinct()
+    worded = distinct.withColumn("n_words", F.size("words"))
     spare = F.floor((F.col("n_words") - width + 1) * (1 - threshold) / (1 + threshold) + 1e-9)
     return worded.where(F.col("n_words") >= width).withColumns(
         {"shape": shape_within(F.col("n_words") - spare), "item": F.monotonically_increasing_id()}
@@ -103,7 +105,8 @@ def _index(items: DataFrame, shapes: list[tuple[int, int]], radius: int) -> Data
 
 
 def _weighted(items: DataFrame, width: int) -> DataFrame:
-    each = items.select("item", "item_id", F.explode(_shingles(F.col("words"), F.lit(0), F.col("n_words"), width)).alias("shingle"))
+    shingles = _shingles(F.col("words"), F.lit(0), F.col("n_words"), width)
+    each = items.select("item", "item_id", F.explode(shingles).alias("shingle"))
     weights = each.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight"))
     listed = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
     return each.join(weights, "shingle").groupBy("item", "item_id").agg(listed.alias("expected"))

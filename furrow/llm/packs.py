@@ -25,14 +25,15 @@ _BYTES_PER_ROW = 32
 
 
 class Packs:
-    """The ``key`` and ``text`` of every row of ``docs``, stored in packs of about ``pack_bytes``. Null text is empty."""
+    """The ``key`` and ``text`` of every row of ``docs``, stored in packs of about ``pack_bytes``."""
 
     def __init__(self, docs: DataFrame, pack_bytes: int = PACK_BYTES):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _regroup(batches, pack_bytes):
                 yield pa.record_batch({"content": pa.array([_compress(rows)], pa.binary())})
 
-        contents = docs.select(document_key().alias("key"), or_empty("text").alias("text")).mapInArrow(pack, "content binary")
+        texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
+        contents = texts.mapInArrow(pack, "content binary")
         self._stored = store(contents.withColumn("pack", F.monotonically_increasing_id()))
         self.count = self._stored.count()
 
@@ -51,14 +52,17 @@ class Packs:
         questions = self._stored.mapInArrow(ask, "pack long, range long, keys binary, counts binary")
         return questions.groupBy("range").applyInArrow(_replies, "pack long, range long, levels binary")
 
-    def revisit(self, messages: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+    def revisit(
+        self, messages: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: pa.Schema
+    ) -> DataFrame:
         """Call ``work`` with each pack's number, its rows, and the ``messages`` whose column ``pack`` names it."""
 
         def unpack(pack: tuple, stored: pa.Table, received: pa.Table) -> pa.Table:
             return work(pack[0].as_py(), _decompress(stored["content"][0]), received)
 
         stored = self._stored.select(F.col("pack").alias("number"), F.col("content").alias("content"))
-        return stored.groupBy("number").cogroup(messages.groupBy("pack")).applyInArrow(unpack, from_arrow_schema(schema))
+        delivered = stored.groupBy("number").cogroup(messages.groupBy("pack"))
+        return delivered.applyInArrow(unpack, from_arrow_schema(schema))
 
 
 def frequency_levels(keys: np.ndarray, replies: pa.Table) -> np.ndarray:
@@ -88,7 +92,8 @@ def _regroup(batches: Iterator[pa.RecordBatch], pack_bytes: int) -> Iterator[pa.
 
 def _compress(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
         out.write_table(rows.combine_chunks())
     return sink.getvalue().to_pybytes()
 

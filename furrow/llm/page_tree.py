@@ -103,7 +103,8 @@ def _settle_furniture(elements: list[Element], blocks: list[Block]) -> None:
     with_landmark, with_title = set(), set()
     for element in reversed(elements):
         held[element.parent] += held[element]
-        if element.may_wrap_article and (element in with_landmark or (element in with_title and held[element] > half_the_page)):
+        wraps_article = element in with_landmark or (element in with_title and held[element] > half_the_page)
+        if element.may_wrap_article and wraps_article:
             element.is_furniture = False
         for holders, tags in ((with_landmark, ("main", "article")), (with_title, ("h1",))):
             if not element.is_furniture and (element.tag in tags or element in holders):

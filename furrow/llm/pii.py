@@ -35,7 +35,8 @@ class SpanClassifier:
         """How likely one of the :func:`candidates` is personal data."""
         weights = F.from_json(F.lit(json.dumps(self.feature_weights)), "array<double>")
         learnt = F.aggregate(_features(candidate), F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
-        voted = sum(candidate["votes"][index] * float(log_odds(self.accuracies[name])) for index, name in enumerate(LABELERS))
+        strengths = (float(log_odds(self.accuracies[labeler])) for labeler in LABELERS)
+        voted = sum(candidate["votes"][index] * strength for index, strength in enumerate(strengths))
         return 1 / (1 + F.exp(-(voted + _FEATURE_SHARE * learnt)))
 
 
@@ -77,7 +78,8 @@ def mask_pii(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.6
 def _all_spans(sure: Column, classifier: SpanClassifier, threshold: float) -> Column:
     accepted = F.filter(candidates(or_empty("text")), lambda each: classifier.probability(each) >= threshold)
     together = F.concat(sure, F.transform(accepted, lambda each: span(each["kind"], each)))
-    ranked = F.transform(together, lambda each: F.struct(F.array_position(F.lit(list(KINDS)), each["kind"]), each.alias("span")))
+    kinds = F.lit(list(KINDS))
+    ranked = F.transform(together, lambda each: F.struct(F.array_position(kinds, each["kind"]), each.alias("span")))
 
     def without_repeats(ordered: Column) -> Column:
         return F.filter(ordered, lambda each, index: ~each.eqNullSafe(F.get(ordered, index - 1)))

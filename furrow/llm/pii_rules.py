@@ -1,4 +1,4 @@
-"""What is known about personal data beforehand: sure patterns, loose candidates, and the labelers that vote on those."""
+"""What is known about personal data beforehand: sure patterns, loose candidates, and labelers that vote on those."""
 
 from __future__ import annotations
 
@@ -106,7 +106,8 @@ def candidates(text: Column) -> Column:
         kinds = (F.when(match["value"].rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _LOOSE.items())
         return match.withField("kind", F.coalesce(*kinds))
 
-    return F.transform(F.transform(matches(text, anything), with_kind), lambda each: each.withField("votes", _votes(each)))
+    of_a_kind = F.transform(matches(text, anything), with_kind)
+    return F.transform(of_a_kind, lambda each: each.withField("votes", _votes(each)))
 
 
 def _votes(candidate: Column) -> Column:

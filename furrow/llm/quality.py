@@ -93,7 +93,8 @@ def fit_quality(
     quality = F.col("quality").cast("double")
     targets = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("target"))
     fold = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_FOLDS)).alias("fold")
-    examples = store(described.select("doc_id", "statistics").join(targets, "doc_id").select("statistics", "target", fold))
+    labelled = described.select("doc_id", "statistics").join(targets, "doc_id")
+    examples = store(labelled.select("statistics", "target", fold))
 
     each = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     moments = [F.array(*(F.zeroifnull(moment(value)) for value in each)) for moment in (F.avg, F.stddev_pop)]

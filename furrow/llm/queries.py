@@ -42,7 +42,8 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's best passage for each benchmark item that it holds."""
-    return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")).drop("key")
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).drop("key")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

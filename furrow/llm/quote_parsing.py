@@ -27,7 +27,7 @@ def parse_message(text: Column | str) -> Column:
 
     A line's level is the number of ``>`` that open it, and level 0 is the writer's own. Fenced code is never
     a quote. A line such as "Ana wrote:" goes with the quote that follows it. Passages are the lines, sentences
-    and paragraphs of each level, without case, punctuation or line breaks, so a trimmed or refolded quote still matches.
+    and paragraphs of each level, without case, punctuation or line breaks, so trimmed and refolded quotes match.
     """
 
     @F.arrow_udf(from_arrow_type(_PARSED))

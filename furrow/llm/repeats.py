@@ -40,7 +40,9 @@ _CLEANED = pa.schema(
 )
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, *, crowded_from: int = 1 << 13, pack_bytes: int = PACK_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, *, crowded_from: int = 1 << 13, pack_bytes: int = PACK_BYTES
+) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Texts are taken as UTF-8. The other start may lie in the same document and overlap the first, but a string
@@ -140,7 +142,8 @@ def _shared_segments(pack: int, rows: pa.Table, replies: pa.Table, length: int,
     segments = _segments(data, bounds, length)
     levels = frequency_levels(segments.census_keys(), replies)[: len(segments.anchor)]
     text, whole, crowded = data.tobytes(), defaultdict(list), defaultdict(list)
-    shared = (column[levels > 0].tolist() for column in (segments.anchor.view(np.int64), segments.first, segments.stop, levels))
+    described = segments.anchor.view(np.int64), segments.first, segments.stop, levels
+    shared = (column[levels > 0].tolist() for column in described)
     for anchor, first, stop, level in zip(*shared):
         (crowded if level > crowded_level else whole)[anchor, text[first : stop + length - 1]].append(first)
     for (_, segment), starts in crowded.items():
@@ -150,7 +153,8 @@ def _shared_segments(pack: int, rows: pa.Table, replies: pa.Table, length: int,
         # One copy's windows meet the rest of the corpus. The copies repeat each other, and need not be cut up.
         if len(starts) > 1:
             whole[int(window_hashes[0]), segment] += starts
-    columns = [[pack] * len(whole), [anchor for anchor, _ in whole], [segment for _, segment in whole], list(whole.values())]
+    anchors, texts = [anchor for anchor, _ in whole], [segment for _, segment in whole]
+    columns = [[pack] * len(whole), anchors, texts, list(whole.values())]
     return pa.table(columns, schema=_SEGMENTS)
 
 
@@ -173,9 +177,11 @@ def _repeats_in_shard(segments: pa.Table, length: int) -> pa.Table:
 
     text_of_run, first, stop = _runs(is_repeat, bounds)
     runs = pa.table({"text": text_of_run, "first": first, "stop": stop + length - 1})
-    copies = pa.table({"text": text_of_copy.astype(np.int64), "pack": segments["pack"].take(row_of_copy), "at": starts.flatten()})
+    packs = segments["pack"].take(row_of_copy)
+    copies = pa.table({"text": text_of_copy.astype(np.int64), "pack": packs, "at": starts.flatten()})
     found = copies.join(runs, "text", join_type="inner", use_threads=False)
-    return pa.table({"pack": found["pack"], "start": pc.add(found["at"], found["first"]), "end": pc.add(found["at"], found["stop"])})
+    start, end = (pc.add(found["at"], found[edge]) for edge in ("first", "stop"))
+    return pa.table({"pack": found["pack"], "start": start, "end": end})
 
 
 def _cut_out(_: int, rows: pa.Table, repeats: pa.Table) -> pa.Table:

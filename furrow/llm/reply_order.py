@@ -37,9 +37,11 @@ def _walked(messages: DataFrame) -> DataFrame:
         parent = F.get("members", visit["parent"])["message"]
         return F.struct(member["message"].alias("message"), parent.alias("parent"), visit["position"], visit["depth"])
 
-    threads = messages.groupBy("thread").agg(F.sort_array(F.collect_list(F.struct("message", "answers"))).alias("members"))
+    members = F.sort_array(F.collect_list(F.struct("message", "answers")))
+    threads = messages.groupBy("thread").agg(members.alias("members"))
     visited = threads.withColumn("visits", walk("members"))
-    return visited.select("thread", F.inline(F.zip_with("members", "visits", placed)).alias("message", "parent", "position", "depth"))
+    rows = F.inline(F.zip_with("members", "visits", placed))
+    return visited.select("thread", rows.alias("message", "parent", "position", "depth"))
 
 
 def _walk(members: list[dict]) -> list[tuple[int, int, int]]:
@@ -63,22 +65,25 @@ def _ranked(messages: DataFrame, longest: int) -> DataFrame:
     chained = max_before(messages, ["thread"], ["message"], F.col("message"), "previous")
     tree = store(chained.select("thread", "message", F.coalesce("answers", "previous").alias("parent")))
     youngest = tree.groupBy("thread", F.col("parent").alias("message")).agg(F.max("message").alias("last_reply"))
-    family = max_before(tree, ["thread", "parent"], ["message"], F.col("message"), "elder").join(youngest, ["thread", "message"], "left")
+    siblings = max_before(tree, ["thread", "parent"], ["message"], F.col("message"), "elder")
+    family = siblings.join(youngest, ["thread", "message"], "left")
 
     def step(message: str, enters: bool) -> Column:
         return F.when(F.isnotnull(message), F.struct(F.col(message).alias("message"), F.lit(enters).alias("enters")))
 
     def link(enters: bool, left: str, entered: str) -> Column:
         before = F.coalesce(step(left, False), step(entered, True))
-        totals = (F.lit(value).cast("long").alias(name) for name, value in (("entries", int(enters)), ("descent", 2 * enters - 1)))
+        amounts = {"entries": int(enters), "descent": 1 if enters else -1}
+        totals = (F.lit(amount).cast("long").alias(name) for name, amount in amounts.items())
         return F.struct(step("message", enters).alias("step"), before.alias("before"), *totals)
 
-    tour = store(family.select("thread", "parent", F.inline(F.array(link(True, "elder", "parent"), link(False, "last_reply", "message")))))
+    links = F.array(link(True, "elder", "parent"), link(False, "last_reply", "message"))
+    tour = store(family.select("thread", "parent", F.inline(links)))
+    added = {name: F.col(name) + F.col("earlier")[name] for name in ("entries", "descent")}
     for _ in range((2 * longest - 1).bit_length()):
-        earlier = tour.select("thread", F.col("step").alias("before"), F.struct("before", "entries", "descent").alias("earlier"))
-        jumped = tour.join(earlier, ["thread", "before"]).withColumns(
-            {"before": F.col("earlier.before"), **{name: F.col(name) + F.col("earlier")[name] for name in ("entries", "descent")}}
-        )
+        earlier = tour.select("thread", F.col("step").alias("before"), F.struct("before", *added).alias("earlier"))
+        jumped = tour.join(earlier, ["thread", "before"]).withColumns({"before": F.col("earlier.before"), **added})
         tour = store(jumped.drop("earlier").unionByName(tour.where(F.isnull("before"))))
     entered = tour.where("step.enters")
-    return entered.select("thread", "step.message", "parent", (F.col("entries") - 1).alias("position"), (F.col("descent") - 1).alias("depth"))
+    position, depth = (F.col("entries") - 1).alias("position"), (F.col("descent") - 1).alias("depth")
+    return entered.select("thread", "step.message", "parent", position, depth)

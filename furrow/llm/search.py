@@ -65,7 +65,8 @@ def top_k(
 
     by_block = queries.select("*", one_of(blocks).alias("block"), each_of(shards).alias("shard"))
     # The input partition spreads a flood of identical rows over the shards.
-    by_shard = candidates.withColumn("shard", one_of(shards, F.spark_partition_id())).withColumn("block", each_of(blocks))
+    sharded = candidates.withColumn("shard", one_of(shards, F.spark_partition_id()))
+    by_shard = sharded.withColumn("block", each_of(blocks))
     cells = by_block.groupBy("block", "shard").cogroup(by_shard.groupBy("block", "shard"))
     hits = cells.applyInArrow(search, f"query_id long, vec_id long, score {number}, node int")
     return _merge_lists(hits, k, shards, fan_in, is_exact)
@@ -81,7 +82,8 @@ def _vectors(rows: DataFrame, number: str) -> DataFrame:
 def _merge_lists(hits: DataFrame, k: int, nodes: int, fan_in: int, is_exact: bool) -> DataFrame:
     """Merge ``fan_in`` lists of a query at a time, so that no group holds more than ``fan_in * k`` hits."""
     descending = F.bitwise_not("score") if is_exact else -F.col("score")
-    lists = hits.select("query_id", "node", F.array(F.struct(descending.alias("order"), "vec_id", "score")).alias("best"))
+    hit = F.struct(descending.alias("order"), "vec_id", "score")
+    lists = hits.select("query_id", "node", F.array(hit).alias("best"))
     while True:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
         lists = lists.groupBy("query_id", F.floor(F.col("node") / fan_in).alias("node")).agg(merged.alias("best"))

@@ -55,7 +55,9 @@ def hashed_shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.
     return tokens[is_new], np.searchsorted(owners[is_new], texts_and_end)
 
 
-def signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction, class_levels: tuple[int, ...]) -> dict[int, int]:
+def signatures(
+    tokens: np.ndarray, levels: np.ndarray, threshold: Fraction, class_levels: tuple[int, ...]
+) -> dict[int, int]:
     """The signatures of one set, each with its reach.
 
     ``levels`` are the tokens' frequency levels, and each of the ``class_levels`` that a token exceeds makes its
@@ -88,7 +90,7 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction, clas
 
 
 def _groups(size: int, threshold: Fraction, classes: int) -> int:
-    """How many groups each common class has, so few that an overlap must fill a combination; 0 if even one is too many."""
+    """How many groups a common class has: so few that an overlap must fill a combination, or 0 if one is too many."""
     unfilled_per_group = max(1, classes * (classes + 1) // 2)
     return min(math.ceil(size * (1 - threshold) / 2), (math.ceil(threshold * size) - 1) // unfilled_per_group)
 

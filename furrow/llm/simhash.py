@@ -26,18 +26,21 @@ _EVERY_BYTE = 0x0101_0101_0101_0101
 
 
 def shape_within(words: Column) -> Column:
-    """The largest window, as a ``stride`` and its number of ``runs``, of which any ``words`` words in a row hold one."""
+    """The largest window, as a ``stride`` and a number of ``runs``, that any ``words`` words in a row contain."""
     stride = F.coalesce(*(F.when(words >= 4 * each - 1, each) for each in reversed(_STRIDES)), F.lit(1))
     runs = F.least(F.floor((words + 1) / stride).cast("int") - 1, F.lit(_MOST_RUNS))
     return F.struct(stride.alias("stride"), runs.alias("runs"))
 
 
-def window_fingerprints(rows: DataFrame, owner: Column, words: Column, shapes: Collection[tuple[int, int]]) -> DataFrame:
+def window_fingerprints(
+    rows: DataFrame, owner: Column, words: Column, shapes: Collection[tuple[int, int]]
+) -> DataFrame:
     """For each row and (stride, runs), the windows of ``stride * runs`` words that start every ``stride`` words.
 
     The result has ``owner``, ``stride``, ``runs``, the window's ``first_word`` counted from 0, and its ``fingerprint``.
     """
-    summed = rows.select(owner.alias("owner"), F.transform(F.transform(words, lambda word: F.xxhash64(word)), _counts).alias("runs_1"))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    summed = rows.select(owner.alias("owner"), F.transform(hashes, _counts).alias("runs_1"))
     for stride in _STRIDES[1:]:
         halves = f"runs_{stride // 2}"
         summed = summed.withColumn(f"runs_{stride}", _pairwise_sums(F.col(halves)))
@@ -57,16 +60,16 @@ def window_fingerprints(rows: DataFrame, owner: Column, words: Column, shapes: C
     }
     fingerprint = _majority([F.col(part) for part in parts], F.col("stride") * F.col("runs"))
     first_word = F.col("first_run") * F.col("stride")
-    return windows.withColumns(parts).select("owner", "stride", "runs", first_word.alias("first_word"), fingerprint.alias("fingerprint"))
+    found = first_word.alias("first_word"), fingerprint.alias("fingerprint")
+    return windows.withColumns(parts).select("owner", "stride", "runs", *found)
 
 
 def with_probes(windows: DataFrame) -> DataFrame:
     """One row per block of each fingerprint, whose ``probe`` names the window's shape, the block and its bits."""
     shape = F.shiftleft(F.col("stride") * (_MOST_RUNS + 1) + F.col("runs"), BLOCK_BITS + 2)
-    blocks = (
-        F.shiftrightunsigned("fingerprint", block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).bitwiseOR(block << BLOCK_BITS)
-        for block in range(BLOCKS)
-    )
+    shifted = (F.shiftrightunsigned("fingerprint", block * BLOCK_BITS) for block in range(BLOCKS))
+    values = (bits.bitwiseAND((1 << BLOCK_BITS) - 1) for bits in shifted)
+    blocks = (value.bitwiseOR(block << BLOCK_BITS) for block, value in enumerate(values))
     return windows.withColumn("probe", F.explode(F.array(*blocks))).withColumn("probe", F.col("probe").bitwiseOR(shape))
 
 
@@ -105,7 +108,8 @@ def _majority(parts: list[Column], words: Column) -> Column:
     bits = []
     for shift, lane in enumerate(_LANES):
         for half in (0, 4):
-            counts = (F.shiftrightunsigned(F.coalesce(part[lane], F.lit(0)), half).bitwiseAND(_LOW_HALF_OF_BYTES) for part in parts)
+            shifted = (F.shiftrightunsigned(F.coalesce(part[lane], F.lit(0)), half) for part in parts)
+            counts = (lanes.bitwiseAND(_LOW_HALF_OF_BYTES) for lanes in shifted)
             carried = F.shiftrightunsigned(reduce(operator.add, counts, bias), 6).bitwiseAND(_EVERY_BYTE)
             bits.append(F.shiftleft(carried, shift + half))
     return reduce(lambda left, right: left.bitwiseOR(right), bits)

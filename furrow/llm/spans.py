@@ -49,12 +49,14 @@ def span(kind: Column, place: Column) -> Column:
 
 def listed(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"])), ",")
+    texts = F.transform(spans, lambda each: F.concat_ws(":", each["kind"], each["start"], each["end"]))
+    return F.array_join(texts, ",")
 
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with ``[KIND]`` in place of each span. Spans that overlap share the mark of the first."""
-    by_start = F.sort_array(F.transform(spans, lambda each: F.struct(each["start"], -each["end"], each.alias("span"))))["span"]
+    sortable = F.transform(spans, lambda each: F.struct(each["start"], -each["end"], each.alias("span")))
+    by_start = F.sort_array(sortable)["span"]
 
     def rebuild(characters: Column, ordered: Column, reached: Column) -> Column:
         def up_to(each: Column, index: Column) -> Column:
@@ -77,10 +79,13 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
     def last(values: Column) -> Column:
         return F.coalesce(F.get(values, F.size(values) - 1), F.lit(0))
 
+    def append(so_far: Column, value: Column) -> Column:
+        return F.concat(so_far, F.array(combine(last(so_far), value)))
+
     def scan(values: Column) -> Column:
         def extend(done: Column, first: Column) -> Column:
             block = F.slice(values, first, _SUMMED_AT_ONCE)
-            scanned = F.aggregate(block, F.array(last(done)), lambda so_far, value: F.concat(so_far, F.array(combine(last(so_far), value))))
+            scanned = F.aggregate(block, F.array(last(done)), append)
             return F.concat(done, F.slice(scanned, 2, _SUMMED_AT_ONCE))
 
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMMED_AT_ONCE))

@@ -78,7 +78,8 @@ def write_warc(
     ).alias("page")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        slices = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
+        rows = (row for some in slices for row in some.to_pylist())
         for shard, in_shard in groupby(rows, itemgetter("shard")):
             files = _write_shard(uri, shard, _encode(in_shard, date), file_bytes, date)
             yield pa.RecordBatch.from_pylist(list(files), _MANIFEST)

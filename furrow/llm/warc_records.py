@@ -32,7 +32,7 @@ def page_record(page: Mapping, copy: int, original: Mapping | None, payload: byt
         "WARC-Payload-Digest": _labelled(page["digest"]),
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}\r\n\r\n".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % page["size"]
     if original is None:
         return _member("response", _page_name(page, copy), date, headers, http + payload)
     headers |= {

@@ -31,7 +31,9 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return accuracies
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, size: int, penalty: float = 2.0) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, size: int, penalty: float = 2.0
+) -> np.ndarray:
     """The ``size`` weights of a logistic regression on soft ``targets``. A row of ``features`` lists those that it has.
 
     Each step minimises a bound on the loss that separates by weight, so none can overshoot.

@@ -20,10 +20,13 @@ def test_nested_trimmed_and_refolded_quotes_find_their_originals(table):
         "Which seed suits clay? I have two fields.",
         "Unrelated: the market is shut on Monday.",
         "On Sunday, Ana wrote:\n> which SEED\n> suits clay\n\nTry sorghum.",
-        "> Ana wrote:\n> > Which seed suits clay?\n>\n> Try sorghum.\nThanks!\n> lost original\nSee:\n```\n> prompt\n```",
+        "> Ana wrote:\n> > Which seed suits clay?\n>\n> Try sorghum.\n"
+        "Thanks!\n> lost original\nSee:\n```\n> prompt\n```",
         "Noted.",
     ]
-    rows = linked(table, [(1, turn, "user", text) for turn, text in enumerate(texts)] + [(2, 0, "user", "> Try sorghum.")])
+    rows = linked(
+        table, [(1, turn, "user", text) for turn, text in enumerate(texts)] + [(2, 0, "user", "> Try sorghum.")]
+    )
     assert [(row.turn, row.depth, row.reply_to, row.quoted_turns, row.text) for row in rows] == [
         (0, 0, None, [], texts[0]),
         (1, 1, 0, [], texts[1]),
@@ -42,17 +45,23 @@ def test_random_trees_come_back_depth_first(table, messages_per_task):
         for turn in range(1, size):
             paths.append([*draw.choice(paths[-4:]), turn])
         for turn, path in enumerate(paths):
-            quote = textwrap.indent(textwrap.fill(prose(path[-2], 30), 40), "> ") if turn and path[-2] != turn - 1 else ""
+            quote = textwrap.indent(
+                textwrap.fill(prose(path[-2], 30), 40), "> "
+            ) if turn and path[-2] != turn - 1 else ""
             rows.append((conv_id, turn, "user", f"{quote}\n{prose(turn, 30)}"))
         for position, path in enumerate(sorted(paths)):
-            expected.append((conv_id, position, len(path) - 1, path[-1], path[-2] if path[1:] else None, prose(path[-1], 30)))
+            expected.append(
+                (conv_id, position, len(path) - 1, path[-1], path[-2] if path[1:] else None, prose(path[-1], 30))
+            )
     found = linked(table, rows, messages_per_task=messages_per_task)
     assert [(row.conv_id, row.position, row.depth, row.turn, row.reply_to, row.text) for row in found] == expected
 
 
 def test_odd_rows(table):
     long_text = prose(1, 30_000)
-    rows = [(1, 0, "user", "Yes."), (1, 1, None, "Yes."), (1, 1, None, "Yes."), (1, 2, "user", None), (1, 3, "user", long_text)]
+    rows = [(1, 0, "user", "Yes."), (1, 1, None, "Yes."), (1, 1, None, "Yes."), (1, 2, "user", None), (
+        1, 3, "user", long_text
+    )]
     rows += [(1, 4, "user", "> yes"), (1, None, "user", f"> {long_text}\nLast."), (2, 0, "a", "x"), (2, 0, "b", "y")]
     found = linked(table, rows)
     assert [(row.turn, row.role, row.reply_to, row.text) for row in found if row.conv_id == 1] == [

@@ -12,19 +12,27 @@ OTHER = prose(4, 300).replace(". ", ", ")
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 8)}</a>' for number in range(12)) + "</ul>"
 STORY = f"<h1>Title</h1><p>{ONE}<p>{TWO}</p><h2>More</h2><ul><li>Short<li>{THREE}</ul>"
 EXPECTED = "\n".join(["Title", ONE, TWO, "More", "Short", THREE])
+FRAGMENTS = "< > / = \" ' <!-- <p> </p> <li> <div> </div> <a_href> <td> <form> <h1> <article> x , &"
 
 LAYOUTS = {
-    "landmarks": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><aside><p>{OTHER}</aside><footer>{ONE}</footer>",
+    "landmarks": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>
+        <aside><p>{OTHER}</aside><footer>{ONE}</footer>""",
     "plain divs": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>{LINKS}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: fine</table>",
     "long comments": f'<div class="post">{STORY}</div><div id="commentList"><article><p>{OTHER}</p></article></div>',
-    "furniture inside": f'<main>{STORY}<div class="ad">{OTHER}</div><form><p>{ONE}</form>{LINKS}<p hidden>x<p><span class="share">Share</span></main>',
-    "wrapped in a form": f'<form><div class="page has-sidebar"><article>{STORY}</article><div class="sidebar">{OTHER}</div></div></form>',
+    "furniture inside": f"""<main>{STORY}<div class="ad">{OTHER}</div><form><p>{ONE}</form>{LINKS}
+        <p hidden>x<p><span class="share">Share</span></main>""",
+    "wrapped in a form": f"""<form><div class="page has-sidebar"><article>{STORY}</article>
+        <div class="sidebar">{OTHER}</div></div></form>""",
     "form without landmarks": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
-    "wrapper named for its sidebar": f'<div class="with-sidebar"><div>{STORY}</div><div class="sidebar">{OTHER}</div></div>',
-    "split by an advert": f'<h1>Title</h1><div class="part"><p>{ONE}<p>{TWO}</div><div class="advert">{ONE}</div><div class="part"><h2>More</h2><p>Short<p>{THREE}</div>',
-    "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section><h2>More</h2><div><p>Short<p>{THREE}</div></article><p>{ONE}",
-    "scripts": f'<title>{ONE}</title><SCRIPT>x = "</p><p>{OTHER}"</SCRIPT><style>p {{}}</style><!-- <p>{OTHER} --><div title="a > b">{STORY}',
+    "wrapper named for its sidebar": f"""<div class="with-sidebar"><div>{STORY}</div>
+        <div class="sidebar">{OTHER}</div></div>""",
+    "split by an advert": f"""<h1>Title</h1><div class="part"><p>{ONE}<p>{TWO}</div><div class="advert">{ONE}</div>
+        <div class="part"><h2>More</h2><p>Short<p>{THREE}</div>""",
+    "sections": f"""<article><header><h1>Title</h1></header><section><p>{ONE}<p>{TWO}</section>
+        <h2>More</h2><div><p>Short<p>{THREE}</div></article><p>{ONE}""",
+    "scripts": f"""<title>{ONE}</title><SCRIPT>x = "</p><p>{OTHER}"</SCRIPT><style>p {{}}</style>
+        <!-- <p>{OTHER} --><div title="a > b">{STORY}""",
 }
 
 
@@ -38,7 +46,9 @@ def test_references_are_decoded_and_white_space_is_folded():
     assert main_text(page) == "a&b <i> été 1 < 2 !\nnext"
 
 
-@pytest.mark.parametrize("page", ["", " ", LINKS, f"<nav>{ONE}</nav><footer>{TWO}</footer>", "<script>open", "<!-- open"])
+@pytest.mark.parametrize(
+    "page", ["", " ", LINKS, f"<nav>{ONE}</nav><footer>{TWO}</footer>", "<script>open", "<!-- open"]
+)
 def test_a_page_without_an_article_gives_nothing(page):
     assert main_text(page) == ""
 
@@ -48,7 +58,7 @@ def test_deep_or_broken_markup_is_read_through(clutter):
     assert main_text(f"{clutter}<p>{ONE}") == ONE
 
 
-@given(st.lists(st.sampled_from("< > / = \" ' <!-- <p> </p> <li> <div> </div> <a_href> <td> <form> <h1> <article> x , &".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS.split())))
 def test_no_markup_breaks_the_reader(pieces):
     lines = main_text("".join(pieces).replace("_", " ")).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)

@@ -30,12 +30,18 @@ def test_no_flow_is_larger_or_cheaper(seed):
         totals = Counter()
         for (pattern, source), amount in zip(arcs, amounts):
             totals.update({pattern: amount, source: amount})
-        fits = all(totals[source] <= quotas[source] for source in quotas) and all(totals[each] <= 2 * sizes[each] for each in sizes)
-        saving = sum(-word * STEPS_PER_REPEAT // size for pattern, size in sizes.items() for word in range(1, totals[pattern] + 1))
+        fits = all(
+            totals[source] <= quotas[source] for source in quotas
+        ) and all(totals[each] <= 2 * sizes[each] for each in sizes)
+        saving = sum(-word * STEPS_PER_REPEAT // size for pattern, size in sizes.items() for word in range(
+            1, totals[pattern] + 1
+        ))
         return fits, sum(amounts), saving
 
     flows = route(sizes, quotas, 2)
-    assert merit([flows[pattern][source] for pattern, source in arcs]) == max(map(merit, product(range(5), repeat=len(arcs))))
+    assert merit(
+        [flows[pattern][source] for pattern, source in arcs]
+    ) == max(map(merit, product(range(5), repeat=len(arcs))))
 
 
 def test_shared_documents_go_to_the_source_that_needs_them(table):
@@ -50,7 +56,9 @@ def test_shared_documents_go_to_the_source_that_needs_them(table):
 def test_sources_come_near_their_targets(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = rows_of(source_mix(spark, small_dir).join(docs, "doc_id"))
-    assert all(row["size"] == len(row["text"].encode().split()) and row["taken"] in (0, row["size"], 2 * row["size"]) for row in rows)
+    assert all(row["size"] == len(row["text"].encode().split()) and row["taken"] in (
+        0, row["size"], 2 * row["size"]
+    ) for row in rows)
     targets = {row["source"]: row["target"] for row in rows}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row["size"] for row in rows))
     for source, target in targets.items():
@@ -61,8 +69,12 @@ def test_sources_come_near_their_targets(spark, small_dir):
 
 def test_odd_rows_and_other_partitions_give_the_same_mix(table):
     rows = [(number, prose(number, 5 + number), "web" if number % 2 else None, "k") for number in range(30)]
-    rows += [rows[1], rows[1], (None, prose(99), "web", None), (40, None, "void", "k"), (41, "", "web", "k"), (42, prose(7, 30_000), "book", "k")]
-    schema, recipe = "doc_id long, text string, source string, key string", Recipe({"web": 1, None: 1, "book": 100}, 1.9)
+    rows += [rows[1], rows[1], (None, prose(99), "web", None), (40, None, "void", "k"), (41, "", "web", "k"), (
+        42, prose(7, 30_000), "book", "k"
+    )]
+    schema, recipe = "doc_id long, text string, source string, key string", Recipe(
+        {"web": 1, None: 1, "book": 100}, 1.9
+    )
     first, second = (rows_of(mix(table(schema, *layout), recipe)) for layout in ((rows, 1), (rows[::-1], 5)))
     assert unordered(first) == unordered(second)
     assert list(first[0]) == ["doc_id", "text", "source", "key", "copy"]
@@ -73,4 +85,6 @@ def test_odd_rows_and_other_partitions_give_the_same_mix(table):
 
 def test_too_many_patterns_are_refused(table):
     with pytest.raises(ValueError, match="sets of sources"):
-        plan_mix(table("doc_id long, text string, source string", [(1, "a", "x"), (2, "b", "y")]), Recipe({}), max_patterns=1)
+        plan_mix(
+            table("doc_id long, text string, source string", [(1, "a", "x"), (2, "b", "y")]), Recipe({}), max_patterns=1
+        )

@@ -59,7 +59,9 @@ def test_sets_on_the_threshold_share_a_signature_whose_reach_allows_them(shared,
     tokens = draw.integers(0, 2**63, left + shared + right).astype(np.uint64)
     levels = draw.integers(draw.integers(1, 4), 4, len(tokens))
     threshold = Fraction(shared, len(tokens))
-    one, other = (signatures(tokens[part], levels[part], threshold, (1, 2)) for part in (slice(left + shared), slice(left, None)))
+    one, other = (
+        signatures(tokens[part], levels[part], threshold, (1, 2)) for part in (slice(left + shared), slice(left, None))
+    )
     assert any(min(one[signature], other[signature]) >= shared for signature in one.keys() & other.keys())
 
 
@@ -75,7 +77,9 @@ def test_groups_equal_brute_force(table, width, threshold, layout):
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(table):
-    kept = [(1, prose(1), "k", 7), (4, None, None, None), (5, "", "k", 7), (6, prose(2), "k", 7), (None, prose(3), "k", 7)]
+    kept = [
+        (1, prose(1), "k", 7), (4, None, None, None), (5, "", "k", 7), (6, prose(2), "k", 7), (None, prose(3), "k", 7)
+    ]
     dropped = [(2, prose(1) + " more", "k", 7), (None, prose(1), "k", 7), (6, prose(2), "k", 7), (5, "", "k", 7)]
     result = drop_near_duplicates(table("doc_id long, text string, key string, keeper int", dropped + kept))
     assert result.columns == ["doc_id", "text", "key", "keeper"]

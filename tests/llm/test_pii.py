@@ -41,13 +41,17 @@ def is_valid(kind, value):
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * each, 10)) for each in digits[1::2])) % 10 == 0
+        return 13 <= len(digits) <= 19 and (
+            sum(digits[::2]) + sum(sum(divmod(2 * each, 10)) for each in digits[1::2])
+        ) % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15
 
 
 def plain_spans(text):
     found = ((kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or ""))
-    return [{"kind": kind, "start": match.start(), "end": match.end()} for kind, match in found if is_valid(kind, match[0])]
+    return [
+        {"kind": kind, "start": match.start(), "end": match.end()} for kind, match in found if is_valid(kind, match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +62,12 @@ def classifier(table):
 
 def test_sure_spans_equal_the_plain_patterns(table, classifier):
     draw = random.Random(0)
-    pieces = [*"..--  @@+()_1290aZ\n\x01😀é", "255", "256", "007", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+1 202 555 0143"]
-    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(3000)] + [None, "a@b.c_d@e.f", "1.1.1.1 " * 700]
+    pieces = [
+        *"..--  @@+()_1290aZ\n\x01😀é", "255", "256", "007", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+1 202 555 0143"
+    ]
+    texts = [
+        "".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(3000)
+    ] + [None, "a@b.c_d@e.f", "1.1.1.1 " * 700]
     found = find_pii(table("text string, spans int", [(text, 1) for text in texts]), classifier)
     assert not runs_python(found)
     for row in rows_of(found):
@@ -76,7 +84,9 @@ def test_very_long_runs_neither_overflow_nor_crawl(table, classifier):
 def test_the_classifier_adds_private_spans_and_leaves_harmless_text(table, classifier):
     cases = [(frame.format(value), frame.format(f"[{kind.upper()}]")) for frame, value, kind in PRIVATE]
     cases += [(text, text) for text in (*HARMLESS, prose(1), prose(1), "", None)]
-    cases += [("😀 a@1.2.3.4 é 10.0.0.1+1 202 555 0143\x01", "😀 [EMAIL] é [IP][PHONE]\x01"), ("1.1.1.1, " * 300, "[IP], " * 300)]
+    cases += [(
+        "😀 a@1.2.3.4 é 10.0.0.1+1 202 555 0143\x01", "😀 [EMAIL] é [IP][PHONE]\x01"
+    ), ("1.1.1.1, " * 300, "[IP], " * 300)]
     result = mask_pii(table("text string, spans string", cases), classifier)
     assert not runs_python(result)
     assert unordered(map(tuple, result.collect())) == unordered((after, after) for _, after in cases)

@@ -29,7 +29,9 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     rows = rows_of(quality_scores(spark, medium_dir))
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and labels.get(row["doc_id"]) == label]) > 0.9
+        assert np.mean(
+            [row["predicted"] == label for row in rows if row["held_out"] and labels.get(row["doc_id"]) == label]
+        ) > 0.9
 
 
 def test_odd_rows_are_scored_and_junk_goes(table):
@@ -44,7 +46,9 @@ def test_odd_rows_are_scored_and_junk_goes(table):
     assert scores[200] == scores[201] and all(0 <= score <= 1 for score in scores.values())
     kept = drop_rejected(docs, model)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.where("doc_id < 200").collect()) == sorted([7, *(seed for seed in range(150) if seed % 3)])
+    assert sorted(
+        row.doc_id for row in kept.where("doc_id < 200").collect()
+    ) == sorted([7, *(seed for seed in range(150) if seed % 3)])
 
 
 @pytest.mark.parametrize("labels, expected", [([], 1), ([(1, 0)], 0), ([(1, 1), (2, 1)], 1)])

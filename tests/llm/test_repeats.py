@@ -65,7 +65,9 @@ def test_tables_without_repeats_stay_whole(table, docs):
 def test_the_query_equals_brute_force_on_the_sample(spark, small_dir):
     docs = [(row["doc_id"], row["text"]) for row in parquet.read_table(f"{small_dir}/documents.parquet").to_pylist()]
     expected = [
-        (row["doc_id"], row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(row["removed"]), sha256(row["kept"]).hexdigest())
+        (row["doc_id"], row["n_bytes"], row["n_bytes"] - len(row["kept"]), len(
+            row["removed"]
+        ), sha256(row["kept"]).hexdigest())
         for row in brute_force(docs, 200)
     ]
     assert sorted(map(tuple, repeated_bytes(spark, small_dir).collect())) == sorted(expected)

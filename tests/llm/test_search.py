@@ -12,12 +12,16 @@ INTEGERS = "vec_id long, embedding array<long>, score string"
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [
+            (sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id
+        ]
         clipped = sorted((-max(-(2**63), min(score, 2**63 - 1)), vec_id) for score, vec_id in scores)
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(clipped[:k], 1))
 
 
-@pytest.mark.parametrize("count, layout", [(9000, {"shard_rows": 10_000}), (300, {"block_rows": 4, "shard_rows": 40, "fan_in": 2})])
+@pytest.mark.parametrize(
+    "count, layout", [(9000, {"shard_rows": 10_000}), (300, {"block_rows": 4, "shard_rows": 40, "fan_in": 2})]
+)
 def test_many_ties_equal_brute_force(table, count, layout):
     draw = random.Random(count)
     vectors = [(vec_id, [draw.randint(-2, 2) for _ in range(4)]) for vec_id in draw.sample(range(count), count)]
@@ -27,7 +31,9 @@ def test_many_ties_equal_brute_force(table, count, layout):
 
 
 def test_odd_vectors(table):
-    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (4, [2**31 + 1, 1, 0]), (5, [2**31 + 3]), (6, [2**62, 2**62]), (7, [-(2**62)])]
+    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (
+        4, [2**31 + 1, 1, 0]
+    ), (5, [2**31 + 3]), (6, [2**62, 2**62]), (7, [-(2**62)])]
     rows = table(INTEGERS, [*usable, usable[0], (None, [9]), (8, None), (9, [1, None])])
     assert sorted(map(tuple, top_k(rows, rows, 10).collect())) == sorted(brute_force(usable, [*usable, usable[0]], 10))
 

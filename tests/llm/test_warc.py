@@ -45,7 +45,9 @@ def test_pages_come_back_with_revisits(spark, archive):
     assert unordered(tuple(map(row.get, names)) for row in records) == unordered(expected)
     by_id = {row["record_id"]: row for row in records}
     assert len(by_id) == len(ROWS)
-    assert all(by_id[row["refers_to_record"]]["page_id"] == row["refers_to"] for row in records if row["payload"] is None)
+    assert all(
+        by_id[row["refers_to_record"]]["page_id"] == row["refers_to"] for row in records if row["payload"] is None
+    )
 
 
 def test_files_roll_in_page_order_and_match_the_manifest(spark, archive):
@@ -73,7 +75,9 @@ def test_a_rerun_after_a_stop_writes_the_same_bytes(spark, table, archive, tmp_p
 
 
 def test_small_payloads_stay_responses_and_damage_is_noticed(spark, table, tmp_path):
-    write_warc(table(PAGES, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]), str(tmp_path), revisit_from=3)
+    write_warc(
+        table(PAGES, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]), str(tmp_path), revisit_from=3
+    )
     records = read_warc(spark, str(tmp_path))
     assert [row.page_id for row in records.where("record_type = 'revisit'").collect()] == [4]
     (path,) = tmp_path.glob("*.warc.gz")
