@@ -78,7 +78,7 @@ def fit_quality(
     labels: DataFrame,
     *,
     features: int = 256,
-    bandwidth: float = 4.0,
+    bandwidth: float = 8.0,
     ridge: float = 0.3,
     seed: int = 0,
 ) -> QualityModel:
