@@ -8,6 +8,7 @@ the article, together with those of its siblings that read like more of it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 # Elements that are parts of an article, and never its container.
 _PARTS = HEADINGS | frozenset("p pre li dt dd ul ol dl blockquote figure figcaption caption address".split())
 _COMMA = re.compile("[,،、，]")
+_SENTENCE_ENDS = ".!?。"
+_COMMENTS_HEADING = re.compile(r"(?:\d+ |reader )?(?:comments|replies|responses)(?: \(\d+\))?:?", re.IGNORECASE)
+_LONGEST_BYLINE = 60
 _CONTENT_BONUS = 1.5
 _SIBLING_SHARE = 0.2
 _LONG_PARAGRAPH = 80
@@ -45,6 +49,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", output: str = "text"
 
 def main_text(html: str) -> str:
     elements, blocks = parse_page(html)
+    blocks = _without_discussions(elements, blocks) or blocks
     if not blocks:
         return ""
     _score(elements, blocks)
@@ -58,12 +63,43 @@ def main_text(html: str) -> str:
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
 
+def _without_discussions(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """Leave out reader comments that no class name gives away, as they can outscore the article.
+
+    They are a container that opens with a heading such as "3 Comments", or three or more like containers of which
+    each opens with a byline and goes on to more text.
+    """
+    opening, block_count = {}, Counter(block.owner for block in blocks)
+    for block in blocks:
+        element = block.owner
+        while element and element not in opening:
+            opening[element], element = block, element.parent
+    for element in reversed(elements):
+        block_count[element.parent] += block_count[element]
+
+    def is_post(element: Element) -> bool:
+        owner, text, *_ = opening[element]
+        is_byline = len(text) <= _LONGEST_BYLINE and owner.tag not in _PARTS and text[-1] not in _SENTENCE_ENDS
+        return block_count[element] > 1 and is_byline
+
+    dropped = set()
+    for element in filter(opening.__contains__, elements):
+        first = opening[element]
+        if element.parent in dropped or (first.owner.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(first.text)):
+            dropped.add(element)
+        containers = [child for child in element.children if child in opening and child.tag in ("div", "li", "article")]
+        styles = {(each.tag, each.names, opening[each].owner.tag, opening[each].owner.names) for each in containers}
+        if len(containers) >= 3 and len(styles) == 1 and all(map(is_post, containers)):
+            dropped.update(containers)
+    return [block for block in blocks if block.owner not in dropped]
+
+
 def _score(elements: list[Element], blocks: list[Block]) -> None:
     for owner, text, linked, links in blocks:
         owner.chars += len(text)
         owner.linked += linked
         owner.links += links
-        owner.ends_sentence = text[-1] in ".!?。"
+        owner.ends_sentence = text[-1] in _SENTENCE_ENDS
         points = min(len(text) / 25, 1) + len(_COMMA.findall(text)) + min(len(text) / 100, 3)
         ancestor = owner
         for _ in _ANCESTOR_SHARES:

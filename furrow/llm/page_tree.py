@@ -122,7 +122,7 @@ def _new_element(tag: str, attribute_text: str, parent: Element) -> Element:
     element.is_content = tag in _CONTENT_WORDS or bool(names & _CONTENT_WORDS)
 
     layout = names & _LAYOUT_WORDS | {tag} & _FURNITURE_TAGS
-    if parent.article:
+    if parent.article or parent.tag == "main":
         layout -= {"header"}
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
     is_aside = bool(is_hidden or names & _ASIDE_WORDS)

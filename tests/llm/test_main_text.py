@@ -20,6 +20,9 @@ LAYOUTS = {
     "plain divs": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>{LINKS}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Weather: fine</table>",
     "long comments": f'<div class="post">{STORY}</div><div id="commentList"><article><p>{OTHER}</p></article></div>',
+    "comments under a heading": f"<div>{STORY}</div><div><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</div>",
+    "unmarked comments": f"<div>{STORY}</div><div>{f'<div><div>Kim, 3 May</div><p>{OTHER}</div>' * 3}</div>",
+    "title in a header": f"<main>{STORY.replace('<h1>Title</h1>', '<header><h1>Title</h1></header>')}</main>",
     "furniture inside": f"""<main>{STORY}<div class="ad">{OTHER}</div><form><p>{ONE}</form>{LINKS}
         <p hidden>x<p><span class="share">Share</span></main>""",
     "wrapped in a form": f"""<form><div class="page has-sidebar"><article>{STORY}</article>
