@@ -67,7 +67,7 @@ def test_edited_passages_get_their_exact_weighted_similarity(table):
     docs = table("doc_id long, text string", [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
     weight = 1 / (1 + math.log(2))
     expected = {(10, 1): 95 / 105, (11, 1): 92 / 100, (13, 2): (40 + 9 * weight) / (41 + 10 * weight)}
-    found = find_contamination(docs, table(BENCHMARK, items)).collect()
+    found = find_contamination(docs, table(BENCHMARK, items), broadcast_bytes=0).collect()
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
 
 
@@ -84,5 +84,6 @@ def test_odd_rows_are_kept_or_dropped_by_their_own_text(table):
     assert unordered(map(tuple, result.collect())) == unordered(kept)
 
 
-def test_an_empty_benchmark_matches_nothing(table):
-    assert find_contamination(table("doc_id long, text string", [(1, prose(1))]), table(BENCHMARK, [])).collect() == []
+@pytest.mark.parametrize("docs, items", [([(1, prose(1))], []), ([], [(1, prose(1))])])
+def test_an_empty_table_matches_nothing(table, docs, items):
+    assert find_contamination(table("doc_id long, text string", docs), table(BENCHMARK, items)).collect() == []

@@ -83,6 +83,10 @@ def test_odd_rows_and_other_partitions_give_the_same_mix(table):
     assert {row["source"] for row in first} == {"web", None, "book"}
 
 
+def test_an_empty_table_gives_no_rows(table):
+    assert plan_mix(table("doc_id long, text string, source string", []), Recipe({"web": 1})).collect() == []
+
+
 def test_too_many_patterns_are_refused(table):
     with pytest.raises(ValueError, match="sets of sources"):
         plan_mix(

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from furrow.llm import near_duplicates
 from furrow.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from furrow.llm.shingle_sets import hashed_shingles, signatures
 from tests.llm.corpus import prose, unordered, words
@@ -69,7 +70,11 @@ def test_sets_on_the_threshold_share_a_signature_whose_reach_allows_them(shared,
     "width, threshold, layout",
     [(3, 0.9, {}), (5, 0.8, {"class_levels": (1, 3), "pack_bytes": 20_000, "links_per_task": 0})],
 )
-def test_groups_equal_brute_force(table, width, threshold, layout):
+def test_groups_equal_brute_force(table, monkeypatch, width, threshold, layout):
+    if layout:
+        # Small groups then take several leaders and several tiles, as huge ones do.
+        monkeypatch.setattr(near_duplicates, "_TILE", 3)
+        monkeypatch.setattr(near_duplicates, "_PAIRS_PER_POSTING", 0)
     docs = odd_documents()
     groups = duplicate_groups(table("doc_id long, text string", docs), width, threshold, **layout)
     found = map(tuple, groups.select("doc_id", "n_shingles", "component_id").collect())
