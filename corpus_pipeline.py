@@ -15,7 +15,8 @@ from furrow.llm.near_duplicates import drop_near_duplicates
 from furrow.llm.pii import fit_span_classifier, mask_pii
 from furrow.llm.quality import describe, drop_rejected, fit_quality
 from furrow.llm.queries import STANDARD_MIX, training_labels
-from furrow.llm.rows import read_table, store
+from furrow.llm.rows import read_table
+from furrow.workspace import new_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,8 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written to the shared folder and read back."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to the shared folder and read back, and then the stage's working tables are discarded.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
