@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.quotas import Pattern, Source, capped_targets, route
 from furrow.llm.rows import document_key, or_empty, store, unused_name
-from furrow.operators.running import sum_before
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
@@ -59,21 +58,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe, sources: Column | None = None, max
     """
     memberships = F.array("source") if sources is None else sources
     pattern = F.array_sort(F.array_distinct(F.coalesce(memberships.cast("array<string>"), F.array())))
-    sized = store(
-        docs.select(
-            document_key().alias("key"),
-            F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long").alias("size"),
-            pattern.alias("pattern"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
-    totals = sized.groupBy("pattern").agg(F.sum("size")).take(max_patterns + 1)
+    words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long")
+    measured = docs.select(pattern.alias("pattern"), document_key().alias("key"), words.alias("size"))
+    sized = store(measured.groupBy("pattern", "key", "size").count())
+    totals = sized.groupBy("pattern").agg(F.sum(F.col("size") * F.col("count"))).take(max_patterns + 1)
     if len(totals) > max_patterns:
         raise ValueError(f"the documents have more than {max_patterns} distinct sets of sources")
     routes = docs.sparkSession.createDataFrame(_routes({tuple(members): size for members, size in totals}, recipe))
 
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key"))
-    lined_up = sum_before(drawn, ["pattern"], ["draw", "key", "row"], F.col("size"), "before")
+    lined_up = _lined_up(sized, recipe.seed)
     planned = lined_up.join(F.broadcast(routes), "pattern").withColumn("credited", _credited(recipe.max_repeats))
     return planned.select(
         "key.doc_id",
@@ -104,6 +97,29 @@ def mix(docs: DataFrame, recipe: Recipe, sources: Column | None = None) -> DataF
     return chosen.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1))).drop(key, copies)
 
 
+def _lined_up(sized: DataFrame, seed: int) -> DataFrame:
+    """Shuffle each pattern's rows by a seeded hash, and give each the words that come ``before`` it.
+
+    The hash's top bits cut a pattern of any size into even stretches, and its next bits cut those again. Each level
+    is summed apart, so no task sees more than a 65,536th of a pattern's rows.
+    """
+    rows = sized.withColumn("repeat", F.explode(F.sequence(F.lit(1), "count")))
+    draw = F.xxhash64(F.lit(seed), "key", "repeat")
+    drawn = rows.withColumns({"coarse": F.shiftright(draw, 56), "fine": F.shiftright(draw, 48), "draw": draw})
+
+    def earlier(*levels: str) -> Column:
+        before = Window.partitionBy(*levels[:-1]).orderBy(levels[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("size").over(before))
+
+    def starts(*levels: str) -> DataFrame:
+        sums = drawn.groupBy(*levels).agg(F.sum("size").alias("size"))
+        return sums.select(*levels, earlier(*levels).alias(f"{levels[-1]}_start"))
+
+    coarse, fine = ["pattern", "coarse"], ["pattern", "coarse", "fine"]
+    placed = drawn.join(starts(*fine).join(starts(*coarse), coarse), fine)
+    return placed.withColumn("before", F.col("coarse_start") + F.col("fine_start") + earlier(*fine, "draw"))
+
+
 def _by_code_point(source: Source) -> tuple[bool, str]:
     return source is None, source or ""
 
