@@ -43,7 +43,7 @@ _LAYOUTS = {
     "iban": r"\d{4} ?\d{4}",
     "name": r" \p{Lu}\. ",
     "national_id": r"^\d{3}-",
-    "secret": r"^\p{XDigit}{32,}$|^(?=.*[A-Z])(?=.*[a-z]).*[A-Za-z0-9]{20}",
+    "secret": r"^(?=.*[A-Z])(?=.*[a-z]).*[A-Za-z0-9]{20}",
 }
 
 # The gazetteers: common given names, street types, top-level domains, calling codes, and the
