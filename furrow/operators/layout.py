@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators.sizing import fits_broadcast, small_input_bytes, source_bytes
+from furrow.workspace import materialize
 
 LOT = "_lot"
 
@@ -86,6 +87,8 @@ class WriteLayout:
         earlier = Window.orderBy(self.column).rowsBetween(Window.unboundedPreceding, -1)
         sizes = self.shares.groupBy(self.column).agg(F.sum("count").alias("_size"))
         stretches = sizes.withColumn("_start", F.zeroifnull(F.sum("_size").over(earlier)))
+        if not fits_broadcast(stretches):
+            stretches = materialize(stretches)
         placed = rows.join(F.broadcast(stretches) if fits_broadcast(stretches) else stretches, self.column)
         task = F.floor((F.col("_start") + F.pmod(LOT, "_size")) / self.rows_per_task).cast("int")
         return placed.repartitionById(self.tasks, task).select(*rows.columns)
