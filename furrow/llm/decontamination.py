@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.rows import document_key, or_empty, store, unused_name
+from furrow.llm.rows import broadcast_if_small, document_key, or_empty, store, unused_name
 from furrow.llm.simhash import hamming_index, shape_within, window_fingerprints, with_probes
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
-_INDEX_BYTES_PER_ROW = 64
 
 
 def find_contamination(
@@ -24,7 +23,7 @@ def find_contamination(
     width: int = 5,
     threshold: float = 0.8,
     radius: int = 7,
-    broadcast_bytes: int = 128 << 20,
+    broadcast_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Each document's best passage for each item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
@@ -43,8 +42,7 @@ def find_contamination(
     items = store(_items(benchmark, width, threshold))
     shapes = [tuple(shape) for shape in items.agg(F.collect_set("shape")).first()[0]] or [(8, 1)]
     index = store(_index(items, shapes, radius))
-    if index.count() * _INDEX_BYTES_PER_ROW <= broadcast_bytes:
-        index = F.broadcast(index)
+    index = broadcast_if_small(index, index.count(), broadcast_bytes)
 
     windows = with_probes(window_fingerprints(docs, document_key(), _words("text"), shapes))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
@@ -52,6 +50,7 @@ def find_contamination(
     near = windows.join(index, "probe").where(distance <= radius)
     hits = near.select(F.col("owner").alias("key"), place.alias("place"))
     candidates = store(hits.groupBy("key").agg(F.collect_set("place").alias("places")))
+    candidates = broadcast_if_small(candidates, candidates.select(F.explode("places")).count())
 
     suspects = docs.select(document_key().alias("key"), "text").join(candidates, "key")
     passages = suspects.select("key", "places", _words("text").alias("words")).select("key", F.inline(_passages(width)))
@@ -65,7 +64,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     """The rows, with all their columns and repeats, in which :func:`find_contamination` finds nothing."""
     key = unused_name(docs, "key")
     found = store(find_contamination(docs, benchmark, **settings).select(F.col("key").alias(key)))
-    return docs.withColumn(key, document_key()).join(found, key, "left_anti").drop(key)
+    keyed = docs.withColumn(key, document_key())
+    return keyed.join(broadcast_if_small(found, found.count()), key, "left_anti").drop(key)
 
 
 def _words(text: str) -> Column:

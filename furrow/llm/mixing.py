@@ -85,16 +85,19 @@ def mix(docs: DataFrame, recipe: Recipe, sources: Column | None = None) -> DataF
     sources pool their copies, which one of them stands for.
     """
     memberships = (F.array("source") if sources is None else sources).cast("array<string>")
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
-    taken = (
+    key, share = unused_name(docs, "key"), unused_name(docs, "share")
+    copies, is_repeated = F.col(share)["copies"], F.col(share)["rows"] > 1
+    taken = store(
         plan_mix(docs, recipe, memberships)
         .groupBy(F.struct("key", F.col("quotas.source").alias("pattern")).alias(key))
-        .agg(F.sum(F.size("credited")).alias(copies))
-        .where(F.col(copies) > 0)
+        .agg(F.struct(F.sum(F.size("credited")).alias("copies"), F.count("*").alias("rows")).alias(share))
+        .where(copies > 0)
     )
     identity = F.struct(document_key().alias("key"), F.array_sort(F.array_distinct(memberships)).alias("pattern"))
-    chosen = docs.withColumn(key, identity).dropDuplicates([key]).join(taken, key)
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col(copies) - 1))).drop(key, copies)
+    chosen = docs.withColumn(key, identity).join(taken, key)
+    if not taken.where(is_repeated).isEmpty():
+        chosen = chosen.where(~is_repeated).unionByName(chosen.where(is_repeated).dropDuplicates([key]))
+    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).drop(key, share)
 
 
 def _lined_up(sized: DataFrame, seed: int) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from furrow.llm.packs import PACK_BYTES, Packs, frequency_levels
-from furrow.llm.rows import document_key, store, unused_name
+from furrow.llm.rows import broadcast_if_small, document_key, store, unused_name
 from furrow.llm.shingle_sets import SKETCH_WORDS, hashed_shingles, parity_sketch, shingles, signatures
 from furrow.operators.components import connected_components
 
@@ -83,12 +83,22 @@ def duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, with all its columns, of each of the :func:`duplicate_groups`: that with the smallest id."""
     key = unused_name(docs, "key")
-    groups = duplicate_groups(docs, width, threshold)
-    dropped = store(groups.where(F.col("key") != F.col("keeper")).select(F.col("key").alias(key)))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(dropped.distinct(), key, "left_anti").drop(key)
-
-
-def _profiles(rows: pa.Table, replies: pa.Table, width: int, least: Fraction, class_levels: tuple[int, ...]) -> Iterator[dict]:
+    is_kept = (F.col("key") == F.col("keeper")).alias("is_kept")
+    fates = duplicate_groups(docs, width, threshold).groupBy(F.col("key").alias(key), is_kept).count()
+    # Only the rows that go, or that are repeated, are listed. All others stay where they are.
+    listed = store(fates.where("count > 1 OR NOT is_kept"))
+    entries, repeated = listed.agg(F.count("*"), F.count_if("is_kept")).first()
+    keyed = docs.withColumn(key, document_key())
+    kept = keyed.join(broadcast_if_small(listed, entries), key, "left_anti")
+    if repeated:
+        copies = keyed.join(broadcast_if_small(listed.where("is_kept"), repeated), key, "left_semi")
+        kept = kept.unionByName(copies.dropDuplicates([key]))
+    return kept.drop(key)
+
+
+def _profiles(
+    rows: pa.Table, replies: pa.Table, width: int, least: Fraction, class_levels: tuple[int, ...]
+) -> Iterator[dict]:
     """A document gets a digest only if enough of its shingles occur elsewhere, and details once per pack and set."""
     all_tokens, bounds = hashed_shingles(rows["text"], width)
     all_levels = frequency_levels(all_tokens, replies)
@@ -177,7 +187,8 @@ class _Join:
         everyone = sketched.withColumn("column", F.pmod(F.xxhash64("node"), columns))
         everyone = everyone.withColumn("row", F.explode(F.sequence(F.lit(0), rows - 1)))
         other, both_sizes = F.col("other"), F.col("size") + F.col("other.size")
-        differing = sum(F.bit_count(F.col("sketch")[word].bitwiseXOR(other["sketch"][word])) for word in range(SKETCH_WORDS))
+        flipped = (F.col("sketch")[word].bitwiseXOR(other["sketch"][word]) for word in range(SKETCH_WORDS))
+        differing = sum(map(F.bit_count, flipped))
         once = ~_is_outsider() | (F.col("node") < other["node"])
         close = self._suffices(both_sizes - differing, 2 * both_sizes)
         pairs = everyone.join(outsiders, ["signature", "row", "column"]).where(once & self._may_link(other) & close)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furrow.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_BYTES_PER_ENTRY = 128
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +35,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def broadcast_if_small(rows: DataFrame, entries: int, limit_bytes: int = 64 << 20) -> DataFrame:
+    """Mark a join side of so many counted ``entries``, each a few numbers, for broadcast. A larger one is shuffled."""
+    return F.broadcast(rows) if entries * _BROADCAST_BYTES_PER_ENTRY <= limit_bytes else rows
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, freeing the shuffle files that led to them.
 
