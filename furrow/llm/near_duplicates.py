@@ -15,7 +15,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.packs import PACK_BYTES, Packs, frequency_levels
@@ -71,8 +71,8 @@ def duplicate_groups(
     details = (F.any_value(name, True).alias(name) for name in ("size", "text", "sketch", "signatures"))
     sets = store(members.groupBy("digest").agg(first, *details).withColumn("node", F.monotonically_increasing_id()))
 
-    grouped = _Join(sets, width, least, links_per_task).components()
-    keepers = grouped.groupBy("component").agg(F.min("first")["key"].alias("keeper"))
+    grouped = store(_Join(sets, width, least, links_per_task).components())
+    keepers = store(grouped.groupBy("component").agg(F.min("first")["key"].alias("keeper")))
     by_digest = grouped.join(keepers, "component").select("digest", "keeper")
     everyone = members.join(by_digest, "digest").unionByName(loners.withColumn("keeper", F.col("key")))
     return everyone.select(
@@ -158,11 +158,12 @@ class _Join:
             F.min("least_size").alias("least_size"),
             F.min("leader").alias("leader"),
         )
-        joined = postings.select("signature", "node", "component", "size", "reach").join(groups.where("outsiders > 0"), "signature")
-        hopeful = joined.where(self._suffices(F.col("reach"), F.col("size") + F.col("least_size")))
-        seen = Observation()
-        stored = store(hopeful.observe(seen, F.count("*").alias("rows"), F.sum(F.when(_is_outsider(), F.col("members").cast("double"))).alias("pairs")))
-        return stored, seen.get["rows"], int(seen.get["pairs"] or 0)
+        # Spark can split a hot signature's join only if neither side comes straight from an aggregate by it.
+        mixed = store(groups.where("outsiders > 0"))
+        joined = postings.select("signature", "node", "component", "size", "reach").join(mixed, "signature")
+        hopeful = store(joined.where(self._suffices(F.col("reach"), F.col("size") + F.col("least_size"))))
+        rows, pairs = hopeful.agg(F.count("*"), F.sum(F.when(_is_outsider(), F.col("members").cast("double")))).first()
+        return hopeful, rows, int(pairs or 0)
 
     def _suffices(self, overlap: Column, both_sizes: Column) -> Column:
         return overlap * (self._least.numerator + self._least.denominator) >= both_sizes * self._least.numerator
