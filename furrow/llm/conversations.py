@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.quote_parsing import parse_message
-from furrow.llm.reply_order import in_reply_order
+from furrow.llm.reply_order import rank_threads, walk_threads
 from furrow.llm.rows import or_empty, store
 from furrow.operators.running import max_before
 
+Step = Callable[[DataFrame], DataFrame]
+
 _MESSAGE = ["thread", "message"]
+_PASSAGE = ["passage", "thread"]
 
 
 def link_quotations(messages: DataFrame, *, messages_per_task: int = 20_000) -> DataFrame:
@@ -40,10 +46,19 @@ def link_quotations(messages: DataFrame, *, messages_per_task: int = 20_000) ->
         .withColumn("text", parse_message("text"))
         .select(*_MESSAGE, "role", "text.*")
     )
-    quoted = store(_originals(parsed.select(*_MESSAGE, F.inline("passages"))))
+    long_threads = store(parsed.groupBy("thread").count().where(F.col("count") > messages_per_task))
+    longest = long_threads.agg(F.max("count")).first()[0]
+    if longest is None:
+        return _link(parsed, _trace_by_thread, walk_threads)
+    short, long = (store(parsed.join(long_threads, "thread", how)) for how in ("left_anti", "left_semi"))
+    ranked = _link(long, _trace_in_slices, partial(rank_threads, longest=longest))
+    return _link(short, _trace_by_thread, walk_threads).unionByName(ranked)
+
+
+def _link(parsed: DataFrame, trace: Step, order: Step) -> DataFrame:
+    quoted = store(_originals(trace(parsed.select(*_MESSAGE, "passages"))))
     shallowest = quoted.select(*_MESSAGE, F.col("originals")[0].alias("answers"))
-    answers = parsed.select(*_MESSAGE).join(shallowest, _MESSAGE, "left")
-    ordered = in_reply_order(store(answers), messages_per_task)
+    ordered = order(parsed.select(*_MESSAGE).join(shallowest, _MESSAGE, "left"))
     return (
         parsed.join(ordered, _MESSAGE)
         .join(quoted, _MESSAGE, "left")
@@ -60,14 +75,30 @@ def link_quotations(messages: DataFrame, *, messages_per_task: int = 20_000) ->
     )
 
 
-def _originals(passages: DataFrame) -> DataFrame:
-    """Each quoting message's ``originals``, one per linked level.
+def _mentions(messages: DataFrame) -> tuple[DataFrame, list[Column], Column]:
+    """Every mention of a passage, their order in time, and the message of a mention that is no quote.
 
-    A passage that many say and many quote would make a join quadratic. All its mentions are lined up in
-    time instead, and the last writer is carried forward.
+    A passage that many say and many quote would make a join quadratic. Its mentions are lined up instead, and
+    the last writer is carried forward as the ``original``.
     """
     writer = F.when(F.col("level") == 0, F.col("message"))
-    traced = max_before(store(passages), ["thread", "passage"], ["message", F.desc("level")], writer, "original")
+    return messages.select(*_MESSAGE, F.inline("passages")), [F.col("message"), F.desc("level")], writer
+
+
+def _trace_by_thread(messages: DataFrame) -> DataFrame:
+    """Short threads are shuffled once, before their passages become rows. All later grouping reuses that."""
+    mentions, in_time, writer = _mentions(messages.repartition("thread"))
+    earlier = Window.partitionBy(*_PASSAGE).orderBy(*in_time).rowsBetween(Window.unboundedPreceding, -1)
+    return mentions.withColumn("original", F.last(writer, ignorenulls=True).over(earlier))
+
+
+def _trace_in_slices(messages: DataFrame) -> DataFrame:
+    mentions, in_time, writer = _mentions(messages)
+    return max_before(store(mentions), _PASSAGE, in_time, writer, "original")
+
+
+def _originals(traced: DataFrame) -> DataFrame:
+    """Each quoting message's ``originals``, one per linked level."""
     linked = traced.where((F.col("level") > 0) & F.isnotnull("original"))
     shares = linked.groupBy(*_MESSAGE, "level", "original").agg(F.sum("chars").alias("chars"))
     best = shares.groupBy(*_MESSAGE, "level").agg(F.max(F.struct("chars", "original"))["original"].alias("original"))

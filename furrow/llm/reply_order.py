@@ -1,4 +1,9 @@
-"""Depth-first order of reply trees of any size."""
+"""Depth-first order of reply trees, in memory for threads of a checked length and across the cluster for any.
+
+Both take each ``message`` of a ``thread`` once, with the earlier one that it ``answers``, or null for the one just
+before it. They give it its ``parent``, and its ``position`` and ``depth`` counted from 0. Every message is followed
+by its replies, earliest first, each with its own.
+"""
 
 from __future__ import annotations
 
@@ -12,23 +17,7 @@ from furrow.operators.running import max_before
 _VISIT = pa.list_(pa.struct({"parent": pa.int32(), "position": pa.int64(), "depth": pa.int64()}))
 
 
-def in_reply_order(messages: DataFrame, messages_per_task: int) -> DataFrame:
-    """Give each ``message`` of a ``thread`` its ``parent``, ``position`` and ``depth``, both counted from 0.
-
-    ``messages`` has each once, with the earlier one that it ``answers``, or null for the one just before it. Every
-    message is followed by its replies, earliest first, each with its own. A thread of up to ``messages_per_task``
-    is walked in memory, and a longer one is ranked across the cluster with the same result.
-    """
-    sizes = messages.groupBy("thread").count()
-    long_threads = store(sizes.where(F.col("count") > messages_per_task))
-    longest = long_threads.agg(F.max("count")).first()[0]
-    if longest is None:
-        return _walked(messages)
-    short, long = (store(messages.join(long_threads, "thread", how)) for how in ("left_anti", "left_semi"))
-    return _walked(short).unionByName(_ranked(long, longest))
-
-
-def _walked(messages: DataFrame) -> DataFrame:
+def walk_threads(messages: DataFrame) -> DataFrame:
     @F.arrow_udf("array<struct<parent int, position long, depth long>>")
     def walk(threads: pa.Array) -> pa.Array:
         return pa.array([_walk(thread.as_py()) for thread in threads], _VISIT)
@@ -57,10 +46,11 @@ def _walk(members: list[dict]) -> list[tuple[int, int, int]]:
     return visits
 
 
-def _ranked(messages: DataFrame, longest: int) -> DataFrame:
+def rank_threads(messages: DataFrame, longest: int) -> DataFrame:
     """Rank the tree's Euler tour, which enters and leaves each message once, by pointer jumping.
 
-    No two steps of the tour have the same step before them, so none of the joins has a hot key.
+    No thread has more than ``longest`` messages. No two steps of the tour have the same step before them,
+    so none of the joins has a hot key.
     """
     chained = max_before(messages, ["thread"], ["message"], F.col("message"), "previous")
     tree = store(chained.select("thread", "message", F.coalesce("answers", "previous").alias("parent")))
