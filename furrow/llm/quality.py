@@ -2,13 +2,14 @@
 
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel. Every partition sums
 its share of the normal equations, so the fit uses all labelled rows and the solved system has a fixed
-size. Isotonic regression on out-of-fold scores then turns ridge scores into probabilities.
+size. The sums are kept by fold, and so also give the cross-validated error that chooses the kernel's width.
+Isotonic regression on out-of-fold scores then turns ridge scores into probabilities.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,18 +79,22 @@ def fit_quality(
     labels: DataFrame,
     *,
     features: int = 256,
-    bandwidth: float = 8.0,
+    bandwidths: Sequence[float] = (2.0, 4.0, 8.0, 16.0),
     ridge: float = 0.3,
     seed: int = 0,
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1) from the statistics of the documents that have the same ``doc_id``.
 
-    ``bandwidth`` is the kernel's width in standard deviations. Labels that are null, of another value or
-    without an id are ignored, and several labels of one id count as their mean. A repeated document counts
-    as often as it occurs. Null text is empty text, which is scored like any other. With labels of one class
-    every score is that class, and with no labels it is 1, so that nothing is rejected without evidence.
-    Other columns of either table are ignored.
+    ``bandwidths`` are the kernel widths to try, in standard deviations. The choice among them sees no labels but
+    the given ones.
+
+    Labels that are null, of another value or without an id are ignored, and several labels of one id count as their
+    mean. A repeated document counts as often as it occurs. Null text is empty text, which is scored like any other.
+    With labels of one class every score is that class, and with no labels it is 1, so that nothing is rejected
+    without evidence. Other columns of either table are ignored.
     """
+    if min(bandwidths, default=0) <= 0:
+        raise ValueError("there must be at least one bandwidth, and all must be positive")
     quality = F.col("quality").cast("double")
     targets = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("target"))
     fold = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_FOLDS)).alias("fold")
@@ -99,14 +104,16 @@ def fit_quality(
     each = [F.col("statistics")[index] for index in range(len(STATISTICS))]
     moments = [F.array(*(F.zeroifnull(moment(value)) for value in each)) for moment in (F.avg, F.stddev_pop)]
     count, centre, spread = examples.agg(F.count("*"), *moments).first()
-    mapping = FourierFeatures.draw(np.array(centre), np.array(spread), features, bandwidth, seed)
+    widest_first = sorted(bandwidths, reverse=True)
+    mappings = [FourierFeatures.draw(np.array(centre), np.array(spread), features, each, seed) for each in widest_first]
     if not count:
-        return QualityModel(mapping, np.zeros(mapping.width), np.zeros(1), np.ones(1))
+        return QualityModel(mappings[0], np.zeros(mappings[0].width), np.zeros(1), np.ones(1))
 
-    by_fold = _normal_equations(examples.repartition(math.ceil(count / _ROWS_PER_TASK)), mapping)
-    whole = by_fold.sum(axis=0)
-    without_fold = np.array([_solve(whole - part, ridge) for part in by_fold])
-    return QualityModel(mapping, _solve(whole, ridge), *isotonic(*_score_histogram(examples, mapping, without_fold)))
+    equations = _normal_equations(examples.repartition(math.ceil(count / _ROWS_PER_TASK)), mappings)
+    chosen = first_adequate(np.array([fold_errors(by_fold, ridge) for by_fold in equations]))
+    mapping, by_fold = mappings[chosen], equations[chosen]
+    calibration = isotonic(*_score_histogram(examples, mapping, _without_each_fold(by_fold, ridge)))
+    return QualityModel(mapping, _solve(by_fold.sum(axis=0), ridge), *calibration)
 
 
 def drop_rejected(docs: DataFrame, model: QualityModel, accepted_from: float = ACCEPTED_FROM) -> DataFrame:
@@ -114,25 +121,27 @@ def drop_rejected(docs: DataFrame, model: QualityModel, accepted_from: float = A
     return docs.where(model.score(text_statistics("text")) >= accepted_from)
 
 
-def _normal_equations(examples: DataFrame, mapping: FourierFeatures) -> np.ndarray:
-    """For each fold, the sums of products of the features and, in the last row and column, the target."""
-    size = mapping.width + 1
+def _normal_equations(examples: DataFrame, mappings: Sequence[FourierFeatures]) -> np.ndarray:
+    """For each mapping and fold, the sums of products of the features and, in the last row and column, the target."""
+    size = mappings[0].width + 1
+    shape = len(mappings), _FOLDS, size, size
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((_FOLDS, size, size))
+        sums = np.zeros(shape)
         for batch in batches:
-            rows = np.column_stack([mapping(batch["statistics"]), batch["target"].to_numpy()])
-            for fold in range(_FOLDS):
-                part = rows[batch["fold"].to_numpy() == fold]
-                sums[fold] += part.T @ part
+            for mapping, by_fold in zip(mappings, sums):
+                rows = np.column_stack([mapping(batch["statistics"]), batch["target"].to_numpy()])
+                for fold in range(_FOLDS):
+                    part = rows[batch["fold"].to_numpy() == fold]
+                    by_fold[fold] += part.T @ part
         cells = np.flatnonzero(np.triu(sums))
         yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
 
     partial = examples.mapInArrow(partial_sums, "cell long, total double")
     totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    upper = np.zeros((_FOLDS, size, size))
+    upper = np.zeros(shape)
     upper.flat[totals["cell"].to_numpy()] = totals["total"].to_numpy()
-    return upper + np.triu(upper, 1).transpose(0, 2, 1)
+    return upper + np.triu(upper, 1).swapaxes(-1, -2)
 
 
 def _solve(sums: np.ndarray, ridge: float) -> np.ndarray:
@@ -141,6 +150,28 @@ def _solve(sums: np.ndarray, ridge: float) -> np.ndarray:
     return np.linalg.solve(sums[:-1, :-1] + np.diag(penalty), sums[:-1, -1])
 
 
+def _without_each_fold(by_fold: np.ndarray, ridge: float) -> np.ndarray:
+    whole = by_fold.sum(axis=0)
+    return np.array([_solve(whole - part, ridge) for part in by_fold])
+
+
+def fold_errors(by_fold: np.ndarray, ridge: float) -> np.ndarray:
+    """Each fold's mean squared error under the fit that has not seen it, from its normal equations alone."""
+    residuals = np.column_stack([_without_each_fold(by_fold, ridge), -np.ones(len(by_fold))])
+    # The last feature is the constant 1, whose square sums to the number of rows.
+    return np.einsum("fi,fij,fj->f", residuals, by_fold, residuals) / np.maximum(by_fold[:, -2, -2], 1)
+
+
+def first_adequate(errors: np.ndarray) -> int:
+    """The first row of fold errors whose mean is within one standard error of the least.
+
+    Of kernels that the labels cannot tell apart, the widest gives the steadiest scores to unfamiliar text.
+    """
+    means = errors.mean(axis=1)
+    best = errors[means.argmin()]
+    return int(np.argmax(means <= means.min() + best.std(ddof=1) / math.sqrt(len(best))))
+
+
 def _score_histogram(examples: DataFrame, mapping: FourierFeatures, without_fold: np.ndarray) -> np.ndarray:
     """Mean score, mean target and rows of each bin, where a row is scored by the fit that has not seen it."""
 
