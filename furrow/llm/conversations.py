@@ -40,27 +40,31 @@ def link_quotations(messages: DataFrame, *, messages_per_task: int = 20_000) ->
             F.struct("conv_id").alias("thread"),
             F.struct(F.isnull("turn").alias("lacks_turn"), "turn", content).alias("message"),
             "role",
-            "text",
-        )
-        .dropDuplicates(_MESSAGE)
-        .withColumn("text", parse_message("text"))
-        .select(*_MESSAGE, "role", "text.*")
+            parse_message("text").alias("parts"),
+        ).select(*_MESSAGE, "role", "parts.*")
     )
     long_threads = store(parsed.groupBy("thread").count().where(F.col("count") > messages_per_task))
     longest = long_threads.agg(F.max("count")).first()[0]
     if longest is None:
         return _link(parsed, _trace_by_thread, walk_threads)
-    short, long = (store(parsed.join(long_threads, "thread", how)) for how in ("left_anti", "left_semi"))
+    short = store(parsed.join(long_threads, "thread", "left_anti"))
+    long = store(parsed.join(long_threads, "thread", "left_semi").dropDuplicates(_MESSAGE))
     ranked = _link(long, _trace_in_slices, partial(rank_threads, longest=longest))
     return _link(short, _trace_by_thread, walk_threads).unionByName(ranked)
 
 
 def _link(parsed: DataFrame, trace: Step, order: Step) -> DataFrame:
+    """Links and order come from hashes and keys. Only the writers' own text is shuffled, and only once.
+
+    Repeats of a message multiply all its shares alike, so they change no link.
+    """
     quoted = store(_originals(trace(parsed.select(*_MESSAGE, "passages"))))
     shallowest = quoted.select(*_MESSAGE, F.col("originals")[0].alias("answers"))
-    ordered = order(parsed.select(*_MESSAGE).join(shallowest, _MESSAGE, "left"))
+    ordered = order(parsed.select(*_MESSAGE).distinct().join(shallowest, _MESSAGE, "left"))
     return (
-        parsed.join(ordered, _MESSAGE)
+        parsed.drop("passages")
+        .dropDuplicates(_MESSAGE)
+        .join(ordered, _MESSAGE)
         .join(quoted, _MESSAGE, "left")
         .select(
             "thread.conv_id",

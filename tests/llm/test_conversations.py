@@ -45,24 +45,30 @@ def test_random_trees_come_back_depth_first(table, messages_per_task):
         for turn in range(1, size):
             paths.append([*draw.choice(paths[-4:]), turn])
         for turn, path in enumerate(paths):
-            quote = textwrap.indent(
-                textwrap.fill(prose(path[-2], 30), 40), "> "
-            ) if turn and path[-2] != turn - 1 else ""
+            needs_quote = turn and path[-2] != turn - 1
+            quote = textwrap.indent(textwrap.fill(prose(path[-2], 30), 40), "> ") if needs_quote else ""
             rows.append((conv_id, turn, "user", f"{quote}\n{prose(turn, 30)}"))
         for position, path in enumerate(sorted(paths)):
             expected.append(
                 (conv_id, position, len(path) - 1, path[-1], path[-2] if path[1:] else None, prose(path[-1], 30))
             )
-    found = linked(table, rows, messages_per_task=messages_per_task)
+    found = linked(table, rows + rows[::5], messages_per_task=messages_per_task)
     assert [(row.conv_id, row.position, row.depth, row.turn, row.reply_to, row.text) for row in found] == expected
 
 
 def test_odd_rows(table):
     long_text = prose(1, 30_000)
-    rows = [(1, 0, "user", "Yes."), (1, 1, None, "Yes."), (1, 1, None, "Yes."), (1, 2, "user", None), (
-        1, 3, "user", long_text
-    )]
-    rows += [(1, 4, "user", "> yes"), (1, None, "user", f"> {long_text}\nLast."), (2, 0, "a", "x"), (2, 0, "b", "y")]
+    rows = [
+        (1, 0, "user", "Yes."),
+        (1, 1, None, "Yes."),
+        (1, 1, None, "Yes."),
+        (1, 2, "user", None),
+        (1, 3, "user", long_text),
+        (1, 4, "user", "> yes"),
+        (1, None, "user", f"> {long_text}\nLast."),
+        (2, 0, "a", "x"),
+        (2, 0, "b", "y"),
+    ]
     found = linked(table, rows)
     assert [(row.turn, row.role, row.reply_to, row.text) for row in found if row.conv_id == 1] == [
         (0, "user", None, "Yes."),
