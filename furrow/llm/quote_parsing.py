@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,7 +19,7 @@ _PASSAGE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "chars": pa.in
 _PARSED = pa.struct({"text": pa.string(), "passages": pa.list_(_PASSAGE)})
 _QUOTE_MARKS = re.compile(r" {0,3}>[> \t]*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=。)")
+_SENTENCE_END = re.compile(r"[.!?]\s|。")
 _WORD = re.compile(r"\w+")
 
 
@@ -43,9 +44,9 @@ def _parse(text: str) -> dict:
         lines = [line for _, line in run]
         if level == 0 and (part := "\n".join(lines).strip("\n").rstrip()):
             own_parts.append(part)
-        for passage in _passages(lines):
-            if words := " ".join(_WORD.findall(unicodedata.normalize("NFKC", passage).casefold())):
-                passages[xxhash.xxh3_64_intdigest(words.encode()) >> 1, level] = len(words)
+        for paragraph in _paragraphs(lines):
+            for passage, chars in _passages(paragraph):
+                passages[passage, level] = chars
     return {"text": "\n".join(own_parts), "passages": [(*key, chars) for key, chars in passages.items()]}
 
 
@@ -62,13 +63,25 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
 def _without_attributions(lines: list[tuple[int, str]]) -> list[tuple[int, str]]:
     kept, next_level = [], 0
     for level, line in reversed(lines):
-        if not (next_level > level and _ATTRIBUTION.search(line)):
+        if not (next_level > level and line.rstrip().endswith(":") and _ATTRIBUTION.search(line)):
             kept.append((level, line))
         if line.strip():
             next_level = level
     return kept[::-1]
 
 
-def _passages(lines: list[str]) -> set[str]:
-    paragraphs = [" ".join(run) for is_text, run in groupby(lines, lambda line: bool(line.strip())) if is_text]
-    return {*lines, *paragraphs, *(sentence for paragraph in paragraphs for sentence in _SENTENCE_END.split(paragraph))}
+def _paragraphs(lines: list[str]) -> Iterator[tuple[str, ...]]:
+    return (tuple(run) for is_text, run in groupby(lines, lambda line: bool(line.strip())) if is_text)
+
+
+@lru_cache(maxsize=64)
+def _passages(paragraph: tuple[str, ...]) -> tuple[tuple[int, int], ...]:
+    """The hash and length of each passage. The last few results are kept, as replies repeat recent paragraphs."""
+    sentences = [words for sentence in _SENTENCE_END.split(" ".join(paragraph)) if (words := _normalised(sentence))]
+    lines = map(_normalised, paragraph) if len(paragraph) > 1 else ()
+    passages = filter(None, (" ".join(sentences), *sentences, *lines))
+    return tuple((xxhash.xxh3_64_intdigest(words.encode()) >> 1, len(words)) for words in passages)
+
+
+def _normalised(passage: str) -> str:
+    return " ".join(_WORD.findall(unicodedata.normalize("NFKC", passage).casefold()))
