@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_MOST_THREADS = 32
 
 
 def build_session(app_name: str = "furrow", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,8 +32,8 @@ def build_session(app_name: str = "furrow", settings: Mapping[str, str] | None =
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run actions that do not depend on each other at the same time, and return their results."""
+    """Run actions that do not depend on each other at the same time, and return their results in order."""
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=_MOST_THREADS) as pool:
         running = [pool.submit(contextvars.copy_context().run, in_callers_job_group(action)) for action in actions]
         return [future.result() for future in running]

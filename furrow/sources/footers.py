@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs, parquet
+from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow import storage
+
 
 def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``path`` and the ``columns`` of each Parquet file that is one of ``paths``, or lies in one.
@@ -31,7 +31,7 @@ def _read_footers(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _columns_of(uri: str) -> str | None:
     try:
-        file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=":/@%")))
+        file_system, path = storage.locate_in_task(uri)
         stored = parquet.read_schema(path, filesystem=file_system)
     except (OSError, pa.ArrowException):
         return None

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import schemas
 from furrow.operators.columns import no_rows
+from furrow.session import concurrently
 from furrow.sources.batch_table import EMPTY_PARTITION, FOLDER_PREFIX
 from furrow.sources.footers import describe_files
 from furrow.sources.raw_shapes import declared_schema, shape_of, to_current_shape
@@ -54,12 +55,17 @@ def _by_shape(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
     for path, columns in shapes.select(F.inline(parts)).collect():
         groups[columns].append(path)
     if unopened := groups.pop(None, []):
-        log.warning("pyarrow cannot open %d raw files, so Spark reads their footers one by one", len(unopened))
-    for path in unopened:
-        groups[spark.read.parquet(path).schema.simpleString()].append(path)
+        log.warning("pyarrow cannot open %d raw files, so each footer takes a Spark job", len(unopened))
+        described = concurrently(spark, *(partial(_columns_of, spark, path) for path in unopened))
+        for path, columns in zip(unopened, described):
+            groups[columns].append(path)
     return list(groups.values())
 
 
+def _columns_of(spark: SparkSession, path: str) -> str:
+    return spark.read.parquet(path).schema.simpleString()
+
+
 def _conformed(scan: DataFrame) -> DataFrame:
     flag = F.col("is_fallback") if "is_fallback" in map(str.lower, scan.columns) else F.lit(None).cast("boolean")
     extras = {"is_fallback": flag, "source_shape": F.lit(shape_of(scan))}

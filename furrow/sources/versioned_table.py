@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -41,9 +42,11 @@ class VersionedTable:
     _written: dict[int, storage.OwnFolder] = field(default_factory=dict, init=False)
 
     def latest_version(self) -> int:
-        """-1 while nothing has been written."""
-        names = storage.list_names(self.spark, f"{self.path}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=-1)
+        """-1 while nothing has been written. Versions have no gaps, so a few probes find the last of any number."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks) - 1
 
     def folders(self, version: int | None = None) -> dict[str, str]:
         """Each partition's folder, relative to the table."""
@@ -65,7 +68,7 @@ class VersionedTable:
         nothing is done, which makes a retried stream increment harmless.
         """
         version = self.latest_version() + 1 if version is None else version
-        if storage.exists(self.spark, self._version_file(version)):
+        if not self._lacks(version):
             return
         folders = self.folders(version - 1)
         for name in emptied:
@@ -103,5 +106,8 @@ class VersionedTable:
             if version < oldest_kept and made.path not in in_use:
                 self._written.pop(version).discard()
 
+    def _lacks(self, version: int) -> bool:
+        return not storage.exists(self.spark, self._version_file(version))
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

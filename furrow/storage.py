@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(uri: str) -> str:
+    """One of Hadoop's URIs as pyarrow spells it, with one scheme for S3 and nothing but ASCII."""
+    return re.sub(r"^s3[an]:", "s3:", quote(uri, safe=":/@%"))
+
+
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a full URI, for Python workers, which cannot ask the JVM."""
+    return FileSystem.from_uri(arrow_uri(uri))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -9,7 +9,9 @@ from pyarrow import parquet
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from furrow import storage
 from furrow.schemas import LEGACY_OBS, LONG, MARKET_OBS, TEXT, fields_of, struct
+from furrow.sources import raw_files
 from furrow.sources.append_table import AppendTable
 from furrow.sources.batch_table import BatchTable
 from furrow.sources.ledger import Ledger
@@ -179,6 +181,31 @@ def test_versioned_table_discards_only_its_own_folders_once_no_kept_version_need
     assert tuples(table.read()) == [("a", 4), ("b", 1)]
 
 
+def test_the_latest_version_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), PAIRS)
+    monkeypatch.delattr(storage, "list_names")
+    assert table.latest_version() == -1
+    (tmp_path / "versions").mkdir()
+    for version in range(5_000):
+        (tmp_path / "versions" / f"{version:010d}.json").write_text("{}")
+        if version < 10 or version in (4_095, 4_096, 4_999):
+            assert table.latest_version() == version
+
+
+def test_raw_files_are_read_by_shape_where_only_spark_can_open_them(spark, tmp_path, monkeypatch):
+    describe, unknown = raw_files.describe_files, F.lit(None).cast("string")
+    monkeypatch.setattr(raw_files, "describe_files", lambda *given: describe(*given).withColumn("columns", unknown))
+    for number, humidity in enumerate([40, 50.5, 60]):
+        parquet.write_table(pa.table({"humidity": [humidity]}), tmp_path / f"part{number}_20240101_000000.parquet")
+    assert tuples(RawFolder(spark, str(tmp_path)).read_all(), "humidity") == [(40.0,), (50.5,), (60.0,)]
+
+
+def test_tasks_reach_the_folders_that_spark_names(spark, tmp_path):
+    folder = str(tmp_path / "crème 100% #1")
+    assert storage.locate_in_task(storage.qualified(spark, folder))[1] == folder
+    assert storage.arrow_uri("s3a://made-up-bucket/raw%20data") == "s3://made-up-bucket/raw%20data"
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     kept = new_folder(spark, "kept")
     spark.range(1).write.parquet(kept)
