@@ -14,7 +14,6 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -177,7 +176,7 @@ def _encode(rows: Iterable[dict], date: str) -> Iterator[bytes]:
 
 def _write_shard(uri: str, shard: int, records: Iterator[bytes], file_bytes: int, date: str) -> Iterator[dict]:
     """Write a shard's files. Two attempts of a task write the same bytes, so it does not matter whose rename wins."""
-    file_system, folder = FileSystem.from_uri(uri)
+    file_system, folder = storage.locate_in_task(uri)
     record, serial = next(records, None), 0
     while record is not None:
         name = f"pages-{shard:06d}-{serial:05d}.warc.gz"
@@ -196,7 +195,7 @@ def _write_shard(uri: str, shard: int, records: Iterator[bytes], file_bytes: int
 
 
 def _read_file(uri: str, entry: dict) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(uri)
+    file_system, folder = storage.locate_in_task(uri)
     rows, held, count = [], 0, 0
     with file_system.open_input_stream(f"{folder}/{entry['file']}", compression=None, buffer_size=1 << 20) as stream:
         for count, row in enumerate(read_pages(stream), 1):
