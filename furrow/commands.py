@@ -105,7 +105,9 @@ def weekly(
 
 def publish_lookups(spark: SparkSession, output: str, tables: str | None = None) -> None:
     """Publish the soil and crop lookups as CSV files; without --tables, the built-in starter lookups."""
-    (Lookups.from_tables(Tables(spark, tables)) if tables else Lookups.starter(spark)).publish(output)
+    lookups = Lookups.from_tables(Tables(spark, tables)) if tables else Lookups.starter(spark)
+    edition = lookups.publish(output)
+    log.info("published the lookups in %s", edition)
 
 
 def ingest(

@@ -9,7 +9,7 @@ from furrow.workspace import new_folder
 
 
 def refresh_lookups(tables: Tables, output_dir: str) -> Lookups:
-    """Replace the lookup CSV files in ``output_dir``, and return the lookups as read back from them."""
+    """Publish new lookup CSV files in ``output_dir``, and return the lookups as read back from them."""
     Lookups.from_tables(tables).publish(output_dir)
     return Lookups.from_csv(tables.spark, output_dir)
 

@@ -60,7 +60,7 @@ def save_coverage_summaries(logged: DataFrame, output_dir: str) -> None:
         .groupBy(month_of(F.col("date_scraped")).alias("month"))
         .agg(F.count("*").alias("row_count"), *sketches)
     )
-    months.write.mode("overwrite").parquet(f"{output_dir}/coverage")
+    months.write.parquet(f"{output_dir}/coverage")
 
 
 def estimate_coverage(spark: SparkSession, summary_dir: str) -> DataFrame:

@@ -58,14 +58,14 @@ def sound_rows(observations: DataFrame) -> DataFrame:
 
 
 def cleanse(observations: DataFrame, output_dir: str) -> Cleansed:
-    """Split the rows into the tables ``sound`` and ``quarantine`` in ``output_dir``, replacing earlier ones.
+    """Split the rows into the new tables ``sound`` and ``quarantine`` in ``output_dir``.
 
     Each table gets a scan of its own, which costs less than the sort that a partitioned write needs.
     """
     spark = observations.sparkSession
 
     def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+        rows.write.parquet(f"{output_dir}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
 
     sound = sound_rows(observations)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furrow import storage
+
 # A spreadsheet has 2^20 rows, and the header takes one.
 SHEET_DATA_ROWS = 1_048_575
 
@@ -26,8 +28,9 @@ _DIALECT = {
 def write_csv(
     rows: DataFrame, folder: str, rows_per_file: int = SHEET_DATA_ROWS, partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace the CSV output ``folder``. Tasks write in parallel, and every file starts with the header."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    """Fill a new or empty ``folder``. Tasks write in parallel, and every file starts with the header."""
+    storage.require_empty(rows.sparkSession, folder)
+    writer = rows.write.mode("append").partitionBy(*partition_by)
     writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow import schemas
 from furrow.session import concurrently
 from furrow.sources.flat_files import checked_names, read_csv, write_csv
+from furrow.sources.publications import Publications
 from furrow.sources.tables import Tables
 
 SOIL_FILE = "soil_lookup.csv"
@@ -56,7 +57,8 @@ class Lookups:
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str) -> Lookups:
-        """Read published lookups, or two hand-kept CSV files of the same names."""
+        """Read the lookups last published in ``folder`` or, if none were, its two hand-kept CSV files."""
+        folder = Publications(spark, folder, "edition").latest() or folder
         return cls(
             read_csv(spark, f"{folder}/{SOIL_FILE}", schemas.SOIL_LOOKUP),
             read_csv(spark, f"{folder}/{CROP_FILE}", schemas.CROP_METADATA),
@@ -66,10 +68,17 @@ class Lookups:
         """The same lookups, refused if an edit has left a name out or entered it twice."""
         return Lookups(checked_names(self.soil), checked_names(self.crops))
 
-    def publish(self, folder: str) -> None:
-        """Write both lookups into ``folder`` as CSV, replacing the earlier ones."""
-        concurrently(
-            self.soil.sparkSession,
-            lambda: write_csv(self.soil, f"{folder}/{SOIL_FILE}"),
-            lambda: write_csv(self.crops, f"{folder}/{CROP_FILE}"),
-        )
+    def publish(self, folder: str) -> str:
+        """Write both lookups as CSV into a new edition in ``folder``, and return its path.
+
+        The two take the place of the earlier ones at the same moment, and only once both are complete. Jobs that
+        are still reading an earlier edition, such as a running stream, keep their files.
+        """
+        spark = self.soil.sparkSession
+        with Publications(spark, folder, "edition").writing() as edition:
+            concurrently(
+                spark,
+                lambda: write_csv(self.soil, f"{edition}/{SOIL_FILE}"),
+                lambda: write_csv(self.crops, f"{edition}/{CROP_FILE}"),
+            )
+        return edition

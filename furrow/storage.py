@@ -52,6 +52,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that already holds something, which a writer would have to remove or mix with."""
+    if _entries(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+
+
 def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The number of bytes in each file directly inside ``folder``."""
     return {entry.getPath().getName(): entry.getLen() for entry in _entries(spark, folder) if entry.isFile()}

@@ -6,6 +6,7 @@ import zipfile
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.schemas import DOUBLE, LONG, TEXT, struct
 from furrow.sources.flat_files import read_csv, write_csv
@@ -33,9 +34,32 @@ def test_csv_round_trip_is_exact(spark, frame, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), SCHEMA), arrow_table(SCHEMA, ROWS))
 
 
-def test_csv_files_keep_to_the_row_limit_and_replace_earlier_ones(spark, frame, tmp_path):
+@pytest.mark.parametrize("write", [write_csv, write_workbooks])
+def test_a_folder_that_holds_files_is_refused_and_left_as_it_is(spark, frame, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("kept by hand")
+    with pytest.raises(FileExistsError):
+        write(frame(spark, SCHEMA, ROWS), str(tmp_path))
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["kept by hand"]
+
+
+def test_new_lookups_replace_the_earlier_ones_together_and_spare_their_readers(spark, tmp_path):
+    def sizes(lookups):
+        return lookups.soil.count(), lookups.crops.count()
+
+    folder, starter = str(tmp_path), Lookups.starter(spark)
+    starter.publish(folder)
+    earlier = Lookups.from_csv(spark, folder)
+    with pytest.raises(Exception, match="made to fail"):
+        Lookups(earlier.soil.limit(1), earlier.crops.where(F.raise_error("made to fail").isNull())).publish(folder)
+    assert sizes(Lookups.from_csv(spark, folder)) == (6, 6)
+
+    Lookups(earlier.soil.limit(1), earlier.crops.limit(2)).publish(folder)
+    assert sizes(Lookups.from_csv(spark, folder)) == (1, 2)
+    assert sizes(earlier) == (6, 6)
+
+
+def test_csv_files_keep_to_the_row_limit(spark, frame, tmp_path):
     rows = frame(spark, SCHEMA, ROWS)
-    write_csv(rows, str(tmp_path))
     write_csv(rows, str(tmp_path), rows_per_file=10)
 
     texts = []
