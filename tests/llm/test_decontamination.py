@@ -74,12 +74,21 @@ def test_edited_passages_get_their_exact_weighted_similarity(table):
 def test_odd_rows_are_kept_or_dropped_by_their_own_text(table):
     item = "Die Straße " + prose(1, 30)
     items = [(1, item), (1, item), (None, prose(2, 20)), (3, None), (4, ""), (5, "too few words")]
-    kept = [(1, None, "k"), (2, "", "k"), (
-        3, "too few words", None
-    ), (None, prose(3), "k"), (4, prose(4), "k"), (4, prose(4), "k")]
-    dropped = [(4, item.upper(), "k"), (None, prose(2, 20), "k"), (
-        5, f"{prose(5, 30_000)} {item}", "k"
-    ), (6, item, "k"), (6, item, "k")]
+    kept = [
+        (1, None, "k"),
+        (2, "", "k"),
+        (3, "too few words", None),
+        (None, prose(3), "k"),
+        (4, prose(4), "k"),
+        (4, prose(4), "k"),
+    ]
+    dropped = [
+        (4, item.upper(), "k"),
+        (None, prose(2, 20), "k"),
+        (5, f"{prose(5, 30_000)} {item}", "k"),
+        (6, item, "k"),
+        (6, item, "k"),
+    ]
     result = drop_contaminated(table("doc_id long, text string, key string", kept + dropped), table(BENCHMARK, items))
     assert unordered(map(tuple, result.collect())) == unordered(kept)
 

@@ -69,9 +69,14 @@ def test_sources_come_near_their_targets(spark, small_dir):
 
 def test_odd_rows_and_other_partitions_give_the_same_mix(table):
     rows = [(number, prose(number, 5 + number), "web" if number % 2 else None, "k") for number in range(30)]
-    rows += [rows[1], rows[1], (None, prose(99), "web", None), (40, None, "void", "k"), (41, "", "web", "k"), (
-        42, prose(7, 30_000), "book", "k"
-    )]
+    rows += [
+        rows[1],
+        rows[1],
+        (None, prose(99), "web", None),
+        (40, None, "void", "k"),
+        (41, "", "web", "k"),
+        (42, prose(7, 30_000), "book", "k"),
+    ]
     schema, recipe = "doc_id long, text string, source string, key string", Recipe(
         {"web": 1, None: 1, "book": 100}, 1.9
     )

@@ -22,9 +22,12 @@ def stages(spark, table, tmp_path_factory):
     """The rows before the first stage and after each."""
     texts = [prose(seed, 40 + seed) if seed % 4 else "!! ".join(words(seed, 60)).upper() for seed in range(120)]
     docs = [document(seed, text, [None, "web", "news"][seed % 3]) for seed, text in enumerate(texts)]
-    planted = {200: texts[1], 201: texts[
-        101
-    ] + " Lo.", 202: f"{prose(300)} {ITEM}", 203: f"{prose(301)} kim@example.org {prose(302)}"}
+    planted = {
+        200: texts[1],
+        201: texts[101] + " Lo.",
+        202: f"{prose(300)} {ITEM}",
+        203: f"{prose(301)} kim@example.org {prose(302)}",
+    }
     odd = {204: None, 205: "", 206: prose(303, 20_000), None: prose(304)}
     docs += [document(*each) for each in (planted | odd).items()] + [docs[2]]
     labels = [(seed, int(seed % 4 > 0), 0) for seed in range(100)] + [(doc_id, 1, 0) for doc_id in range(200, 207)]

@@ -31,9 +31,15 @@ def test_many_ties_equal_brute_force(table, count, layout):
 
 
 def test_odd_vectors(table):
-    usable = [(1, [1, 2, 3]), (2, [4]), (3, []), (
-        4, [2**31 + 1, 1, 0]
-    ), (5, [2**31 + 3]), (6, [2**62, 2**62]), (7, [-(2**62)])]
+    usable = [
+        (1, [1, 2, 3]),
+        (2, [4]),
+        (3, []),
+        (4, [2**31 + 1, 1, 0]),
+        (5, [2**31 + 3]),
+        (6, [2**62, 2**62]),
+        (7, [-(2**62)]),
+    ]
     rows = table(INTEGERS, [*usable, usable[0], (None, [9]), (8, None), (9, [1, None])])
     assert sorted(map(tuple, top_k(rows, rows, 10).collect())) == sorted(brute_force(usable, [*usable, usable[0]], 10))
 
