@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.sizing import fits_broadcast, small_input_bytes, source_bytes
+from furrow.operators.sizing import SCAN_SETTING, fits_broadcast, scan_bytes, small_input_bytes, source_bytes
 from furrow.workspace import materialize
 
 LOT = "_lot"
@@ -18,6 +20,24 @@ _LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
+@contextmanager
+def short_scans(spark: SparkSession, small_inputs: int = 1) -> Iterator[None]:
+    """Let each task of the actions inside the block scan no more than so many ``small_inputs``.
+
+    Observations take some twenty times as much room in memory as in Parquet. A task that sorts or counts its rows,
+    as every partitioned write does, would spill Spark's usual share of 128 MB to disk.
+    """
+    limit, before = small_inputs * small_input_bytes(spark), spark.conf.get(SCAN_SETTING)
+    if not 0 < limit < scan_bytes(spark):
+        yield
+        return
+    spark.conf.set(SCAN_SETTING, str(limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(SCAN_SETTING, before)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out the rows of a few small files, which Spark reads with a task or two, before costly work on each."""
     size, spark = source_bytes(rows), rows.sparkSession

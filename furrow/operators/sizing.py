@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.workspace import materialize
 
+SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
 SMALL_INPUT_SETTING = "spark.furrow.smallInputSize"
 _SMALL_INPUT_DEFAULT = "16m"
 
@@ -57,6 +58,11 @@ def small_input_bytes(spark: SparkSession) -> int:
     return _as_bytes(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
 
 
+def scan_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a table's files."""
+    return _as_bytes(spark, spark.conf.get(SCAN_SETTING))
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Store a summary of a large input, so that the checks go by its own size rather than the input's."""
     return summary if fits_one_task(summary) else materialize(summary)

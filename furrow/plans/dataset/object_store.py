@@ -3,6 +3,8 @@
 Each attempt writes the raw rows, datasets and exports of its batches into a folder of its own, and
 last of all a manifest that lists those batches. Readers take each batch from the latest attempt whose
 manifest lists it. A stopped attempt has no manifest, so it changes nothing that they see.
+
+The store keeps every batch for good, so its exports are CSV files compressed with gzip.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructField, StructType
 from furrow import storage
 from furrow.operators.columns import no_rows
 from furrow.operators.encoding import encoded
-from furrow.operators.layout import gather_if_scattered
+from furrow.operators.layout import gather_if_scattered, short_scans
 from furrow.plans.dataset.builds import batch_datasets, count_batches
 from furrow.plans.dataset.features import CATEGORIES, KeyCounts
 from furrow.plans.observations import newest_batch_id
@@ -43,15 +45,17 @@ class Attempt:
     batch_ids: list[str]
 
     def write_raw(self) -> None:
-        gathered = gather_if_scattered(self.observations, "batch_id")
-        gathered.write.partitionBy("batch_id").parquet(f"{self.folder}/output=raw")
+        with short_scans(self.observations.sparkSession):
+            gathered = gather_if_scattered(self.observations, "batch_id")
+            gathered.write.partitionBy("batch_id").parquet(f"{self.folder}/output=raw")
 
     def finish(self, lookups: Lookups) -> None:
         """Write the datasets and their exports, and then the manifest."""
         spark = self.observations.sparkSession
         dataset = BatchTable(spark, f"{self.folder}/output=dataset", BATCHED_DATASET)
-        batch_datasets(self.observations, lookups, self.counts).write.partitionBy("batch_id").parquet(dataset.path)
-        write_csv(dataset.read(), f"{self.folder}/output=export", partition_by=["batch_id"])
+        with short_scans(spark):
+            batch_datasets(self.observations, lookups, self.counts).write.partitionBy("batch_id").parquet(dataset.path)
+            write_csv(dataset.read(), f"{self.folder}/output=export", partition_by=["batch_id"], compression="gzip")
         storage.write_text(spark, f"{self.folder}/_manifest.json", json.dumps(self.batch_ids))
 
 
@@ -76,7 +80,8 @@ class BatchStore:
         folder = self._folder(max(self._attempts(), default=0) + 1)
         storage.write_text(self.spark, f"{folder}/_begun", "")
         due = observations.where(~F.col("batch_id").isin(sorted(self.published().keys() - set(redo))))
-        counts = count_batches(due)
+        with short_scans(self.spark):
+            counts = count_batches(due)
         batches = counts.table.select("batch_id").distinct().collect()
         return Attempt(folder, due, counts, sorted(batch_id for (batch_id,) in batches))
 

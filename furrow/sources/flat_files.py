@@ -26,12 +26,12 @@ _DIALECT = {
 
 
 def write_csv(
-    rows: DataFrame, folder: str, rows_per_file: int = SHEET_DATA_ROWS, partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, rows_per_file: int = SHEET_DATA_ROWS, partition_by: Sequence[str] = (), **options: str
 ) -> None:
     """Fill a new or empty ``folder``. Tasks write in parallel, and every file starts with the header."""
     storage.require_empty(rows.sparkSession, folder)
     writer = rows.write.mode("append").partitionBy(*partition_by)
-    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file, **options).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
