@@ -95,3 +95,18 @@ def test_the_store_compresses_its_exports_and_sorts_short_scans(tables, writes,
     assert sum(len(lines) - 1 for lines in exports) == store.read_export().count() == KEYS + 10
     assert set(writes.scan_sizes) == {16 * 1024}
     assert tables.spark.conf.get(SCAN_SIZE) == usual
+
+
+def test_codes_too_many_to_broadcast_share_the_one_shuffle_of_a_backfill(spark, tables, frame):
+    def build(session) -> DataFrame:
+        own = Tables(session, tables.folder)
+        hot = frame(session, MARKET_OBS, [observation(DISTRICTS[1]), observation(None)] * 15_000)
+        observations = own.market_obs.union(hot)
+        return batch_datasets(observations, Lookups.from_tables(own), count_batches(observations))
+
+    rows = build(tables.spark)
+    ((shuffled, _),) = shuffles_of(rows)
+    assert "npk_ratio" not in shuffled
+    shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < 1.1 * sum(shares) / min(3, spark.sparkContext.defaultParallelism)
+    assert_same_rows(rows, build(spark).toArrow())
