@@ -7,14 +7,17 @@ therefore fitted by aggregates, stored as tables, and applied by joins.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow import schemas, storage
 from furrow.operators.joins import attach
+from furrow.workspace import materialize
 
 # An effect is shrunk as if its group had this many more rows without any effect.
 _PRIOR_ROWS = 2
@@ -36,18 +39,54 @@ class GroupEffects:
     means: dict[str, float]
     groupings: Sequence[Sequence[str]]
 
+    @classmethod
+    def fit_transform(
+        cls,
+        rows: DataFrame,
+        targets: Sequence[str],
+        groupings: Sequence[Sequence[str]],
+        path: str,
+        gathered: DataFrame,
+    ) -> DataFrame:
+        """Fit the effects into the folder ``path``, and return ``gathered``, stored, with its expected values.
+
+        ``gathered`` is the same rows partitioned by the last grouping, whose groups must each fit a task. That one
+        shuffle serves both to fit the grouping's many effects and to apply them.
+        """
+        *coarser, keys = groupings
+        coarse = cls._fit_tables(rows, targets, coarser, path)
+        group = Window.partitionBy(*keys)
+        effects = (_shrunk_residual(target, lambda total: total.over(group)) for target in targets)
+        stored = materialize(coarse.transform(gathered).select("*", *effects))
+        stored.select(*keys, *map(_effect, targets)).distinct().write.parquet(f"{path}/{'-'.join(keys)}")
+        coarse._describe(groupings)
+        # As in a join, a null name finds no effect.
+        is_named = reduce(and_, map(F.isnotnull, keys))
+        found = {_effect(target): F.when(is_named, F.col(_effect(target))) for target in targets}
+        return coarse._add_effects(stored.withColumns(found))
+
     @classmethod
     def fit(
         cls, rows: DataFrame, targets: Sequence[str], groupings: Sequence[Sequence[str]], path: str
     ) -> GroupEffects:
         """Fit the effects into the folder ``path``, and return them as loaded from it."""
+        cls._fit_tables(rows, targets, groupings, path)._describe(groupings)
+        return cls.load(rows.sparkSession, path)
+
+    @classmethod
+    def _fit_tables(
+        cls, rows: DataFrame, targets: Sequence[str], groupings: Sequence[Sequence[str]], path: str
+    ) -> GroupEffects:
         spark = rows.sparkSession
         means = rows.agg(*(F.zeroifnull(F.avg(target)).alias(target) for target in targets)).first().asDict()
         for level, keys in enumerate(groupings):
             explained = cls(spark, path, means, groupings[:level]).transform(rows)
             explained.groupBy(*keys).agg(*map(_shrunk_residual, targets)).write.parquet(f"{path}/{'-'.join(keys)}")
-        storage.write_text(spark, f"{path}/effects.json", json.dumps({"means": means, "groupings": groupings}))
-        return cls.load(spark, path)
+        return cls(spark, path, means, groupings)
+
+    def _describe(self, groupings: Sequence[Sequence[str]]) -> None:
+        description = json.dumps({"means": self.means, "groupings": groupings})
+        storage.write_text(self.spark, f"{self.path}/effects.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GroupEffects:
@@ -60,15 +99,18 @@ class GroupEffects:
         for keys in self.groupings:
             schema = schemas.struct(**dict.fromkeys(keys, schemas.TEXT), **dict.fromkeys(effects, schemas.DOUBLE))
             table = self.spark.read.schema(schema).parquet(f"{self.path}/{'-'.join(keys)}")
-            sums = {expected(target): F.col(expected(target)) + F.zeroifnull(_effect(target)) for target in self.means}
-            rows = attach(rows, table, keys).withColumns(sums).drop(*effects)
+            rows = self._add_effects(attach(rows, table, keys))
         return rows
 
+    def _add_effects(self, rows: DataFrame) -> DataFrame:
+        sums = {expected(target): F.col(expected(target)) + F.zeroifnull(_effect(target)) for target in self.means}
+        return rows.withColumns(sums).drop(*map(_effect, self.means))
+
 
 def _effect(target: str) -> str:
     return f"{target}_effect"
 
 
-def _shrunk_residual(target: str) -> Column:
+def _shrunk_residual(target: str, of_group: Callable[[Column], Column] = lambda total: total) -> Column:
     residual = F.col(target) - F.col(expected(target))
-    return (F.sum(residual) / (F.count(residual) + _PRIOR_ROWS)).alias(_effect(target))
+    return (of_group(F.sum(residual)) / (of_group(F.count(residual)) + _PRIOR_ROWS)).alias(_effect(target))

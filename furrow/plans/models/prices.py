@@ -6,6 +6,8 @@ yard. An MLlib model then corrects that for arrivals, soil, weather and the crop
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,13 +19,13 @@ from furrow.functions.dates import parse_day
 from furrow.functions.numbers import clamp, finite
 from furrow.operators.joins import attach
 from furrow.operators.medians import exact_median
-from furrow.plans.dataset.features import CONDITION_FEATURES, COST, YIELD, with_features
+from furrow.plans.dataset.features import CONDITION_FEATURES, COST, YIELD, with_growing_conditions, with_profitability
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
 from furrow.plans.models.effects import GroupEffects, expected
 from furrow.plans.models.limits import Limits
 from furrow.plans.models.tabular import fit_scaled, ridge_regression
 from furrow.plans.observations import ARRIVAL, PRICE, first_landings, priced, without_faulty_weather
-from furrow.schemas import OBSERVATION_KEY, SERIES_KEY
+from furrow.schemas import OBSERVATION_KEY, SERIES_KEY, SOIL_VALUES, WEATHER
 from furrow.session import concurrently
 from furrow.sources.lookups import Lookups
 from furrow.sources.tables import Tables
@@ -36,7 +38,16 @@ _FEATURES = (expected("target"), "arrival_surprise", *_PLAIN_FEATURES)
 
 def model_inputs(observations: DataFrame, lookups: Lookups, skewed_like: DataFrame | None = None) -> DataFrame:
     """The observations with the dataset's features and the market columns that both models read."""
-    return with_features(without_faulty_weather(observations), lookups, skewed_like).withColumns(
+    return _with_derived_inputs(_with_soil(observations, lookups, skewed_like), lookups, skewed_like)
+
+
+def _with_soil(observations: DataFrame, lookups: Lookups, skewed_like: DataFrame | None) -> DataFrame:
+    return attach(without_faulty_weather(observations), lookups.soil, ["district"], skewed_like=skewed_like)
+
+
+def _with_derived_inputs(rows: DataFrame, lookups: Lookups, skewed_like: DataFrame | None) -> DataFrame:
+    with_crops = attach(rows, lookups.crops, ["commodity"], skewed_like=skewed_like)
+    return with_profitability(with_growing_conditions(with_crops)).withColumns(
         {
             "month": F.col("obs_date").substr(6, 2),
             "day_no": F.unix_date(parse_day(F.col("obs_date"))),
@@ -52,29 +63,46 @@ def priced_examples(observations: DataFrame, lookups: Lookups) -> DataFrame:
     ``breaks_even`` is null unless the crop has a positive cost and yield. The rows are stored,
     because training reads them several times.
     """
-    breaks_even = F.when(F.isnotnull("log_yield_per_cost"), F.col("price_to_cost_ratio") >= 1)
-    landings = priced(first_landings(observations))
-    inputs = model_inputs(landings, lookups, skewed_like=observations).withColumn("breaks_even", breaks_even)
-    return materialize(inputs.select(*OBSERVATION_KEY, "month", "log_arrival", *_PLAIN_FEATURES, PRICE, "breaks_even"))
+    return materialize(_examples(_priced_landings(observations, lookups), lookups, observations))
 
 
-def _with_expectations(inputs: DataFrame, effects: GroupEffects) -> DataFrame:
-    """Add the target that the row's names and month suggest, and how unusual its arrival is."""
-    surprise = F.col("log_arrival") - F.col(expected("log_arrival"))
-    return effects.transform(inputs).withColumn("arrival_surprise", surprise)
+def _priced_landings(observations: DataFrame, lookups: Lookups) -> DataFrame:
+    """The few columns that the examples are derived from, which cost much less to store and to shuffle."""
+    landings = _with_soil(priced(first_landings(observations)), lookups, observations)
+    return landings.select(*OBSERVATION_KEY, ARRIVAL, PRICE, *WEATHER, *SOIL_VALUES)
 
 
-def _fit(training: DataFrame, label: Column, estimator: Estimator, model_dir: str, limits: Limits) -> None:
-    """Fit the effects to the column ``target`` and then ``estimator`` to ``label``, and save both."""
-    effects = GroupEffects.fit(training, ["target", "log_arrival"], _GROUPINGS, f"{model_dir}/effects")
-    # Stored, so that scaling and fitting share one join with the effects of all series.
-    labelled = materialize(_with_expectations(training, effects).select(*_FEATURES, label.alias("label")))
+def _examples(landings: DataFrame, lookups: Lookups, skewed_like: DataFrame) -> DataFrame:
+    breaks_even = F.when(F.isnotnull("log_yield_per_cost"), F.col("price_to_cost_ratio") >= 1)
+    inputs = _with_derived_inputs(landings, lookups, skewed_like).withColumn("breaks_even", breaks_even)
+    return inputs.select(*OBSERVATION_KEY, "month", "log_arrival", *_PLAIN_FEATURES, PRICE, "breaks_even")
+
+
+def _with_surprise(explained: DataFrame) -> DataFrame:
+    """Add how far the row's arrival is from what its names and month suggest."""
+    return explained.withColumn("arrival_surprise", F.col("log_arrival") - F.col(expected("log_arrival")))
+
+
+def _fit(
+    landings: DataFrame,
+    examples_of: Callable[[DataFrame], DataFrame],
+    label: Column,
+    estimator: Estimator,
+    model_dir: str,
+    limits: Limits,
+) -> None:
+    """Fit the effects to the examples' column ``target`` and then ``estimator`` to ``label``, and save both."""
+    targets = ["target", "log_arrival"]
+    # A series has one row per date. Its rows are brought together before the features widen them.
+    by_series = examples_of(landings.repartition(*SERIES_KEY)).select(*SERIES_KEY, "month", *targets, *_PLAIN_FEATURES)
+    rows = GroupEffects.fit_transform(examples_of(landings), targets, _GROUPINGS, f"{model_dir}/effects", by_series)
+    labelled = _with_surprise(rows).select(*_FEATURES, label.alias("label"))
     fit_scaled(labelled, _FEATURES, estimator, limits.standard_score).save(f"{model_dir}/model")
 
 
 def _score(inputs: DataFrame, model_dir: str) -> DataFrame:
     effects = GroupEffects.load(inputs.sparkSession, f"{model_dir}/effects")
-    return PipelineModel.load(f"{model_dir}/model").transform(_with_expectations(inputs, effects))
+    return PipelineModel.load(f"{model_dir}/model").transform(_with_surprise(effects.transform(inputs)))
 
 
 def predict_prices(inputs: DataFrame, model_dir: str) -> DataFrame:
@@ -92,16 +120,19 @@ def train_price_model(
     observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
 ) -> Backtest:
     """Learn the log price from the rows before ``cutoff``, and predict the price of each later row."""
-    examples = priced_examples(observations, lookups)
-    training, held_out = split_by_date(examples.withColumn("target", F.log(PRICE)), cutoff)
+
+    def examples_of(landings: DataFrame) -> DataFrame:
+        return _examples(landings, lookups, observations).withColumn("target", F.log(PRICE))
+
+    training, held_out = split_by_date(materialize(_priced_landings(observations, lookups)), cutoff)
     usual = F.col(expected("target"))
     label = usual + clamp(F.col("target") - usual, -limits.price_surprise, limits.price_surprise)
     _, price_counts = concurrently(
         observations.sparkSession,
-        lambda: _fit(training, label, ridge_regression(), model_dir, limits),
+        lambda: _fit(training, examples_of, label, ridge_regression(), model_dir, limits),
         lambda: materialize(training.groupBy("commodity", PRICE).count()),
     )
-    scored = predict_prices(held_out, model_dir)
+    scored = predict_prices(examples_of(held_out), model_dir)
     predictions = scored.select(*OBSERVATION_KEY, F.col(PRICE).alias("actual_price"), "predicted_price")
     return record(predictions, model_dir, lambda stored: _price_errors(stored, price_counts))
 
@@ -134,7 +165,8 @@ def train_break_even_classifier(
     """Learn from the rows before ``cutoff`` whether revenue covers cost, and give each later row its chance."""
     rateable = priced_examples(observations, lookups).where(F.isnotnull("breaks_even"))
     training, held_out = split_by_date(rateable.withColumn("target", F.col("breaks_even").cast("double")), cutoff)
-    _fit(training, F.col("target"), LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3), model_dir, limits)
+    estimator = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    _fit(training, lambda examples: examples, F.col("target"), estimator, model_dir, limits)
     predictions = predict_break_even(held_out, model_dir).select(*OBSERVATION_KEY, "breaks_even", "probability")
     return record(predictions, model_dir, _ranking_quality)
 

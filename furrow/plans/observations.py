@@ -1,5 +1,7 @@
 """Selections of raw observations that many jobs start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from furrow.functions.agronomy import is_plausible
 from furrow.functions.dates import parse_day
 from furrow.functions.numbers import finite
 from furrow.operators.picking import first_per_key, latest_per_key
+from furrow.operators.sieve import reduce_repeats
 from furrow.schemas import SERIES_KEY, WEATHER
 
 PRICE = "modal_price_rs_qtl"
@@ -43,7 +46,8 @@ def dated(observations: DataFrame) -> DataFrame:
 
 def first_landings(observations: DataFrame, *tie_breakers: str) -> DataFrame:
     """Each observation once, as it landed first."""
-    return first_per_key(observations, _SERIES_AND_DATE, ["batch_id", *tie_breakers])
+    first = partial(first_per_key, keys=_SERIES_AND_DATE, order=["batch_id", *tie_breakers])
+    return reduce_repeats(observations, _SERIES_AND_DATE, first)
 
 
 def last_prices(observations: DataFrame, *carried: str) -> DataFrame:

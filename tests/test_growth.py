@@ -110,3 +110,11 @@ def test_codes_too_many_to_broadcast_share_the_one_shuffle_of_a_backfill(spark,
     shares = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert max(shares) < 1.1 * sum(shares) / min(3, spark.sparkContext.defaultParallelism)
     assert_same_rows(rows, build(spark).toArrow())
+
+
+def test_the_price_model_shuffles_its_training_rows_once_and_without_features(tables, writes, tmp_path):
+    tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4600")
+    backtest = train_price_model(tables.market_obs, Lookups.from_tables(tables), str(tmp_path / "model"))
+    assert backtest.metrics["model_error"] < backtest.metrics["baseline_error"]
+    assert rows_with(writes.shuffles, "batch_id") < FEW
+    assert rows_with(writes.shuffles, "npk_ratio") <= backtest.metrics["rows"]
