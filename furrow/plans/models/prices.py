@@ -163,11 +163,16 @@ def train_break_even_classifier(
     observations: DataFrame, lookups: Lookups, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
 ) -> Backtest:
     """Learn from the rows before ``cutoff`` whether revenue covers cost, and give each later row its chance."""
-    rateable = priced_examples(observations, lookups).where(F.isnotnull("breaks_even"))
-    training, held_out = split_by_date(rateable.withColumn("target", F.col("breaks_even").cast("double")), cutoff)
+
+    def examples_of(landings: DataFrame) -> DataFrame:
+        rateable = _examples(landings, lookups, observations).where(F.isnotnull("breaks_even"))
+        return rateable.withColumn("target", F.col("breaks_even").cast("double"))
+
+    training, held_out = split_by_date(materialize(_priced_landings(observations, lookups)), cutoff)
     estimator = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3)
-    _fit(training, lambda examples: examples, F.col("target"), estimator, model_dir, limits)
-    predictions = predict_break_even(held_out, model_dir).select(*OBSERVATION_KEY, "breaks_even", "probability")
+    _fit(training, examples_of, F.col("target"), estimator, model_dir, limits)
+    scored = predict_break_even(examples_of(held_out), model_dir)
+    predictions = scored.select(*OBSERVATION_KEY, "breaks_even", "probability")
     return record(predictions, model_dir, _ranking_quality)
 
 

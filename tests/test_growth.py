@@ -118,3 +118,11 @@ def test_the_price_model_shuffles_its_training_rows_once_and_without_features(ta
     assert backtest.metrics["model_error"] < backtest.metrics["baseline_error"]
     assert rows_with(writes.shuffles, "batch_id") < FEW
     assert rows_with(writes.shuffles, "npk_ratio") <= backtest.metrics["rows"]
+
+
+def test_the_classifier_shuffles_its_training_rows_once_and_without_features(tables, writes, tmp_path):
+    tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4600")
+    backtest = train_break_even_classifier(tables.market_obs, Lookups.from_tables(tables), str(tmp_path / "model"))
+    assert backtest.metrics["area_under_roc"] > 0.99
+    assert rows_with(writes.shuffles, "batch_id") < FEW
+    assert rows_with(writes.shuffles, "npk_ratio") <= backtest.metrics["rows"]
