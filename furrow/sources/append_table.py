@@ -20,9 +20,12 @@ class AppendTable:
     def numbers(self) -> list[int]:
         return self._appends.numbers()
 
+    def has(self, number: int) -> bool:
+        return self._appends.has(number)
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add ``rows``. If append ``number`` exists already nothing is done, so a retry cannot double them."""
-        if number is None or not self._appends.has(number):
+        if number is None or not self.has(number):
             with self._appends.writing(number) as folder:
                 rows.select(*self.schema.names).write.parquet(folder)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.encoding import LabelCodes
+from furrow.operators.sieve import split_by_keys_of
 from furrow.plans.dataset.features import CodedLookups, dataset_rows, fit_codes
 from furrow.plans.dataset.labels import DEFAULT_FIT_BEFORE
 from furrow.plans.observations import first_landings
@@ -55,10 +56,19 @@ class HistoryStream(DatasetStream):
     schema = struct(batch_id=TEXT, source_shape=TEXT, **fields_of(DATASET, *DATASET.names))
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        ledger, arrived = Ledger(self.spark, f"{self.output_dir}/keys"), self.raw.read_arrived(increment)
+        ledger, logged_by = Ledger(self.spark, f"{self.output_dir}/keys"), f"increment {number}"
+        if self._table.has(number):
+            # Only a repeated increment can find some of its own keys in the ledger.
+            ledger.insert_missing(self._appended_keys(number), logged_by)
+            return
+        arrived = self.raw.read_arrived(increment)
         known = ledger.read_for(arrived).select(*KEY).toDF(*OBSERVATION_KEY)
-        self._append(first_landings(arrived, "source_shape").join(known, list(OBSERVATION_KEY), "left_anti"), number)
-        ledger.insert_missing(self._table.read([number]).withColumnRenamed("Date", "obs_date"), f"increment {number}")
+        suspects, unseen = split_by_keys_of(first_landings(arrived, "source_shape"), known, OBSERVATION_KEY)
+        self._append(suspects.join(known, list(OBSERVATION_KEY), "left_anti").unionByName(unseen), number)
+        ledger.append(self._appended_keys(number).toDF(*KEY), logged_by)
+
+    def _appended_keys(self, number: int) -> DataFrame:
+        return self._table.read([number]).withColumnRenamed("Date", "obs_date").select(*OBSERVATION_KEY)
 
 
 def stream_with_earlier_codes(kind: type[DatasetStream], tables: Tables, fit_before: str) -> DatasetStream:

@@ -126,3 +126,12 @@ def test_the_classifier_shuffles_its_training_rows_once_and_without_features(tab
     assert backtest.metrics["area_under_roc"] > 0.99
     assert rows_with(writes.shuffles, "batch_id") < FEW
     assert rows_with(writes.shuffles, "npk_ratio") <= backtest.metrics["rows"]
+
+
+def test_the_history_stream_shuffles_new_observations_only_to_file_their_keys(tables, writes):
+    job = stream_with_earlier_codes(HistoryStream, tables, "20240801")
+    job.raw.land(tables.market_obs.drop("batch_id"))
+    job.start(job.raw.watch()).awaitTermination()
+    assert job.result().count() == KEYS
+    assert rows_with(writes.shuffles, "temperature") < FEW
+    assert rows_with(writes.shuffles, "apmc") == rows_with(writes.shuffles, "apmc", "day")
