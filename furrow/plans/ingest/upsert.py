@@ -1,5 +1,7 @@
 """A table with one current row per observation, into which late and revised quotes are merged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from furrow import schemas
 from furrow.functions.dates import month_of, parse_day
 from furrow.operators.columns import conform
 from furrow.operators.picking import latest_per_key
+from furrow.operators.sieve import reduce_repeats, split_by_keys_of
 from furrow.plans.ingest.weather import QUOTE_ORDER
 from furrow.plans.observations import priced
 from furrow.schemas import MEASURES, OBSERVATION_KEY, WEATHER
@@ -34,7 +37,10 @@ class ObservationTable:
 
     def create_if_absent(self, observations: DataFrame) -> None:
         """Start the table with each observation as it landed last."""
-        rows = latest_per_key(observations, OBSERVATION_KEY, ["batch_id"])
+        if self.table.latest_version() >= 0:
+            return
+        last = partial(latest_per_key, keys=OBSERVATION_KEY, by=["batch_id"])
+        rows = reduce_repeats(observations, OBSERVATION_KEY, last)
         self.table.replace(conform(rows.withColumn("origin", F.lit("kept")), _SCHEMA), version=0)
 
     def merge_quotes(self, quotes: DataFrame) -> None:
@@ -54,9 +60,11 @@ def _apply_quotes(stored: DataFrame, quotes: DataFrame) -> DataFrame:
     is_newer = F.col("order") > F.struct(*QUOTE_ORDER)
     origin = F.when(F.col("origin") == "kept", "updated").otherwise(F.coalesce("origin", F.lit("inserted")))
     changes = {"origin": origin, **{name: F.col("quote")[name] for name in (*QUOTE_ORDER, *MEASURES)}}
-    return stored.join(winners, list(OBSERVATION_KEY), "full").withColumns(
+    quoted, untouched = split_by_keys_of(stored, quotes, OBSERVATION_KEY)
+    merged = quoted.join(winners, list(OBSERVATION_KEY), "full").withColumns(
         {name: F.when(is_newer, value).otherwise(F.col(name)) for name, value in changes.items()}
     )
+    return merged.select(*stored.columns).unionByName(untouched)
 
 
 def observation_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

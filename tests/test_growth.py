@@ -135,3 +135,9 @@ def test_the_history_stream_shuffles_new_observations_only_to_file_their_keys(ta
     assert job.result().count() == KEYS
     assert rows_with(writes.shuffles, "temperature") < FEW
     assert rows_with(writes.shuffles, "apmc") == rows_with(writes.shuffles, "apmc", "day")
+
+
+def test_an_upsert_shuffles_untouched_rows_only_to_file_them_by_month(tables, writes):
+    origins = observation_upsert(tables.spark, tables.folder).groupBy("origin").count()
+    assert dict(origins.collect()) == {"kept": KEYS - len(DATES), "updated": len(DATES)}
+    assert rows_with(writes.shuffles, "temperature") - rows_with(writes.shuffles, "temperature", "part") < FEW
