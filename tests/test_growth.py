@@ -141,3 +141,9 @@ def test_an_upsert_shuffles_untouched_rows_only_to_file_them_by_month(tables, wr
     origins = observation_upsert(tables.spark, tables.folder).groupBy("origin").count()
     assert dict(origins.collect()) == {"kept": KEYS - len(DATES), "updated": len(DATES)}
     assert rows_with(writes.shuffles, "temperature") - rows_with(writes.shuffles, "temperature", "part") < FEW
+
+
+def test_cleansing_shuffles_only_the_observations_that_repeat(tables, writes, tmp_path):
+    built = build_cleansed(tables.market_obs, Lookups.from_tables(tables), str(tmp_path / "out"))
+    assert built.read_dataset().where("Modal_Price_Rs_Qtl >= 900").count() == KEYS
+    assert rows_with(writes.shuffles, "batch_id", "temperature") < FEW
