@@ -18,7 +18,8 @@ from pyspark.sql.types import StructField, StructType
 from furrow import schemas, storage
 from furrow.functions.dates import parse_day
 from furrow.operators.columns import no_rows
-from furrow.operators.layout import gather, gather_if_scattered
+from furrow.operators.layout import gather, gather_if_scattered, short_scans
+from furrow.operators.sieve import reduce_repeats
 from furrow.sources.publications import Publications
 from furrow.sources.raw_folder import LandedBatch, RawFolder, file_name_of
 from furrow.sources.tables import Tables
@@ -62,8 +63,9 @@ class Ledger:
         """
         if not self.must_import(tables):
             return
-        entries = _entries(tables.extraction_log, "import")
-        by_day = gather(entries.distinct(), "day") if drop_repeats else gather_if_scattered(entries, "day")
+        keys = tables.extraction_log
+        entries = _entries(reduce_repeats(keys, KEY, lambda rows: rows.distinct()) if drop_repeats else keys, "import")
+        by_day = gather(entries, "day") if drop_repeats else gather_if_scattered(entries, "day")
         with self._import.writing(0) as folder:
             by_day.write.partitionBy("day").parquet(folder)
 
@@ -92,7 +94,8 @@ class Ledger:
     def insert_missing(self, observations: DataFrame, logged_by: str) -> None:
         """Append each key of ``observations`` that the ledger lacks. Running it again adds nothing."""
         keys = _keys_of(observations).distinct()
-        self.append(keys.join(self.read_for(observations), KEY, "left_anti"), logged_by)
+        with short_scans(self.spark):
+            self.append(keys.join(self.read_for(observations), KEY, "left_anti"), logged_by)
 
     def log_new_batch(self, batch: LandedBatch) -> None:
         """Log a batch that was checked against the ledger just before it landed, without checking it again."""
