@@ -154,3 +154,9 @@ def test_a_ledger_drops_repeated_keys_without_shuffling_the_others_for_it(tables
     assert dict(added.collect()) == {False: KEYS - 5, True: 5}
     assert rows_with(writes.shuffles, "hash") >= KEYS - 5
     assert writes.scan_sizes[-1] == 16 * 1024
+
+
+def test_the_unified_history_shuffles_only_the_observations_that_repeat(tables, writes, tmp_path):
+    built = build_history(tables.market_obs, tables.legacy_obs, Lookups.from_tables(tables), str(tmp_path / "out"))
+    assert built.read_dataset().where("Modal_Price_Rs_Qtl >= 900").count() == KEYS
+    assert rows_with(writes.shuffles, "batch_id", "temperature") < FEW
