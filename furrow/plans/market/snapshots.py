@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
+from furrow.operators.layout import short_scans
 from furrow.operators.picking import first_per_key, top_per_key
 from furrow.plans.observations import ARRIVAL, PRICE, dated, last_prices, priced
 from furrow.schemas import PAIR_KEY, SERIES_KEY
@@ -15,8 +16,10 @@ def latest_prices(observations: DataFrame) -> DataFrame:
     """Each pair's price of the latest date, however late older rows landed, and its age in days."""
     usable = dated(priced(observations)).select(*PAIR_KEY, "obs_date", "batch_id", "apmc_name", PRICE, ARRIVAL, "day")
     newest_first = [F.desc("day"), F.desc("batch_id"), "apmc_name"]
-    # Stored, so that the latest date of all comes from these few rows and not from another scan.
-    latest = materialize(first_per_key(usable, PAIR_KEY, newest_first))
+    # A task sorts all that it scans, but the more it scans, the fewer rows of each pair are shuffled.
+    with short_scans(observations.sparkSession, small_inputs=3):
+        # Stored, so that the latest date of all comes from these few rows and not from another scan.
+        latest = materialize(first_per_key(usable, PAIR_KEY, newest_first))
     return latest.withColumn("age_days", F.datediff(latest.agg(F.max("day")).scalar(), "day")).drop("day")
 
 

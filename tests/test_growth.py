@@ -160,3 +160,8 @@ def test_the_unified_history_shuffles_only_the_observations_that_repeat(tables,
     built = build_history(tables.market_obs, tables.legacy_obs, Lookups.from_tables(tables), str(tmp_path / "out"))
     assert built.read_dataset().where("Modal_Price_Rs_Qtl >= 900").count() == KEYS
     assert rows_with(writes.shuffles, "batch_id", "temperature") < FEW
+
+
+def test_latest_prices_are_picked_from_short_scans(tables, writes):
+    assert latest_prices(tables.market_obs).where("age_days = 0").count() == len(DISTRICTS)
+    assert writes.scan_sizes == [3 * 16 * 1024]
