@@ -10,7 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from furrow.operators.sizing import SCAN_SETTING, fits_broadcast, scan_bytes, small_input_bytes, source_bytes
+from furrow.operators.sizing import (
+    SCAN_SETTING,
+    SHUFFLE_READ_SETTING,
+    fits_broadcast,
+    setting_bytes,
+    small_input_bytes,
+    source_bytes,
+)
 from furrow.workspace import materialize
 
 LOT = "_lot"
@@ -28,15 +35,28 @@ def short_scans(spark: SparkSession, small_inputs: int = 1) -> Iterator[None]:
     Observations take some twenty times as much room in memory as in Parquet. A task that sorts or counts its rows,
     as every partitioned write does, would spill Spark's usual share of 128 MB to disk.
     """
-    limit, before = small_inputs * small_input_bytes(spark), spark.conf.get(SCAN_SETTING)
-    if not 0 < limit < scan_bytes(spark):
+    with _at_most(spark, SCAN_SETTING, small_inputs * small_input_bytes(spark)):
+        yield
+
+
+@contextmanager
+def short_shuffle_reads(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`short_scans` for the shuffle partitions that Spark merges, where their rows are very narrow."""
+    with _at_most(spark, SHUFFLE_READ_SETTING, small_input_bytes(spark)):
+        yield
+
+
+@contextmanager
+def _at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    if not 0 < limit < setting_bytes(spark, setting):
         yield
         return
-    spark.conf.set(SCAN_SETTING, str(limit))
+    spark.conf.set(setting, str(limit))
     try:
         yield
     finally:
-        spark.conf.set(SCAN_SETTING, before)
+        spark.conf.set(setting, before)
 
 
 def spread(rows: DataFrame) -> DataFrame:

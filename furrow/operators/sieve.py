@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.layout import short_scans
+from furrow.operators.layout import short_scans, short_shuffle_reads
 from furrow.operators.sizing import fits_one_task
 from furrow.workspace import materialize
 
@@ -48,7 +48,7 @@ def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     word, bits = _place(F.col("hash"))
-    with short_scans(rows.sparkSession):
+    with short_scans(rows.sparkSession), short_shuffle_reads(rows.sparkSession):
         words = materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     word, bits = _place(F.xxhash64(*keys))
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")

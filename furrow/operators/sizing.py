@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.workspace import materialize
 
 SCAN_SETTING = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_READ_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 SMALL_INPUT_SETTING = "spark.furrow.smallInputSize"
 _SMALL_INPUT_DEFAULT = "16m"
 
@@ -58,9 +59,9 @@ def small_input_bytes(spark: SparkSession) -> int:
     return _as_bytes(spark, spark.conf.get(SMALL_INPUT_SETTING, _SMALL_INPUT_DEFAULT))
 
 
-def scan_bytes(spark: SparkSession) -> int:
-    """The most that one task reads of a table's files."""
-    return _as_bytes(spark, spark.conf.get(SCAN_SETTING))
+def setting_bytes(spark: SparkSession, name: str) -> int:
+    """The value of one of Spark's size settings."""
+    return _as_bytes(spark, spark.conf.get(name))
 
 
 def measured(summary: DataFrame) -> DataFrame:

@@ -165,3 +165,8 @@ def test_the_unified_history_shuffles_only_the_observations_that_repeat(tables,
 def test_latest_prices_are_picked_from_short_scans(tables, writes):
     assert latest_prices(tables.market_obs).where("age_days = 0").count() == len(DISTRICTS)
     assert writes.scan_sizes == [3 * 16 * 1024]
+
+
+def test_the_forecaster_sorts_only_repeated_observations_by_batch(tables, writes, tmp_path):
+    assert train_forecaster(tables.market_obs, str(tmp_path / "model")).metrics["rows"] == 2 * len(DISTRICTS)
+    assert rows_with(writes.shuffles, "batch_id") < FEW
