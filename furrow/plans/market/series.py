@@ -71,6 +71,8 @@ def smooth_prices(observations: DataFrame, level_weight: float = 0.5, trend_weig
     start = state(reports[0][PRICE].cast("double"), F.lit(0.0))
     return (
         last_prices(observations)
+        # Lists made before the shuffle would save no prices, and each task would sort its whole scan for them.
+        .repartition(*SERIES_KEY)
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("obs_date", PRICE))).alias("reports"))
         .withColumn("last", F.aggregate(F.slice(reports, 2, F.size(reports)), start, advance))

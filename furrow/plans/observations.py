@@ -53,4 +53,5 @@ def first_landings(observations: DataFrame, *tie_breakers: str) -> DataFrame:
 def last_prices(observations: DataFrame, *carried: str) -> DataFrame:
     """Each observation's positive modal price, and the columns ``carried``, as it landed last."""
     prices = priced(observations).select(*_SERIES_AND_DATE, "batch_id", PRICE, *carried)
-    return latest_per_key(prices, _SERIES_AND_DATE, ["batch_id"]).drop("batch_id")
+    last = partial(latest_per_key, keys=_SERIES_AND_DATE, by=["batch_id"])
+    return reduce_repeats(prices, _SERIES_AND_DATE, last).drop("batch_id")

@@ -170,3 +170,11 @@ def test_latest_prices_are_picked_from_short_scans(tables, writes):
 def test_the_forecaster_sorts_only_repeated_observations_by_batch(tables, writes, tmp_path):
     assert train_forecaster(tables.market_obs, str(tmp_path / "model")).metrics["rows"] == 2 * len(DISTRICTS)
     assert rows_with(writes.shuffles, "batch_id") < FEW
+
+
+def test_smoothing_makes_its_lists_after_the_shuffle(tables):
+    smoothed = smooth_prices(tables.market_obs)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(smoothed), re.MULTILINE)
+    assert "Exchange" not in steps[steps.index("ObjectHashAggregate") :]
+    assert rows_with(shuffles_of(smoothed), "batch_id") < FEW
+    assert smoothed.where(F.col("point_count") == len(DATES)).count() == len(DISTRICTS)
