@@ -178,3 +178,9 @@ def test_smoothing_makes_its_lists_after_the_shuffle(tables):
     assert "Exchange" not in steps[steps.index("ObjectHashAggregate") :]
     assert rows_with(shuffles_of(smoothed), "batch_id") < FEW
     assert smoothed.where(F.col("point_count") == len(DATES)).count() == len(DISTRICTS)
+
+
+def test_trends_sort_only_repeated_observations_by_batch(spark, tables):
+    trends = track_trends(tables.market_obs)
+    assert rows_with(shuffles_of(trends), "batch_id") < FEW
+    assert_same_rows(trends, track_trends(Tables(spark, tables.folder).market_obs).toArrow())
