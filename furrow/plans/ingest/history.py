@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import printed_whole_number
-from furrow.operators.layout import gather_if_scattered
+from furrow.operators.layout import gather_if_scattered, short_scans
+from furrow.operators.sieve import reduce_repeats
 from furrow.plans.observations import ARRIVAL, PRICE, newest_batch_id
 from furrow.schemas import MARKET_OBS, MEASURES, OBSERVATION_KEY, WEATHER
 from furrow.sources.batch_table import BatchTable
@@ -29,12 +30,19 @@ def load_delivery(table: BatchTable, delivery: DataFrame) -> None:
     """Append the delivered batches that the table lacks. Those it has are skipped whole."""
     new_rows = table.absent_batches(delivery)
     if not new_rows.isEmpty():
-        table.write_batches(gather_if_scattered(new_rows, "batch_id"))
+        with short_scans(delivery.sparkSession):
+            table.write_batches(gather_if_scattered(new_rows, "batch_id"))
 
 
 def describe_batches(table: BatchTable) -> DataFrame:
     """Per batch of a raw table: its rows, distinct keys and range of dates."""
-    keys = table.read().groupBy("batch_id", *OBSERVATION_KEY).count()
+    key = ["batch_id", *OBSERVATION_KEY]
+    keys = reduce_repeats(
+        table.read().select(*key),
+        key,
+        lambda rows: rows.groupBy(*key).count(),
+        alone=lambda rows: rows.withColumn("count", F.lit(1)),
+    )
     days = keys.groupBy("batch_id", "obs_date").agg(F.sum("count").alias("rows"), F.count("*").alias("keys"))
     return days.groupBy("batch_id").agg(
         F.sum("rows").alias("row_count"),

@@ -184,3 +184,10 @@ def test_trends_sort_only_repeated_observations_by_batch(spark, tables):
     trends = track_trends(tables.market_obs)
     assert rows_with(shuffles_of(trends), "batch_id") < FEW
     assert_same_rows(trends, track_trends(Tables(spark, tables.folder).market_obs).toArrow())
+
+
+def test_landed_batches_are_written_from_short_scans_and_counted_in_place(tables, writes):
+    batches = raw_batch_landing(tables.spark, tables.folder)
+    assert batches.agg(F.sum("row_count"), F.sum("key_count")).first() == (KEYS + 10, KEYS + 10)
+    assert rows_with(shuffles_of(batches), "district") < FEW
+    assert set(writes.scan_sizes) == {16 * 1024}
