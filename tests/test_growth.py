@@ -191,3 +191,9 @@ def test_landed_batches_are_written_from_short_scans_and_counted_in_place(tables
     assert batches.agg(F.sum("row_count"), F.sum("key_count")).first() == (KEYS + 10, KEYS + 10)
     assert rows_with(shuffles_of(batches), "district") < FEW
     assert set(writes.scan_sizes) == {16 * 1024}
+
+
+def test_the_recommender_sorts_only_repeated_observations_by_batch(tables, writes, tmp_path):
+    backtest = train_recommender(tables.market_obs, tables.soil_lookup, str(tmp_path / "model"))
+    assert backtest.metrics["rows"] == 2 * len(DISTRICTS)
+    assert rows_with(writes.shuffles, "batch_id") < FEW
