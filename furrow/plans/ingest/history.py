@@ -55,6 +55,21 @@ def describe_batches(table: BatchTable) -> DataFrame:
 
 def deduplicate(observations: DataFrame) -> DataFrame:
     """Each key's first landing, with how often the key landed and whether its prices disagree."""
+    return reduce_repeats(observations, OBSERVATION_KEY, _compare_landings, alone=_only_landings)
+
+
+def _only_landings(observations: DataFrame) -> DataFrame:
+    """What :func:`_compare_landings` makes of keys with one row. A row without a batch is no first landing."""
+    has_batch = F.isnotnull("batch_id")
+    return observations.withColumns({name: F.when(has_batch, F.col(name)) for name in (*MEASURES, *WEATHER)}).select(
+        *MARKET_OBS.names,
+        F.lit(1).cast("long").alias("row_count"),
+        has_batch.cast("long").alias("batch_count"),
+        F.lit(False).alias("price_conflict"),
+    )
+
+
+def _compare_landings(observations: DataFrame) -> DataFrame:
     keys = observations.groupBy(*OBSERVATION_KEY).agg(
         F.min_by(F.struct("batch_id", *MEASURES, *WEATHER), "batch_id").alias("first"),
         F.count("*").alias("row_count"),

@@ -197,3 +197,13 @@ def test_the_recommender_sorts_only_repeated_observations_by_batch(tables, write
     backtest = train_recommender(tables.market_obs, tables.soil_lookup, str(tmp_path / "model"))
     assert backtest.metrics["rows"] == 2 * len(DISTRICTS)
     assert rows_with(writes.shuffles, "batch_id") < FEW
+
+
+def test_keys_that_landed_once_are_described_without_a_shuffle(spark, tables, frame):
+    odd = [observation(batch_id=None), observation(None), observation(None, price=5), observation("Birch", price=None)]
+    sieved, plain = (
+        deduplicate(Tables(session, tables.folder).market_obs.union(frame(session, MARKET_OBS, odd)))
+        for session in (tables.spark, spark)
+    )
+    assert rows_with(shuffles_of(sieved), "district") < FEW
+    assert_same_rows(sieved, plain.toArrow())
