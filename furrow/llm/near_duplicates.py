@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.packs import PACK_BYTES, Packs, frequency_levels
-from furrow.llm.rows import broadcast_if_small, document_key, store, unused_name
+from furrow.llm.rows import broadcast_if_small, document_key, release_memory, store, unused_name
 from furrow.llm.shingle_sets import SKETCH_WORDS, hashed_shingles, parity_sketch, shingles, signatures
 from furrow.operators.components import connected_components
 
@@ -209,6 +209,7 @@ class _Join:
                     overlap = len(ours & theirs)
                     is_similar.append(overlap >= least * (len(ours) + len(theirs) - overlap))
                 yield batch.select(["node", "other"]).filter(pa.array(is_similar, pa.bool_()))
+            release_memory()
 
         texts = self._sets.select("node", F.col("text").cast("binary").alias("text"))
         both = pairs.distinct().join(texts, "node").join(texts.toDF("other", "other_text"), "other")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from furrow.llm.rows import document_key, or_empty, store
+from furrow.llm.rows import document_key, or_empty, release_memory, store
 
 PACK_BYTES = 4 << 20
 
@@ -31,6 +31,7 @@ class Packs:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _regroup(batches, pack_bytes):
                 yield pa.record_batch({"content": pa.array([_compress(rows)], pa.binary())})
+            release_memory()
 
         texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
         contents = texts.mapInArrow(pack, "content binary")
@@ -48,9 +49,15 @@ class Packs:
             for batch in batches:
                 for content, pack in zip(batch["content"], batch["pack"]):
                     yield _questions(pack, keys_of(_decompress(content)), ranges)
+                    release_memory()
+
+        def answer(questions: pa.Table) -> pa.Table:
+            replies = _replies(questions)
+            release_memory()
+            return replies
 
         questions = self._stored.mapInArrow(ask, "pack long, range long, keys binary, counts binary")
-        return questions.groupBy("range").applyInArrow(_replies, "pack long, range long, levels binary")
+        return questions.groupBy("range").applyInArrow(answer, "pack long, range long, levels binary")
 
     def revisit(
         self, messages: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: pa.Schema
@@ -58,7 +65,9 @@ class Packs:
         """Call ``work`` with each pack's number, its rows, and the ``messages`` whose column ``pack`` names it."""
 
         def unpack(pack: tuple, stored: pa.Table, received: pa.Table) -> pa.Table:
-            return work(pack[0].as_py(), _decompress(stored["content"][0]), received)
+            result = work(pack[0].as_py(), _decompress(stored["content"][0]), received)
+            release_memory()
+            return result
 
         stored = self._stored.select(F.col("pack").alias("number"), F.col("content").alias("content"))
         delivered = stored.groupBy("number").cogroup(messages.groupBy("pack"))

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from furrow.llm.rows import release_memory
+
 STATISTICS = (
     "log_words",
     "log_word_length",
@@ -36,7 +38,9 @@ def text_statistics(text: Column | str) -> Column:
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         classes = _CharacterClasses()
-        return pa.array([_measure(each.as_py() or "", classes) for each in texts], pa.list_(pa.float64()))
+        measured = pa.array([_measure(each.as_py() or "", classes) for each in texts], pa.list_(pa.float64()))
+        release_memory()
+        return measured
 
     return measure(text)
 
