@@ -8,6 +8,7 @@ once, and no weather is missing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.operators.layout import short_tasks
 from furrow.plans.dataset.builds import DatasetFolder, write_dataset
 from furrow.plans.observations import first_landings, without_faulty_weather
 from furrow.plans.quality.cleansing import cleanse, impute_weather, sound_rows
@@ -34,7 +35,7 @@ def _kept_rows(observations: DataFrame, lookups: Lookups, output: DatasetFolder)
 @scratch_scope()
 def build_cleansed(observations: DataFrame, lookups: Lookups, output_dir: str) -> DatasetFolder:
     """Publish the cleansed dataset, and beside it the quarantine of the rows that it leaves out."""
-    with DatasetFolder.building(observations.sparkSession, output_dir) as output:
+    with short_tasks(observations), DatasetFolder.building(observations.sparkSession, output_dir) as output:
         write_dataset(impute_weather(_kept_rows(observations, lookups, output)), lookups, output)
     return output
 
@@ -47,7 +48,8 @@ def cleanse_batch(batch: DataFrame, lookups: Lookups, output: DatasetFolder, his
     is_real = ~F.col("is_fallback").eqNullSafe(True)
     measured = batch.withColumns({measure: F.when(is_real, F.col(measure)) for measure in WEATHER})
     kept = _kept_rows(measured.select(*MARKET_OBS.names), lookups, output)
-    return materialize(impute_weather(kept, also_from=sound_rows(history)).select(*MARKET_OBS.names))
+    with short_tasks(history):
+        return materialize(impute_weather(kept, also_from=sound_rows(history)).select(*MARKET_OBS.names))
 
 
 def ml_ready_cleansed(spark: SparkSession, data_dir: str) -> DataFrame:
