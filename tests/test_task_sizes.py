@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from furrow.operators.joins import attach
 from furrow.operators.sizing import SMALL_INPUT_SETTING
+from furrow.plans.dataset.builds import analyst_flat_export
 from furrow.plans.dataset.cleansed import ml_ready_cleansed
 from tests.building import observation, write_tables
 from tests.comparing import assert_same_rows
@@ -105,3 +106,10 @@ def test_a_partly_broadcast_lookup_joins_null_missing_and_repeated_keys_like_any
     joined = attach(rows, lookup, ["key"], how, counted=rows.groupBy("key").count())
     assert_same_rows(joined, rows.join(lookup, "key", how).toArrow())
     assert moved(shuffles_of(joined), "place") < 3000
+
+
+def test_the_export_leaves_busy_districts_in_place_and_keeps_tasks_short(spark, cramped, folder, written):
+    assert_same_rows(analyst_flat_export(cramped, folder), analyst_flat_export(spark, folder).toArrow())
+    assert moved(written, "modal_price_rs_qtl") < len(QUIET)
+    assert rows_per_task(written, "obs_date") <= ROWS_PER_TASK
+    assert rows_per_task(written, "name") <= ROWS_PER_TASK
