@@ -12,12 +12,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.layout import short_scans, short_shuffle_reads
-from furrow.operators.sizing import fits_one_task
+from furrow.operators.layout import short_scans, short_shuffle_reads, short_tasks
+from furrow.operators.sizing import fits_one_task, tasks_for
 from furrow.workspace import materialize
 
 _FILTER_WORDS = 1 << 19
 
+# More rows have more repeats, which would fill a filter of fixed size.
+_FILTER_WORDS_PER_TASK = 1 << 12
+_MOST_FILTER_WORDS = 1 << 21
+
 
 def reduce_repeats(
     rows: DataFrame,
@@ -33,31 +37,33 @@ def reduce_repeats(
     if fits_one_task(rows):
         return reduce(rows)
     repeated = _hashes(rows, keys).groupBy("hash").count().where(F.col("count") > 1)
-    suspects, single = _split(rows, keys, repeated)
+    size = min(max(_FILTER_WORDS, tasks_for(rows) * _FILTER_WORDS_PER_TASK), _MOST_FILTER_WORDS)
+    with short_tasks(rows):
+        suspects, single = _split(rows, keys, repeated, size)
     return reduce(suspects).unionByName(alone(single))
 
 
 def split_by_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose key ``others`` may have, and those whose key it certainly lacks. The key types must agree."""
-    return _split(rows, keys, _hashes(others, keys))
+    return _split(rows, keys, _hashes(others, keys), _FILTER_WORDS)
 
 
 def _hashes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(F.xxhash64(*keys).alias("hash"))
 
 
-def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    word, bits = _place(F.col("hash"))
+def _split(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    word, bits = _place(F.col("hash"), size)
     with short_scans(rows.sparkSession), short_shuffle_reads(rows.sparkSession):
         words = materialize(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    word, bits = _place(F.xxhash64(*keys))
+    word, bits = _place(F.xxhash64(*keys), size)
     probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
     is_accepted = F.zeroifnull("_bits").bitwiseAND(bits) == bits
     return probed.where(is_accepted).drop(*words.columns), probed.where(~is_accepted).drop(*words.columns)
 
 
-def _place(hashed: Column) -> tuple[Column, Column]:
-    """The filter's word for a hash, and the three bits that the hash sets in it."""
+def _place(hashed: Column, size: int) -> tuple[Column, Column]:
+    """A hash's word in a filter of ``size`` words, and the three bits that the hash sets in it."""
     positions = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48))
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
-    return F.pmod(hashed, F.lit(_FILTER_WORDS)), first.bitwiseOR(second).bitwiseOR(third)
+    return F.pmod(hashed, F.lit(size)), first.bitwiseOR(second).bitwiseOR(third)

@@ -5,10 +5,13 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from furrow.operators import sieve
 from furrow.operators.joins import attach
 from furrow.operators.sizing import SMALL_INPUT_SETTING
-from furrow.plans.dataset.builds import analyst_flat_export
+from furrow.plans.dataset.builds import analyst_flat_export, ml_ready_history
 from furrow.plans.dataset.cleansed import ml_ready_cleansed
+from furrow.plans.observations import first_landings
+from furrow.sources.tables import Tables
 from tests.building import observation, write_tables
 from tests.comparing import assert_same_rows
 
@@ -113,3 +116,14 @@ def test_the_export_leaves_busy_districts_in_place_and_keeps_tasks_short(spark,
     assert moved(written, "modal_price_rs_qtl") < len(QUIET)
     assert rows_per_task(written, "obs_date") <= ROWS_PER_TASK
     assert rows_per_task(written, "name") <= ROWS_PER_TASK
+
+
+def test_the_history_counts_its_keys_in_short_tasks(spark, cramped, folder, written):
+    assert_same_rows(ml_ready_history(cramped, folder), ml_ready_history(spark, folder).toArrow())
+    assert rows_per_task(written, "hash") <= ROWS_PER_TASK
+    assert moved(written, "modal_price_rs_qtl") < len(QUIET)
+
+
+def test_the_filter_for_repeats_grows_with_the_observations(monkeypatch, cramped, folder):
+    monkeypatch.setattr(sieve, "_FILTER_WORDS", 1)
+    assert moved(shuffles_of(first_landings(Tables(cramped, folder).market_obs)), "batch_id") <= 20
