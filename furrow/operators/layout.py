@@ -87,6 +87,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows
 
 
+def group_in_short_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal ``keys`` together for a window or a list, in as many tasks as keep each one's share small.
+
+    Unlike :func:`short_tasks` this is part of the plan, so it also holds for a result that is computed later.
+    """
+    tasks = tasks_for(rows)
+    if tasks == 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def gather(rows: DataFrame, column: str) -> DataFrame:
     """Bring equal values of ``column`` together for a write that is partitioned by it.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.dates import week_start
+from furrow.operators.layout import group_in_short_tasks
 from furrow.plans.observations import PRICE, dated, last_prices, priced
 from furrow.schemas import PAIR_KEY, SERIES_KEY
 from furrow.sources.tables import Tables
@@ -19,7 +20,7 @@ def track_trends(observations: DataFrame, window_days: int = 28) -> DataFrame:
     recent = in_order.rangeBetween(1 - window_days, 0)
     previous_price = F.lag(PRICE).over(in_order)
     return (
-        dated(last_prices(observations))
+        group_in_short_tasks(dated(last_prices(observations)), *SERIES_KEY)
         .withColumn("day_no", F.unix_date("day"))
         .select(
             *SERIES_KEY,
@@ -70,9 +71,8 @@ def smooth_prices(observations: DataFrame, level_weight: float = 0.5, trend_weig
     reports = F.col("reports")
     start = state(reports[0][PRICE].cast("double"), F.lit(0.0))
     return (
-        last_prices(observations)
         # Lists made before the shuffle would save no prices, and each task would sort its whole scan for them.
-        .repartition(*SERIES_KEY)
+        group_in_short_tasks(last_prices(observations), *SERIES_KEY)
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("obs_date", PRICE))).alias("reports"))
         .withColumn("last", F.aggregate(F.slice(reports, 2, F.size(reports)), start, advance))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import clamp
+from furrow.operators.layout import group_in_short_tasks
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
 from furrow.plans.models.limits import Limits
 from furrow.plans.models.tabular import fit_scaled, ridge_regression, saved_and_reloaded
@@ -36,7 +37,8 @@ def _with_past(prices: DataFrame, largest_move: float) -> DataFrame:
         return clamp(F.col(name) - F.col("anchor"), -largest_move, largest_move)
 
     return (
-        prices.withColumn("log_price", F.log(PRICE))
+        group_in_short_tasks(prices, *SERIES_KEY)
+        .withColumn("log_price", F.log(PRICE))
         .withColumns(past)
         .where(F.isnotnull(_LAGS[-1]))
         .withColumn("anchor", anchor)

@@ -10,6 +10,8 @@ from furrow.operators.joins import attach
 from furrow.operators.sizing import SMALL_INPUT_SETTING
 from furrow.plans.dataset.builds import analyst_flat_export, ml_ready_history
 from furrow.plans.dataset.cleansed import ml_ready_cleansed
+from furrow.plans.market.series import price_smoothing_forecast, price_trend_windows
+from furrow.plans.models.forecast import price_forecast_model
 from furrow.plans.observations import first_landings
 from furrow.sources.tables import Tables
 from tests.building import observation, write_tables
@@ -127,3 +129,15 @@ def test_the_history_counts_its_keys_in_short_tasks(spark, cramped, folder, writ
 def test_the_filter_for_repeats_grows_with_the_observations(monkeypatch, cramped, folder):
     monkeypatch.setattr(sieve, "_FILTER_WORDS", 1)
     assert moved(shuffles_of(first_landings(Tables(cramped, folder).market_obs)), "batch_id") <= 20
+
+
+@pytest.mark.parametrize("query", [price_trend_windows, price_smoothing_forecast])
+def test_series_are_sorted_in_short_tasks(spark, cramped, folder, query):
+    rows = query(cramped, folder)
+    assert_same_rows(rows, query(spark, folder).toArrow())
+    assert rows_per_task(shuffles_of(rows), "modal_price_rs_qtl") <= ROWS_PER_TASK
+
+
+def test_the_forecaster_sorts_its_series_in_short_tasks(cramped, folder, written):
+    assert price_forecast_model(cramped, folder).count() == len(BUSY) * len(DATES) // 4
+    assert rows_per_task(written, "modal_price_rs_qtl") <= ROWS_PER_TASK
