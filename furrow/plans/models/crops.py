@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators.joins import attach
+from furrow.operators.layout import group_in_short_tasks, short_tasks
 from furrow.operators.picking import top_per_key
 from furrow.plans.models.backtest import DEFAULT_CUTOFF, Backtest, Metrics, record, split_by_date
 from furrow.plans.models.limits import Limits
@@ -77,7 +78,9 @@ def _favourites(spark: SparkSession, model_dir: str) -> DataFrame:
 
 def suggest_crops(conditions: DataFrame, model_dir: str) -> DataFrame:
     """Three different commodities, best first, for each district and date's soil and weather."""
-    cells = _finest_cells(conditions, model_dir).select(*_DISTRICT_DAY, _in_every_grid())
+    # The days are dealt out while they are narrow. Each then becomes a row per grid, with a list of names.
+    days = group_in_short_tasks(conditions, *_DISTRICT_DAY)
+    cells = _finest_cells(days, model_dir).select(*_DISTRICT_DAY, _in_every_grid())
     offered = F.when(F.isnotnull("commodities"), F.struct("grid", "commodities"))
     ranked = F.array_distinct(F.flatten(F.sort_array(F.collect_list(offered))["commodities"]))
     return (
@@ -93,12 +96,14 @@ def train_recommender(
     observations: DataFrame, soil: DataFrame, model_dir: str, cutoff: str = DEFAULT_CUTOFF, limits: Limits = Limits()
 ) -> Backtest:
     """Learn from the rows before ``cutoff``, and suggest crops for every later district and date."""
-    rows = attach(without_faulty_weather(first_landings(observations)), soil, ["district"], skewed_like=observations)
-    training, held_out = split_by_date(materialize(rows.select(*_DISTRICT_DAY, "commodity", *_CONDITIONS)), cutoff)
-    _fit(training, model_dir, limits)
-
-    days = held_out.groupBy(*_DISTRICT_DAY, *SOIL_VALUES).agg(*(F.avg(measure).alias(measure) for measure in WEATHER))
-    return record(suggest_crops(days, model_dir), model_dir, lambda stored: _hit_rates(stored, held_out, model_dir))
+    with short_tasks(observations):
+        landings = without_faulty_weather(first_landings(observations))
+        rows = attach(landings, soil, ["district"], skewed_like=observations)
+        training, held_out = split_by_date(materialize(rows.select(*_DISTRICT_DAY, "commodity", *_CONDITIONS)), cutoff)
+        _fit(training, model_dir, limits)
+
+        days = held_out.groupBy(*_DISTRICT_DAY, *SOIL_VALUES).agg(*(F.avg(name).alias(name) for name in WEATHER))
+        return record(suggest_crops(days, model_dir), model_dir, lambda stored: _hit_rates(stored, held_out, model_dir))
 
 
 def _hit_rates(suggestions: DataFrame, held_out: DataFrame, model_dir: str) -> Metrics:

@@ -11,6 +11,7 @@ from furrow.operators.sizing import SMALL_INPUT_SETTING
 from furrow.plans.dataset.builds import analyst_flat_export, ml_ready_history
 from furrow.plans.dataset.cleansed import ml_ready_cleansed
 from furrow.plans.market.series import price_smoothing_forecast, price_trend_windows
+from furrow.plans.models.crops import crop_recommendation_model
 from furrow.plans.models.forecast import price_forecast_model
 from furrow.plans.observations import first_landings
 from furrow.sources.tables import Tables
@@ -141,3 +142,9 @@ def test_series_are_sorted_in_short_tasks(spark, cramped, folder, query):
 def test_the_forecaster_sorts_its_series_in_short_tasks(cramped, folder, written):
     assert price_forecast_model(cramped, folder).count() == len(BUSY) * len(DATES) // 4
     assert rows_per_task(written, "modal_price_rs_qtl") <= ROWS_PER_TASK
+
+
+def test_the_recommender_scores_in_short_tasks_and_shuffles_no_lists(spark, cramped, folder, written):
+    assert_same_rows(crop_recommendation_model(cramped, folder), crop_recommendation_model(spark, folder).toArrow())
+    assert rows_per_task(written, "obs_date") <= ROWS_PER_TASK
+    assert not any(shuffle.columns >= {"obs_date", "buf"} for shuffle in written)
